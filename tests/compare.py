@@ -1,7 +1,9 @@
 """Comparing a job's result with the same result stated in DuckDB SQL."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -48,6 +50,18 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def job_name(value: Any) -> str:
+    """A test id for a job; other parameters of the test add nothing to it."""
+    return getattr(value, "__name__", "")
+
+
 def _same(a: Any, b: Any, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         both_nan = math.isnan(a) and math.isnan(b)
