@@ -116,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output_dir")
     stream.add_argument("progress_dir")
     stream.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
+    stream.add_argument("--max-files", type=int, help="take at most this many files per batch")
+    stream.add_argument("--memory-days", type=int, help="forget event ids after this many days")
 
     score = add("score", score_with_saved_model, "score new orders with a saved return model")
     score.add_argument("model_dir")

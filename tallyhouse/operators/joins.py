@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import salt
-from tallyhouse.operators.aggregates import overall
-from tallyhouse.session import parallelism
+from tallyhouse.operators.hot_keys import find_cuts
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_BROADCAST_HASHES = 2_000_000
 
 _ROW_OVERHEAD_BYTES = 32
-_SALTS_PER_TASK = 8
+_JOINS_LED_BY_FACTS = ("inner", "left", "left_semi", "left_anti")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -46,6 +45,7 @@ def lookup_join(
     null_safe: bool = False,
 ) -> DataFrame:
     """Join facts to a lookup table: by broadcast if it is small, else by :func:`salted_join`."""
+    _require_led_by_facts(how)
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how, null_safe=null_safe)
     return salted_join(facts, lookup, keys, how, null_safe=null_safe)
@@ -63,15 +63,16 @@ def salted_join(
 
     The facts of a hot key are dealt over a number of salts in proportion to the key's share, and
     only that key's lookup rows are repeated, once per salt. Unlike adaptive skew handling, this
-    needs no size threshold to be crossed and holds whatever follows the join. ``facts`` is read an
-    extra time to count its keys, so it should be cheap to read.
+    holds whatever follows the join. ``facts`` are sampled first, so they should be cheap to read.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the repeated lookup rows")
-    hot = F.broadcast(_hot_keys(facts, keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    _require_led_by_facts(how)
+    cuts = find_cuts(facts, keys)
+    if cuts is None:
+        return join_on(facts, lookup, keys, how, null_safe=null_safe)
+    portions = cuts.points.coalesce(1).groupBy(*keys).agg((F.count("*") + 1).alias("_salts"))
+    hot, salts = F.broadcast(portions), F.coalesce(F.col("_salts").cast("int"), F.lit(1))
     dealt = join_on(facts, hot, keys, "left").select(
-        *facts.columns, salt(facts.columns, salts).alias("_salt")
+        *facts.columns, F.when(salts > 1, salt(facts.columns, salts)).otherwise(0).alias("_salt")
     )
     repeated = join_on(lookup, hot, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
@@ -87,14 +88,10 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     """
     if batch.count() > MAX_BROADCAST_HASHES:
         return stored
-    wanted = batch.select(F.xxhash64(*keys).alias("_hash"))
-    return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    wanted = batch.select(F.xxhash64(*keys).alias("_wanted"))
+    return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one of ``portions`` equal portions, hence fewer than that."""
-    portions = _SALTS_PER_TASK * parallelism(facts.sparkSession)
-    share = F.col("count") / overall(facts, F.count("*"))
-    counts = facts.groupBy(*keys).count()
-    salts = F.ceil(share * portions).cast("int").alias("_salts")
-    return counts.select(*keys, salts).where(F.col("_salts") > 1)
+def _require_led_by_facts(how: str) -> None:
+    if how not in _JOINS_LED_BY_FACTS:
+        raise ValueError(f"a {how} join would return lookup rows once per copy made of them")

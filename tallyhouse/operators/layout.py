@@ -1,6 +1,6 @@
 """Arranging rows in partitions and files, and auditing where they lie."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import salt
@@ -34,28 +34,34 @@ def spread_over_files(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     A key that needs n files is dealt over n different tasks, as far as there are tasks. Each task
     leaves at most one file unfilled, so the key ends up with fewer than 2n, and a small key with 1.
     """
-    tasks = max(2, parallelism(rows.sparkSession))
     needed = F.ceil(F.count("*") / max_rows).alias("_files")
     large = materialize(rows.groupBy(key).agg(needed).where(F.col("_files") > 1))
-    turn = salt(rows.columns, F.coalesce("_files", F.lit(1)))
-    task = F.pmod(F.hash(key).cast("bigint") + turn, F.lit(tasks)).cast("int")
     sized = lookup_join(rows, large, [key], "left", null_safe=True)
-    return sized.withColumn("_task", task).repartitionById(tasks, "_task").select(*rows.columns)
+    turn = salt(rows.columns, F.coalesce("_files", F.lit(1)))
+    return _dealt_to_tasks(sized, key, turn).select(*rows.columns)
+
 
+def file_sizes(stored: DataFrame, key: str) -> DataFrame:
+    """Per key and ``file`` of a stored table: its ``rows`` and the key's ``rows_before`` it."""
+    sizes = with_file(stored).groupBy(key, "file").agg(F.count("*").alias("rows"))
+    so_far = F.sum("rows").over(Window.partitionBy(key).orderBy("file"))
+    return sizes.withColumn("rows_before", so_far - F.col("rows"))
 
-def pack_into_files(stored: DataFrame, key: str, max_rows: int) -> DataFrame:
+
+def pack_into_files(stored: DataFrame, sizes: DataFrame, key: str, max_rows: int) -> DataFrame:
     """Arrange a stored table for a rewrite into the fewest files of ``max_rows`` rows per key.
 
-    Rows are numbered without sorting them: by the rows in the key's earlier files plus their place
-    in their own. Each run of ``max_rows`` numbers goes to one task, so all files but one are full.
+    Rows are numbered without sorting them, from the table's :func:`file_sizes` and their place in
+    their file. Each run of ``max_rows`` numbers goes to one task, so all files but one are full.
     """
     located = with_file(stored).withColumn("_index", F.col("_metadata.row_index"))
-    so_far = F.sum("count").over(Window.partitionBy(key).orderBy("file"))
-    sizes = located.groupBy(key, "file").count()
-    offsets = materialize(sizes.select(key, "file", (so_far - F.col("count")).alias("_offset")))
-    return (
-        lookup_join(located, offsets, [key, "file"], null_safe=True)
-        .withColumn("_target", F.expr(f"(_offset + _index) div {max_rows:d}"))
-        .repartition(parallelism(stored.sparkSession), key, "_target")
-        .select(*stored.columns)
-    )
+    numbered = lookup_join(located, sizes, [key, "file"], null_safe=True)
+    target_file = F.expr(f"(rows_before + _index) div {max_rows:d}")
+    return _dealt_to_tasks(numbered, key, target_file).select(*stored.columns)
+
+
+def _dealt_to_tasks(rows: DataFrame, key: str, turn: Column) -> DataFrame:
+    """Send a key's successive turns to successive tasks, where hashing would let them collide."""
+    tasks = max(2, parallelism(rows.sparkSession))
+    task = F.pmod(F.hash(key).cast("bigint") + turn, F.lit(tasks)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task")

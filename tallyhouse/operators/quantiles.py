@@ -18,9 +18,8 @@ def exact_quantiles(
     each value and finds the positions in a running count instead.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    placed = with_windows(
-        counts, keys, [value], _reached=RunningSum("count"), _size=GroupSum("count")
-    )
+    positions = {"_reached": RunningSum("count"), "_size": GroupSum("count")}
+    placed = with_windows(counts, keys, [value], positions)
     quantiles = [
         F.min(F.when(F.col("_reached") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

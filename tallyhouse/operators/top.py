@@ -1,4 +1,4 @@
-"""The first rows of a table or of each group, and de-duplication as a case of that.
+"""The first rows of a table or of each group.
 
 Spark applies a filter like ``rank <= k`` within every task before the shuffle (``WindowGroupLimit``
 in the plan), so a group's reducer receives k rows per task however large the group is.
@@ -20,7 +20,7 @@ def top_k(rows: DataFrame, order: Order, k: int, name: str = "place") -> DataFra
 
 def top_per_group(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[Column | str],
     order: Order,
     k: int,
     name: str = "place",
@@ -28,12 +28,6 @@ def top_per_group(
     with_ties: bool = False,
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1. ``with_ties``, equals share a place."""
-    # Sorting compares a hash first, which is much faster than comparing ids that all begin alike.
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     place = F.rank() if with_ties else F.row_number()
+    group = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(name, place.over(group)).where(F.col(name) <= k)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """One row per key, null being a key too. Unlike in ``dropDuplicates``, ``order`` says which."""
-    return top_per_group(rows, keys, order, 1, "_place").drop("_place")

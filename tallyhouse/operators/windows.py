@@ -1,23 +1,37 @@
 """Running totals, previous values and ranks over groups of any size.
 
-A plain window hands each group to one task. Here the table is range-sorted into slices of equal
-size, so a dominant group simply spans many slices. Windows run per slice and group, and what a
-group carries over from its earlier slices comes from a table of at most two rows per slice.
+A plain window hands each group to one task. Here a group that is too large for that is cut into
+slices of consecutive rows. The window runs per group and slice, and what a slice inherits from the
+others comes from a broadcast table with one row per slice. Rows are shuffled once either way, and
+without a large group the plan is that of a plain window.
 
 Where the calendar bounds a group, as with one row per employee and month, a plain window is fine.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import salt
+from tallyhouse.operators.hot_keys import SLICE, Cuts, find_cuts, portion_count
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.top import Order
 from tallyhouse.storage.warehouse import materialize
 
-_SLICE, _POSITION, _OPENS_SLICE = "_slice", "_position", "_opens_slice"
+
+class Measure(Protocol):
+    """A window function that can be put together from slices."""
+
+    def per_slice(self, position: Column) -> Column:
+        """An aggregate: what the other slices need to know of one. ``position`` orders its rows."""
+
+    def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
+        """What a slice inherits, given a window over the slices of its group."""
+
+    def result(self, carry: Column, rows: WindowSpec) -> Column:
+        """A row's value, given a window over its slice. ``carry`` is null in an uncut group."""
 
 
 @dataclass(frozen=True)
@@ -26,7 +40,7 @@ class RunningSum:
 
     value: str
 
-    def per_slice(self) -> Column:
+    def per_slice(self, position: Column) -> Column:
         return F.sum(self.value)
 
     def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
@@ -43,7 +57,7 @@ class GroupSum:
 
     value: str
 
-    def per_slice(self) -> Column:
+    def per_slice(self, position: Column) -> Column:
         return F.sum(self.value)
 
     def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
@@ -59,26 +73,59 @@ class Previous:
 
     value: str
 
-    def per_slice(self) -> Column:
-        return F.max_by(self.value, _POSITION)
+    def per_slice(self, position: Column) -> Column:
+        return F.max_by(self.value, position)
 
     def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
         return F.lag(per_slice).over(slices)
 
     def result(self, carry: Column, rows: WindowSpec) -> Column:
-        is_first = F.row_number().over(rows) == 1
-        return F.when(is_first, carry).otherwise(F.lag(self.value).over(rows))
+        return F.call_function("lag", F.col(self.value), F.lit(1), carry).over(rows)
 
 
-Measure = RunningSum | GroupSum | Previous
+@dataclass(frozen=True)
+class _RankFromEnd:
+    """1 plus the weight of the rows that come after a row and its ties."""
+
+    weight: Column
+
+    def per_slice(self, position: Column) -> Column:
+        return F.sum(self.weight)
+
+    def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
+        return _sum_after(per_slice, slices)
+
+    def result(self, carry: Column, rows: WindowSpec) -> Column:
+        return 1 + F.zeroifnull(carry) + _sum_after(self.weight, rows)
 
 
 def with_windows(
-    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    *,
+    stored: bool = False,
+    sort: bool = False,
 ) -> DataFrame:
-    """Add one column per measure, computed over each group of ``keys`` in the given order."""
-    sliced = _sliced(rows, [*keys, *order])
-    return _measured(sliced, sliced, keys, measures).select(*rows.columns, *measures)
+    """Add one column per measure, over each group of ``keys`` in ascending ``order``, nulls first.
+
+    The rows are read several times and therefore written down first, unless they are ``stored``,
+    that is, read straight from Parquet files. With ``sort``, the result comes by keys and order.
+    Rows that tie in ``order`` should agree in the measured values, as they come in any sequence.
+    """
+    source = rows if stored else materialize(rows)
+    # A row's place in its file lets even a flood of equal rows be cut, alike on every reading.
+    source = source.withColumn("_row", F.col("_metadata.row_index"))
+    groups, carries = [*keys], dict.fromkeys(measures, F.lit(None))
+    if cuts := find_cuts(source, keys, [*order, "_row"]):
+        source = _with_carries(source, keys, cuts, measures)
+        groups, carries = [*keys, SLICE], {name: F.col(name) for name in measures}
+    if sort:
+        source = source.repartitionByRange(*groups)
+    window = Window.partitionBy(*groups).orderBy(*order)
+    results = (measures[name].result(carries[name], window).alias(name) for name in measures)
+    return source.select(*rows.columns, *results)
 
 
 def with_rank(
@@ -88,63 +135,38 @@ def with_rank(
 
     The rank is 1 plus the number of rows with a higher score, or 1 plus their total ``weight``.
     """
-    weighted = rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
-    sliced = _sliced(weighted, [*keys, F.desc_nulls_last(score)])
-    in_group = _measured(sliced, sliced, keys, {"_so_far": RunningSum("_weight")})
-    in_tie = _measured(in_group, sliced, [*keys, score], {"_tied_so_far": RunningSum("_weight")})
-    rank = F.col("_so_far") - F.col("_tied_so_far") + 1
-    return in_tie.select(*rows.columns, rank.alias(name))
-
-
-def sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
-    """A global sort that can also divide a flood of equal rows, by the partition they came from."""
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order, "_origin").drop("_origin")
-
-
-def _sliced(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort and store the rows. Range bounds are sampled, so every reader must see the same sort."""
-    numbered = sorted_evenly(rows, order).withColumns(
-        {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    )
-    # An id holds the partition above its lowest 33 bits, which count the partition's rows.
-    opens_slice = F.col(_POSITION) == F.shiftleft(F.col(_SLICE).cast("bigint"), 33)
-    return materialize(numbered.withColumn(_OPENS_SLICE, opens_slice))
-
-
-def _measured(
-    rows: DataFrame, sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+    source, rank = materialize(rows), _RankFromEnd(F.col(weight) if weight else F.lit(1))
+    groups, carry = [*keys], F.lit(0)
+    if cuts := find_cuts(source, keys, [score]):
+        # All rows of an odd slice tie and need nothing from each other, so they may go anywhere.
+        part = F.when(F.col(SLICE) % 2 == 1, salt(rows.columns, portion_count(rows.sparkSession)))
+        source = _with_carries(source, keys, cuts, {name: rank}).withColumn("_part", part)
+        groups, carry = [*keys, SLICE, "_part"], F.col(name)
+    window = Window.partitionBy(*groups).orderBy(score)
+    return source.select(*rows.columns, rank.result(carry, window).alias(name))
+
+
+def _with_carries(
+    rows: DataFrame, keys: Sequence[str], cuts: Cuts, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add the measures to ``rows``, which are ``sliced`` with any further columns."""
-    if len(sliced.inputFiles()) > 1:
-        rows = join_on(rows, F.broadcast(_carries(sliced, keys, measures)), [_SLICE, *keys], "left")
-        carries = {name: F.col(name) for name in measures}
-    else:
-        carries = dict.fromkeys(measures, F.lit(None))
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION)
-    return rows.withColumns(
-        {name: measure.result(carries[name], in_slice) for name, measure in measures.items()}
-    )
-
-
-def _carries(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """What each slice of a group inherits from the others.
-
-    A group that spans slices opens at least one. Of the groups that open some slice, a slice holds
-    at most two, its first and its last, which bounds the result.
-    """
-    spanning = sliced
-    if keys:
-        openers = sliced.where(F.col(_OPENS_SLICE)).select(*keys)
-        spanning = join_on(sliced, F.broadcast(openers), keys, "left_semi")
-    parts = spanning.groupBy(_SLICE, *keys).agg(
-        *(measure.per_slice().alias(name) for name, measure in measures.items())
-    )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    return parts.withColumns(
-        {name: measure.carry(F.col(name), slices) for name, measure in measures.items()}
+    """Add each row's slice and, under each measure's name, what that slice inherits."""
+    hot = join_on(rows, F.broadcast(cuts.points.select(*keys)), keys, "left_semi") if keys else rows
+    position = F.struct(*cuts.points.columns)
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
+    # At most three rows per point: the slices before it, on it and after it.
+    carries = (
+        cuts.with_slice(hot)
+        .groupBy(*keys, SLICE)
+        .agg(*(measures[name].per_slice(position).alias(name) for name in measures))
+        .withColumns({name: measures[name].carry(F.col(name), slices) for name in measures})
     )
+    return join_on(cuts.with_slice(rows), F.broadcast(carries), [*keys, SLICE], "left")
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _sum_after(value: Column, window: WindowSpec) -> Column:
+    """As a difference, because Spark adds up a frame that ends with its group anew for each row."""
+    return F.sum(value).over(_whole(window)) - F.sum(value).over(window)

@@ -1,14 +1,13 @@
 """From a folder of CSV files to stored layers. A rerun takes in only the files that are new."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import run_time
 from tallyhouse.operators.reuse import cached, run_together
 from tallyhouse.plans.csv_feed.records import HEADER, RECORD_SCHEMA, is_record, parse_lines
 from tallyhouse.plans.medallion import flow as medallion
 from tallyhouse.plans.medallion.layers import with_audit_columns
-from tallyhouse.sources.line_files import first_lines, with_source
+from tallyhouse.sources.line_files import file_list, located_lines
 from tallyhouse.storage.loads import Load, LoadStore, Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
@@ -17,7 +16,7 @@ BRONZE = Table(
     "bronze", f"source_file string, {RECORD_SCHEMA}, ingested_at timestamp_ntz, job_version string"
 )
 REJECTED_LINES = Table("rejected_lines", "source_file string, status string, raw_line string")
-REFUSED_FILES = Table("refused_files", "source_file string, first_line string")
+FILES = Table("files", "path string, source_file string, has_header boolean")
 
 # Files carry no time of arrival, so an event's content decides which of its copies is kept.
 CONTENT_ORDER = ("event_ts", "amount", "event_type", "product", "user_id")
@@ -25,11 +24,14 @@ CONTENT_ORDER = ("event_ts", "amount", "event_type", "product", "user_id")
 _STORE = "csv_intake"
 
 
-def ingest(warehouse: Warehouse, csv_dir: str, line_separator: str = "\n") -> LoadStore:
-    """Append the records of new files to bronze, setting aside broken lines and refused files."""
+def ingest(warehouse: Warehouse, csv_dir: str, line_separator: str | None = None) -> LoadStore:
+    """Append the records of new files to bronze, setting aside broken lines and refused files.
+
+    Unless a ``line_separator`` is given, lines end with a line feed, a carriage return or both.
+    """
     setup = StreamSetup(warehouse, csv_dir, warehouse.path("progress"))
-    lines = with_source(setup.read_text(line_separator))
-    wait_for([setup.start_loading(_STORE, lines, _take_in)])
+    lines = located_lines(setup.read_text(line_separator))
+    wait_for(setup.start_loading(_STORE, lines, _take_in))
     return setup.store(_STORE)
 
 
@@ -39,7 +41,7 @@ def run_from_csv(
     output_dir: str,
     *,
     min_rows: int = medallion.MIN_SILVER_ROWS,
-    line_separator: str = "\n",
+    line_separator: str | None = None,
 ) -> DataFrame:
     """Take a folder of CSV files through all layers and return the gold product table."""
     warehouse = Warehouse(spark, output_dir)
@@ -54,9 +56,11 @@ def run_from_csv(
 
 
 def _take_in(load: Load, lines: DataFrame) -> None:
-    refused = load.append(REFUSED_FILES, first_lines(lines).where(F.col("first_line") != HEADER))
-    with cached(parse_lines(lines.select("source_file", "line_text"), refused)) as parsed:
-        records = load.append(BRONZE, with_audit_columns(parsed.where(is_record()), run_time()))
-        rejects = load.append(REJECTED_LINES, parsed.where(~is_record()))
-    counts = run_together(load.store.spark, records.count, rejects.count, refused.count)
-    load.report(**dict(zip(("records", "rejected_lines", "refused_files"), counts, strict=True)))
+    files = load.append(FILES, file_list(lines, HEADER))
+    with cached(parse_lines(lines, files)) as parsed:
+        load.report(lines=dict(parsed.groupBy("status").count().collect()))
+        run_together(
+            load.store.spark,
+            lambda: load.append(BRONZE, with_audit_columns(parsed.where(is_record()), run_time())),
+            lambda: load.append(REJECTED_LINES, parsed.where(~is_record())),
+        )

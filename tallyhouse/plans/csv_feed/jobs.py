@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.plans.csv_feed import flow, records
 from tallyhouse.plans.medallion.layers import SENDER_COLUMNS
-from tallyhouse.sources.line_files import write_line_files
+from tallyhouse.sources.line_files import LINE_END, write_line_files
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read event files under a fixed schema, keeping broken lines and refused files visible."""
     warehouse = Warehouse(spark, output_dir)
-    store = flow.ingest(warehouse, _restore_files(warehouse, data_dir))
+    store = flow.ingest(warehouse, _restore_files(warehouse, data_dir), LINE_END)
     status = F.lit("ok").alias("status")
     good = store.read(flow.BRONZE).select("source_file", status, *SENDER_COLUMNS)
     return good.unionByName(store.read(flow.REJECTED_LINES), allowMissingColumns=True)
@@ -34,7 +34,8 @@ def medallion_from_files(
     """Take event files through bronze, quarantine, silver and the gate to the gold tables."""
     warehouse = Warehouse(spark, output_dir)
     csv_dir = _restore_files(warehouse, data_dir)
-    return money_as_doubles(flow.run_from_csv(spark, csv_dir, warehouse.root))
+    products = flow.run_from_csv(spark, csv_dir, warehouse.root, line_separator=LINE_END)
+    return money_as_doubles(products)
 
 
 def _restore_files(warehouse: Warehouse, data_dir: str) -> str:

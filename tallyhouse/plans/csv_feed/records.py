@@ -42,19 +42,19 @@ def is_record() -> Column:
     return F.col("status") == "ok"
 
 
-def parse_lines(lines: DataFrame, refused_sources: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Give every line that is neither empty nor a header a status, and its fields if it is ``ok``.
 
-    All lines of a refused source are ``bad_header``; others without six fields are ``corrupt``.
+    ``files`` is the :func:`tallyhouse.sources.line_files.file_list` of the lines. All lines of a
+    source that lacks the header are ``bad_header``; others without six fields are ``corrupt``.
     """
     line = F.col("line_text")
-    refusals = refused_sources.select("source_file", F.lit(True).alias("refused"))
-    content = lookup_join(lines.where(~line.isin("", HEADER)), refusals, ["source_file"], "left")
+    content = lookup_join(lines.where(~line.isin("", HEADER)), files, ["path"])
     parsed = computed_once(
         content, record=F.from_csv(line, f"{RECORD_SCHEMA}, corrupt string", _CSV_OPTIONS)
     )
     status = (
-        F.when(F.col("refused"), "bad_header")
+        F.when(~F.col("has_header"), "bad_header")
         .when(F.col("record.corrupt").isNotNull(), "corrupt")
         .otherwise("ok")
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.reuse import run_together
-from tallyhouse.operators.windows import sorted_evenly
 from tallyhouse.plans.employees import reports
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.warehouse import Warehouse
@@ -27,9 +26,8 @@ def employee_sales_report(
         return warehouse.replace("employee_ranks", ranks.orderBy(*order))
 
     def write_changes() -> DataFrame:
-        changes = reports.changes_by_row(sales)
-        order = ["employee_id", *reports.BOOKING_ORDER]
-        return warehouse.replace("employee_changes", sorted_evenly(changes, order))
+        changes = reports.changes_by_row(sales, stored=True, sort=True)
+        return warehouse.replace("employee_changes", changes)
 
     changes, ranks = run_together(spark, write_changes, write_ranks)
     return money_as_doubles(reports.full_report(changes, ranks, managers))
@@ -47,12 +45,12 @@ def employee_row_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_row_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every sales row, managed or not, with the employee's previous row."""
-    return money_as_doubles(reports.changes_by_row(_sales(spark, data_dir)))
+    return money_as_doubles(reports.changes_by_row(_sales(spark, data_dir), stored=True))
 
 
 def employee_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each sales row with the employee's running total and grand total."""
-    return money_as_doubles(reports.running_totals(_sales(spark, data_dir)))
+    return money_as_doubles(reports.running_totals(_sales(spark, data_dir), stored=True))
 
 
 def employee_calendar_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,11 +32,13 @@ def ranks_in_region(sales: DataFrame, *, count_rows: bool = False) -> DataFrame:
     return ranked.drop("weight")
 
 
-def changes_by_row(sales: DataFrame) -> DataFrame:
-    """Each row with the amount on the employee's previous row, however long ago, and the change."""
-    rows = with_windows(
-        sales, ["employee_id"], BOOKING_ORDER, prev_month_sales=Previous("sales_amount")
-    )
+def changes_by_row(sales: DataFrame, *, stored: bool = False, sort: bool = False) -> DataFrame:
+    """Each row with the amount on the employee's previous row, however long ago, and the change.
+
+    ``stored`` and ``sort`` are those of :func:`tallyhouse.operators.windows.with_windows`.
+    """
+    previous = {"prev_month_sales": Previous("sales_amount")}
+    rows = with_windows(sales, ["employee_id"], BOOKING_ORDER, previous, stored=stored, sort=sort)
     return rows.withColumn("mom_change", F.col("sales_amount") - F.col("prev_month_sales"))
 
 
@@ -56,15 +58,10 @@ def full_report(changes: DataFrame, ranks: DataFrame, managers: DataFrame) -> Da
     )
 
 
-def running_totals(sales: DataFrame) -> DataFrame:
+def running_totals(sales: DataFrame, *, stored: bool = False) -> DataFrame:
     """Each row with the employee's sales so far and in all."""
-    return with_windows(
-        sales,
-        ["employee_id"],
-        BOOKING_ORDER,
-        running_total=RunningSum("sales_amount"),
-        grand_total=GroupSum("sales_amount"),
-    )
+    totals = {"running_total": RunningSum("sales_amount"), "grand_total": GroupSum("sales_amount")}
+    return with_windows(sales, ["employee_id"], BOOKING_ORDER, totals, stored=stored)
 
 
 def changes_by_calendar(sales: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import salt
 from tallyhouse.functions.times import month_name, run_time
-from tallyhouse.operators.layout import pack_into_files, with_file
+from tallyhouse.operators.hot_keys import MIN_PORTION_ROWS
+from tallyhouse.operators.layout import file_sizes, pack_into_files
 from tallyhouse.operators.quality import QualityGateFailed
 from tallyhouse.plans.medallion.layers import with_audit_columns
 from tallyhouse.session import parallelism
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.loads import Load, Table
+from tallyhouse.storage.warehouse import materialize
 
 BRONZE = Table(
     "bronze",
@@ -21,16 +23,16 @@ BRONZE = Table(
 _MONTH_DAYS = 31
 
 
-def append_events(load: Load, raw: DataFrame) -> None:
-    """Add a load's rows unchanged, with audit columns."""
+def append_events(load: Load, raw: DataFrame) -> DataFrame:
+    """Add a load's rows unchanged, with audit columns, and return them as stored."""
     rows = with_audit_columns(raw, run_time())
-    load.append(BRONZE, rows.withColumn("arrival_month", month_name(F.col("arrived_at"))))
+    return load.append(BRONZE, rows.withColumn("arrival_month", month_name(F.col("arrived_at"))))
 
 
 def append_daily_files(load: Load, raw: DataFrame) -> None:
     """Add many days at once in the layout that daily appends leave: no file holds two days."""
     # Enough writers per day that one with a third of all rows doesn't hold up the stage.
-    writers = max(1, parallelism(raw.sparkSession) // 3)
+    writers = max(1, min(parallelism(raw.sparkSession), raw.count() // MIN_PORTION_ROWS) // 3)
     task = (F.dayofmonth("arrived_at") - 1) * writers + salt(["arrival_id"], writers)
     by_day = raw.withColumn("_task", task).repartitionById(_MONTH_DAYS * writers, "_task")
     append_events(load, by_day.drop("_task"))
@@ -42,11 +44,15 @@ def compact(load: Load, max_rows: int) -> None:
     The old files stay in use until the new ones are complete and hold the same number of rows.
     Each month is reported with its number of files before and after.
     """
+    if not load.store.loads_of(BRONZE):
+        load.report(file_counts=[])
+        return
     stored = load.store.read(BRONZE)
-    packed = pack_into_files(stored, "arrival_month", max_rows)
+    sizes = materialize(file_sizes(stored, "arrival_month"))
+    packed = pack_into_files(stored, sizes, "arrival_month", max_rows)
     written = load.replace(BRONZE, packed, maxRecordsPerFile=max_rows)
-    rows_before, files_before = _rows_and_files(stored)
-    rows_after, files_after = _rows_and_files(written)
+    rows_before, files_before = _rows_and_files(sizes)
+    rows_after, files_after = _rows_and_files(file_sizes(written, "arrival_month"))
     if rows_after != rows_before:
         raise QualityGateFailed(f"compaction turned {rows_before} rows into {rows_after}")
     load.report(file_counts=[(m, files_before[m], files_after[m]) for m in sorted(files_before)])
@@ -78,7 +84,6 @@ def contents_by_month(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _rows_and_files(stored: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
-    sizes = with_file(stored).groupBy("arrival_month").agg(F.count("*"), F.count_distinct("file"))
-    months = sizes.collect()
+def _rows_and_files(sizes: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+    months = sizes.groupBy("arrival_month").agg(F.sum("rows"), F.count("*")).collect()
     return {month: rows for month, rows, _ in months}, {month: files for month, _, files in months}

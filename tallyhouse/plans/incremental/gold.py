@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, sum_where
-from tallyhouse.plans.incremental.silver import insert_unseen
+from tallyhouse.plans.incremental.silver import insert_unseen, seen_events
 from tallyhouse.plans.medallion.gold import product_totals
-from tallyhouse.plans.medallion.layers import is_purchase, is_refund
+from tallyhouse.plans.medallion.layers import is_purchase, is_refund, valid_rows
+from tallyhouse.session import parallelism
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.storage.loads import Load, LoadStore, Table
 
@@ -29,8 +30,9 @@ _GOLD_DAILY_SCHEMA = f"{_DAY_SCHEMA}, last_load string, last_added bigint"
 
 def upsert_products(load: Load, raw: DataFrame) -> None:
     """Add the load's new purchases to the stored product totals."""
-    additions = product_totals(insert_unseen(load, raw))
-    load.upsert(PRODUCT_TOTALS, additions.withColumn("last_load", F.lit(load.name)))
+    new = insert_unseen(load, valid_rows(raw), seen_events("event_type", "product", "amount"))
+    additions = product_totals(new).withColumn("last_load", F.lit(load.name))
+    load.upsert(PRODUCT_TOTALS, additions, source=new)
 
 
 def restate_days(load: Load, raw: DataFrame) -> None:
@@ -38,10 +40,13 @@ def restate_days(load: Load, raw: DataFrame) -> None:
 
     The old figures of a day are never read, so repeating an interrupted load gives the same table.
     """
-    additions = load.append(DAY_ADDITIONS, _day_totals(insert_unseen(load, raw)))
+    new = insert_unseen(load, valid_rows(raw), seen_events("event_type", "amount", "event_ts"))
+    additions = load.append(DAY_ADDITIONS, _day_totals(new))
+    # The rows are few but each makes a folder, so they are kept from gathering in one task.
     restated = (
         additions.withColumn("last_added", F.col("event_count"))
         .unionByName(load.store.read(DAY_ADDITIONS), allowMissingColumns=True)
+        .repartition(parallelism(raw.sparkSession), "event_date")
         .groupBy("event_date")
         .agg(*(F.sum(name).alias(name) for name in (*_DAY_FIGURES, "last_added")))
         .where(F.col("last_added") > 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.plans.incremental.silver import QUARANTINE, insert_unseen
-from tallyhouse.plans.medallion.layers import is_valid, screen
+from tallyhouse.plans.medallion.layers import accepted, is_valid, screen
 from tallyhouse.storage.loads import Load, Table
 
 OUTCOMES = Table(
@@ -33,8 +33,9 @@ def replay_quarantine(load: Load) -> None:
     """
     settled = load.store.read(OUTCOMES).select("arrival_id")
     waiting = load.store.read(QUARANTINE).join(settled, "arrival_id", "left_anti")
-    candidates = repaired(waiting)
-    recovered = insert_unseen(load, candidates).select("arrival_id", F.lit(True).alias("inserted"))
+    candidates = screen(repaired(waiting))
+    inserted = insert_unseen(load, accepted(candidates))
+    recovered = inserted.select("arrival_id", F.lit(True).alias("inserted"))
     outcome = (
         F.when(~is_valid(), "still_bad").when(F.col("inserted"), "recovered").otherwise("duplicate")
     )
@@ -43,5 +44,5 @@ def replay_quarantine(load: Load) -> None:
         "amount": F.when(is_valid(), F.col("typed_amount")),
         "event_ts": F.when(is_valid(), F.col("typed_ts")),
     }
-    outcomes = screen(candidates).join(recovered, "arrival_id", "left").withColumns(judged)
+    outcomes = candidates.join(recovered, "arrival_id", "left").withColumns(judged)
     load.report(**dict(load.append(OUTCOMES, outcomes).groupBy("outcome").count().collect()))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.times import run_time
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.dedupe import first_per_new_key
 from tallyhouse.operators.reuse import run_together
-from tallyhouse.operators.top import first_per_key
 from tallyhouse.plans.medallion import layers
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.loads import Load, Table
@@ -32,50 +31,54 @@ CURRENT_EVENTS = Table(
 )
 
 
-def insert_unseen(load: Load, raw: DataFrame) -> DataFrame:
-    """Add the load's clean events whose id silver doesn't hold yet, and return those."""
-    return insert_first_arrivals(load, layers.accepted(layers.screen(raw)))
+def seen_events(*columns: str) -> Table:
+    """A silver table with just the id and the named columns, for a job that needs no more."""
+    wanted = [SILVER.columns[name] for name in ("event_id", *columns)]
+    return Table("seen_events", ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in wanted))
 
 
-def insert_first_arrivals(load: Load, valid: DataFrame) -> DataFrame:
-    """:func:`insert_unseen` for rows that are already screened and typed."""
-    events = first_per_key(valid, ["event_id"], layers.ARRIVAL_ORDER)
-    if load.store.folders(SILVER):
-        known = load.store.read_near(SILVER, valid, ["event_id"]).select("event_id")
-        events = join_on(events, known, ["event_id"], "left_anti")
+def insert_unseen(load: Load, valid: DataFrame, table: Table = SILVER) -> DataFrame:
+    """Of typed, valid rows, add the first of each event that the table lacks, and return those."""
+    known = load.store.known_keys(table, valid.select("event_id"))
+    events = first_per_new_key(valid, known, ["event_id"], layers.ARRIVAL_ORDER)
     stamps = {"load_name": F.lit(load.name), "cleaned_at": run_time()}
-    return load.append(SILVER, events.withColumns(stamps))
+    return load.append(table, events.withColumns(stamps))
 
 
-def quarantine_invalid(load: Load, raw: DataFrame) -> DataFrame:
-    """Add the load's rejected rows to the quarantine, and return those."""
-    return load.append(QUARANTINE, layers.rejected(layers.screen(raw), run_time()))
+def quarantine_invalid(load: Load, screened: DataFrame) -> DataFrame:
+    """Add the rejected ones of screened rows to the quarantine, and return those."""
+    return load.append(QUARANTINE, layers.rejected(screened, run_time()))
 
 
-def merge_events(load: Load, raw: DataFrame) -> None:
-    """Quarantine bad rows, insert unseen events and report what became of every row."""
-    delivered, quarantined, inserted = run_together(
-        load.store.spark,
+def merge_events(load: Load, raw: DataFrame) -> DataFrame:
+    """Quarantine bad rows, insert unseen events and report on every row; return the new events."""
+    screened, spark = layers.screen(raw), load.store.spark
+    new, quarantined, delivered = run_together(
+        spark,
+        lambda: insert_unseen(load, layers.accepted(screened)),
+        lambda: quarantine_invalid(load, screened).count(),
         raw.count,
-        lambda: quarantine_invalid(load, raw).count(),
-        lambda: insert_unseen(load, raw).count(),
     )
+    inserted = new.count()
     duplicates = delivered - quarantined - inserted
     load.report(quarantined_rows=quarantined, duplicate_rows=duplicates, inserted_rows=inserted)
+    return new
 
 
 def upsert_corrections(load: Load, raw: DataFrame) -> None:
     """Let the last valid delivery of each event replace the stored one whole."""
-    last = F.max_by(F.struct(*EVENT_COLUMNS), F.struct(*layers.ARRIVAL_ORDER))
+    values = F.struct(*(name for name in EVENT_COLUMNS if name != "event_id"))
+    last = F.max_by(values, F.struct(*layers.ARRIVAL_ORDER))
+    # This aggregate sorts by its keys, which is faster with a hash in front.
     latest = (
-        layers.accepted(layers.screen(raw))
-        .groupBy("event_id")
-        .agg(last.alias("event"), F.count("*").alias("delivery_count"))
-        .select("event.*", "delivery_count")
-        .withColumns({"first_load": F.lit(load.name), "last_load": F.lit(load.name)})
+        layers.valid_rows(raw)
+        .groupBy(F.xxhash64("event_id"), "event_id")
+        .agg(last.alias("last"), F.count("*").alias("delivery_count"))
+        .select("event_id", "last.*", "delivery_count")
+        .withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(load.name)))
     )
     is_insert = F.col("first_load") == load.name
-    counts = load.upsert(CURRENT_EVENTS, latest).agg(
+    counts = load.upsert(CURRENT_EVENTS, latest, source=raw).agg(
         F.count_if(is_insert).alias("inserted_rows"),
         F.count_if(~is_insert & (F.col("last_load") == load.name)).alias("updated_rows"),
     )

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import ratio, sum_where
 from tallyhouse.operators.aggregates import overall
+from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import all_faults
-from tallyhouse.operators.top import first_per_key
 from tallyhouse.plans.medallion.layers import (
     ARRIVAL_ORDER,
     SENDER_COLUMNS,
-    accepted,
     clean,
     is_valid,
     screen,
+    valid_rows,
 )
+from tallyhouse.storage.warehouse import materialize
 
 
 def duplicate_log(events: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def duplicate_log(events: DataFrame) -> DataFrame:
     so no copy has to be joined to the kept row.
     """
     versions = (
-        accepted(screen(events))
+        valid_rows(_possible_resends(events))
         .groupBy(*SENDER_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
@@ -103,7 +104,7 @@ def delay_profile(events: DataFrame, allowances_hours: Sequence[int]) -> DataFra
                 sum_where(is_late, "amount").alias("late_amount"),
             )
         )
-    return accepted(screen(events)).agg(F.array(*figures).alias("all")).select(F.inline("all"))
+    return valid_rows(events).agg(F.array(*figures).alias("all")).select(F.inline("all"))
 
 
 def file_verdicts(events: DataFrame, min_events: int) -> DataFrame:
@@ -120,5 +121,12 @@ def file_verdicts(events: DataFrame, min_events: int) -> DataFrame:
 
 def publishable(events: DataFrame, held_files: DataFrame) -> DataFrame:
     """The first valid row of each event within each file that is not held back."""
-    firsts = first_per_key(accepted(screen(events)), ["source_file", "event_id"], ARRIVAL_ORDER)
+    firsts = first_per_key(valid_rows(events), ["source_file", "event_id"], ARRIVAL_ORDER)
     return lookup_join(firsts, held_files.select("source_file"), ["source_file"], "left_anti")
+
+
+def _possible_resends(events: DataFrame) -> DataFrame:
+    """The rows whose hashed id occurs twice. Most ids come once and need no closer look."""
+    hashed = events.withColumn("id_hash", F.xxhash64("event_id"))
+    repeated = hashed.groupBy("id_hash").count().where(F.col("count") > 1).drop("count")
+    return lookup_join(hashed, materialize(repeated), ["id_hash"], "left_semi").drop("id_hash")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import parse_cents
 from tallyhouse.functions.times import parse_timestamp
 from tallyhouse.operators.columns import computed_once
+from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.quality import first_fault
-from tallyhouse.operators.top import Order, first_per_key
+from tallyhouse.operators.top import Order
 
 JOB_VERSION = "1.0.0"
 
@@ -70,9 +71,14 @@ def accepted(screened: DataFrame) -> DataFrame:
     )
 
 
+def valid_rows(events: DataFrame) -> DataFrame:
+    """:func:`screen` and :func:`accepted` in one, for work that doesn't need the rejected rows."""
+    return accepted(screen(events))
+
+
 def clean(events: DataFrame, order: Order = ARRIVAL_ORDER) -> DataFrame:
     """Silver rows: the first valid row of each ``event_id``, typed.
 
     Validation comes first, so that a damaged copy never hides a sound one.
     """
-    return first_per_key(accepted(screen(events)), ["event_id"], order)
+    return first_per_key(valid_rows(events), ["event_id"], order)

@@ -1,11 +1,9 @@
 """The codes after a description's fixed fields, as in ``...-GIFT-QTY-2-NOTE-ring twice``.
 
-A code decides how the following fields are read, so they must be walked from left to right.
-:func:`tallyhouse.functions.fields.code_positions` does that without leaving the JVM.
+A code decides how the following fields are read, so they must be walked from left to right. Both
+walks here stay in the JVM and take time linear in the length of a description.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,104 +17,110 @@ from tallyhouse.functions.fields import (
     text_after,
 )
 from tallyhouse.functions.money import parse_number
-from tallyhouse.operators.columns import computed_once
 from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.plans.packed.descriptions import DELIMITER, FIXED_FIELDS, with_fields
 
-# What the well-known tags, and each kind of code in the code table, take as their value.
-TAG_APPETITES = {"QTY": TAKES_NEXT, "REF": TAKES_NEXT, "NOTE": TAKES_REST, "ADDR": TAKES_REST}
-KIND_APPETITES = {
-    "text": TAKES_NEXT,
-    "amount": TAKES_NEXT,
-    "cents": TAKES_NEXT,
-    "percent": TAKES_NEXT,
-    "rest": TAKES_REST,
-}
+# The well-known tags, and the kinds in the code table, that take the next field or all the rest.
+NEXT_TAGS, REST_TAGS = ("QTY", "REF"), ("NOTE", "ADDR")
+NEXT_KINDS, REST_KINDS = ("text", "amount", "cents", "percent"), ("rest",)
+
+# Up to this many codes are written into the plan as sets. A longer code table is joined instead.
+MAX_LISTED_CODES = 500
 
-# Spark searches a map value entry by entry, so longer code tables are joined instead.
-MAX_MAPPED_CODES = 500
+_FIELD = "[^-]*+"
+_FIXED_PART = rf"\A(?:{_FIELD}-){{{len(FIXED_FIELDS)}}}"
 
 
 def tagged_values(txns: DataFrame) -> DataFrame:
     """Quantity, referred transaction, note and address, each from the first tag that gives it."""
-    tail = F.col("tail")
-    walked = computed_once(
-        _with_tail(txns),
-        tags=code_positions(F.transform(tail, lambda tag: _appetite(tag, TAG_APPETITES))),
+    digits = F.regexp_substr(tag_value("QTY"), F.lit(r"\A[0-9]{1,9}\z"))
+    return txns.select(
+        "txn_id",
+        digits.cast("int").alias("quantity"),
+        tag_value("REF").alias("ref_txn_id"),
+        tag_value("NOTE").alias("note"),
+        tag_value("ADDR").alias("address"),
     )
 
-    def first(tag: str) -> Column:
-        return F.get(F.filter("tags", lambda position: field(tail, position) == tag), 0)
 
-    located = computed_once(walked, **{f"{tag.lower()}_at": first(tag) for tag in TAG_APPETITES})
-    quantity = field(tail, F.col("qty_at") + 1)
-    return located.select(
-        "txn_id",
-        F.when(quantity.rlike(r"\A[0-9]{1,9}\z"), quantity.try_cast("int")).alias("quantity"),
-        field(tail, F.col("ref_at") + 1).alias("ref_txn_id"),
-        text_after(tail, F.col("note_at"), DELIMITER).alias("note"),
-        text_after(tail, F.col("addr_at"), DELIMITER).alias("address"),
-    )
+def tag_value(tag: str) -> Column:
+    """What a well-known tag takes where it first occurs; null if it doesn't or nothing follows.
+
+    The pattern steps over whole entries: another tag with its value, or a field that is no tag. It
+    never backs up, so a value that looks like a tag isn't taken for one.
+    """
+    other_tags = "|".join(other for other in NEXT_TAGS if other != tag)
+    any_tag = "|".join(NEXT_TAGS + REST_TAGS)
+    entry = f"(?:{other_tags})-{_FIELD}-|(?!(?:{any_tag})-){_FIELD}-"
+    value = _FIELD if tag in NEXT_TAGS else "(?s:.*)"
+    description = F.col("raw_description")
+    # The hyphen before the value is taken along, to tell an empty value from none.
+    found = F.regexp_extract(description, f"{_FIXED_PART}(?:{entry})*+{tag}(-{value})", 1)
+    return F.when(description.contains(f"-{tag}-"), F.substr(F.nullif(found, F.lit("")), F.lit(2)))
 
 
 def adjustments(txns: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per code in each description, with its value and its surcharge or discount."""
-    tail, position = F.col("tail"), F.col("position")
-    extended = _with_tail(txns).where(F.size(tail) > 0).select("txn_id", "amount_text", "tail")
-    appetites = F.transform(
-        "meanings", lambda meaning: _appetite(meaning["value_kind"], KIND_APPETITES)
-    )
-    meaning = field(F.col("meanings"), position)
-    appetite = _appetite(meaning["value_kind"], KIND_APPETITES)
-    met = (
-        _with_meanings(extended, codes)
-        .withColumn("position", F.explode(code_positions(appetites)))
-        .select(
-            "txn_id",
-            (position + len(FIXED_FIELDS)).alias("field_no"),
-            field(tail, position).alias("code"),
-            F.coalesce(meaning["value_kind"], F.lit("unknown")).alias("value_kind"),
-            F.when(appetite == TAKES_NEXT, field(tail, position + 1))
-            .when(appetite == TAKES_REST, text_after(tail, position, DELIMITER))
-            .alias("value_text"),
-            meaning["direction"].alias("direction"),
-            "amount_text",
-        )
+    extended = with_fields(txns.where(F.col("raw_description").rlike(_FIXED_PART))).select(
+        "txn_id", "amount_text", fields_after(F.col("fields"), len(FIXED_FIELDS)).alias("tail")
     )
+    entries = F.transform(code_positions(F.col("appetites")), _entry_at)
+    met = _with_appetites(extended, codes).select("txn_id", "amount_text", F.inline(entries))
     kind, value = F.col("value_kind"), parse_number(F.col("value_text"))
     size = (
         F.when(kind == "amount", value)
         .when(kind == "cents", value / 100)
         .when(kind == "percent", parse_number(F.col("amount_text")) * value / 100)
     )
-    return met.withColumn("adjustment", F.col("direction") * size).drop("direction", "amount_text")
+    return lookup_join(met, codes, ["code"], "left").select(
+        "txn_id",
+        "field_no",
+        "code",
+        F.coalesce(kind, F.lit("unknown")).alias("value_kind"),
+        "value_text",
+        (F.col("direction") * size).alias("adjustment"),
+    )
+
+
+def _entry_at(position: Column) -> Column:
+    tail, appetite = F.col("tail"), field(F.col("appetites"), position)
+    value = F.coalesce(
+        F.when(appetite == TAKES_NEXT, field(tail, position + 1)),
+        F.when(appetite == TAKES_REST, text_after(tail, position, DELIMITER)),
+    )
+    return F.struct(
+        (position + len(FIXED_FIELDS)).alias("field_no"),
+        field(tail, position).alias("code"),
+        value.alias("value_text"),
+    )
 
 
-def _with_tail(txns: DataFrame) -> DataFrame:
-    return with_fields(txns).withColumn("tail", fields_after(F.col("fields"), len(FIXED_FIELDS)))
+def _appetite(takes_next: Column, takes_rest: Column) -> Column:
+    return F.when(takes_next, TAKES_NEXT).when(takes_rest, TAKES_REST).otherwise(TAKES_NOTHING)
 
 
-def _appetite(name: Column, appetites: Mapping[str, str]) -> Column:
-    known = (F.when(name == key, appetite) for key, appetite in appetites.items())
-    return F.coalesce(*known, F.lit(TAKES_NOTHING))
+def _with_appetites(txns: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``appetites``: for each field of ``tail``, what it would take as a code."""
+    listed = codes.take(MAX_LISTED_CODES + 1)
+    if len(listed) > MAX_LISTED_CODES:
+        return _with_joined_appetites(txns, codes)
+    next_codes = [row.code for row in listed if row.value_kind in NEXT_KINDS]
+    rest_codes = [row.code for row in listed if row.value_kind in REST_KINDS]
+    appetites = F.transform("tail", lambda f: _appetite(f.isin(next_codes), f.isin(rest_codes)))
+    return txns.withColumn("appetites", appetites)
 
 
-def _with_meanings(txns: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``meanings``: for each field of ``tail``, its row of the code table or null."""
-    entries = codes.select("code", F.struct("value_kind", "direction").alias("meaning"))
-    if entries.count() <= MAX_MAPPED_CODES:
-        table = entries.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
-        mapped = txns.withColumn("table", table)
-        meanings = F.transform("tail", lambda code: F.try_element_at("table", code))
-        return mapped.withColumn("meanings", meanings).drop("table")
+def _with_joined_appetites(txns: DataFrame, codes: DataFrame) -> DataFrame:
     # A digest stands in for the tail, which would otherwise be repeated for each of its fields.
     keyed = txns.withColumn("digest", F.sha2(F.array_join("tail", DELIMITER), 256))
     tails = keyed.select("digest", "tail").distinct()
     fields = tails.select("digest", F.posexplode("tail").alias("index", "code"))
-    in_order = F.sort_array(F.collect_list(F.struct("index", "meaning")))
+    kind = F.col("value_kind")
+    appetite = _appetite(kind.isin(*NEXT_KINDS), kind.isin(*REST_KINDS)).alias("appetite")
+    in_order = F.sort_array(F.collect_list(F.struct("index", appetite)))
     per_tail = (
-        lookup_join(fields, entries, ["code"], "left")
+        lookup_join(fields, codes.select("code", "value_kind"), ["code"], "left")
         .groupBy("digest")
-        .agg(in_order["meaning"].alias("meanings"))
+        .agg(in_order["appetite"].alias("appetites"))
     )
     return salted_join(keyed, per_tail, ["digest"]).drop("digest")

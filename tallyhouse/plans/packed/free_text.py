@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.external import TextParser, TextRoutine, map_text, parse_text
-from tallyhouse.plans.packed.codes import tagged_values
+from tallyhouse.plans.packed.codes import tag_value
 
 ADDRESS_PARTS = ("house", "street", "town", "zone")
 
@@ -27,7 +27,7 @@ def cleaned_notes(txns: DataFrame, routine: TextRoutine) -> DataFrame:
 def parsed_addresses(txns: DataFrame, parser: TextParser) -> DataFrame:
     """Every delivery address with the parts that ``parser`` finds; ``parsed`` if there are any."""
     candidates = txns.where(F.col("raw_description").contains(_ADDRESS_MARK))
-    addresses = tagged_values(candidates).where(F.col("address").isNotNull())
+    addresses = candidates.withColumn("address", tag_value("ADDR")).dropna(subset=["address"])
     return (
         addresses.withColumn("parts", parse_text(F.col("address"), parser, ADDRESS_PARTS))
         .select("txn_id", "address", "parts.*")

@@ -14,7 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.returns.orders import CATEGORICALS, NUMERICS, value_index
+from tallyhouse.plans.returns.orders import (
+    CATEGORICALS,
+    NUMERICS,
+    most_frequent_first,
+    value_counts,
+)
 
 # A model carries all its feature values to every executor, so their number is checked.
 MAX_FEATURE_VALUES = 200_000
@@ -100,15 +105,14 @@ def describe_vectors(encoded: DataFrame) -> DataFrame:
 
 
 def _indicator_names(orders: DataFrame, features: tuple[str, ...]) -> dict[str, list[str]]:
-    name = F.concat_ws("=", "feature", "feature_value").alias("name")
-    index = value_index(orders, features).select("value_index", "feature", name, "has_indicator")
-    values = index.orderBy("value_index").limit(MAX_FEATURE_VALUES + 1).collect()
+    ranked = value_counts(orders, features).orderBy(*most_frequent_first())
+    named = ranked.select("feature", F.concat_ws("=", "feature", "feature_value"))
+    values = named.take(MAX_FEATURE_VALUES + 1)
     if not values:
         raise ValueError("there are no orders to learn from")
     if len(values) > MAX_FEATURE_VALUES:
         raise ValueError(f"{features} have more than {MAX_FEATURE_VALUES} values to encode")
     names = {feature: [] for feature in features}
-    for value in values:
-        if value.has_indicator:
-            names[value.feature].append(value.name)
-    return {feature: slots for feature, slots in names.items() if slots}
+    for feature, name in values:
+        names[feature].append(name)
+    return {feature: slots[:-1] for feature, slots in names.items() if len(slots) > 1}

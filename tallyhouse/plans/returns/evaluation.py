@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.columns import stacked
 from tallyhouse.operators.windows import RunningSum, with_windows
-from tallyhouse.plans.returns.orders import CATEGORICALS, LABEL, NUMERICS
+from tallyhouse.plans.returns.models import score
+from tallyhouse.plans.returns.orders import CATEGORICALS, LABEL, NUMERICS, WEIGHT
 from tallyhouse.sources.literals import small_table
 
 
@@ -27,11 +29,16 @@ def evaluate(scores: DataFrame) -> Quality:
     """Measure scored orders. They are read twice, so they should be stored or cached."""
     hits = F.avg((F.col("prediction") == F.col(LABEL)).cast("int"))
     positives, negatives, accuracy = scores.agg(*_class_counts(), hits).first()
-    roc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=LABEL)
-    auc = roc.evaluate(scores) if positives and negatives else None
+    auc = roc_area(scores) if positives and negatives else None
     return Quality(positives, negatives, auc, accuracy)
 
 
+def roc_area(scores: DataFrame, weight: str | None = None) -> float:
+    """The area under the ROC curve of ``probability``, drawn through about a thousand points."""
+    curve = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=LABEL)
+    return (curve.setWeightCol(weight) if weight else curve).evaluate(scores)
+
+
 def exact_auc(orders: DataFrame, features: Sequence[str]) -> DataFrame:
     """The ROC area of each numeric column used alone as a score, without binning.
 
@@ -44,7 +51,7 @@ def exact_auc(orders: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy("feature", "value")
         .agg(*_class_counts())
     )
-    placed = with_windows(levels, ["feature"], ["value"], kept_so_far=RunningSum("negatives"))
+    placed = with_windows(levels, ["feature"], ["value"], {"kept_so_far": RunningSum("negatives")})
     every_feature = small_table(
         orders.sparkSession,
         [(feature, 0, 0) for feature in features],
@@ -84,17 +91,24 @@ def threshold_table(scores: DataFrame, step_pct: int = 5) -> DataFrame:
     return scores.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def collapse_check(scores: DataFrame) -> DataFrame:
+def collapse_check(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Per category and tier: the real and predicted return rate, and whether scores vary at all."""
-    distinct_inputs = F.count_distinct(*NUMERICS)
+    inputs = orders.groupBy(*CATEGORICALS, *NUMERICS).agg(
+        F.count("*").alias(WEIGHT), F.sum(LABEL).alias("returns")
+    )
+    order_count, distinct_inputs = F.sum(WEIGHT), F.count("*")
     distinct_scores = F.count_distinct(F.round("probability", 9))
-    return scores.groupBy(*CATEGORICALS).agg(
-        F.count("*").alias("order_count"),
-        distinct_inputs.alias("distinct_inputs"),
-        F.avg(LABEL).alias("return_rate"),
-        F.avg("probability").alias("mean_probability"),
-        distinct_scores.alias("distinct_scores"),
-        ((distinct_scores == 1) & (distinct_inputs > 1)).alias("collapsed"),
+    return (
+        score(model, inputs)
+        .groupBy(*CATEGORICALS)
+        .agg(
+            order_count.alias("order_count"),
+            distinct_inputs.alias("distinct_inputs"),
+            (F.sum("returns") / order_count).alias("return_rate"),
+            (F.sum(F.col("probability") * F.col(WEIGHT)) / order_count).alias("mean_probability"),
+            distinct_scores.alias("distinct_scores"),
+            ((distinct_scores == 1) & (distinct_inputs > 1)).alias("collapsed"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from tallyhouse.functions.times import DAY, epoch_seconds
 from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.operators.windows import RunningSum, with_windows
 from tallyhouse.plans.medallion.layers import is_purchase, is_refund
+from tallyhouse.storage.warehouse import materialize
 
 
 def labelled_purchases(silver: DataFrame, catalogue: DataFrame, return_days: int) -> DataFrame:
@@ -16,26 +17,24 @@ def labelled_purchases(silver: DataFrame, catalogue: DataFrame, return_days: int
     later. Purchases are never paired with refunds. Time is cut into periods of that length, so a
     purchase needs only the last refund of its own period and the first of the next.
     """
-    span = return_days * DAY
-    moves = (
+    span, seconds = return_days * DAY, epoch_seconds(F.col("event_ts"))
+    period = F.floor(seconds / span)
+    moves = materialize(
         silver.where(F.col("user_id").isNotNull() & (is_purchase() | is_refund()))
         .withColumn("refund", is_refund().cast("int"))
         .select("arrival_id", "user_id", "product", "amount", "event_ts", "refund")
     )
     # At equal times purchases sort first, so that only strictly earlier refunds count.
-    counted = with_windows(
-        moves, ["user_id"], ["event_ts", "refund"], prior_returns=RunningSum("refund")
-    )
-    seconds = epoch_seconds(F.col("event_ts"))
-    timed = counted.withColumns({"seconds": seconds, "period": F.floor(seconds / span)})
+    so_far = {"prior_returns": RunningSum("refund")}
+    counted = with_windows(moves, ["user_id"], ["event_ts", "refund"], so_far, stored=True)
+    refunds = moves.where(F.col("refund") == 1).withColumns({"seconds": seconds, "period": period})
     purchases = salted_join(
-        timed.where(F.col("refund") == 0),
-        _nearby_refunds(timed.where(F.col("refund") == 1)),
+        counted.where(F.col("refund") == 0).withColumn("period", period),
+        _nearby_refunds(refunds),
         ["user_id", "product", "period"],
         "left",
     )
-    bought = F.col("seconds")
-    returned = (F.col("last_in_period") >= bought) | (F.col("first_in_next") <= bought + span)
+    returned = (F.col("last_in_period") >= seconds) | (F.col("first_in_next") <= seconds + span)
     categories = catalogue.select("product", "category")
     return lookup_join(purchases, categories, ["product"], "left").select(
         "arrival_id",

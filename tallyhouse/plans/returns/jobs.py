@@ -112,8 +112,7 @@ def return_model_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_model_collapse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per category and tier that scores differ and follow the real return rate."""
     usable = _usable(spark, data_dir)
-    model = models.fit_model(usable, models.logistic())
-    return evaluation.collapse_check(models.score(model, usable))
+    return evaluation.collapse_check(models.fit_model(usable, models.logistic()), usable)
 
 
 def feature_auc_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

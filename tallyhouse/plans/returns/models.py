@@ -8,9 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reuse import cached
+from tallyhouse.operators.reuse import run_together
 from tallyhouse.plans.returns.encoding import STANDARDISED, Encoding, fit_encoder, slot_names
-from tallyhouse.plans.returns.orders import LABEL, NUMERICS, SEED, is_scorable
+from tallyhouse.plans.returns.orders import LABEL, SEED, WEIGHT, examples, is_scorable
+from tallyhouse.storage.warehouse import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +22,13 @@ MAX_ITERATIONS = 10
 def logistic(
     penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS, tolerance: float = 1e-6
 ) -> LogisticRegression:
-    """Logistic regression with an L2 penalty."""
+    """Logistic regression with an L2 penalty on the features as the encoding has scaled them."""
     return LogisticRegression(
-        labelCol=LABEL, regParam=penalty, maxIter=max_iterations, tol=tolerance
+        labelCol=LABEL,
+        regParam=penalty,
+        maxIter=max_iterations,
+        tol=tolerance,
+        standardization=False,
     )
 
 
@@ -35,10 +40,17 @@ def boosted_trees(trees: int = 20, depth: int = 3) -> GBTClassifier:
 def fit_model(
     orders: DataFrame, classifier: Estimator, encoding: Encoding = STANDARDISED
 ) -> PipelineModel:
-    """Learn encoding, scaling and classifier from these orders, so that no other order leaks in."""
-    with cached(orders.select(*encoding.categoricals, *NUMERICS, LABEL)) as inputs:
-        encoder = fit_encoder(inputs, encoding)
-        return PipelineModel([*encoder.stages, classifier.fit(encoder.transform(inputs))])
+    """Learn encoding, scaling and classifier from these orders, so that no other order leaks in.
+
+    The classifier sees equal orders as one row, with their number as its weight.
+    """
+    weighted = classifier.copy({classifier.weightCol: WEIGHT})
+    encoder, merged = run_together(
+        orders.sparkSession,
+        lambda: fit_encoder(orders, encoding),
+        lambda: materialize(examples(orders, encoding.categoricals)),
+    )
+    return PipelineModel([*encoder.stages, weighted.fit(encoder.transform(merged))])
 
 
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:

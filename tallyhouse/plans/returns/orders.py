@@ -10,6 +10,7 @@ from tallyhouse.functions.money import is_finite, ratio
 from tallyhouse.operators.columns import stacked
 
 LABEL = "returned"
+WEIGHT = "order_count"
 CATEGORICALS = ("category", "customer_tier")
 NUMERICS = ("order_amount", "prior_returns")
 
@@ -45,15 +46,30 @@ def with_fold(orders: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     return orders.withColumn("fold_no", fold.cast("int"))
 
 
-def value_index(orders: DataFrame, features: Sequence[str] = CATEGORICALS) -> DataFrame:
+def examples(orders: DataFrame, columns: Sequence[str] = CATEGORICALS) -> DataFrame:
+    """Merge the orders that agree in ``columns``, numbers and outcome into one weighted row.
+
+    A classifier learns the same from these as from the orders. Prices repeat, so their number
+    levels off however many orders there are, and with it the cost of every iteration.
+    """
+    return orders.groupBy(*columns, *NUMERICS, LABEL).agg(F.count("*").alias(WEIGHT))
+
+
+def value_counts(orders: DataFrame, features: Sequence[str] = CATEGORICALS) -> DataFrame:
+    """The ``order_count`` of each ``feature`` and ``feature_value``."""
+    values = stacked(orders, features, "feature", "feature_value")
+    return values.groupBy("feature", "feature_value").agg(F.count("*").alias("order_count"))
+
+
+def most_frequent_first() -> list[Column]:
+    """The order in which :func:`value_counts` get their indicators. Ties go by code point."""
+    return [F.desc("order_count"), F.asc("feature_value")]
+
+
+def value_index(orders: DataFrame) -> DataFrame:
     """Number each feature's values from 0, most frequent first. The last one gets no indicator."""
-    counts = (
-        stacked(orders, features, "feature", "feature_value")
-        .groupBy("feature", "feature_value")
-        .agg(F.count("*").alias("order_count"))
-    )
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("order_count"), "feature_value")
-    return counts.withColumns(
+    by_frequency = Window.partitionBy("feature").orderBy(*most_frequent_first())
+    return value_counts(orders).withColumns(
         {
             "value_index": F.row_number().over(by_frequency) - 1,
             "has_indicator": F.lead("order_count").over(by_frequency).isNotNull(),

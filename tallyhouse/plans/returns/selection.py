@@ -9,15 +9,15 @@ from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reuse import cached, run_together
 from tallyhouse.plans.returns.encoding import fit_encoder
-from tallyhouse.plans.returns.evaluation import evaluate
-from tallyhouse.plans.returns.models import logistic, score
-from tallyhouse.plans.returns.orders import CATEGORICALS, LABEL, NUMERICS, with_fold
+from tallyhouse.plans.returns.evaluation import roc_area
+from tallyhouse.plans.returns.models import logistic
+from tallyhouse.plans.returns.orders import CATEGORICALS, LABEL, WEIGHT, examples, with_fold
+from tallyhouse.storage.warehouse import materialize
 
 
 class Trial(NamedTuple):
@@ -31,11 +31,12 @@ class Trial(NamedTuple):
 
 def cross_validate(train: DataFrame, penalties: Sequence[float], folds: int) -> list[Trial]:
     """Try every penalty on every fold. Not even encoding and scaling see the held-out fold."""
-    inputs = with_fold(train, folds).select(*CATEGORICALS, *NUMERICS, LABEL, "fold_no")
-    with cached(inputs):
-        fold_runs = [partial(_try_fold, inputs, fold_no, penalties) for fold_no in range(folds)]
-        results = run_together(train.sparkSession, *fold_runs)
-    return [trial for trials in results for trial in trials]
+    if folds < 2 or not penalties:
+        raise ValueError("cross-validation needs at least two folds and one penalty")
+    folded = with_fold(train, folds)
+    merged = materialize(examples(folded, [*CATEGORICALS, "fold_no"]))
+    runs = [partial(_try_fold, folded, merged, fold_no, penalties) for fold_no in range(folds)]
+    return [trial for trials in run_together(train.sparkSession, *runs) for trial in trials]
 
 
 def mean_aucs(trials: Sequence[Trial]) -> dict[float, float | None]:
@@ -53,14 +54,19 @@ def best_penalty(trials: Sequence[Trial]) -> float:
     return min(means, key=lambda penalty: (-(means[penalty] or 0), penalty))
 
 
-def _try_fold(orders: DataFrame, fold_no: int, penalties: Sequence[float]) -> list[Trial]:
+def _try_fold(
+    orders: DataFrame, merged: DataFrame, fold_no: int, penalties: Sequence[float]
+) -> list[Trial]:
     in_fold = F.col("fold_no") == fold_no
-    rest, validation = orders.where(~in_fold), orders.where(in_fold)
-    encoder = fit_encoder(rest)
-    trials = []
-    with cached(encoder.transform(rest).select("features", LABEL)) as encoded:
-        for penalty in penalties:
-            model = PipelineModel([*encoder.stages, logistic(penalty).fit(encoded)])
-            positives, negatives, auc, _ = evaluate(score(model, validation))
-            trials.append(Trial(penalty, fold_no, positives + negatives, auc))
-    return trials
+    class_sizes = dict(merged.where(in_fold).groupBy(LABEL).sum(WEIGHT).collect())
+    encoder = fit_encoder(orders.where(~in_fold))
+    encoded = encoder.transform(merged).select("features", LABEL, WEIGHT, "fold_no")
+
+    def attempt(penalty: float) -> Trial:
+        regression = logistic(penalty).setWeightCol(WEIGHT).fit(encoded.where(~in_fold))
+        scores = regression.transform(encoded.where(in_fold))
+        auc = roc_area(scores, weight=WEIGHT) if len(class_sizes) == 2 else None
+        return Trial(penalty, fold_no, sum(class_sizes.values()), auc)
+
+    with cached(encoded):
+        return [attempt(penalty) for penalty in penalties]

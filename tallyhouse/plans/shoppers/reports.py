@@ -46,8 +46,7 @@ def running_balances(silver: DataFrame) -> DataFrame:
         moves.dropna(subset=["user_id", "net_effect"]),
         ["user_id"],
         ["event_ts", "arrival_id"],
-        running_net=RunningSum("net_effect"),
-        previous_ts=Previous("event_ts"),
+        {"running_net": RunningSum("net_effect"), "previous_ts": Previous("event_ts")},
     )
     pause = (F.col("event_ts") - F.col("previous_ts")).cast("bigint")
     return balances.withColumn("seconds_since_previous", pause).drop("previous_ts")

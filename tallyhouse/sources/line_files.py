@@ -5,12 +5,14 @@ A source is normally one file and has that file's name. It may also be a folder
 writes one, and it lets many tasks write a source that is too large for a single file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.hot_keys import SLICE, find_cuts
+from tallyhouse.session import parallelism
 from tallyhouse.storage.warehouse import Warehouse
 
+LINE_END = "\n"
 MAX_LINES_PER_FILE = 1_000_000
 
 _FOLDER_PREFIX = "source_file="
@@ -22,47 +24,65 @@ def write_line_files(
 ) -> str:
     """Turn a table of lines back into one file per source, in ``line_id`` order; return the folder.
 
-    Only a source with more than ``max_lines`` lines may be cut into parts. A folder that was
+    Only a source with about ``max_lines`` lines or more may be cut into parts. A folder that was
     completed before is kept as it is, since readers tell new files from old ones by name.
     """
     if not warehouse.exists(f"{name}/_SUCCESS"):
-        large = lines.groupBy("source_file").count().where(F.col("count") > max_lines)
-        cut_at = F.when(F.col("count").isNotNull(), F.col("line_id"))
+        tasks = parallelism(warehouse.spark)
+        if cuts := find_cuts(lines, ["source_file"], ["line_id"], min_rows=max_lines):
+            arranged = cuts.with_slice(lines).repartitionByRange(tasks, "source_file", SLICE)
+        else:
+            arranged = lines.repartition(tasks, "source_file")
         (
-            lookup_join(lines, large, ["source_file"], "left")
-            .repartitionByRange("source_file", cut_at)
-            .sortWithinPartitions("source_file", "line_id")
+            arranged.sortWithinPartitions("source_file", "line_id")
             .select("source_file", "line_text")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("source_file")
-            .text(warehouse.path(name))
+            .text(warehouse.path(name), lineSep=LINE_END)
         )
     return warehouse.path(name)
 
 
-def with_source(text: DataFrame) -> DataFrame:
-    """From a text scan or stream: ``line_text``, its ``source_file`` and the ``piece`` it is in."""
-    segments = F.split(F.col("_metadata.file_path"), "/")
+def located_lines(text: DataFrame) -> DataFrame:
+    """From a text scan or stream: each ``line_text`` with its file's ``path`` and its ``block``."""
+    return text.select(
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
+def file_list(lines: DataFrame, header: str) -> DataFrame:
+    """Per ``path`` of :func:`located_lines`: its ``source_file`` and whether that ``has_header``.
+
+    ``lines`` must still be in the order of reading; any number of tasks may have read a source.
+    """
+    row, path = F.col("row"), F.col("path")
+    first_header = F.min(F.when(F.col("line_text") == header, row))
+    blocks = (
+        lines.withColumn("row", F.monotonically_increasing_id())
+        .groupBy("path", "block")
+        .agg(first_header.eqNullSafe(F.min(row)).alias("opens_with_header"))
+    )
+    source_path = F.regexp_replace(path, rf"(/{_FOLDER_PREFIX}[^/]*/)[^/]*\z", "$1")
+    in_source = Window.partitionBy(source_path).orderBy(F.length(path), path, "block")
+    return (
+        blocks.withColumn("has_header", F.first("opens_with_header").over(in_source))
+        .where(F.col("block") == 0)
+        .select("path", _source_name(path).alias("source_file"), "has_header")
+    )
+
+
+def _source_name(path: Column) -> Column:
+    segments = F.split(path, "/")
     folder, file = (_unescaped(F.element_at(segments, place)) for place in (-2, -1))
     folder_name = _unescaped(F.substr(folder, F.lit(len(_FOLDER_PREFIX) + 1)))
-    source = (
+    return (
         F.when(folder == _FOLDER_PREFIX + _FOLDER_OF_EMPTY_NAME, "")
         .when(folder.startswith(_FOLDER_PREFIX), folder_name)
         .otherwise(file)
     )
-    part = F.col("_metadata.file_name")
-    piece = F.struct(F.length(part), part, F.col("_metadata.file_block_start"))
-    return text.select(
-        F.col("value").alias("line_text"), source.alias("source_file"), piece.alias("piece")
-    )
-
-
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each source's ``first_line``, however many tasks read it. ``lines`` must be in read order."""
-    numbered = lines.withColumn("row", F.monotonically_increasing_id())
-    first = F.min_by("line_text", F.struct("piece", "row"))
-    return numbered.groupBy("source_file").agg(first.alias("first_line"))
 
 
 def _unescaped(segment: Column) -> Column:

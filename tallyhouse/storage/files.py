@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,10 +22,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files at or below ``path``."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+def exceed(spark: SparkSession, folders: Iterable[str], limit: int) -> bool:
+    """Whether the files in some folders take more than ``limit`` bytes together."""
+    located = (_resolve(spark, folder) for folder in folders)
+    sizes = (system.getContentSummary(location).getLength() for system, location in located)
+    return any(so_far > limit for so_far in accumulate(sizes))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -37,16 +40,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
     folder, _, name = path.rpartition("/")

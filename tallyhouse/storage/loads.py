@@ -9,14 +9,18 @@ A store has one writer at a time.
 
 import json
 import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.operators.dedupe import key_history, latest_versions
 from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.sources.literals import no_rows, small_table
 from tallyhouse.storage import files
@@ -26,8 +30,8 @@ log = logging.getLogger(__name__)
 
 # An upsert writes only the rows that it changes. After this many, the table is written whole again.
 MAX_CHANGE_SETS = 16
-# Below this size, shuffling a whole stored table is cheaper than first picking out a batch's keys.
-SMALL_TABLE_BYTES = 128 * 2**20
+# Below this size, shuffling a stored table's keys is cheaper than first picking out a batch's.
+SMALL_TABLE_BYTES = 2**30
 
 _LOAD_NO = "load_no"
 
@@ -39,8 +43,8 @@ Step = Callable[["Load", DataFrame], object]
 class Table:
     """A stored table. With ``keys`` it has one row per key and takes upserts; without, appends.
 
-    An upsert adds to the ``summed`` columns, leaves the ``kept`` ones as they were first stored and
-    overwrites the others, even with null.
+    An upsert adds to the ``summed`` columns, which are never null, leaves the ``kept`` ones as they
+    were first stored and overwrites the others, even with null.
     """
 
     name: str
@@ -50,10 +54,14 @@ class Table:
     kept: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    @cached_property
+    def columns(self) -> StructType:
+        """The parsed schema."""
+        return StructType.fromDDL(self.schema)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types. A missing one is an error."""
-        declared = StructType.fromDDL(self.schema)
-        return rows.select(*declared.names).to(declared)
+        return rows.selectExpr(*self.columns.names).to(self.columns)
 
 
 @dataclass
@@ -62,22 +70,23 @@ class LoadRecord:
 
     number: int
     name: str
+    finished_at: float = 0.0
     appended: list[str] = field(default_factory=list)
     replaced: list[str] = field(default_factory=list)
     figures: dict[str, Any] = field(default_factory=dict)
 
 
 class LoadStore:
-    """A named folder of a warehouse with one ledger, which is read when the store is opened."""
+    """A named folder of a warehouse with one ledger, which is read when the store is opened.
+
+    ``memory`` is how long :meth:`known_keys` remembers a load; by default, for good.
+    """
 
-    def __init__(self, parent: Warehouse, name: str):
+    def __init__(self, parent: Warehouse, name: str, memory: timedelta | None = None):
         self.spark = parent.spark
         self.warehouse = Warehouse(self.spark, parent.path(name))
-        self._ledger = self.warehouse.path("ledger")
-        self.finished = [
-            LoadRecord(**json.loads(files.read_text(self.spark, f"{self._ledger}/{entry}")))
-            for entry in files.list_names(self.spark, self._ledger)
-        ]
+        self.memory = memory
+        self.finished = self._read_ledger()
 
     def apply(self, name: str, step: Callable[..., object], *inputs: Any) -> bool:
         """Run ``step(load, *inputs)`` as the named load. False if that load had finished before."""
@@ -86,7 +95,8 @@ class LoadStore:
             return False
         record = LoadRecord(len(self.finished) + 1, name)
         step(Load(self, record), *inputs)
-        entry = f"{self._ledger}/{record.number:010d}.json"
+        record.finished_at = time.time()
+        entry = self.warehouse.path(f"ledger/{record.number:010d}.json")
         files.publish_text(self.spark, entry, json.dumps(asdict(record)))
         self.finished.append(record)
         log.info("load %s finished: %s", name, record.figures)
@@ -96,32 +106,47 @@ class LoadStore:
         """An unused load name, for upkeep that may be repeated at will."""
         return f"{kind}-{len(self.finished) + 1}"
 
-    def read(self, table: Table) -> DataFrame:
-        """The table after the last finished load."""
-        return _current(table, self._versions(table))
-
-    def read_near(self, table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The table's rows that share their ``keys`` with a row of the batch, and maybe others."""
-        return _current(table, self.versions_near(table, batch, keys))
-
-    def versions_near(self, table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Like :meth:`read_near`, but with superseded rows too and each row's ``load_no``."""
-        versions, size = self._versions(table), 0
-        for folder in self.folders(table):
-            size += files.size(self.spark, folder)
-            if size > SMALL_TABLE_BYTES:
-                return narrowed_to(versions, batch, keys)
-        return versions
-
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up the table. Earlier ones are no longer read and may expire."""
-        numbers = []
+    def loads_of(self, table: Table) -> list[LoadRecord]:
+        """The loads that make up the table. Folders of earlier ones are not read and may expire."""
+        loads = []
         for record in self.finished:
             if table.name in record.replaced:
-                numbers = [record.number]
+                loads = [record]
             elif table.name in record.appended:
-                numbers.append(record.number)
-        return [self.warehouse.path(_part_name(table, number)) for number in numbers]
+                loads.append(record)
+        return loads
+
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table after the last finished load.
+
+        ``near`` has some of the key columns, with the values that are of interest. Rows with other
+        values may then be left out, which saves shuffling a large table for a small batch.
+        """
+        loads = self.loads_of(table)
+        rows = self.versions(table, loads, near)
+        if table.keys and len(loads) > 1:
+            rows = latest_versions(rows, table.keys, _LOAD_NO)
+        return rows.drop(_LOAD_NO)
+
+    def known_keys(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The values that the table remembers in the columns of ``keys``; at least those in it."""
+        since = 0 if self.memory is None else time.time() - self.memory.total_seconds()
+        recent = [record for record in self.loads_of(table) if record.finished_at >= since]
+        return self.versions(table, recent, keys).select(*keys.columns)
+
+    def versions(
+        self, table: Table, loads: Sequence[LoadRecord], near: DataFrame | None = None
+    ) -> DataFrame:
+        """All that some loads wrote to the table, current or not, with each row's ``load_no``."""
+        schema = StructType([*table.columns, StructField(_LOAD_NO, LongType())])
+        if not loads:
+            return no_rows(self.spark, schema)
+        folders = [self.warehouse.path(_part_name(table, record)) for record in loads]
+        reader = self.spark.read.schema(schema).option("basePath", self.warehouse.path(table.name))
+        rows = reader.parquet(*folders).to(schema)
+        if near is not None and files.exceed(self.spark, folders, SMALL_TABLE_BYTES):
+            return narrowed_to(rows, near, near.columns)
+        return rows
 
     def figures(self, schema: str) -> DataFrame:
         """One row per finished load, with the figures that ``schema`` declares."""
@@ -129,13 +154,12 @@ class LoadStore:
         rows = ([record.figures.get(name) for name in declared.names] for record in self.finished)
         return small_table(self.spark, rows, declared)
 
-    def _versions(self, table: Table) -> DataFrame:
-        schema = StructType.fromDDL(table.schema).add(_LOAD_NO, "long")
-        folders = self.folders(table)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.warehouse.path(table.name))
-        return reader.parquet(*folders).select(*schema.names)
+    def _read_ledger(self) -> list[LoadRecord]:
+        if not self.warehouse.exists("ledger"):
+            return []
+        entries = self.spark.read.text(self.warehouse.path("ledger")).collect()
+        records = (LoadRecord(**json.loads(entry.value)) for entry in entries)
+        return sorted(records, key=lambda record: record.number)
 
 
 class Load:
@@ -152,53 +176,48 @@ class Load:
 
     def append(self, table: Table, rows: DataFrame, **options: str | int) -> DataFrame:
         """Add rows to a table and return them as written."""
-        self._record.appended.append(table.name)
-        return self._write(table, rows, options)
+        return self._write(table, rows, options, self._record.appended)
 
     def replace(self, table: Table, rows: DataFrame, **options: str | int) -> DataFrame:
         """Let rows take over from the whole table and return them as written."""
-        self._record.replaced.append(table.name)
-        return self._write(table, rows, options)
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert or update one row per key, null matching null, and return the rows written."""
-        change_sets = len(self.store.folders(table))
-        if change_sets >= MAX_CHANGE_SETS:
-            everything = self.store.read(table).withColumn(_LOAD_NO, F.lit(0))
-            return self.replace(table, self._merged(table, everything, rows))
-        if change_sets and (table.summed or table.kept):
-            merged = self._merged(table, self.store.versions_near(table, rows, table.keys), rows)
-            rows = merged.where(F.col(_LOAD_NO) == self._record.number)
-        return self.append(table, rows)
-
-    def _merged(self, table: Table, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        incoming = table.conform(rows).withColumn(_LOAD_NO, F.lit(self._record.number))
-        load_no, is_incoming = F.col(_LOAD_NO), F.col(_LOAD_NO) == self._record.number
-
-        def merge(column: str) -> Column:
-            if column in table.summed:
-                before = F.max_by(column, F.when(~is_incoming, load_no))
-                added = F.max_by(column, F.when(is_incoming, load_no))
-                return F.coalesce(before + added, before, added)
-            return F.min_by(column, load_no) if column in table.kept else F.max_by(column, load_no)
-
-        return _one_per_key(table, stored.unionByName(incoming), merge)
-
-    def _write(self, table: Table, rows: DataFrame, options: Mapping[str, str | int]) -> DataFrame:
-        part, warehouse = _part_name(table, self._record.number), self.store.warehouse
+        return self._write(table, rows, options, self._record.replaced)
+
+    def upsert(self, table: Table, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Insert or update one row per key, null matching null, and return the rows written.
+
+        If ``rows`` are costly to compute, name a ``source`` that has their keys and is cheap.
+        """
+        earlier = self.store.loads_of(table)
+        changes = table.conform(rows).withColumn(_LOAD_NO, F.lit(self._record.number))
+        if earlier and (table.summed or table.kept):
+            near = (rows if source is None else source).select(*table.keys)
+            changes = self._continued(table, changes, self.store.versions(table, earlier, near))
+        if len(earlier) < MAX_CHANGE_SETS:
+            return self.append(table, changes)
+        everything = changes.unionByName(self.store.versions(table, earlier))
+        return self.replace(table, latest_versions(everything, table.keys, _LOAD_NO))
+
+    def _continued(self, table: Table, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """The changes with the summed and kept values of their stored rows taken in."""
+        history = key_history(table.keys, _LOAD_NO)
+        sums = {name: F.col(name) + F.lag(name, default=0).over(history) for name in table.summed}
+        firsts = {name: F.first(name).over(history) for name in table.kept}
+        before = stored.select(*table.keys, *sums, *firsts, _LOAD_NO)
+        return (
+            changes.unionByName(before, allowMissingColumns=True)
+            .withColumns(sums | firsts)
+            .where(F.col(_LOAD_NO) == self._record.number)
+        )
+
+    def _write(
+        self, table: Table, rows: DataFrame, options: Mapping[str, str | int], noted_in: list[str]
+    ) -> DataFrame:
+        if table.name in self._record.appended + self._record.replaced:
+            raise ValueError(f"load {self.name} has written {table.name} already")
+        noted_in.append(table.name)
+        part, warehouse = _part_name(table, self._record), self.store.warehouse
         return warehouse.replace(part, table.conform(rows), table.partition_by, **options)
 
 
-def _part_name(table: Table, number: int) -> str:
-    return f"{table.name}/{_LOAD_NO}={number}"
-
-
-def _current(table: Table, versions: DataFrame) -> DataFrame:
-    if table.keys:
-        versions = _one_per_key(table, versions, lambda column: F.max_by(column, _LOAD_NO))
-    return versions.drop(_LOAD_NO)
-
-
-def _one_per_key(table: Table, versions: DataFrame, merge: Callable[[str], Column]) -> DataFrame:
-    values = (merge(name).alias(name) for name in versions.columns if name not in table.keys)
-    return versions.groupBy(*table.keys).agg(*values).select(*versions.columns)
+def _part_name(table: Table, record: LoadRecord) -> str:
+    return f"{table.name}/{_LOAD_NO}={record.number}"

@@ -1,52 +1,42 @@
-"""De-duplication across micro-batches, at a cost that depends on the batch and not on the past."""
+"""De-duplication in Spark's own state, for copies of which any one will do.
 
-from collections.abc import Sequence
+Its cost depends on the batch and not on the past. Where it matters which copy is kept, use
+:func:`tallyhouse.plans.incremental.silver.insert_unseen` on each micro-batch instead.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable, Iterator
 
-from tallyhouse.functions.times import as_instant
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 
 
-def drop_repeats(
-    rows: DataFrame, key: str, *, retention: str | None = None, clock: str | None = None
-) -> DataFrame:
-    """Let one row per key through, whichever copy comes first.
+def drop_repeats(rows: DataFrame, key: str, clock: Column, memory_days: int | None) -> DataFrame:
+    """Let one row per key through, remembering keys for good or for some days on the ``clock``.
 
-    Keys are remembered for good, or for a ``retention`` such as ``"30 days"`` on the ``clock``
-    column. Rows that are themselves older than the retention can't be told from repeats and are
-    dropped, so the clock should be the time of arrival rather than the time of the event.
-
-    Spark shuffles all copies of a key to one task. A first pass per input partition leaves that
-    task one copy from each.
+    Rows that are themselves older than that can't be told from repeats and are dropped, so the
+    clock should be the time of arrival rather than the time of the event.
     """
-    rows = rows.withColumn("_origin", F.spark_partition_id())
-    if retention is None:
-        return rows.dropDuplicates([key, "_origin"]).dropDuplicates([key]).drop("_origin")
+    thinned = _thinned(rows, key)
+    if memory_days is None:
+        return thinned.dropDuplicates([key])
     return (
-        rows.withColumn("_clock", as_instant(F.col(clock)))
-        .withWatermark("_clock", retention)
-        .dropDuplicatesWithinWatermark([key, "_origin"])
+        thinned.withColumn("_clock", clock)
+        .withWatermark("_clock", f"{memory_days} days")
         .dropDuplicatesWithinWatermark([key])
-        .drop("_origin", "_clock")
+        .drop("_clock")
     )
 
 
-def track_firsts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """For each key in a micro-batch: its first row by ``order``, its ``copies`` so far, ``is_new``.
+def _thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch, before Spark sends all of a key to a single task.
 
-    This is for copies that differ, where it matters which is kept. It is an aggregation, so it runs
-    in update mode and merges the copies of a hot key before the shuffle. A key is new as long as
-    all its copies belong to one batch.
+    Streams allow neither windows nor sorts, and a first ``dropDuplicates`` per input partition
+    would double the state.
     """
-    values = [column for column in rows.columns if column != key]
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min_by(F.struct(*values), F.struct(*order)).alias("_first"),
-            F.count("*").alias("copies"),
-            (F.min("_batch") == F.max("_batch")).alias("is_new"),
-        )
-        .select(key, "_first.*", "copies", "is_new")
-    )
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_copies, rows.schema)

@@ -5,12 +5,13 @@ The stream is stopped and started again after every delivery. To watch a live fo
 """
 
 import logging
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, MINUTE
+from tallyhouse.functions.times import DAY, HOUR, MINUTE
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.plans.incremental.bronze import arrival_counts
 from tallyhouse.plans.incremental.silver import EVENT_COLUMNS, QUARANTINE
@@ -18,7 +19,14 @@ from tallyhouse.plans.returns import models, orders
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import lateness, layers, scoring, sessions, totals
-from tallyhouse.streaming.replay import StreamJob, by_arrival_month, in_turns, replay
+from tallyhouse.streaming.replay import (
+    StreamJob,
+    arrival_span,
+    by_arrival_month,
+    in_arrival_order,
+    in_turns,
+    replay,
+)
 from tallyhouse.streaming.runtime import StreamSetup
 
 log = logging.getLogger(__name__)
@@ -28,7 +36,7 @@ def stream_medallion_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run all event layers on a stream, keeping the gold user table current across restarts."""
-    setup = _replay_events(spark, data_dir, output_dir, layers.start_medallion)
+    setup = _replay_events(Warehouse(spark, output_dir), "layers", data_dir, layers.start_medallion)
     return money_as_doubles(layers.gold_users(setup))
 
 
@@ -36,14 +44,17 @@ def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pick up event files as they land and append them to bronze exactly once."""
-    return _replay_events(spark, data_dir, output_dir, layers.start_bronze).appended(layers.BRONZE)
+    raw = read_table(spark, data_dir, "raw_events")
+    setup = replay(Warehouse(spark, output_dir), "bronze", raw, in_turns(), layers.start_bronze)
+    return setup.appended(layers.BRONZE)
 
 
 def stream_quarantine_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Route streaming events to an accepted table or the quarantine, and count both by day."""
-    setup = _replay_events(spark, data_dir, output_dir, layers.start_quarantine_split)
+    output = Warehouse(spark, output_dir)
+    setup = _replay_events(output, "split", data_dir, layers.start_quarantine_split)
     store = setup.store(layers.SPLIT_STORE)
     arrival = [F.col("arrived_at").cast("date").alias("arrival_date"), "arrival_id"]
     good = store.read(layers.ACCEPTED).select(*arrival, F.lit("accepted").alias("outcome"))
@@ -56,16 +67,15 @@ def stream_silver_dedup(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    retention: str | None = None,
+    memory_days: int | None = None,
 ) -> DataFrame:
     """Emit each valid streaming event once. By default ids are remembered for the whole replay."""
-    if retention is None:
-        days = F.datediff(F.max("arrived_at"), F.min("arrived_at"))
-        span = read_table(spark, data_dir, "raw_events").agg(days).first()[0] or 0
-        retention = f"{span + 1} days"
-    job = partial(layers.start_silver, retention=retention)
-    silver = _replay_events(spark, data_dir, output_dir, job).appended(layers.SILVER)
-    return money_as_doubles(silver.select(*EVENT_COLUMNS))
+    raw, output = read_table(spark, data_dir, "raw_events"), Warehouse(spark, output_dir)
+    span = arrival_span(raw)
+    if memory_days is None:
+        memory_days = math.ceil(len(span) / DAY)
+    setup = replay(output, "silver", raw, in_arrival_order(span), layers.start_silver, memory_days)
+    return money_as_doubles(setup.appended(layers.SILVER).select(*EVENT_COLUMNS))
 
 
 def stream_late_accounting(
@@ -75,16 +85,19 @@ def stream_late_accounting(
     *,
     allowance_seconds: int = HOUR,
 ) -> DataFrame:
-    """Enforce a limit on lateness, diverting late events and accounting for every row."""
+    """Enforce a limit on lateness month by month, diverting late events and counting every row."""
+    raw = read_table(spark, data_dir, "raw_events")
     job = partial(lateness.start_late_routing, allowance_seconds=allowance_seconds)
-    return lateness.batch_accounts(_replay_events(spark, data_dir, output_dir, job))
+    setup = replay(Warehouse(spark, output_dir), "lateness", raw, by_arrival_month(), job)
+    return lateness.batch_accounts(setup)
 
 
 def stream_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain daily totals per event type on a stream, with late events on their own day."""
-    setup = _replay_events(spark, data_dir, output_dir, totals.start_daily_totals)
+    output = Warehouse(spark, output_dir)
+    setup = _replay_events(output, "days", data_dir, totals.start_daily_totals)
     return money_as_doubles(totals.current(setup, totals.DAILY_TOTALS))
 
 
@@ -94,7 +107,7 @@ def stream_sliding_category_revenue(
     """Maintain each category's revenue over 24-hour windows that start at midnight and at noon."""
     catalogue = read_table(spark, data_dir, "product_catalogue")
     job = partial(totals.start_category_windows, catalogue=catalogue)
-    setup = _replay_events(spark, data_dir, output_dir, job)
+    setup = _replay_events(Warehouse(spark, output_dir), "windows", data_dir, job)
     return money_as_doubles(totals.current(setup, totals.CATEGORY_WINDOWS))
 
 
@@ -107,7 +120,7 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Group each user's streaming events into visits, which late events may extend or merge."""
     job = partial(sessions.start_sessions, gap_seconds=gap_seconds)
-    setup = _replay_events(spark, data_dir, output_dir, job)
+    setup = _replay_events(Warehouse(spark, output_dir), "sessions", data_dir, job)
     return money_as_doubles(sessions.stored_sessions(setup.store(sessions.STORE)))
 
 
@@ -115,8 +128,8 @@ def stream_server_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Monitor error counts and error response times per server and hour on a stream of logs."""
-    logs = read_table(spark, data_dir, "server_logs")
-    setup = replay(Warehouse(spark, output_dir), logs, in_turns(), totals.start_hourly_errors)
+    logs, output = read_table(spark, data_dir, "server_logs"), Warehouse(spark, output_dir)
+    setup = replay(output, "errors", logs, in_turns(), totals.start_hourly_errors)
     hours, is_timed = totals.current(setup, totals.HOURLY_ERRORS), F.col("hour_start").isNotNull()
     if untimed := hours.where(~is_timed).agg(F.sum("error_count")).first()[0]:
         log.warning("%d error lines have no readable time", untimed)
@@ -131,12 +144,10 @@ def stream_order_scoring(
     past = orders.usable(read_table(spark, data_dir, "return_orders"))
     models.save_model(models.fit_model(past, models.logistic()), output.root)
     job = partial(scoring.start_scoring, model_dir=output.root)
-    setup = replay(output, read_table(spark, data_dir, "new_orders"), in_turns(), job)
+    setup = replay(output, "scores", read_table(spark, data_dir, "new_orders"), in_turns(), job)
     return setup.appended(scoring.SCORES)
 
 
-def _replay_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None, job: StreamJob
-) -> StreamSetup:
-    raw = read_table(spark, data_dir, "raw_events")
-    return replay(Warehouse(spark, output_dir), raw, by_arrival_month(), job)
+def _replay_events(output: Warehouse, name: str, data_dir: str, job: StreamJob) -> StreamSetup:
+    raw = read_table(output.spark, data_dir, "raw_events")
+    return replay(output, name, raw, in_arrival_order(arrival_span(raw)), job)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import HOUR, epoch_seconds, from_epoch_seconds, month_name
 from tallyhouse.operators.reuse import cached, run_together
 from tallyhouse.plans.incremental import silver
-from tallyhouse.plans.medallion.layers import accepted, screen
+from tallyhouse.plans.medallion.layers import accepted, is_valid, screen
 from tallyhouse.storage.loads import Load, Table
 from tallyhouse.streaming.runtime import StreamSetup
 
@@ -23,13 +23,13 @@ LATE = Table("late", silver.ARRIVAL_SCHEMA)
 _COUNTS = ("input_rows", "quarantined_rows", "late_rows", "duplicate_rows", "accepted_rows")
 
 
-def start_late_routing(setup: StreamSetup, allowance_seconds: int = HOUR) -> list[StreamingQuery]:
+def start_late_routing(setup: StreamSetup, allowance_seconds: int = HOUR) -> StreamingQuery:
     """Send each row to the quarantine, the late table or, unless it is a resend, to silver.
 
     A row is late if its event is more than the allowance older than the newest of earlier batches.
     """
     step = partial(_route, allowance_seconds=allowance_seconds)
-    return [setup.start_loading(STORE, setup.read("raw_events"), step)]
+    return setup.start_loading(STORE, screen(setup.read("raw_events")), step)
 
 
 def batch_accounts(setup: StreamSetup) -> DataFrame:
@@ -40,29 +40,25 @@ def batch_accounts(setup: StreamSetup) -> DataFrame:
     return figures.select("batch_month", cutoff, *_COUNTS)
 
 
-def _route(load: Load, raw: DataFrame, allowance_seconds: int) -> None:
+def _route(load: Load, screened: DataFrame, allowance_seconds: int) -> None:
     newest = load.store.finished[-1].figures["newest"] if load.store.finished else None
     cutoff = None if newest is None else newest - allowance_seconds
-    seconds = epoch_seconds(F.col("event_ts"))
-    is_late = F.lit(False) if cutoff is None else seconds < cutoff
-    with cached(accepted(screen(raw))) as valid:
-        valid_rows, late_rows, newest = valid.agg(
-            F.count("*"), F.count_if(is_late), F.greatest(F.max(seconds), F.lit(newest))
+    seconds = F.when(is_valid(), epoch_seconds(F.col("typed_ts")))
+    is_late = F.coalesce(seconds < F.lit(cutoff), F.lit(False))
+    with cached(screened):
+        batch = screened.agg(
+            month_name(F.min("arrived_at")).alias("batch_month"),
+            F.greatest(F.max(seconds), F.lit(newest)).alias("newest"),
+            F.count("*").alias("input_rows"),
+            F.count_if(~is_valid()).alias("quarantined_rows"),
+            F.count_if(is_late).alias("late_rows"),
         ).first()
-        (input_rows, month), accepted_rows, *_ = run_together(
+        accepted_rows, *_ = run_together(
             load.store.spark,
-            raw.agg(F.count("*"), month_name(F.min("arrived_at"))).first,
-            lambda: silver.insert_first_arrivals(load, valid.where(~is_late)).count(),
-            lambda: load.append(LATE, valid.where(is_late)),
-            lambda: silver.quarantine_invalid(load, raw),
+            lambda: silver.insert_unseen(load, accepted(screened.where(~is_late))).count(),
+            lambda: load.append(LATE, accepted(screened.where(is_late))),
+            lambda: silver.quarantine_invalid(load, screened),
         )
-    load.report(
-        batch_month=month,
-        cutoff=cutoff,
-        newest=newest,
-        input_rows=input_rows,
-        quarantined_rows=input_rows - valid_rows,
-        late_rows=late_rows,
-        duplicate_rows=valid_rows - late_rows - accepted_rows,
-        accepted_rows=accepted_rows,
-    )
+    in_time = batch.input_rows - batch.quarantined_rows - batch.late_rows
+    load.report(**batch.asDict(), cutoff=cutoff)
+    load.report(duplicate_rows=in_time - accepted_rows, accepted_rows=accepted_rows)

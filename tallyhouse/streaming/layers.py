@@ -5,26 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.functions.times import batch_time
+from tallyhouse.functions.times import as_instant, batch_time
 from tallyhouse.operators.reuse import run_together
-from tallyhouse.plans.incremental.bronze import append_events
-from tallyhouse.plans.incremental.silver import ARRIVAL_SCHEMA, quarantine_invalid
-from tallyhouse.plans.medallion.gold import buyers, user_totals
-from tallyhouse.plans.medallion.layers import ARRIVAL_ORDER, accepted, screen, with_audit_columns
+from tallyhouse.plans.incremental import bronze, silver
+from tallyhouse.plans.medallion import gold, layers
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.storage.loads import Load, Table
+from tallyhouse.storage.loads import Load, Step, Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.dedupe import drop_repeats, track_firsts
+from tallyhouse.streaming.dedupe import drop_repeats
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
 
-BRONZE = Table("bronze", f"{SCHEMAS['raw_events']}, ingested_at timestamp_ntz, job_version string")
-ACCEPTED = Table("accepted", ARRIVAL_SCHEMA)
-SILVER = Table("silver", ARRIVAL_SCHEMA)
-DUPLICATES = Table(
-    "duplicate_log",
-    "event_id string, kept_arrival_id bigint, dropped_count bigint",
-    keys=("event_id",),
+BRONZE = Table(
+    "streamed_bronze", f"{SCHEMAS['raw_events']}, ingested_at timestamp_ntz, job_version string"
 )
+SILVER = Table("streamed_silver", silver.ARRIVAL_SCHEMA)
+ACCEPTED = Table("accepted", silver.ARRIVAL_SCHEMA)
 # Users with refunds only are kept as well, since their first purchase may be still to come.
 USER_TOTALS = Table(
     "gold_users",
@@ -35,42 +30,45 @@ USER_TOTALS = Table(
 )
 
 SPLIT_STORE = "screened"
-LANDED_STORE = "landed"
-REFINED_STORE = "refined"
+LAYERS_STORE = "streamed_layers"
 
 
-def silver_stream(raw: DataFrame, *columns: str) -> DataFrame:
-    """Each valid event once, as it first arrived. Only the named columns are kept in the state."""
-    valid = accepted(screen(raw)).select("event_id", *ARRIVAL_ORDER, *columns)
-    return track_firsts(valid, "event_id", ARRIVAL_ORDER).where("is_new").select(*columns)
-
-
-def start_bronze(setup: StreamSetup) -> list[StreamingQuery]:
+def start_bronze(setup: StreamSetup) -> StreamingQuery:
     """Append every delivered row to bronze, unchanged and with audit columns."""
-    rows = with_audit_columns(setup.read("raw_events"), batch_time())
-    return [setup.start_appending(BRONZE, rows)]
+    rows = layers.with_audit_columns(setup.read("raw_events"), batch_time())
+    return setup.start_appending(BRONZE, rows)
 
 
-def start_quarantine_split(setup: StreamSetup) -> list[StreamingQuery]:
+def start_quarantine_split(setup: StreamSetup) -> StreamingQuery:
     """Send each row to the accepted table or the quarantine. A batch shows in both at once."""
-    return [setup.start_loading(SPLIT_STORE, setup.read("raw_events"), _split)]
+    return setup.start_loading(SPLIT_STORE, layers.screen(setup.read("raw_events")), _split)
+
+
+def start_silver(setup: StreamSetup) -> StreamingQuery:
+    """Append each valid event to silver once. Ids are forgotten by their time of arrival."""
+    valid, arrival = layers.valid_rows(setup.read("raw_events")), as_instant(F.col("arrived_at"))
+    unique = drop_repeats(valid, "event_id", arrival, setup.memory_days)
+    return setup.start_appending(SILVER, unique)
 
 
-def start_silver(setup: StreamSetup, retention: str = "60 days") -> list[StreamingQuery]:
-    """Append each valid event to silver once, forgetting ids that arrived ``retention`` ago."""
-    valid = accepted(screen(setup.read("raw_events")))
-    unique = drop_repeats(valid, "event_id", retention=retention, clock="arrived_at")
-    return [setup.start_appending(SILVER, unique)]
+def start_on_new_events(
+    setup: StreamSetup, name: str, columns: list[str], step: Step
+) -> StreamingQuery:
+    """Hand ``step`` the named columns of each valid event once, as that event first arrived."""
+    seen = silver.seen_events(*columns)
 
+    def on_batch(load: Load, valid: DataFrame) -> None:
+        step(load, silver.insert_unseen(load, valid, seen))
 
-def start_medallion(setup: StreamSetup) -> list[StreamingQuery]:
-    """Keep all layers current: one query for bronze and quarantine, one for silver and gold."""
-    raw = setup.read("raw_events")
-    tracked = track_firsts(accepted(screen(raw)), "event_id", ARRIVAL_ORDER)
-    return [
-        setup.start_loading(LANDED_STORE, raw, _land),
-        setup.start_updating(REFINED_STORE, tracked, _refine),
-    ]
+    # Spark can't prune a micro-batch's columns once it has been handed over.
+    needed = ["event_id", *layers.ARRIVAL_ORDER, *columns]
+    rows = layers.valid_rows(setup.read("raw_events")).select(*needed)
+    return setup.start_loading(name, rows, on_batch)
+
+
+def start_medallion(setup: StreamSetup) -> StreamingQuery:
+    """Keep bronze, quarantine, silver and the gold users current. A batch shows in all at once."""
+    return setup.start_loading(LAYERS_STORE, setup.read("raw_events"), _refresh_layers)
 
 
 def run_medallion_stream(
@@ -80,46 +78,29 @@ def run_medallion_stream(
     progress_dir: str,
     *,
     interval: str | None = None,
+    max_files: int | None = None,
+    memory_days: int | None = None,
 ) -> DataFrame:
     """Run :func:`start_medallion` until it has caught up or is stopped; return the gold users."""
-    setup = StreamSetup(Warehouse(spark, output_dir), source_dir, progress_dir, interval)
+    output = Warehouse(spark, output_dir)
+    setup = StreamSetup(output, source_dir, progress_dir, interval, max_files, memory_days)
     wait_for(start_medallion(setup))
     return gold_users(setup)
 
 
 def gold_users(setup: StreamSetup) -> DataFrame:
     """The gold user table after the last finished batch of :func:`start_medallion`."""
-    return buyers(setup.store(REFINED_STORE).read(USER_TOTALS))
+    return gold.buyers(setup.store(LAYERS_STORE).read(USER_TOTALS))
 
 
-def _split(load: Load, raw: DataFrame) -> None:
+def _split(load: Load, screened: DataFrame) -> None:
     run_together(
         load.store.spark,
-        lambda: load.append(ACCEPTED, accepted(screen(raw))),
-        lambda: quarantine_invalid(load, raw),
+        lambda: load.append(ACCEPTED, layers.accepted(screened)),
+        lambda: silver.quarantine_invalid(load, screened),
     )
 
 
-def _land(load: Load, raw: DataFrame) -> None:
-    _, quarantined = run_together(
-        load.store.spark,
-        lambda: append_events(load, raw),
-        lambda: quarantine_invalid(load, raw).count(),
-    )
-    load.report(quarantined_rows=quarantined)
-
-
-def _refine(load: Load, tracked: DataFrame) -> None:
-    new = tracked.where("is_new")
-    resent = tracked.where(F.col("copies") > 1).withColumns(
-        {"kept_arrival_id": F.col("arrival_id"), "dropped_count": F.col("copies") - 1}
-    )
-    new_events, resent_events, *_ = run_together(
-        load.store.spark,
-        new.count,
-        resent.count,
-        lambda: load.append(SILVER, new),
-        lambda: load.upsert(DUPLICATES, resent),
-        lambda: load.upsert(USER_TOTALS, user_totals(new)),
-    )
-    load.report(new_events=new_events, resent_events=resent_events)
+def _refresh_layers(load: Load, raw: DataFrame) -> None:
+    new = silver.merge_events(load, bronze.append_events(load, raw))
+    load.upsert(USER_TOTALS, gold.user_totals(new), source=new)

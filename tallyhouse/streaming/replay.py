@@ -1,42 +1,77 @@
 """Replaying a stored table through a streaming job, to backfill it or to rehearse its restarts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import month_name
+from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.storage import files
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
 
-StreamJob = Callable[[StreamSetup], Sequence[StreamingQuery]]
+StreamJob = Callable[[StreamSetup], StreamingQuery]
+
+DELIVERIES = 3
 
 
 def by_arrival_month() -> Column:
-    """One delivery per calendar month of ``arrived_at``, which keeps the order of arrival."""
-    return month_name(F.col("arrived_at"))
+    """One delivery per calendar month of ``arrived_at``."""
+    return F.year("arrived_at") * 100 + F.month("arrived_at")
+
+
+def arrival_span(rows: DataFrame) -> range:
+    """The seconds, counted from 1970, from the first ``arrived_at`` to the last."""
+    ends = (epoch_seconds(extreme("arrived_at")) for extreme in (F.min, F.max))
+    first, last = rows.agg(*map(F.zeroifnull, ends)).first()
+    return range(first, last + 1)
+
+
+def in_arrival_order(span: range, deliveries: int = DELIVERIES) -> Column:
+    """Cut an :func:`arrival_span` into periods of equal length, each of them one delivery."""
+    elapsed = epoch_seconds(F.col("arrived_at")) - span.start
+    return F.floor(elapsed * deliveries / len(span))
 
 
-def in_turns(deliveries: int = 3) -> Column:
-    """Deal rows to the deliveries in turn, for a table that has no order of arrival."""
-    return F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+def in_turns(deliveries: int = DELIVERIES) -> Column:
+    """Deal the rows of Parquet files to the deliveries in turn, where order doesn't matter."""
+    return F.col("_metadata.row_index") % deliveries
 
 
-def replay(output: Warehouse, rows: DataFrame, delivery: Column, job: StreamJob) -> StreamSetup:
-    """Deliver all rows as files, in the order of ``delivery``, starting the job anew after each.
+def replay(
+    output: Warehouse,
+    name: str,
+    rows: DataFrame,
+    delivery: Column,
+    job: StreamJob,
+    memory_days: int | None = None,
+) -> StreamSetup:
+    """Deliver all rows as files, by rising ``delivery`` number, starting the job anew after each.
 
-    The watched folder and the progress lie in ``output``, so a replay that was stopped resumes.
+    The watched folder and the progress lie in ``replays/<name>`` of the output. A replay of the
+    same rows that was stopped resumes there; one of other rows needs a new output.
     """
-    spark = output.spark
-    setup = StreamSetup(output, output.path("landing"), output.path("progress"))
-    output.replace("undelivered", rows.withColumn("delivery", delivery), ["delivery"])
-    landed = files.list_names(spark, setup.source_dir)
-    if landed:
+    spark, folder = output.spark, Warehouse(output.spark, output.path(f"replays/{name}"))
+    waiting, landing = folder.path("undelivered"), folder.path("landing")
+    setup = StreamSetup(output, landing, folder.path("progress"), memory_days=memory_days)
+    if not folder.exists("landing"):
+        folder.replace("undelivered", rows.withColumn("delivery", delivery), ["delivery"])
+    else:
+        _require_same_size(rows, waiting, landing)
+        wait_for(job(setup))
+    for part in sorted(files.list_names(spark, waiting), key=_delivery_number):
+        files.move(spark, f"{waiting}/{part}", f"{landing}/{part}")
         wait_for(job(setup))
-    for name in files.list_names(spark, output.path("undelivered")):
-        if name not in landed:
-            files.move(spark, output.path(f"undelivered/{name}"), f"{setup.source_dir}/{name}")
-            wait_for(job(setup))
     return setup
+
+
+def _delivery_number(folder_name: str) -> int:
+    return int(folder_name.removeprefix("delivery="))
+
+
+def _require_same_size(rows: DataFrame, *folders: str) -> None:
+    reader = rows.sparkSession.read.schema(rows.schema)
+    before, now = reader.parquet(*folders, recursiveFileLookup=True).count(), rows.count()
+    if before != now:
+        raise ValueError(f"this replay began with {before} rows, and the table now has {now}")

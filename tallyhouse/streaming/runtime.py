@@ -1,7 +1,7 @@
 """Starting streams so that a stop at any moment, and a restart, lose and repeat nothing."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -10,15 +10,19 @@ from tallyhouse.session import SHUFFLE_PARTITIONS, default_settings, parallelism
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage import files
-from tallyhouse.storage.loads import LoadStore, Step, Table
+from tallyhouse.storage.loads import Load, LoadStore, Step, Table
 from tallyhouse.storage.warehouse import Warehouse
 
-# State lives on disk rather than on the heap, and each batch saves only what it changed.
+# State lives on disk rather than on the heap. A batch saves only what it changed, and doesn't look
+# every key up a second time just to keep a count.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result here waits for a watermark, so old state can be dropped with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -28,6 +32,9 @@ class StreamSetup:
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it takes the files
     that are there and ends. ``max_files`` bounds a micro-batch, taking the oldest files first.
+
+    Ids are remembered, to recognise resends, for at least ``memory_days``. The default is for good,
+    which is exact but makes each batch a little slower than the one before.
     """
 
     output: Warehouse
@@ -35,25 +42,27 @@ class StreamSetup:
     progress_dir: str
     interval: str | None = None
     max_files: int | None = None
+    memory_days: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The watched folder as a stream of Parquet files with that table's declared schema."""
         return self._reader().schema(SCHEMAS[table]).parquet(self.source_dir)
 
-    def read_text(self, line_separator: str) -> DataFrame:
+    def read_text(self, line_separator: str | None = None) -> DataFrame:
         """The watched folder as a stream of lines."""
         return self._reader().text(self.source_dir, lineSep=line_separator)
 
     def start_appending(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Append a stream to one table through Spark's exactly-once file sink."""
+        self._require_own_progress(table.name, self.output.exists(table.name))
         writer = table.conform(rows).writeStream.format("parquet")
         return self._start(table.name, writer.option("path", self.output.path(table.name)))
 
     def appended(self, table: Table) -> DataFrame:
         """What :meth:`start_appending` has written so far."""
         if not self.output.exists(table.name):
-            return no_rows(self.output.spark, table.schema)
-        return self.output.read(table.name, table.schema)
+            return no_rows(self.output.spark, table.columns)
+        return self.output.read(table.name, table.columns)
 
     def start_loading(self, name: str, rows: DataFrame, step: Step) -> StreamingQuery:
         """Apply each micro-batch of a stream without state as one load of the named store."""
@@ -64,30 +73,33 @@ class StreamSetup:
 
         return self._start(name, rows.writeStream.foreachBatch(apply_batch))
 
-    def start_updating(self, name: str, aggregates: DataFrame, step: Step) -> StreamingQuery:
-        """Apply the aggregates that each micro-batch changed as one load of the named store.
-
-        Computing a batch is what advances Spark's state. It is therefore written down first: once,
-        however often the step reads it, and also when the store is going to skip it as a retry.
-        """
-        store = self._resumed_store(name)
+    def start_upserting(self, table: Table, aggregates: DataFrame) -> StreamingQuery:
+        """Upsert the aggregates that each micro-batch changes, in a store named after the table."""
+        store = self._resumed_store(table.name)
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            store.apply(f"batch-{batch_id}", step, store.warehouse.replace("last_batch", batch))
+            if not store.apply(f"batch-{batch_id}", Load.upsert, table, batch):
+                # Computing a batch is what advances Spark's state, so a retry must do it too.
+                batch.write.format("noop").mode("append").save()
 
         writer = aggregates.writeStream.outputMode("update")
-        return self._start(name, writer.foreachBatch(apply_batch))
+        return self._start(table.name, writer.foreachBatch(apply_batch))
 
     def store(self, name: str) -> LoadStore:
         """The named store as the finished batches have left it."""
-        return LoadStore(self.output, name)
+        memory = None if self.memory_days is None else timedelta(days=self.memory_days)
+        return LoadStore(self.output, name, memory)
 
     def _resumed_store(self, name: str) -> LoadStore:
         store = self.store(name)
-        if store.finished and not files.exists(store.spark, f"{self.progress_dir}/{name}"):
-            raise ValueError(f"{store.warehouse.root} was written with another progress folder")
+        self._require_own_progress(name, bool(store.finished))
         return store
 
+    def _require_own_progress(self, name: str, has_output: bool) -> None:
+        """With new progress, batch numbers would start again and be skipped as already written."""
+        if has_output and not files.exists(self.output.spark, f"{self.progress_dir}/{name}"):
+            raise ValueError(f"{self.output.path(name)} was written with another progress folder")
+
     def _reader(self) -> DataStreamReader:
         # By default Spark would ignore a delayed file that is a week older than the newest one.
         options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -104,12 +116,9 @@ class StreamSetup:
             return writer.trigger(**trigger).start()
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until a query has ended and raise its error, if any. An interrupt stops the query."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -1,5 +1,6 @@
 """Scoring orders as they come in."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.returns.models import load_model, score
@@ -12,7 +13,8 @@ SCORES = Table(
 )
 
 
-def start_scoring(setup: StreamSetup, model_dir: str) -> list[StreamingQuery]:
+def start_scoring(setup: StreamSetup, model_dir: str) -> StreamingQuery:
     """Score each incoming order once with the model saved in ``model_dir``."""
-    orders = drop_repeats(setup.read("new_orders"), "order_id")
-    return [setup.start_appending(SCORES, score(load_model(model_dir), orders))]
+    incoming = setup.read("new_orders")
+    orders = drop_repeats(incoming, "order_id", F.current_timestamp(), setup.memory_days)
+    return setup.start_appending(SCORES, score(load_model(model_dir), orders))

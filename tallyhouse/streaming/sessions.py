@@ -15,7 +15,7 @@ from tallyhouse.functions.money import TOTAL, sum_where
 from tallyhouse.functions.times import MINUTE, floor_time
 from tallyhouse.plans.medallion.layers import is_purchase
 from tallyhouse.storage.loads import Load, LoadStore, Table
-from tallyhouse.streaming.layers import silver_stream
+from tallyhouse.streaming.layers import start_on_new_events
 from tallyhouse.streaming.runtime import StreamSetup
 
 STORE = "visits"
@@ -29,10 +29,10 @@ SESSIONS = Table(
 )
 
 
-def start_sessions(setup: StreamSetup, gap_seconds: int = 10 * MINUTE) -> list[StreamingQuery]:
+def start_sessions(setup: StreamSetup, gap_seconds: int = 10 * MINUTE) -> StreamingQuery:
     """Keep every known user's sessions current. A silence longer than the gap ends a session."""
-    events = silver_stream(setup.read("raw_events"), "user_id", "event_type", "amount", "event_ts")
-    return [setup.start_updating(STORE, events, partial(add_events, gap_seconds=gap_seconds))]
+    columns = ["user_id", "event_type", "amount", "event_ts"]
+    return start_on_new_events(setup, STORE, columns, partial(add_events, gap_seconds=gap_seconds))
 
 
 def stored_sessions(store: LoadStore) -> DataFrame:
@@ -42,7 +42,7 @@ def stored_sessions(store: LoadStore) -> DataFrame:
 
 def add_events(load: Load, events: DataFrame, gap_seconds: int) -> None:
     """Write the sessions that new events create, extend or absorb."""
-    known = _standing(load.store.read_near(SESSIONS, events, ["user_id"]))
+    known = _standing(load.store.read(SESSIONS, near=events.select("user_id")))
     pieces = known.withColumn("is_new", F.lit(False)).unionByName(
         _bursts(events, gap_seconds).withColumn("is_new", F.lit(True))
     )

@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.medallion.layers import is_purchase
 from tallyhouse.plans.server_logs.reports import hourly_errors
 from tallyhouse.storage.loads import Load, Table
-from tallyhouse.streaming.layers import silver_stream
+from tallyhouse.streaming.layers import start_on_new_events
 from tallyhouse.streaming.runtime import StreamSetup
 
 DAILY_TOTALS = Table(
@@ -34,23 +34,23 @@ HOURLY_ERRORS = Table(
 )
 
 
-def start_daily_totals(setup: StreamSetup) -> list[StreamingQuery]:
+def start_daily_totals(setup: StreamSetup) -> StreamingQuery:
     """Keep the number and amount of clean events per day and type current."""
 
     def add_to_days(load: Load, events: DataFrame) -> None:
-        day = F.col("event_ts").cast("date").alias("event_date")
-        additions = events.groupBy(day, "event_type").agg(
+        dated = events.withColumn("event_date", F.col("event_ts").cast("date"))
+        additions = dated.groupBy(*DAILY_TOTALS.keys).agg(
             F.count("*").alias("event_count"), F.sum("amount").alias("total_amount")
         )
-        load.upsert(DAILY_TOTALS, additions)
+        load.upsert(DAILY_TOTALS, additions, source=dated)
 
-    events = silver_stream(setup.read("raw_events"), "event_type", "amount", "event_ts")
-    return [setup.start_updating(DAILY_TOTALS.name, events, add_to_days)]
+    columns = ["event_type", "amount", "event_ts"]
+    return start_on_new_events(setup, DAILY_TOTALS.name, columns, add_to_days)
 
 
 def start_category_windows(
     setup: StreamSetup, catalogue: DataFrame, length: str = "24 hours", slide: str = "12 hours"
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the purchases of listed products per category and sliding window current."""
     categories = catalogue.select("product", "category")
 
@@ -63,18 +63,13 @@ def start_category_windows(
         )
         load.upsert(CATEGORY_WINDOWS, additions)
 
-    events = silver_stream(setup.read("raw_events"), "event_type", "product", "amount", "event_ts")
-    return [setup.start_updating(CATEGORY_WINDOWS.name, events, add_to_windows)]
+    columns = ["event_type", "product", "amount", "event_ts"]
+    return start_on_new_events(setup, CATEGORY_WINDOWS.name, columns, add_to_windows)
 
 
-def start_hourly_errors(setup: StreamSetup) -> list[StreamingQuery]:
+def start_hourly_errors(setup: StreamSetup) -> StreamingQuery:
     """Keep error counts and times per server and hour current, writing only the changed hours."""
-
-    def store_hours(load: Load, hours: DataFrame) -> None:
-        load.upsert(HOURLY_ERRORS, hours)
-
-    hours = hourly_errors(setup.read("server_logs"))
-    return [setup.start_updating(HOURLY_ERRORS.name, hours, store_hours)]
+    return setup.start_upserting(HOURLY_ERRORS, hourly_errors(setup.read("server_logs")))
 
 
 def current(setup: StreamSetup, table: Table) -> DataFrame:

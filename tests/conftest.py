@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import hot_keys, joins
 from tallyhouse.plans.packed import codes
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage import loads
@@ -53,13 +53,14 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch) -> None:
-    """Send small tables down the paths that large ones take: many partitions, no broadcasts."""
+    """Send small tables down the paths that large ones take: split keys, no broadcasts."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(hot_keys, "MIN_PORTION_ROWS", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(loads, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(loads, "MAX_CHANGE_SETS", 2)
-    monkeypatch.setattr(codes, "MAX_MAPPED_CODES", 0)
+    monkeypatch.setattr(codes, "MAX_LISTED_CODES", 0)
 
 
 @pytest.fixture

@@ -36,7 +36,8 @@ ODD_DESCRIPTIONS = [
     *("purchase-TOYS-1", " REFUND-TOYS-1", "PURCHASE—TOYS—1", "REFUND-TOYS-0", "HOLD-TOYS-1e999"),
     *("HOLD-A-1-", "HOLD-A-1-QTY", "HOLD-A-1-NOTE", "HOLD-A-1-NOTE-", "HOLD-NOTE-1-QTY-2"),
     *("HOLD-A-1-QTY-NOTE-NOTE-x-ADDR-y", "HOLD-A-1-QTY-x-QTY-3", "HOLD-A-1-QTY-1234567890"),
-    *("HOLD-A-1-REF-QTY-7-REF-b", "HOLD-A-x-PCT-10", "HOLD-A-1-NOTE-#AB/007 #ABCDE/1 #ab/2 #AB/007"),
+    *("HOLD-A-1-REF-QTY-7-REF-b", "HOLD-A-x-PCT-10", "HOLD-A-1-REF-", "HOLD-A-1-XQTY-1-QTYX-2"),
+    *("HOLD-A-1-NOTE-#AB/007 #ABCDE/1 #ab/2 #AB/007", "HOLD-A-1-QTY-3\n", "HOLD-\n-1-\n-REF-a\nb"),
     *("HOLD-A-1-NOTE- Große  Ｂox\n café ", "HOLD-A-1-ADDR-12 Mill Lane, Eastby Q101"),
     "HOLD-A-1" + "-GIFT-SHIP-2.50" * 100,
 ]
@@ -122,15 +123,15 @@ def _money(dice: random.Random) -> float | None:
 
 
 def _sender_fields(dice: random.Random, around: datetime) -> tuple:
-    happened = around - timedelta(days=dice.choice([0, 0, 0, 30, 31]), minutes=dice.randrange(9) * 5)
+    delay = timedelta(days=dice.choice([0, 0, 0, 30, 31]), minutes=dice.randrange(9) * 5)
     amount = dice.choice(ODD_AMOUNTS if dice.random() < 0.3 else ["0.10", "0.20", "19.99"])
     return (
         dice.choice([None, "", "E1", "hot", "hot", "hot", *[f"e{dice.randrange(400)}"] * 12]),
-        dice.choice([None, "", "guest", "guest", "guest", "Guest", *[f"u{dice.randrange(40)}"] * 3]),
+        dice.choice([None, "", *["guest"] * 3, "Guest", *[f"u{dice.randrange(40)}"] * 3]),
         dice.choice([None, "Purchase", "basket_add", "refund", "refund", *["purchase"] * 5]),
         dice.choice([None, "", "kettle", "kettle", "Kettle", "pan", 'tent, 2" pole', "épée"]),
         amount,
-        dice.choice(ODD_TIMES) if dice.random() < 0.2 else str(happened),
+        dice.choice(ODD_TIMES) if dice.random() < 0.2 else str(around - delay),
     )
 
 

@@ -33,7 +33,8 @@ def test_amounts_are_rounded_half_up_from_their_text(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_junk_is_no_amount(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
-    junk = [None, "", ".", "NaN", "inf", "9,50", "$1", "1d", "1 2", "1\n", "１", "1e999", "1" * 99_999]
+    junk = [None, "", ".", "NaN", "inf", "9,50", "$1", "1d", "1 2", "1\n", "１", "1e999"]
+    junk.append("1" * 99_999)
     assert evaluate(spark, money.parse_cents, junk) == [None] * len(junk)
     assert evaluate(spark, money.parse_number, junk) == [None] * len(junk)
 
@@ -45,7 +46,8 @@ def test_doubles_round_as_they_are_printed(spark):
 
 
 def test_only_exact_and_real_times_parse(spark):
-    texts = ["2024-02-29 23:59:59", "2025-02-29 00:00:00", "0000-01-01 00:00:00", "2025-01-01T00:00:00"]
+    texts = ["2024-02-29 23:59:59", "2025-02-29 00:00:00", "0000-01-01 00:00:00"]
+    texts.append("2025-01-01T00:00:00")
     expected = [datetime(2024, 2, 29, 23, 59, 59), None, None, None]
     assert evaluate(spark, times.parse_timestamp, texts) == expected
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins, quality, skew, top
+from tallyhouse.operators import dedupe, hot_keys, joins, quality, skew, top
 from tallyhouse.operators.aggregates import group_totals, salted_aggregate
 from tallyhouse.operators.columns import computed_once
 from tallyhouse.operators.external import map_text, parse_text
@@ -47,9 +47,32 @@ def test_salted_join_spreads_hot_and_null_keys(facts, lookup, as_if_large):
     assert fullest[None] < 600
 
 
-def test_salted_join_refuses_to_keep_unmatched_lookup_rows(facts, lookup):
+def test_a_join_without_hot_keys_is_not_salted(facts, as_if_large):
+    joined = joins.salted_join(facts, facts.select("id"), ["id"])
+    assert "_salt" not in physical_plan(joined)
+    assert joined.count() == 6000
+
+
+@pytest.mark.parametrize("join", [joins.salted_join, joins.lookup_join])
+def test_unmatched_lookup_rows_cannot_be_kept(facts, lookup, join):
     with pytest.raises(ValueError, match="full join"):
-        joins.salted_join(facts, lookup, ["key"], "full")
+        join(facts, lookup, ["key"], "full")
+
+
+def test_only_hot_keys_are_cut_and_into_even_slices(spark, facts, as_if_large):
+    cuts = hot_keys.find_cuts(facts, ["key"], ["id"])
+    portions = hot_keys.portion_count(spark)
+    assert {point.key for point in cuts.points.collect()} == {0, None}
+    assert cuts.count <= portions
+    sliced = cuts.with_slice(facts)
+    in_order = [row[hot_keys.SLICE] for row in sliced.orderBy("key", "id").collect()]
+    assert in_order == sorted(in_order)
+    sizes = sliced.groupBy("key", hot_keys.SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 2 * 6000 / portions
+
+
+def test_a_table_that_fits_one_task_is_not_cut(facts):
+    assert hot_keys.find_cuts(facts, ["key"], ["id"]) is None
 
 
 def test_a_lookup_is_broadcast_only_if_it_is_small(facts, lookup, configure, monkeypatch):
@@ -80,15 +103,27 @@ def test_salting_changes_neither_keys_nor_results(spark, buckets):
 
 def test_group_totals_put_groups_without_a_total_last(spark):
     rows = small_table(spark, [("a", None), ("b", -1), (None, 2), (None, 3)], "key string, n int")
-    assert group_totals(rows, ["key"], "n", "total").collect() == [(None, 5), ("b", -1), ("a", None)]
+    totals = group_totals(rows, ["key"], "n", "total")
+    assert totals.collect() == [(None, 5), ("b", -1), ("a", None)]
 
 
 def test_first_per_key_thins_out_copies_before_the_shuffle(facts):
-    firsts = top.first_per_key(facts, ["key"], [F.desc("id")])
+    firsts = dedupe.first_per_key(facts, ["key"], [F.desc("id")])
     assert "Partial" in physical_plan(firsts).split("WindowGroupLimit\n")[1]
     assert_same_rows(firsts.where("key = 0 OR key IS NULL").collect(), [(5998, 0), (5991, None)])
 
 
+def test_known_keys_are_left_out_without_shuffling_the_rows_again(facts, lookup, as_if_large):
+    new = dedupe.first_per_new_key(facts, lookup, ["key"], ["id"])
+    assert physical_plan(new).count(") Exchange") == 2
+    assert_same_rows(new.collect(), facts.where("key NOT IN (0, 3)").collect())
+
+
+def test_a_null_key_is_new_until_it_is_known(facts, lookup):
+    new = dedupe.first_per_new_key(facts, lookup.dropna(), ["key"], ["id"])
+    assert new.where("key IS NULL").collect() == [(1, None)]
+
+
 def test_top_k_does_not_sort_the_whole_table(facts):
     best = top.top_k(facts, [F.desc("key")], 2)
     assert "TakeOrderedAndProject" in physical_plan(best)
@@ -101,8 +136,8 @@ def test_exact_quantiles_pick_the_value_at_the_rounded_up_position(spark, as_if_
     percents = {"p1": 1, "p50": 50, "p90": 90, "p99": 99, "p100": 100}
     found = exact_quantiles(small_table(spark, rows, "key string, n int"), ["key"], "n", percents)
     expected = [
-        (key, len(values), *(values[math.ceil(p * len(values) / 100) - 1] for p in percents.values()))
-        for key, values in groups.items()
+        (key, len(group), *(group[math.ceil(p * len(group) / 100) - 1] for p in percents.values()))
+        for key, group in groups.items()
     ]
     assert_same_rows(found.collect(), expected)
 
@@ -158,4 +193,5 @@ def test_text_routines_never_see_null(spark):
         parse_text(text, lambda t: {"head": t[0]} if t else None, ["head", "tail"]),
     )
     assert "BatchEvalPython" not in physical_plan(results)
-    assert results.collect() == [("A B", ("a", None)), (None, None), ("A B", ("a", None)), ("", None)]
+    parsed = ("A B", ("a", None))
+    assert results.collect() == [parsed, (None, None), parsed, ("", None)]

@@ -27,16 +27,17 @@ def test_job_matches_sql_without_python(spark, any_dir, job, expected):
     assert_matches_sql(result, expected, any_dir)
 
 
-def test_a_short_code_table_is_applied_without_a_join(spark, odd_dir):
+def test_a_short_code_table_is_applied_without_a_shuffle(spark, odd_dir):
     result = jobs.parse_with_lookup(spark, odd_dir)
-    assert "Join" not in physical_plan(result)
+    assert ") Exchange" not in physical_plan(result)
     assert_matches_sql(result, sql.PARSE_WITH_LOOKUP, odd_dir)
 
 
 def test_a_very_long_description_is_read_to_its_end(spark):
     description = "HOLD-A-200" + "-SHIP-1" * 50_000 + "-PCT-10-QTY-3"
     txns = small_table(spark, [("t", "c", description)], SCHEMAS["packed_txns"]).repartition(1)
-    table = small_table(spark, [("SHIP", "amount", 1), ("PCT", "percent", -1)], SCHEMAS["txn_codes"])
+    listed = [("SHIP", "amount", 1), ("PCT", "percent", -1)]
+    table = small_table(spark, listed, SCHEMAS["txn_codes"])
     assert codes.tagged_values(txns).first().quantity == 3
     assert codes.adjustments(txns, table).groupBy().sum("adjustment").first()[0] == 50_000 - 20
 
@@ -50,7 +51,7 @@ def test_rejects_are_the_rows_without_a_net_effect(spark, odd_dir, warehouse):
 
 def test_notes_equal_a_row_by_row_normalisation(spark, any_dir):
     expected = []
-    for txn_id, text in run_sql("SELECT txn_id, raw_description FROM packed_txns", any_dir).fetchall():
+    for txn_id, _, text in run_sql("FROM packed_txns", any_dir).fetchall():
         _, mark, note = (text or "").partition("-NOTE-")
         if mark:
             clean = re.sub(r"\s+", " ", unicodedata.normalize("NFKC", note).casefold()).strip()

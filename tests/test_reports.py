@@ -103,7 +103,7 @@ def test_sales_worked_by_hand(spark, tmp_path, warehouse):
     ]
     listed = warehouse.read("employee_ranks").select("employee_id", "rank_in_region")
     assert listed.collect() == [("ida", 1), ("jon", 4), ("kit", 1)]
-    assert [row[:3] for row in warehouse.read("employee_changes").collect()] == [s[:3] for s in sales]
+    assert [row[:4] for row in warehouse.read("employee_changes").collect()] == sales
 
     months = employees.employee_calendar_change(spark, data_dir).where("employee_id = 'ida'")
     assert [row.mom_ratio for row in months.orderBy("sales_month").collect()] == [None, 0.4, None]

@@ -63,7 +63,9 @@ def test_only_a_large_source_is_cut_into_parts(spark, warehouse, as_if_large, co
         assert written == [text for _, name, text in rows if name == source]
 
     configure("spark.sql.files.maxPartitionBytes", "500")
-    text = line_files.with_source(spark.read.text(folder, recursiveFileLookup=True))
-    assert text.where("source_file = 'small.csv'").agg(F.count_distinct("piece")).first()[0] > 1
-    firsts = dict(line_files.first_lines(text).collect())
-    assert firsts == {"large.csv": "line 0", "small.csv": "line 3"}
+    text = line_files.located_lines(spark.read.text(folder, recursiveFileLookup=True))
+    assert text.where("path LIKE '%small.csv%'").agg(F.count_distinct("block")).first()[0] > 1
+    for header, owner in (("line 0", "large.csv"), ("line 3", "small.csv"), ("line 1", None)):
+        files = line_files.file_list(text, header).collect()
+        assert len(files) == len(text.inputFiles())
+        assert all(file.has_header == (file.source_file == owner) for file in files)

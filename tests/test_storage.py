@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,7 +50,8 @@ def test_replacing_a_table_spares_its_neighbours(spark, warehouse, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     warehouse.replace("other", spark.range(2))
     for key in ("old", "new"):
-        stored = warehouse.replace("t", small_table(spark, [(key, 1)], "key string, n int"), ["key"])
+        rows = small_table(spark, [(key, 1)], "key string, n int")
+        stored = warehouse.replace("table", rows, ["key"])
     assert stored.collect() == [("new", 1)]
     assert warehouse.read("other").count() == 2
 
@@ -67,7 +69,7 @@ def test_upserts_sum_keep_and_overwrite(warehouse, monkeypatch, small_table_byte
         ("idle", 3, "one", "one"),
         ("b", 5, None, None),
     }
-    assert store.spark.read.parquet(store.folders(TOTALS)[-1]).count() == 2
+    assert store.warehouse.read("totals/load_no=3").count() == 2
     assert store.figures("keys int").collect() == [(3,), (2,), (2,)]
 
 
@@ -76,7 +78,7 @@ def test_change_sets_do_not_pile_up(warehouse, monkeypatch):
     store = LoadStore(warehouse, "books")
     for number in range(5):
         store.apply(str(number), book, {"all": 1, f"only {number}": 1}, str(number))
-        assert len(store.folders(TOTALS)) <= 2
+        assert len(store.loads_of(TOTALS)) <= 2
     totals = {key: rest for key, *rest in store.read(TOTALS).collect()}
     assert totals.pop("all") == [5, "0", "4"]
     assert totals == {f"only {number}": [1, str(number), str(number)] for number in range(5)}
@@ -104,6 +106,26 @@ def test_a_half_written_ledger_entry_is_ignored(warehouse):
     assert store.apply("1", book, {"a": 1}, "one")
 
 
+def test_keys_of_loads_older_than_the_memory_are_forgotten(spark, warehouse, monkeypatch):
+    store = LoadStore(warehouse, "books", memory=timedelta(seconds=100))
+    for now, key in ((1000, "old"), (1101, "recent")):
+        monkeypatch.setattr(loads, "time", SimpleNamespace(time=lambda now=now: now))
+        store.apply(key, book, {key: 1}, key)
+    asked = small_table(spark, [("old",), ("recent",)], "key string")
+    assert store.known_keys(JOURNAL, asked).collect() == [("recent",)]
+    assert store.read(JOURNAL).count() == 2
+    assert LoadStore(warehouse, "books").known_keys(JOURNAL, asked).count() == 2
+
+
+def test_a_load_cannot_overwrite_its_own_rows(warehouse):
+    def book_twice(load):
+        book(load, {"a": 1}, "one")
+        book(load, {"b": 1}, "two")
+
+    with pytest.raises(ValueError, match="has written journal already"):
+        LoadStore(warehouse, "books").apply("1", book_twice)
+
+
 def test_rows_must_have_all_columns_of_their_table(spark):
     with pytest.raises(AnalysisException):
         TOTALS.conform(small_table(spark, [("a",)], "key string"))

@@ -6,9 +6,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import hot_keys
 from tallyhouse.operators.windows import GroupSum, Previous, RunningSum, with_rank, with_windows
 from tallyhouse.sources.literals import small_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -41,7 +42,7 @@ def test_measures_equal_plain_windows(spark, rows):
         F.sum("value").over(Window.partitionBy("key")),
         F.lag("value").over(ordered),
     )
-    found = with_windows(table, ["key"], ["step", "value"], **measures)
+    found = with_windows(table, ["key"], ["step", "value"], measures)
     assert_same_rows(found.collect(), expected.collect())
 
 
@@ -66,7 +67,35 @@ def test_no_task_gets_most_of_a_group_of_identical_rows(spark):
     copies = spark.range(0, 16_000, numPartitions=16).select(
         F.lit("hot").alias("key"), F.lit(1).alias("value")
     )
-    running = with_windows(copies, ["key"], ["value"], so_far=RunningSum("value"))
+    running = with_windows(copies, ["key"], ["value"], {"so_far": RunningSum("value")})
     tasks = running.groupBy(F.spark_partition_id()).agg(F.collect_list("so_far")).collect()
     assert sorted(total for _, totals in tasks for total in totals) == list(range(1, 16_001))
     assert max(len(totals) for _, totals in tasks) <= 8_000
+
+
+def test_no_task_gets_most_of_a_large_tie(spark):
+    number = F.col("id")
+    scores = spark.range(16_000).withColumn("score", F.when(number < 100, number).otherwise(50))
+    ranked = with_rank(scores, [], "score", "rank").withColumn("task", F.spark_partition_id())
+    tasks = ranked.where("score = 50").groupBy("task", "rank").count().collect()
+    assert {task.rank for task in tasks} == {50}
+    assert max(task["count"] for task in tasks) <= 8_000
+
+
+def test_rows_are_shuffled_once_and_can_come_out_sorted(spark):
+    number = F.col("id")
+    rows = spark.range(2000).select(F.greatest(number % 9, F.lit(4)).alias("key"), -number)
+    rows = rows.toDF("key", "step")
+    found = with_windows(rows, ["key"], ["step"], {"last": Previous("step")}, sort=True)
+    plan = physical_plan(found)
+    assert plan.count("rangepartitioning") == 1
+    assert plan.count("hashpartitioning") == 2, "only the totals per slice are shuffled besides"
+    assert [row[:2] for row in found.collect()] == sorted(rows.collect())
+
+
+def test_as_many_slices_as_a_large_cluster_needs(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "parallelism", lambda _: 4000)
+    rows = spark.range(50_000).withColumns({"key": F.lit("hot"), "one": F.lit(1)})
+    measures = {"place": RunningSum("one"), "last": Previous("id")}
+    found = with_windows(rows, ["key"], ["id"], measures)
+    assert found.where("place = id + 1 AND last <=> nullif(id - 1, -1)").count() == 50_000
