@@ -34,6 +34,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def month_start(moment: Column) -> Column:
+    """The first day of a time's month, which is cheaper to compute and compare than its name."""
+    return F.trunc(moment.cast("date"), "month")
+
+
 def month_name(moment: Column) -> Column:
     """The ``yyyy-MM`` of a time."""
     return F.substring(moment.cast("date").cast("string"), 1, 7)

@@ -15,7 +15,7 @@ from tallyhouse.session import parallelism
 # One task gets through this many rows faster than they could be shared out.
 MIN_PORTION_ROWS = 50_000
 
-SLICE = "_slice"
+SLICE, ENDS_SLICE = "_slice", "_ends_slice"
 
 _PORTIONS_PER_TASK = 4
 _DRAWS_PER_PORTION = 32
@@ -23,7 +23,7 @@ _DRAWS_PER_PORTION = 32
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where hot keys are divided: ``points`` has one row after each portion of a key's rows.
+    """Where hot keys are divided: ``points`` holds the last row of each portion of a key's rows.
 
     There are no more points than portions, give or take chance. Their ``count`` follows the size of
     the cluster and not that of the data, so they may be broadcast.
@@ -33,20 +33,20 @@ class Cuts:
     count: int
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, which rises with the cut columns and is odd for rows equal to a point.
+        """Add ``SLICE``, the number of points below a row, and ``ENDS_SLICE`` if it equals one.
 
         All rows of a key without a point lie in one slice.
         """
-        row = F.struct(*self.points.columns)
-        points = self.points.coalesce(1).agg(F.sort_array(F.collect_list(row))).scalar()
-        below = F.col(SLICE)
-        # A binary search for the number of points below the row, one projection per halving.
-        rows = rows.withColumn(SLICE, F.lit(0))
+        cut_columns = F.struct(*self.points.columns)
+        points = self.points.agg(F.sort_array(F.collect_list(cut_columns))).scalar()
+        row, below = F.col("_cut_columns"), F.col(SLICE)
+        # A binary search, with one projection per halving.
+        searched = rows.withColumns({"_cut_columns": cut_columns, SLICE: F.lit(0)})
         for power in reversed(range(self.count.bit_length())):
             step = 2**power
             passed = F.get(points, below + (step - 1)) < row
-            rows = rows.withColumn(SLICE, below + F.when(passed, step).otherwise(0))
-        return rows.withColumn(SLICE, 2 * below + F.get(points, below).eqNullSafe(row).cast("int"))
+            searched = searched.withColumn(SLICE, below + F.when(passed, step).otherwise(0))
+        return searched.withColumn(ENDS_SLICE, row.eqNullSafe(F.get(points, below))).drop(row)
 
 
 def portion_count(spark: SparkSession) -> int:
@@ -71,4 +71,6 @@ def find_cuts(
     ends = sample.withColumn("_place", place).where(F.col("_place") % draws == 0).drop("_place")
     # The points are fetched once, so that every part of a plan cuts at the same ones.
     points = ends.toArrow()
-    return Cuts(spark.createDataFrame(points, ends.schema), len(points)) if len(points) else None
+    if not points.num_rows:
+        return None
+    return Cuts(spark.createDataFrame(points, ends.schema).coalesce(1), points.num_rows)

@@ -58,18 +58,20 @@ def salted_join(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which no task receives all the facts of a hot key.
 
     The facts of a hot key are dealt over a number of salts in proportion to the key's share, and
     only that key's lookup rows are repeated, once per salt. Unlike adaptive skew handling, this
-    holds whatever follows the join. ``facts`` are sampled first, so they should be cheap to read.
+    holds whatever follows the join. ``facts`` are sampled first; if they are costly to compute,
+    name a ``source`` that has their keys and is cheap.
     """
     _require_led_by_facts(how)
-    cuts = find_cuts(facts, keys)
+    cuts = find_cuts(facts if source is None else source, keys)
     if cuts is None:
         return join_on(facts, lookup, keys, how, null_safe=null_safe)
-    portions = cuts.points.coalesce(1).groupBy(*keys).agg((F.count("*") + 1).alias("_salts"))
+    portions = cuts.points.groupBy(*keys).agg((F.count("*") + 1).alias("_salts"))
     hot, salts = F.broadcast(portions), F.coalesce(F.col("_salts").cast("int"), F.lit(1))
     dealt = join_on(facts, hot, keys, "left").select(
         *facts.columns, F.when(salts > 1, salt(facts.columns, salts)).otherwise(0).alias("_salt")

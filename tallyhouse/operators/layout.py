@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import salt
+from tallyhouse.operators.hot_keys import portion_count
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import parallelism
 from tallyhouse.storage.warehouse import materialize
@@ -37,8 +38,9 @@ def spread_over_files(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     needed = F.ceil(F.count("*") / max_rows).alias("_files")
     large = materialize(rows.groupBy(key).agg(needed).where(F.col("_files") > 1))
     sized = lookup_join(rows, large, [key], "left", null_safe=True)
+    tasks = max(2, parallelism(rows.sparkSession))
     turn = salt(rows.columns, F.coalesce("_files", F.lit(1)))
-    return _dealt_to_tasks(sized, key, turn).select(*rows.columns)
+    return _dealt_to_tasks(sized, key, turn, tasks).select(*rows.columns)
 
 
 def file_sizes(stored: DataFrame, key: str) -> DataFrame:
@@ -57,11 +59,11 @@ def pack_into_files(stored: DataFrame, sizes: DataFrame, key: str, max_rows: int
     located = with_file(stored).withColumn("_index", F.col("_metadata.row_index"))
     numbered = lookup_join(located, sizes, [key, "file"], null_safe=True)
     target_file = F.expr(f"(rows_before + _index) div {max_rows:d}")
-    return _dealt_to_tasks(numbered, key, target_file).select(*stored.columns)
+    tasks = portion_count(stored.sparkSession)
+    return _dealt_to_tasks(numbered, key, target_file, tasks).select(*stored.columns)
 
 
-def _dealt_to_tasks(rows: DataFrame, key: str, turn: Column) -> DataFrame:
+def _dealt_to_tasks(rows: DataFrame, key: str, turn: Column, tasks: int) -> DataFrame:
     """Send a key's successive turns to successive tasks, where hashing would let them collide."""
-    tasks = max(2, parallelism(rows.sparkSession))
     task = F.pmod(F.hash(key).cast("bigint") + turn, F.lit(tasks)).cast("int")
     return rows.withColumn("_task", task).repartitionById(tasks, "_task")

@@ -8,7 +8,7 @@ without a large group the plan is that of a plain window.
 Where the calendar bounds a group, as with one row per employee and month, a plain window is fine.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import salt
-from tallyhouse.operators.hot_keys import SLICE, Cuts, find_cuts, portion_count
+from tallyhouse.operators.hot_keys import ENDS_SLICE, SLICE, Cuts, find_cuts, portion_count
 from tallyhouse.operators.joins import join_on
 from tallyhouse.storage.warehouse import materialize
 
@@ -24,8 +24,8 @@ from tallyhouse.storage.warehouse import materialize
 class Measure(Protocol):
     """A window function that can be put together from slices."""
 
-    def per_slice(self, position: Column) -> Column:
-        """An aggregate: what the other slices need to know of one. ``position`` orders its rows."""
+    def per_slice(self) -> Column:
+        """An aggregate: what the other slices need to know of one."""
 
     def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
         """What a slice inherits, given a window over the slices of its group."""
@@ -40,7 +40,7 @@ class RunningSum:
 
     value: str
 
-    def per_slice(self, position: Column) -> Column:
+    def per_slice(self) -> Column:
         return F.sum(self.value)
 
     def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
@@ -57,7 +57,7 @@ class GroupSum:
 
     value: str
 
-    def per_slice(self, position: Column) -> Column:
+    def per_slice(self) -> Column:
         return F.sum(self.value)
 
     def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
@@ -73,8 +73,8 @@ class Previous:
 
     value: str
 
-    def per_slice(self, position: Column) -> Column:
-        return F.max_by(self.value, position)
+    def per_slice(self) -> Column:
+        return F.max(F.when(F.col(ENDS_SLICE), F.col(self.value)))
 
     def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
         return F.lag(per_slice).over(slices)
@@ -89,7 +89,7 @@ class _RankFromEnd:
 
     weight: Column
 
-    def per_slice(self, position: Column) -> Column:
+    def per_slice(self) -> Column:
         return F.sum(self.weight)
 
     def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
@@ -119,7 +119,7 @@ def with_windows(
     source = source.withColumn("_row", F.col("_metadata.row_index"))
     groups, carries = [*keys], dict.fromkeys(measures, F.lit(None))
     if cuts := find_cuts(source, keys, [*order, "_row"]):
-        source = _with_carries(source, keys, cuts, measures)
+        source = _with_carries(source, keys, cuts, Cuts.with_slice, measures)
         groups, carries = [*keys, SLICE], {name: F.col(name) for name in measures}
     if sort:
         source = source.repartitionByRange(*groups)
@@ -138,29 +138,39 @@ def with_rank(
     source, rank = materialize(rows), _RankFromEnd(F.col(weight) if weight else F.lit(1))
     groups, carry = [*keys], F.lit(0)
     if cuts := find_cuts(source, keys, [score]):
-        # All rows of an odd slice tie and need nothing from each other, so they may go anywhere.
-        part = F.when(F.col(SLICE) % 2 == 1, salt(rows.columns, portion_count(rows.sparkSession)))
-        source = _with_carries(source, keys, cuts, {name: rank}).withColumn("_part", part)
+        # The rows of a tie need nothing from each other, so even a huge one can be shared out.
+        part = F.when(F.col(ENDS_SLICE), salt(rows.columns, portion_count(rows.sparkSession)))
+        sliced = _with_carries(source, keys, cuts, _with_ties_apart, {name: rank})
+        source = sliced.withColumn("_part", part)
         groups, carry = [*keys, SLICE, "_part"], F.col(name)
     window = Window.partitionBy(*groups).orderBy(score)
     return source.select(*rows.columns, rank.result(carry, window).alias(name))
 
 
+def _with_ties_apart(cuts: Cuts, rows: DataFrame) -> DataFrame:
+    """Make the rows that equal a point a slice of their own. Any large tie has a point in it."""
+    own_slice = 2 * F.col(SLICE) + F.col(ENDS_SLICE).cast("int")
+    return cuts.with_slice(rows).withColumn(SLICE, own_slice)
+
+
 def _with_carries(
-    rows: DataFrame, keys: Sequence[str], cuts: Cuts, measures: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    cuts: Cuts,
+    with_slice: Callable[[Cuts, DataFrame], DataFrame],
+    measures: Mapping[str, Measure],
 ) -> DataFrame:
     """Add each row's slice and, under each measure's name, what that slice inherits."""
     hot = join_on(rows, F.broadcast(cuts.points.select(*keys)), keys, "left_semi") if keys else rows
-    position = F.struct(*cuts.points.columns)
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     # At most three rows per point: the slices before it, on it and after it.
     carries = (
-        cuts.with_slice(hot)
+        with_slice(cuts, hot)
         .groupBy(*keys, SLICE)
-        .agg(*(measures[name].per_slice(position).alias(name) for name in measures))
+        .agg(*(measures[name].per_slice().alias(name) for name in measures))
         .withColumns({name: measures[name].carry(F.col(name), slices) for name in measures})
     )
-    return join_on(cuts.with_slice(rows), F.broadcast(carries), [*keys, SLICE], "left")
+    return join_on(with_slice(cuts, rows), F.broadcast(carries), [*keys, SLICE], "left")
 
 
 def _whole(window: WindowSpec) -> WindowSpec:

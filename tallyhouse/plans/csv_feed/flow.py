@@ -7,6 +7,7 @@ from tallyhouse.operators.reuse import cached, run_together
 from tallyhouse.plans.csv_feed.records import HEADER, RECORD_SCHEMA, is_record, parse_lines
 from tallyhouse.plans.medallion import flow as medallion
 from tallyhouse.plans.medallion.layers import with_audit_columns
+from tallyhouse.session import default_settings, parallelism
 from tallyhouse.sources.line_files import file_list, located_lines
 from tallyhouse.storage.loads import Load, LoadStore, Table
 from tallyhouse.storage.warehouse import Warehouse
@@ -22,6 +23,8 @@ FILES = Table("files", "path string, source_file string, has_header boolean")
 CONTENT_ORDER = ("event_ts", "amount", "event_type", "product", "user_id")
 
 _STORE = "csv_intake"
+# Left alone, Spark lists subfolders with one task each.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def ingest(warehouse: Warehouse, csv_dir: str, line_separator: str | None = None) -> LoadStore:
@@ -30,8 +33,9 @@ def ingest(warehouse: Warehouse, csv_dir: str, line_separator: str | None = None
     Unless a ``line_separator`` is given, lines end with a line feed, a carriage return or both.
     """
     setup = StreamSetup(warehouse, csv_dir, warehouse.path("progress"))
-    lines = located_lines(setup.read_text(line_separator))
-    wait_for(setup.start_loading(_STORE, lines, _take_in))
+    with default_settings(warehouse.spark, {_LISTING_TASKS: str(parallelism(warehouse.spark))}):
+        lines = located_lines(setup.read_text(line_separator))
+        wait_for(setup.start_loading(_STORE, lines, _take_in))
     return setup.store(_STORE)
 
 

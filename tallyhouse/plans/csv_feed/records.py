@@ -10,7 +10,8 @@ from tallyhouse.plans.medallion.layers import SENDER_COLUMNS
 HEADER = ",".join(SENDER_COLUMNS)
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in SENDER_COLUMNS)
 
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt"}
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(SENDER_COLUMNS) - 1}}}\z"
 
 
 def header_drift(lines: DataFrame) -> DataFrame:
@@ -46,21 +47,24 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Give every line that is neither empty nor a header a status, and its fields if it is ``ok``.
 
     ``files`` is the :func:`tallyhouse.sources.line_files.file_list` of the lines. All lines of a
-    source that lacks the header are ``bad_header``; others without six fields are ``corrupt``.
+    source that lacks the header are ``bad_header``. Others are ``corrupt`` if they have stray
+    quotes or not exactly six fields. That is settled before the CSV parser sees a line, because
+    even in permissive mode it fails the whole job on one with many thousands of commas.
     """
     line = F.col("line_text")
     content = lookup_join(lines.where(~line.isin("", HEADER)), files, ["path"])
-    parsed = computed_once(
-        content, record=F.from_csv(line, f"{RECORD_SCHEMA}, corrupt string", _CSV_OPTIONS)
-    )
     status = (
         F.when(~F.col("has_header"), "bad_header")
-        .when(F.col("record.corrupt").isNotNull(), "corrupt")
-        .otherwise("ok")
+        .when(line.rlike(_RECORD), "ok")
+        .otherwise("corrupt")
     )
-    return parsed.withColumn("status", status).select(
+    # The parser would end a record at U+FFFF. A line feed, which no line holds, stands in for it.
+    awkward, stand_in = F.lit("\uffff"), F.lit("\n")
+    text = F.when(is_record(), F.replace(line, awkward, stand_in))
+    record = F.from_csv(text, RECORD_SCHEMA, {"escape": '"'})
+    return computed_once(content.withColumn("status", status), record=record).select(
         "source_file",
         "status",
-        *(F.when(is_record(), F.col("record")[name]).alias(name) for name in SENDER_COLUMNS),
+        *(F.replace(f"record.{name}", stand_in, awkward).alias(name) for name in SENDER_COLUMNS),
         F.when(~is_record(), line).alias("raw_line"),
     )

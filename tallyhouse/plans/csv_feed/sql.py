@@ -1,4 +1,4 @@
-"""The CSV jobs in DuckDB SQL. They don't cover lines with stray quotes, which may go either way."""
+"""The CSV jobs in DuckDB SQL."""
 
 from tallyhouse.functions.sql import cents_of, time_of
 

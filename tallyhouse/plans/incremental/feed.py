@@ -6,15 +6,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_name
+from tallyhouse.functions.times import month_name, month_start
+from tallyhouse.session import default_settings
 from tallyhouse.storage.loads import Load, LoadStore, Step
 
+# Spark divides a small table into one scan task per core before it skips other months' rows, which
+# would leave most cores idle. Large tables have many more tasks anyway.
+_SCAN_TASKS_PER_CORE = 4
+
 
 class Month(NamedTuple):
-    """A month, ``yyyy-MM``, and how many rows arrived in it."""
+    """A month, ``yyyy-MM``, with the number of its arrivals and the range of their ids."""
 
     name: str
     row_count: int
+    lowest_id: int
+    highest_id: int
 
 
 def feed_monthly(store: LoadStore, raw: DataFrame, step: Step) -> None:
@@ -31,32 +38,44 @@ def catch_up(store: LoadStore, raw: DataFrame, step: Step) -> None:
 def pending_months(store: LoadStore, raw: DataFrame) -> list[Month]:
     """The months of ``arrived_at`` that the store hasn't loaded yet, oldest first.
 
-    A month is loaded once, so it must be complete. Rather than skip rows unnoticed, this fails if a
-    loaded month has changed in size since.
+    A month is loaded once, so it must be complete. Rather than skip rows unnoticed or apply them
+    out of order, this fails if the rows up to the last loaded month have changed in number.
     """
     loaded = {}
     for record in store.finished:
         loaded.update(record.figures.get("months", {}))
-    counts = raw.groupBy(month_name(F.col("arrived_at"))).count()
-    months = sorted(Month(*row) for row in counts.collect())
-    for name, row_count in months:
-        if loaded.get(name, row_count) != row_count:
-            raise ValueError(f"{name} was loaded with {loaded[name]} rows and now has {row_count}")
-    return [month for month in months if month.name not in loaded]
+    sizes = raw.groupBy(month_start(F.col("arrived_at")).alias("month")).agg(
+        F.count("*"), F.min("arrival_id"), F.max("arrival_id")
+    )
+    named = sizes.withColumn("month", month_name(F.col("month")))
+    months, last_loaded = sorted(Month(*row) for row in named.collect()), max(loaded, default="")
+    for name, row_count, *_ in months:
+        if name <= last_loaded and row_count != (before := loaded.get(name, 0)):
+            raise ValueError(f"{name} was loaded with {before} rows and now has {row_count}")
+    return [month for month in months if month.name > last_loaded]
 
 
 def load_months(store: LoadStore, raw: DataFrame, months: Sequence[Month], step: Step) -> None:
     """Apply ``step`` to the rows of some months, if any, as one load named after the last."""
     if not months:
         return
-    # Plain ranges on the column let Parquet skip the row groups of other months.
-    arrived, wanted = F.col("arrived_at"), F.lit(False)
-    for month in months:
-        start = F.lit(f"{month.name}-01").cast("timestamp_ntz")
-        wanted |= (arrived >= start) & (arrived < start + F.make_ym_interval(months=F.lit(1)))
 
     def noted_step(load: Load) -> None:
-        load.report(months=dict(months))
-        step(load, raw.where(wanted))
+        load.report(months={month.name: month.row_count for month in months})
+        step(load, rows_of(raw, months))
+
+    scan_tasks = _SCAN_TASKS_PER_CORE * store.spark.sparkContext.defaultParallelism
+    with default_settings(store.spark, {"spark.sql.files.minPartitionNum": str(scan_tasks)}):
+        store.apply(months[-1].name, noted_step)
+
 
-    store.apply(months[-1].name, noted_step)
+def rows_of(raw: DataFrame, months: Sequence[Month]) -> DataFrame:
+    """The rows that arrived in some months.
+
+    Spark doesn't hand filters on zoneless times to Parquet. The range of ids changes no result, but
+    lets the scan skip the row groups of other months wherever ids follow the order of arrival.
+    """
+    lowest, highest = min(m.lowest_id for m in months), max(m.highest_id for m in months)
+    starts = [F.lit(f"{month.name}-01").cast("date") for month in months]
+    in_range = F.col("arrival_id").between(lowest, highest)
+    return raw.where(in_range & month_start(F.col("arrived_at")).isin(starts))

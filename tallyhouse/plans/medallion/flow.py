@@ -36,11 +36,22 @@ def write_quarantine(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 
 def write_silver(
-    warehouse: Warehouse, bronze: DataFrame, order: Order = layers.ARRIVAL_ORDER
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    order: Order = layers.ARRIVAL_ORDER,
+    *,
+    by_day: bool = False,
 ) -> DataFrame:
-    """Store the clean events with the time of the run."""
+    """Store the clean events with the time of the run.
+
+    ``by_day`` gives each ``event_date`` a folder, so that readers of a few days skip the others.
+    That takes one more shuffle, in which Spark divides busy days and merges quiet ones.
+    """
     rows = layers.clean(bronze, order).withColumn("cleaned_at", run_time())
-    return warehouse.replace("silver", rows)
+    if not by_day:
+        return warehouse.replace("silver", rows)
+    dated = rows.withColumn("event_date", F.col("event_ts").cast("date"))
+    return warehouse.replace("silver", dated.hint("rebalance", "event_date"), ["event_date"])
 
 
 def write_gold_users(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
@@ -60,6 +71,7 @@ def refine(
     *,
     order: Order = layers.ARRIVAL_ORDER,
     min_rows: int = MIN_SILVER_ROWS,
+    by_day: bool = False,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Split bronze into stored quarantine and silver, account for every row and apply the gate.
 
@@ -68,7 +80,7 @@ def refine(
     quarantine, silver = run_together(
         warehouse.spark,
         lambda: write_quarantine(warehouse, bronze),
-        lambda: write_silver(warehouse, bronze, order),
+        lambda: write_silver(warehouse, bronze, order, by_day=by_day),
     )
     delivered, refused, kept = run_together(
         warehouse.spark, bronze.count, quarantine.count, silver.count
@@ -85,15 +97,22 @@ def refine(
 
 
 def run_medallion(
-    warehouse: Warehouse, raw: DataFrame, catalogue: DataFrame, min_rows: int = MIN_SILVER_ROWS
+    warehouse: Warehouse,
+    raw: DataFrame,
+    catalogue: DataFrame,
+    *,
+    min_rows: int = MIN_SILVER_ROWS,
+    by_day: bool = False,
 ) -> DataFrame:
     """Store all layers and return one row per layer with its rows and its money."""
-    silver, counts = refine(warehouse, write_bronze(warehouse, raw), min_rows=min_rows)
+    bronze = write_bronze(warehouse, raw)
+    silver, counts = refine(warehouse, bronze, min_rows=min_rows, by_day=by_day)
+    with_catalogue = gold.enriched(silver, catalogue)
     users, products, enriched = run_together(
         warehouse.spark,
         lambda: write_gold_users(warehouse, silver),
         lambda: write_gold_products(warehouse, silver),
-        lambda: warehouse.replace("enriched_events", gold.enriched(silver, catalogue)),
+        lambda: warehouse.replace("enriched_events", with_catalogue),
     )
     unpriced = [(layer, counts[layer]) for layer in ("bronze", "quarantine", "duplicates")]
     report = small_table(warehouse.spark, unpriced, "layer string, row_count bigint")

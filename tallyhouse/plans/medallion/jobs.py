@@ -21,15 +21,17 @@ def medallion_run(
     output_dir: str | None = None,
     *,
     min_rows: int = flow.MIN_SILVER_ROWS,
+    by_day: bool = False,
 ) -> DataFrame:
     """Take raw events through bronze, quarantine and silver to gold, accounting for every row.
 
     Fails before any gold table is written if silver has fewer than ``min_rows`` rows. Returns one
-    row per layer; bronze equals quarantine plus duplicates plus silver.
+    row per layer; bronze equals quarantine plus duplicates plus silver. ``by_day`` stores silver
+    in one folder per event date.
     """
-    raw = read_table(spark, data_dir, "raw_events")
+    raw, warehouse = read_table(spark, data_dir, "raw_events"), Warehouse(spark, output_dir)
     catalogue = read_table(spark, data_dir, "product_catalogue")
-    report = flow.run_medallion(Warehouse(spark, output_dir), raw, catalogue, min_rows)
+    report = flow.run_medallion(warehouse, raw, catalogue, min_rows=min_rows, by_day=by_day)
     return money_as_doubles(report)
 
 
@@ -53,10 +55,15 @@ def quarantine_events(
     return flow.write_quarantine(Warehouse(spark, output_dir), raw).drop("arrived_at")
 
 
-def silver_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the clean layer: typed, valid events, each as it first arrived."""
+def silver_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by_day: bool = False
+) -> DataFrame:
+    """Store the clean layer: typed, valid events, each as it first arrived.
+
+    ``by_day`` stores it in one folder per event date.
+    """
     bronze = layers.with_audit_columns(read_table(spark, data_dir, "raw_events"), run_time())
-    silver = flow.write_silver(Warehouse(spark, output_dir), bronze)
+    silver = flow.write_silver(Warehouse(spark, output_dir), bronze, by_day=by_day)
     return money_as_doubles(silver.select(*layers.SENDER_COLUMNS, "arrival_id", "source_file"))
 
 

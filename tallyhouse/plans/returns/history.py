@@ -17,38 +17,34 @@ def labelled_purchases(silver: DataFrame, catalogue: DataFrame, return_days: int
     later. Purchases are never paired with refunds. Time is cut into periods of that length, so a
     purchase needs only the last refund of its own period and the first of the next.
     """
+    if return_days < 1:
+        raise ValueError(f"return_days must be at least 1, not {return_days}")
     span, seconds = return_days * DAY, epoch_seconds(F.col("event_ts"))
-    period = F.floor(seconds / span)
     moves = materialize(
         silver.where(F.col("user_id").isNotNull() & (is_purchase() | is_refund()))
         .withColumn("refund", is_refund().cast("int"))
         .select("arrival_id", "user_id", "product", "amount", "event_ts", "refund")
-    )
+    ).withColumn("period", F.floor(seconds / span))
     # At equal times purchases sort first, so that only strictly earlier refunds count.
     so_far = {"prior_returns": RunningSum("refund")}
     counted = with_windows(moves, ["user_id"], ["event_ts", "refund"], so_far, stored=True)
-    refunds = moves.where(F.col("refund") == 1).withColumns({"seconds": seconds, "period": period})
     purchases = salted_join(
-        counted.where(F.col("refund") == 0).withColumn("period", period),
-        _nearby_refunds(refunds),
+        counted.where(F.col("refund") == 0),
+        _nearby_refunds(moves.where(F.col("refund") == 1)),
         ["user_id", "product", "period"],
         "left",
+        source=moves,
     )
     returned = (F.col("last_in_period") >= seconds) | (F.col("first_in_next") <= seconds + span)
-    categories = catalogue.select("product", "category")
-    return lookup_join(purchases, categories, ["product"], "left").select(
-        "arrival_id",
-        "user_id",
-        "event_ts",
-        "category",
-        F.col("amount").alias("order_amount"),
-        "prior_returns",
-        F.when(returned, 1).otherwise(0).cast("bigint").alias("returned"),
+    labelled = purchases.withColumn("returned", F.when(returned, 1).otherwise(0).cast("bigint"))
+    listed = lookup_join(labelled, catalogue.select("product", "category"), ["product"], "left")
+    return listed.withColumnRenamed("amount", "order_amount").select(
+        "arrival_id", "user_id", "event_ts", "category", "order_amount", "prior_returns", "returned"
     )
 
 
 def _nearby_refunds(refunds: DataFrame) -> DataFrame:
-    ahead, refunded = F.col("periods_ahead"), F.col("seconds")
+    ahead, refunded = F.col("periods_ahead"), epoch_seconds(F.col("event_ts"))
     return (
         refunds.withColumn("periods_ahead", F.explode(F.lit([0, 1])))
         .groupBy("user_id", "product", (F.col("period") - ahead).alias("period"))

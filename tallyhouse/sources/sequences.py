@@ -1,38 +1,37 @@
 """Stand-in tables of any size, for trying out layouts and skew remedies before real data exists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The values that stand-in transactions take in turn.
+TXN_CUSTOMERS, TXN_REGIONS, TXN_AMOUNTS = range(1000), range(10), range(1, 201)
 
-def sequence_transactions(
-    spark: SparkSession, rows: int, *, customers: int = 1000, regions: int = 10, prices: int = 200
-) -> DataFrame:
-    """An evenly spread ``region_txns`` table: customers, regions and prices from 1 take turns."""
-    txn_id = F.col("txn_id")
+# The dominant region of stand-in sales, and the values that their other columns take in turn.
+HOT_REGION = "REGION-WEST"
+SALE_COLD_REGIONS, SALE_PRODUCTS, SALE_REVENUES = range(4), range(50), range(20, 320)
+
+
+def sequence_transactions(spark: SparkSession, rows: int) -> DataFrame:
+    """An evenly spread ``region_txns`` table."""
     columns = {
-        "customer_id": (txn_id % customers).cast("string"),
-        "region_code": txn_id % regions,
-        "amount": txn_id % prices + 1.0,
+        "txn_id": F.col("id"),
+        "customer_id": _in_turn(TXN_CUSTOMERS).cast("string"),
+        "region_code": _in_turn(TXN_REGIONS),
+        "amount": _in_turn(TXN_AMOUNTS).cast("double"),
     }
-    return spark.range(rows).toDF("txn_id").withColumns(columns)
-
-
-def sequence_sales(
-    spark: SparkSession,
-    rows: int,
-    *,
-    hot_share: float = 0.9,
-    cold_regions: int = 4,
-    products: int = 50,
-    prices: range = range(20, 320),
-) -> DataFrame:
-    """A skewed ``region_revenue`` table: ``REGION-WEST`` holds ``hot_share`` of the rows."""
-    number = F.col("id")
-    is_hot = number < round(rows * hot_share)
-    suffix = F.when(is_hot, "WEST").otherwise((number % cold_regions).cast("string"))
+    return spark.range(rows).withColumns(columns).drop("id")
+
+
+def sequence_sales(spark: SparkSession, rows: int, hot_share: float = 0.9) -> DataFrame:
+    """A skewed ``region_revenue`` table, in which one region holds ``hot_share`` of the rows."""
+    cold_region = F.format_string("REGION-%d", _in_turn(SALE_COLD_REGIONS))
     columns = {
-        "region": F.concat(F.lit("REGION-"), suffix),
-        "product_id": (number % products).cast("string"),
-        "revenue": number % len(prices) * prices.step + float(prices.start),
+        "region": F.when(F.col("id") < round(rows * hot_share), HOT_REGION).otherwise(cold_region),
+        "product_id": _in_turn(SALE_PRODUCTS).cast("string"),
+        "revenue": _in_turn(SALE_REVENUES).cast("double"),
     }
     return spark.range(rows).withColumns(columns).drop("id")
+
+
+def _in_turn(values: range) -> Column:
+    return values.start + F.col("id") % len(values)

@@ -44,14 +44,15 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int
     ) -> DataFrame:
         """Write a table in place of its earlier version and return it as stored."""
-        options = {"partitionOverwriteMode": "static", **options}
-        writer = rows.write.mode("overwrite").options(**options).partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name, rows.schema).select(*rows.columns)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
+        writer.partitionBy(*partition_by).parquet(self.path(name))
+        stored = self.read(name, rows.schema)
+        return stored.select(*rows.columns) if partition_by else stored
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Rewrite only the folders of the ``column`` values that occur in ``rows``."""
-        return self.replace(name, rows, [column], partitionOverwriteMode="dynamic")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic")
+        writer.partitionBy(column).parquet(self.path(name))
 
 
 def scratch_folder(spark: SparkSession) -> str:

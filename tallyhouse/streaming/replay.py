@@ -15,6 +15,9 @@ StreamJob = Callable[[StreamSetup], StreamingQuery]
 
 DELIVERIES = 3
 
+# Small row groups let all cores share a delivery that was written by few.
+_SPLITTABLE = {"parquet.block.size": 4 * 2**20}
+
 
 def by_arrival_month() -> Column:
     """One delivery per calendar month of ``arrived_at``."""
@@ -56,7 +59,8 @@ def replay(
     waiting, landing = folder.path("undelivered"), folder.path("landing")
     setup = StreamSetup(output, landing, folder.path("progress"), memory_days=memory_days)
     if not folder.exists("landing"):
-        folder.replace("undelivered", rows.withColumn("delivery", delivery), ["delivery"])
+        numbered = rows.withColumn("delivery", delivery)
+        folder.replace("undelivered", numbered, ["delivery"], **_SPLITTABLE)
     else:
         _require_same_size(rows, waiting, landing)
         wait_for(job(setup))

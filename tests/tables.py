@@ -150,6 +150,7 @@ def _event_lines(dice: random.Random) -> list[tuple]:
     first_lines = {
         "plain.csv": HEADER,
         "_a b+c%20/é=1.csv.gz": HEADER,
+        "a:b*[c]{d}?#.csv": HEADER,
         "": HEADER,
         "extra.csv": f"{HEADER},till,,till",
         "swapped.csv": "user_id,event_id,event_type,product,amount,event_ts",
@@ -166,6 +167,8 @@ def _event_lines(dice: random.Random) -> list[tuple]:
         broken = ["", " ", HEADER, "cut,off", ",,,,,", ",,,,,,", "#1,2,3,4,5,a\\b"]
         line = dice.choice(broken) if dice.random() < 0.15 else record.getvalue()
         lines.append((dice.choice(["plain.csv", "plain.csv", *first_lines]), line))
+    damaged = ["," * 30_000, '"', 'a,"b,c,d,e,f', 'a,b"c,d,e,f,g', "a\r,b\uffff,c,d,e,f\r", "\0"]
+    lines += [("plain.csv", line) for line in damaged]
     rows = [(number * 3 - 20, *line) for number, line in enumerate(lines)]
     dice.shuffle(rows)
     return rows

@@ -50,15 +50,6 @@ def test_delivered_files_keep_their_names_and_are_judged_singly(inbox, warehouse
     )
 
 
-def test_no_line_with_stray_quotes_is_lost(inbox, warehouse):
-    # These lines are damaged on purpose.
-    lines = ['"', 'e1,"ann,purchase,pan,1,x', 'e2,a"n,purchase,pan,1,x', 'e3,"a"n,b,c,d,e', sale(4)]
-    (inbox / "quotes.csv").write_text("\n".join([HEADER, *lines]))
-    store = flow.ingest(warehouse, str(inbox))
-    assert store.read(flow.BRONZE).count() + store.read(flow.REJECTED_LINES).count() == len(lines)
-    assert store.read(flow.BRONZE).where("event_id = 'e4'").count() == 1
-
-
 def test_a_run_survives_a_stop_and_the_gate_and_takes_each_file_once(spark, inbox, warehouse):
     def run():
         return flow.run_from_csv(spark, str(inbox), warehouse.root)

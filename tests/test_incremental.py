@@ -4,11 +4,11 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.quality import QualityGateFailed
-from tallyhouse.plans.incremental import bronze, jobs, silver, sql
+from tallyhouse.plans.incremental import bronze, feed, jobs, silver, sql
 from tallyhouse.plans.medallion.sql import QUARANTINE_WITHOUT_TIME
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.loads import LoadStore
-from tests.compare import assert_matches_sql, assert_same_rows, job_name
+from tests.compare import assert_matches_sql, assert_same_rows, job_name, physical_plan
 from tests.failures import stopped_at_load
 from tests.tables import event, write_tables
 
@@ -89,14 +89,26 @@ def test_a_restatement_leaves_the_files_of_other_days_alone(spark, tmp_path, two
     assert files_of("2025-01-11") == untouched
 
 
-def test_rows_added_to_a_loaded_month_are_not_skipped_unnoticed(spark, tmp_path, warehouse):
+@pytest.mark.parametrize(
+    ("arrived", "complaint"),
+    [("2025-01-31", "2025-01 was loaded with 4 rows"), ("2024-12-31", "2024-12 was loaded with 0")],
+)
+def test_rows_behind_the_last_load_are_refused(spark, tmp_path, warehouse, arrived, complaint):
     before = write_tables(tmp_path / "before", raw_events=JANUARY)
-    after = write_tables(tmp_path / "after", raw_events=[*JANUARY, event(9)])
+    after = write_tables(tmp_path / "after", raw_events=[*JANUARY, event(9, arrived)])
     jobs.bronze_monthly_append(spark, before, warehouse.root)
-    with pytest.raises(ValueError, match="2025-01 was loaded with 4 rows and now has 5"):
+    with pytest.raises(ValueError, match=complaint):
         jobs.bronze_monthly_append(spark, after, warehouse.root)
 
 
+def test_a_load_lets_the_scan_skip_other_months(spark, two_months, warehouse):
+    raw = read_table(spark, two_months, "raw_events")
+    _, february = feed.pending_months(LoadStore(warehouse, "loads"), raw)
+    rows = feed.rows_of(raw, [february])
+    assert "GreaterThanOrEqual(arrival_id,5), LessThanOrEqual(arrival_id,7)" in physical_plan(rows)
+    assert_same_rows(rows.collect(), FEBRUARY)
+
+
 def test_compaction_leaves_the_fewest_files_and_every_row(spark, any_dir, warehouse):
     raw = read_table(spark, any_dir, "raw_events")
     limit = raw.count() // 9 + 1

@@ -120,3 +120,11 @@ def test_enrichment_reads_only_its_columns_and_shuffles_once(spark, sample_dir):
     assert "source_file" not in plan
     assert "BroadcastHashJoin" in plan
     assert plan.count(") Exchange") == 1
+
+
+def test_silver_by_day_lets_a_reader_skip_other_days(spark, odd_dir, warehouse):
+    silver = jobs.silver_events(spark, odd_dir, warehouse.root, by_day=True)
+    assert_matches_sql(silver, sql.SILVER_EVENTS, odd_dir)
+    one_day = warehouse.read("silver").where("event_date = DATE '2025-01-31'")
+    assert "2025-01-31" in physical_plan(one_day).split("PartitionFilters")[1].splitlines()[0]
+    assert one_day.count() == silver.where("date(event_ts) = DATE '2025-01-31'").count() > 0
