@@ -58,9 +58,7 @@ def _run_job(
     if "output_dir" in inspect.signature(function).parameters:
         arguments["output_dir"] = output_dir
     result = function(spark, data_dir, **arguments)
-    if output_dir:
-        Warehouse(spark, output_dir).replace(f"results/{job}", result)
-    return result
+    return Warehouse(spark, output_dir).replace(f"results/{job}", result) if output_dir else result
 
 
 def _check_settings(

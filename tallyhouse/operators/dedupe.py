@@ -17,7 +17,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
     Every task keeps only its own first copy before the shuffle, so a key may have any number.
     """
-    return top_per_group(rows, [F.xxhash64(*keys), *keys], order, 1, "_place").drop("_place")
+    return top_per_group(rows, [F.hash(*keys), *keys], order, 1, "_place").drop("_place")
 
 
 def first_per_new_key(
@@ -25,7 +25,7 @@ def first_per_new_key(
 ) -> DataFrame:
     """:func:`first_per_key` for the keys that ``known`` doesn't hold, with no further shuffle."""
     # Inside a struct null equals null, so the join can use the window's partitions and order.
-    identity = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    identity = {"_hash": F.hash(*keys), "_key": F.struct(*keys)}
     firsts = top_per_group(rows.withColumns(identity).drop(*keys), [*identity], order, 1, "_place")
     new = firsts.join(known.select(*keys).withColumns(identity), [*identity], "left_anti")
     return new.select("_key.*", "*").select(*rows.columns)
@@ -33,7 +33,7 @@ def first_per_new_key(
 
 def key_history(keys: Sequence[str], version: str) -> WindowSpec:
     """A window over the versions of each key, oldest first, for keys that have few of them."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(version)
+    return Window.partitionBy(F.hash(*keys), *keys).orderBy(version)
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tallyhouse.session import parallelism
 
 # One task gets through this many rows faster than they could be shared out.
 MIN_PORTION_ROWS = 50_000
+# This bounds the sample and all that is broadcast from it. For 100 TB it means 1 GB per portion.
+MAX_PORTIONS = 100_000
 
 SLICE, ENDS_SLICE = "_slice", "_ends_slice"
 
@@ -25,8 +27,8 @@ _DRAWS_PER_PORTION = 32
 class Cuts:
     """Where hot keys are divided: ``points`` holds the last row of each portion of a key's rows.
 
-    There are no more points than portions, give or take chance. Their ``count`` follows the size of
-    the cluster and not that of the data, so they may be broadcast.
+    Their ``count`` is at most about :func:`portion_count`, which follows the size of the cluster
+    and not that of the data, so they may be broadcast.
     """
 
     points: DataFrame
@@ -51,7 +53,7 @@ class Cuts:
 
 def portion_count(spark: SparkSession) -> int:
     """Into how many portions to divide a table; several per task, so that hashing evens out."""
-    return _PORTIONS_PER_TASK * parallelism(spark)
+    return min(_PORTIONS_PER_TASK * parallelism(spark), MAX_PORTIONS)
 
 
 def find_cuts(

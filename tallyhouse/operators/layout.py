@@ -24,6 +24,15 @@ def partition_audit(rows: DataFrame, key: str) -> DataFrame:
     return placed.groupBy("partition_no", key).agg(F.count("*").alias("row_count"))
 
 
+def keyed_partition_audit(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """The :func:`partition_audit` of ``rows.repartition(partitions, key)``, safe for a hot key.
+
+    Where a row goes depends on its key alone, so each key's count makes the trip for all its rows.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("row_count")).repartition(partitions, key)
+    return counts.select(F.spark_partition_id().alias("partition_no"), key, "row_count")
+
+
 def with_file(stored: DataFrame) -> DataFrame:
     """Add ``file``, the path that each row of a stored table is read from."""
     return stored.withColumn("file", F.col("_metadata.file_path"))
@@ -32,14 +41,17 @@ def with_file(stored: DataFrame) -> DataFrame:
 def spread_over_files(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """Arrange rows for a write with one folder per key and ``maxRecordsPerFile=max_rows``.
 
-    A key that needs n files is dealt over n different tasks, as far as there are tasks. Each task
-    leaves at most one file unfilled, so the key ends up with fewer than 2n, and a small key with 1.
+    A key that needs n files is dealt over up to n different tasks. Each of them leaves at most one
+    file unfilled, so the key ends up with fewer than 2n, and a small key with 1.
     """
-    needed = F.ceil(F.count("*") / max_rows).alias("_files")
-    large = materialize(rows.groupBy(key).agg(needed).where(F.col("_files") > 1))
+    needed = F.ceil(F.count("*") / max_rows)
+    # Among many writers of one file each, every other would by chance spill a few rows into a tiny
+    # second file. Beyond the first few, each is therefore given a little under two.
+    writers = F.greatest(F.least(needed, F.lit(8)), F.ceil(needed / 1.9)).alias("_writers")
+    large = materialize(rows.groupBy(key).agg(writers).where(F.col("_writers") > 1))
     sized = lookup_join(rows, large, [key], "left", null_safe=True)
     tasks = max(2, parallelism(rows.sparkSession))
-    turn = salt(rows.columns, F.coalesce("_files", F.lit(1)))
+    turn = salt(rows.columns, F.coalesce("_writers", F.lit(1)))
     return _dealt_to_tasks(sized, key, turn, tasks).select(*rows.columns)
 
 

@@ -10,8 +10,9 @@ from tallyhouse.operators.layout import file_sizes, pack_into_files
 from tallyhouse.operators.quality import QualityGateFailed
 from tallyhouse.plans.medallion.layers import with_audit_columns
 from tallyhouse.session import parallelism
+from tallyhouse.sources.literals import small_table
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.storage.loads import Load, Table
+from tallyhouse.storage.loads import Load, LoadRecord, LoadStore, Table
 from tallyhouse.storage.warehouse import materialize
 
 BRONZE = Table(
@@ -21,6 +22,7 @@ BRONZE = Table(
 )
 
 _MONTH_DAYS = 31
+_COMPACTED = "compacted_files"
 
 
 def append_events(load: Load, raw: DataFrame) -> DataFrame:
@@ -38,24 +40,23 @@ def append_daily_files(load: Load, raw: DataFrame) -> None:
     append_events(load, by_day.drop("_task"))
 
 
-def compact(load: Load, max_rows: int) -> None:
-    """Rewrite each month into the fewest files of at most ``max_rows`` rows.
+def compact(store: LoadStore, max_rows: int) -> None:
+    """Rewrite what was loaded since the last compaction into the fewest files per month.
 
-    The old files stay in use until the new ones are complete and hold the same number of rows.
-    Each month is reported with its number of files before and after.
+    No file gets more than ``max_rows`` rows. The old files stay in use until the new ones are
+    complete and hold the same number of rows.
     """
-    if not load.store.loads_of(BRONZE):
-        load.report(file_counts=[])
-        return
-    stored = load.store.read(BRONZE)
-    sizes = materialize(file_sizes(stored, "arrival_month"))
-    packed = pack_into_files(stored, sizes, "arrival_month", max_rows)
-    written = load.replace(BRONZE, packed, maxRecordsPerFile=max_rows)
-    rows_before, files_before = _rows_and_files(sizes)
-    rows_after, files_after = _rows_and_files(file_sizes(written, "arrival_month"))
-    if rows_after != rows_before:
-        raise QualityGateFailed(f"compaction turned {rows_before} rows into {rows_after}")
-    load.report(file_counts=[(m, files_before[m], files_after[m]) for m in sorted(files_before)])
+    if loose := [record for record in store.loads_of(BRONZE) if _COMPACTED not in record.figures]:
+        store.apply(store.next_name("compaction"), _rewrite, loose, max_rows)
+
+
+def compacted_files(store: LoadStore) -> DataFrame:
+    """Per month: how many files all compactions found and how many they left."""
+    counts = (month for record in store.finished for month in record.figures.get(_COMPACTED, ()))
+    months = small_table(store.spark, counts, "arrival_month string, before bigint, after bigint")
+    return months.groupBy("arrival_month").agg(
+        F.sum("before").alias("files_before"), F.sum("after").alias("files_after")
+    )
 
 
 def arrival_counts() -> list[Column]:
@@ -84,6 +85,19 @@ def contents_by_month(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _rewrite(load: Load, loose: list[LoadRecord], max_rows: int) -> None:
+    stored = load.store.versions(BRONZE, loose)
+    sizes = materialize(file_sizes(stored, "arrival_month"))
+    packed = pack_into_files(stored, sizes, "arrival_month", max_rows)
+    written = load.replace(BRONZE, loose, packed, maxRecordsPerFile=max_rows)
+    rows_before, files_before = _rows_and_files(sizes)
+    rows_after, files_after = _rows_and_files(file_sizes(written, "arrival_month"))
+    if rows_after != rows_before:
+        raise QualityGateFailed(f"compaction turned {rows_before} rows into {rows_after}")
+    months = [(month, files, files_after[month]) for month, files in sorted(files_before.items())]
+    load.report(**{_COMPACTED: months})
+
+
 def _rows_and_files(sizes: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
     months = sizes.groupBy("arrival_month").agg(F.sum("rows"), F.count("*")).collect()
     return {month: rows for month, rows, _ in months}, {month: files for month, _, files in months}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.plans.incremental import bronze, feed, gold, repair, silver
 from tallyhouse.plans.medallion.gold import product_performance
-from tallyhouse.sources.literals import small_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.loads import LoadStore
 from tallyhouse.storage.warehouse import Warehouse
@@ -30,13 +29,9 @@ def bronze_compaction(
     """Store bronze in daily files, then compact each month into as few files as possible."""
     store = LoadStore(Warehouse(spark, output_dir), "compacted_bronze")
     feed.catch_up(store, read_table(spark, data_dir, "raw_events"), bronze.append_daily_files)
-    store.apply(store.next_name("compaction"), bronze.compact, max_rows)
-    file_counts = small_table(
-        spark,
-        store.finished[-1].figures["file_counts"],
-        "arrival_month string, files_before bigint, files_after bigint",
-    )
-    return bronze.contents_by_month(store.read(bronze.BRONZE)).join(file_counts, "arrival_month")
+    bronze.compact(store, max_rows)
+    months = bronze.contents_by_month(store.read(bronze.BRONZE))
+    return months.join(bronze.compacted_files(store), "arrival_month")
 
 
 def silver_incremental_merge(

@@ -72,7 +72,7 @@ def upsert_corrections(load: Load, raw: DataFrame) -> None:
     # This aggregate sorts by its keys, which is faster with a hash in front.
     latest = (
         layers.valid_rows(raw)
-        .groupBy(F.xxhash64("event_id"), "event_id")
+        .groupBy(F.hash("event_id"), "event_id")
         .agg(last.alias("last"), F.count("*").alias("delivery_count"))
         .select("event_id", "last.*", "delivery_count")
         .withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(load.name)))

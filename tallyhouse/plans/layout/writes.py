@@ -6,7 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.layout import partition_audit, partition_count, spread_over_files
+from tallyhouse.operators.layout import (
+    keyed_partition_audit,
+    partition_audit,
+    partition_count,
+    spread_over_files,
+)
 from tallyhouse.operators.reuse import run_together
 from tallyhouse.operators.skew import SKEW_FACTOR
 from tallyhouse.storage.warehouse import Warehouse
@@ -61,9 +66,9 @@ def write_balanced(
 def balance_report(rows: DataFrame, key: str, partitions: int) -> DataFrame:
     """Rows and keys per partition, empty ones too, when laid out by key and when dealt evenly."""
     by_key = f"by_{key}"
-    keys = rows.select(key)
-    hashed = _partition_sizes(keys.repartition(partitions, key), key, partitions, by_key)
-    dealt = _partition_sizes(keys.repartition(partitions), key, partitions, "balanced")
+    hashed = _partition_sizes(keyed_partition_audit(rows, key, partitions), partitions, by_key)
+    rebalanced = rows.select(key).repartition(partitions)
+    dealt = _partition_sizes(partition_audit(rebalanced, key), partitions, "balanced")
     # These windows run over one row per layout and partition.
     layout, report = Window.partitionBy("layout"), Window.partitionBy()
     whole_keys = F.when(F.col("layout") == by_key, F.col("key_count"))
@@ -76,13 +81,12 @@ def balance_report(rows: DataFrame, key: str, partitions: int) -> DataFrame:
     )
 
 
-def _partition_sizes(arranged: DataFrame, key: str, partitions: int, layout: str) -> DataFrame:
-    every_partition = arranged.sparkSession.range(0, partitions, numPartitions=1).select(
+def _partition_sizes(audit: DataFrame, partitions: int, layout: str) -> DataFrame:
+    every_partition = audit.sparkSession.range(0, partitions, numPartitions=1).select(
         F.col("id").cast("int").alias("partition_no")
     )
     return (
-        partition_audit(arranged, key)
-        .unionByName(every_partition, allowMissingColumns=True)
+        audit.unionByName(every_partition, allowMissingColumns=True)
         .groupBy(F.lit(layout).alias("layout"), "partition_no")
         .agg(
             F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),

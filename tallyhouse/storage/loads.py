@@ -10,7 +10,7 @@ A store has one writer at a time.
 import json
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from functools import cached_property
@@ -66,13 +66,15 @@ class Table:
 
 @dataclass
 class LoadRecord:
-    """A ledger entry: the tables that a load added to or replaced, and the figures it reported."""
+    """A ledger entry.
+
+    ``tables`` names what the load wrote, each with the numbers of the loads that it replaces there.
+    """
 
     number: int
     name: str
     finished_at: float = 0.0
-    appended: list[str] = field(default_factory=list)
-    replaced: list[str] = field(default_factory=list)
+    tables: dict[str, list[int]] = field(default_factory=dict)
     figures: dict[str, Any] = field(default_factory=dict)
 
 
@@ -107,14 +109,10 @@ class LoadStore:
         return f"{kind}-{len(self.finished) + 1}"
 
     def loads_of(self, table: Table) -> list[LoadRecord]:
-        """The loads that make up the table. Folders of earlier ones are not read and may expire."""
-        loads = []
-        for record in self.finished:
-            if table.name in record.replaced:
-                loads = [record]
-            elif table.name in record.appended:
-                loads.append(record)
-        return loads
+        """The loads that make up the table. The folders of replaced ones may expire."""
+        loads = [record for record in self.finished if table.name in record.tables]
+        replaced = {number for record in loads for number in record.tables[table.name]}
+        return [record for record in loads if record.number not in replaced]
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table after the last finished load.
@@ -174,13 +172,19 @@ class Load:
         """Note figures for the log and the ledger."""
         self._record.figures.update(figures)
 
-    def append(self, table: Table, rows: DataFrame, **options: str | int) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
-        return self._write(table, rows, options, self._record.appended)
+        return self.replace(table, [], rows)
 
-    def replace(self, table: Table, rows: DataFrame, **options: str | int) -> DataFrame:
-        """Let rows take over from the whole table and return them as written."""
-        return self._write(table, rows, options, self._record.replaced)
+    def replace(
+        self, table: Table, loads: Sequence[LoadRecord], rows: DataFrame, **options: str | int
+    ) -> DataFrame:
+        """Let rows take over from what some loads wrote to a table, and return them as written."""
+        if table.name in self._record.tables:
+            raise ValueError(f"load {self.name} has written {table.name} already")
+        self._record.tables[table.name] = [record.number for record in loads]
+        part, warehouse = _part_name(table, self._record), self.store.warehouse
+        return warehouse.replace(part, table.conform(rows), table.partition_by, **options)
 
     def upsert(self, table: Table, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Insert or update one row per key, null matching null, and return the rows written.
@@ -195,7 +199,7 @@ class Load:
         if len(earlier) < MAX_CHANGE_SETS:
             return self.append(table, changes)
         everything = changes.unionByName(self.store.versions(table, earlier))
-        return self.replace(table, latest_versions(everything, table.keys, _LOAD_NO))
+        return self.replace(table, earlier, latest_versions(everything, table.keys, _LOAD_NO))
 
     def _continued(self, table: Table, changes: DataFrame, stored: DataFrame) -> DataFrame:
         """The changes with the summed and kept values of their stored rows taken in."""
@@ -209,15 +213,6 @@ class Load:
             .where(F.col(_LOAD_NO) == self._record.number)
         )
 
-    def _write(
-        self, table: Table, rows: DataFrame, options: Mapping[str, str | int], noted_in: list[str]
-    ) -> DataFrame:
-        if table.name in self._record.appended + self._record.replaced:
-            raise ValueError(f"load {self.name} has written {table.name} already")
-        noted_in.append(table.name)
-        part, warehouse = _part_name(table, self._record), self.store.warehouse
-        return warehouse.replace(part, table.conform(rows), table.partition_by, **options)
-
 
 def _part_name(table: Table, record: LoadRecord) -> str:
     return f"{table.name}/{_LOAD_NO}={record.number}"

@@ -1,3 +1,5 @@
+"""The CSV jobs. All files here, the broken ones included, are made up for the test."""
+
 import gzip
 
 import pytest

@@ -126,3 +126,14 @@ def test_a_compaction_that_loses_rows_never_takes_over(spark, two_months, wareho
     with pytest.raises(QualityGateFailed, match="compaction"):
         jobs.bronze_compaction(spark, two_months, warehouse.root)
     assert LoadStore(warehouse, "compacted_bronze").read(bronze.BRONZE).count() == 7
+
+
+def test_compacted_months_are_not_rewritten(spark, tmp_path, two_months, warehouse):
+    def files_after_run(data_dir):
+        months = jobs.bronze_compaction(spark, data_dir, warehouse.root)
+        files = LoadStore(warehouse, "compacted_bronze").read(bronze.BRONZE).inputFiles()
+        assert sum(month.files_after for month in months.collect()) == len(files)
+        return set(files)
+
+    january = files_after_run(write_tables(tmp_path / "january", raw_events=JANUARY))
+    assert january < files_after_run(two_months) == files_after_run(two_months)

@@ -3,7 +3,9 @@ import statistics
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.layout import file_sizes
 from tallyhouse.plans.layout import jobs, sql, writes
 from tallyhouse.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -52,6 +54,15 @@ def test_a_large_region_has_several_writers(spark, odd_dir, warehouse, limit):
     assert len({file.name.split("-")[1] for file in files}) > 1
 
 
+def test_many_writers_leave_no_tiny_files(spark, warehouse, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    rows = spark.range(300_000).withColumn("region", F.lit("Hot"))
+    stored = writes.write_balanced(warehouse, "sales", rows, "region", max_rows=10_000)
+    sizes = [row.rows for row in file_sizes(stored, "region").collect()]
+    assert sum(sizes) == 300_000
+    assert 5_000 < min(sizes) <= max(sizes) <= 10_000
+
+
 def test_rebalancing_removes_the_skew(spark, any_dir):
     report = jobs.partition_balance_report(spark, any_dir).collect()
     regions = run_sql("SELECT count(*) FROM region_revenue GROUP BY region", any_dir).fetchall()

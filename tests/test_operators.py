@@ -9,7 +9,7 @@ from tallyhouse.operators import dedupe, hot_keys, joins, quality, skew, top
 from tallyhouse.operators.aggregates import group_totals, salted_aggregate
 from tallyhouse.operators.columns import computed_once
 from tallyhouse.operators.external import map_text, parse_text
-from tallyhouse.operators.layout import partition_audit
+from tallyhouse.operators.layout import keyed_partition_audit, partition_audit
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.reuse import cached, run_together
 from tallyhouse.sources.literals import small_table
@@ -142,6 +142,11 @@ def test_exact_quantiles_pick_the_value_at_the_rounded_up_position(spark, as_if_
     assert_same_rows(found.collect(), expected)
 
 
+def test_counts_land_where_their_rows_would(facts):
+    moved = partition_audit(facts.repartition(10, "key"), "key")
+    assert_same_rows(keyed_partition_audit(facts, "key", 10).collect(), moved.collect())
+
+
 def test_heavy_hitters_survive_a_long_tail(facts):
     hot = skew.heavy_hitters(facts, ["key", "id"], 0.1)
     assert_same_rows(hot.collect(), [("key", "0", 3000, 6000), ("key", None, 600, 6000)])
