@@ -1,4 +1,6 @@
-"""Repeatable stand-ins for random numbers: a retried task gives every row the same value again."""
+"""Hashes of rows. Unlike with random numbers, a retried task gives each row its value again."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +11,19 @@ def stable_fraction(key: str, seed: int | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / float(2**53)
 
 
-def salt(columns: list[str], buckets: Column | int) -> Column:
+def salt(columns: Sequence[str], buckets: Column | int) -> Column:
     """Deal rows into buckets 0 to ``buckets - 1``.
 
     The input partition is part of the hash, so that even a flood of identical rows is spread out.
     The order of rows within a partition, which a retry may change, is not.
     """
     return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(buckets)).cast("int")
+
+
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """Keys to group by, behind their own hash.
+
+    That changes no group, but Spark sorts by the first eight bytes of the first key where it can,
+    and those tell hashes apart much better than ids that all begin alike.
+    """
+    return [F.hash(*keys), *keys] if keys else []

@@ -1,14 +1,11 @@
-"""Choosing one row per key among copies or versions. Null is a key like any other.
-
-Windows here are partitioned by a hash of the key and then by the key itself. That changes no group,
-but sorting compares hashes much faster than ids that all begin alike.
-"""
+"""Choosing one row per key among copies or versions. Null is a key like any other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import hash_first
 from tallyhouse.operators.top import Order, top_per_group
 
 
@@ -17,7 +14,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
     Every task keeps only its own first copy before the shuffle, so a key may have any number.
     """
-    return top_per_group(rows, [F.hash(*keys), *keys], order, 1, "_place").drop("_place")
+    return top_per_group(rows, hash_first(keys), order, 1, "_place").drop("_place")
 
 
 def first_per_new_key(
@@ -33,7 +30,7 @@ def first_per_new_key(
 
 def key_history(keys: Sequence[str], version: str) -> WindowSpec:
     """A window over the versions of each key, oldest first, for keys that have few of them."""
-    return Window.partitionBy(F.hash(*keys), *keys).orderBy(version)
+    return Window.partitionBy(*hash_first(keys)).orderBy(version)
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

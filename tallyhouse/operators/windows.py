@@ -15,7 +15,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import salt
+from tallyhouse.functions.hashing import hash_first, salt
 from tallyhouse.operators.hot_keys import ENDS_SLICE, SLICE, Cuts, find_cuts, portion_count
 from tallyhouse.operators.joins import join_on
 from tallyhouse.storage.warehouse import materialize
@@ -121,7 +121,9 @@ def with_windows(
     if cuts := find_cuts(source, keys, [*order, "_row"]):
         source = _with_carries(source, keys, cuts, Cuts.with_slice, measures)
         groups, carries = [*keys, SLICE], {name: F.col(name) for name in measures}
-    if sort:
+    if not sort:
+        groups = hash_first(groups)
+    elif groups:
         source = source.repartitionByRange(*groups)
     window = Window.partitionBy(*groups).orderBy(*order)
     results = (measures[name].result(carries[name], window).alias(name) for name in measures)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import hash_first
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.times import run_time
 from tallyhouse.operators.dedupe import first_per_new_key
@@ -69,10 +70,9 @@ def upsert_corrections(load: Load, raw: DataFrame) -> None:
     """Let the last valid delivery of each event replace the stored one whole."""
     values = F.struct(*(name for name in EVENT_COLUMNS if name != "event_id"))
     last = F.max_by(values, F.struct(*layers.ARRIVAL_ORDER))
-    # This aggregate sorts by its keys, which is faster with a hash in front.
     latest = (
         layers.valid_rows(raw)
-        .groupBy(F.hash("event_id"), "event_id")
+        .groupBy(*hash_first(["event_id"]))
         .agg(last.alias("last"), F.count("*").alias("delivery_count"))
         .select("event_id", "last.*", "delivery_count")
         .withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(load.name)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import QualityGateFailed
+from tallyhouse.operators.reuse import run_together
 from tallyhouse.plans.returns import models, orders
 from tallyhouse.plans.returns.encoding import Encoding
 from tallyhouse.plans.returns.evaluation import Quality, evaluate
@@ -44,9 +45,12 @@ def publish(warehouse: Warehouse, model: PipelineModel, probe: DataFrame) -> Pip
 
     Fails if the loaded model scores any of the ``probe`` orders differently.
     """
-    weights = models.coefficients(model).items()
-    warehouse.replace("coefficients", small_table(warehouse.spark, weights, COEFFICIENT_SCHEMA))
-    models.save_model(model, warehouse.root)
+    weights = small_table(warehouse.spark, models.coefficients(model).items(), COEFFICIENT_SCHEMA)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace("coefficients", weights),
+        lambda: models.save_model(model, warehouse.root),
+    )
     reloaded = models.load_model(warehouse.root)
     before = models.score(model, probe).select(*probe.columns, F.col("probability").alias("before"))
     differs = ~F.col("probability").eqNullSafe(F.col("before"))

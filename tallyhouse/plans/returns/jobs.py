@@ -28,8 +28,12 @@ def return_model_run(
     past = read_table(spark, data_dir, "return_orders")
     new = read_table(spark, data_dir, "new_orders")
     split = orders.with_split(orders.usable(past))
-    log.info("%d past orders are unusable", past.count() - split.count())
-    fitted = models.fit_model(orders.side(split, "train"), models.logistic())
+    fitted, unusable = run_together(
+        spark,
+        lambda: models.fit_model(orders.side(split, "train"), models.logistic()),
+        lambda: past.count() - split.count(),
+    )
+    log.info("%d past orders are unusable", unusable)
     models.log_fit(fitted)
     model = flow.publish(warehouse, fitted, orders.side(split, "test"))
     (scores, quality), _ = run_together(

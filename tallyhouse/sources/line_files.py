@@ -27,21 +27,26 @@ def write_line_files(
     Only a source with about ``max_lines`` lines or more may be cut into parts. A folder that was
     completed before is kept as it is, since readers tell new files from old ones by name.
     """
-    if not warehouse.exists(f"{name}/_SUCCESS"):
-        tasks = parallelism(warehouse.spark)
-        if cuts := find_cuts(lines, ["source_file"], ["line_id"], min_rows=max_lines):
-            arranged = cuts.with_slice(lines).repartitionByRange(tasks, "source_file", SLICE)
-        else:
-            arranged = lines.repartition(tasks, "source_file")
-        (
-            arranged.sortWithinPartitions("source_file", "line_id")
-            .select("source_file", "line_text")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("source_file")
-            .text(warehouse.path(name), lineSep=LINE_END)
-        )
-    return warehouse.path(name)
+    spark, folder = warehouse.spark, warehouse.path(name)
+    if warehouse.exists(f"{name}/_SUCCESS"):
+        written = spark.read.text(folder, lineSep=LINE_END, recursiveFileLookup=True).count()
+        if written != lines.count():
+            raise ValueError(f"{folder} holds {written} lines of an earlier, different table")
+        return folder
+    if cuts := find_cuts(lines, ["source_file"], ["line_id"], min_rows=max_lines):
+        sliced = cuts.with_slice(lines)
+        arranged = sliced.repartitionByRange(parallelism(spark), "source_file", SLICE)
+    else:
+        arranged = lines.repartition(parallelism(spark), "source_file")
+    (
+        arranged.sortWithinPartitions("source_file", "line_id")
+        .select("source_file", "line_text")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("source_file")
+        .text(folder, lineSep=LINE_END)
+    )
+    return folder
 
 
 def located_lines(text: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
+_SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -32,7 +33,9 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows, in any order of rows."""
+    """The same column names, types and rows, in any order of rows, from a plan that can scale."""
+    plan = physical_plan(result)
+    assert [step for step in _SLOW_AT_SCALE if step in plan] == []
     expected = run_sql(sql, data_dir)
     columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind, *_ in expected.description]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"

@@ -8,7 +8,7 @@ from tallyhouse.operators.quality import QualityGateFailed
 from tallyhouse.plans.csv_feed import flow, jobs, sql
 from tests.compare import assert_matches_sql, assert_same_rows, job_name
 from tests.failures import stopped_at_load
-from tests.tables import HEADER
+from tests.tables import HEADER, write_tables
 
 
 def sale(number: int, product: str = "pan") -> str:
@@ -36,6 +36,15 @@ def test_the_whole_flow_matches_sql(spark, data_dir):
     assert_matches_sql(products, sql.MEDALLION_FROM_FILES, data_dir)
 
 
+def test_restored_files_are_reused_only_for_the_same_lines(spark, tmp_path, warehouse):
+    lines = [(number, "a.csv", text) for number, text in enumerate([HEADER, sale(1), "", sale(2)])]
+    data_dir = write_tables(tmp_path / "before", event_lines=lines[:3])
+    for _ in range(2):
+        assert jobs.csv_ingest(spark, data_dir, warehouse.root).count() == 1
+    with pytest.raises(ValueError, match="holds 3 lines"):
+        jobs.csv_ingest(spark, write_tables(tmp_path / "after", event_lines=lines), warehouse.root)
+
+
 def test_delivered_files_keep_their_names_and_are_judged_singly(inbox, warehouse):
     (inbox / "till 1+2.csv").write_text("\n".join([HEADER, sale(1, '"tent, 2"" pole"'), "cut,off"]))
     (inbox / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{sale(2)}\n".encode()))
