@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import salt
 from tallyhouse.functions.times import month_name, run_time
-from tallyhouse.operators.hot_keys import MIN_PORTION_ROWS
+from tallyhouse.operators import hot_keys
 from tallyhouse.operators.layout import file_sizes, pack_into_files
 from tallyhouse.operators.quality import QualityGateFailed
 from tallyhouse.plans.medallion.layers import with_audit_columns
@@ -34,7 +34,8 @@ def append_events(load: Load, raw: DataFrame) -> DataFrame:
 def append_daily_files(load: Load, raw: DataFrame) -> None:
     """Add many days at once in the layout that daily appends leave: no file holds two days."""
     # Enough writers per day that one with a third of all rows doesn't hold up the stage.
-    writers = max(1, min(parallelism(raw.sparkSession), raw.count() // MIN_PORTION_ROWS) // 3)
+    useful_tasks = min(parallelism(raw.sparkSession), raw.count() // hot_keys.MIN_PORTION_ROWS)
+    writers = max(1, useful_tasks // 3)
     task = (F.dayofmonth("arrived_at") - 1) * writers + salt(["arrival_id"], writers)
     by_day = raw.withColumn("_task", task).repartitionById(_MONTH_DAYS * writers, "_task")
     append_events(load, by_day.drop("_task"))
@@ -51,12 +52,13 @@ def compact(store: LoadStore, max_rows: int) -> None:
 
 
 def compacted_files(store: LoadStore) -> DataFrame:
-    """Per month: how many files all compactions found and how many they left."""
-    counts = (month for record in store.finished for month in record.figures.get(_COMPACTED, ()))
-    months = small_table(store.spark, counts, "arrival_month string, before bigint, after bigint")
-    return months.groupBy("arrival_month").agg(
-        F.sum("before").alias("files_before"), F.sum("after").alias("files_after")
-    )
+    """Per month: how many files its last compaction found and how many it left."""
+    months = {}
+    for record in store.finished:
+        months.update(record.figures.get(_COMPACTED, {}))
+    rows = ((month, *counts) for month, counts in months.items())
+    schema = "arrival_month string, files_before bigint, files_after bigint"
+    return small_table(store.spark, rows, schema)
 
 
 def arrival_counts() -> list[Column]:
@@ -94,7 +96,7 @@ def _rewrite(load: Load, loose: list[LoadRecord], max_rows: int) -> None:
     rows_after, files_after = _rows_and_files(file_sizes(written, "arrival_month"))
     if rows_after != rows_before:
         raise QualityGateFailed(f"compaction turned {rows_before} rows into {rows_after}")
-    months = [(month, files, files_after[month]) for month, files in sorted(files_before.items())]
+    months = {month: (files, files_after[month]) for month, files in files_before.items()}
     load.report(**{_COMPACTED: months})
 
 

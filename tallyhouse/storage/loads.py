@@ -24,12 +24,14 @@ from tallyhouse.operators.dedupe import key_history, latest_versions
 from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.sources.literals import no_rows, small_table
 from tallyhouse.storage import files
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
 # An upsert writes only the rows that it changes. After this many, the table is written whole again.
 MAX_CHANGE_SETS = 16
+# This many appends in a row that together stay below this size are written again as one.
+MAX_SMALL_APPENDS, SMALL_APPENDS_BYTES = 16, 256 * 2**20
 # Below this size, shuffling a stored table's keys is cheaper than first picking out a batch's.
 SMALL_TABLE_BYTES = 2**30
 
@@ -81,7 +83,7 @@ class LoadRecord:
 class LoadStore:
     """A named folder of a warehouse with one ledger, which is read when the store is opened.
 
-    ``memory`` is how long :meth:`known_keys` remembers a load; by default, for good.
+    ``memory`` is how long :meth:`known_keys` remembers a row at least; by default, for good.
     """
 
     def __init__(self, parent: Warehouse, name: str, memory: timedelta | None = None):
@@ -127,7 +129,7 @@ class LoadStore:
         return rows.drop(_LOAD_NO)
 
     def known_keys(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The values that the table remembers in the columns of ``keys``; at least those in it."""
+        """Those of the ``keys`` that the table still remembers, and maybe other stored keys."""
         since = 0 if self.memory is None else time.time() - self.memory.total_seconds()
         recent = [record for record in self.loads_of(table) if record.finished_at >= since]
         return self.versions(table, recent, keys).select(*keys.columns)
@@ -139,19 +141,25 @@ class LoadStore:
         schema = StructType([*table.columns, StructField(_LOAD_NO, LongType())])
         if not loads:
             return no_rows(self.spark, schema)
-        folders = [self.warehouse.path(_part_name(table, record)) for record in loads]
         reader = self.spark.read.schema(schema).option("basePath", self.warehouse.path(table.name))
-        rows = reader.parquet(*folders).to(schema)
-        if near is not None and files.exceed(self.spark, folders, SMALL_TABLE_BYTES):
+        rows = reader.parquet(*self._folders(table, loads)).to(schema)
+        if near is not None and self.exceed(table, loads, SMALL_TABLE_BYTES):
             return narrowed_to(rows, near, near.columns)
         return rows
 
+    def exceed(self, table: Table, loads: Sequence[LoadRecord], limit: int) -> bool:
+        """Whether some loads wrote more than ``limit`` bytes to the table."""
+        return files.exceed(self.spark, self._folders(table, loads), limit)
+
     def figures(self, schema: str) -> DataFrame:
         """One row per finished load, with the figures that ``schema`` declares."""
         declared = StructType.fromDDL(schema)
         rows = ([record.figures.get(name) for name in declared.names] for record in self.finished)
         return small_table(self.spark, rows, declared)
 
+    def _folders(self, table: Table, loads: Sequence[LoadRecord]) -> list[str]:
+        return [self.warehouse.path(_part_name(table, record)) for record in loads]
+
     def _read_ledger(self) -> list[LoadRecord]:
         if not self.warehouse.exists("ledger"):
             return []
@@ -173,8 +181,17 @@ class Load:
         self._record.figures.update(figures)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        return self.replace(table, [], rows)
+        """Add rows to a table and return them as written.
+
+        Small loads before it may be taken along, so that a stream leaves no folder per batch.
+        """
+        recent = self.store.loads_of(table)[-MAX_SMALL_APPENDS:]
+        if len(recent) < MAX_SMALL_APPENDS or self.store.exceed(table, recent, SMALL_APPENDS_BYTES):
+            return self.replace(table, [], rows)
+        added = materialize(table.conform(rows))
+        together = added.unionByName(self.store.versions(table, recent).drop(_LOAD_NO))
+        self.replace(table, recent, together.hint("rebalance", *table.partition_by))
+        return added
 
     def replace(
         self, table: Table, loads: Sequence[LoadRecord], rows: DataFrame, **options: str | int
@@ -197,7 +214,7 @@ class Load:
             near = (rows if source is None else source).select(*table.keys)
             changes = self._continued(table, changes, self.store.versions(table, earlier, near))
         if len(earlier) < MAX_CHANGE_SETS:
-            return self.append(table, changes)
+            return self.replace(table, [], changes)
         everything = changes.unionByName(self.store.versions(table, earlier))
         return self.replace(table, earlier, latest_versions(everything, table.keys, _LOAD_NO))
 

@@ -61,6 +61,7 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(loads, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(loads, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(loads, "MAX_SMALL_APPENDS", 2)
     monkeypatch.setattr(codes, "MAX_LISTED_CODES", 0)
 
 

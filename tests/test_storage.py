@@ -84,6 +84,21 @@ def test_change_sets_do_not_pile_up(warehouse, monkeypatch):
     assert totals == {f"only {number}": [1, str(number), str(number)] for number in range(5)}
 
 
+@pytest.mark.parametrize(("small_bytes", "folders"), [(2**20, 2), (0, 5)])
+def test_only_small_appends_are_merged(spark, warehouse, monkeypatch, small_bytes, folders):
+    monkeypatch.setattr(loads, "MAX_SMALL_APPENDS", 3)
+    monkeypatch.setattr(loads, "SMALL_APPENDS_BYTES", small_bytes)
+    store, rows = LoadStore(warehouse, "books"), [("a", number, None, None) for number in range(5)]
+
+    def add(load, row):
+        assert load.append(JOURNAL, small_table(spark, [row], SCHEMA)).collect() == [row]
+
+    for row in rows:
+        store.apply(store.next_name("entry"), add, row)
+    assert len(store.loads_of(JOURNAL)) == folders
+    assert sorted(store.read(JOURNAL).collect()) == rows
+
+
 def test_a_load_counts_once_through_death_restart_and_repeat(warehouse):
     LoadStore(warehouse, "books").apply("1", book, {"a": 1}, "one")
     with pytest.raises(InterruptedError):
