@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import skew
 from tallyhouse.operators.aggregates import SALT_BUCKETS
 from tallyhouse.operators.columns import money_as_doubles
+from tallyhouse.operators.reuse import cached
 from tallyhouse.plans.skew import revenue
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.warehouse import Warehouse
 
 EVENT_KEYS = ("user_id", "product")
 
@@ -62,6 +64,22 @@ def skewed_revenue_report(
     return money_as_doubles(revenue.region_report(sales, high_above, salt_buckets))
 
 
+def high_value_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, above: float = 100
+) -> DataFrame:
+    """Store count, sum and mean of the high-value sales overall, by region and by product.
+
+    The sales are read once: all three tables come from the same cached totals, which are released
+    afterwards. Returns the table by product.
+    """
+    sales, warehouse = read_table(spark, data_dir, "region_revenue"), Warehouse(spark, output_dir)
+    with cached(revenue.high_value_totals(sales, above)) as totals:
+        warehouse.replace("high_value_overall", revenue.rolled_up(totals))
+        warehouse.replace("high_value_by_region", revenue.rolled_up(totals, "region"))
+        stored = warehouse.replace("high_value_by_product", revenue.rolled_up(totals, "product_id"))
+    return money_as_doubles(stored)
+
+
 def region_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact revenue quantiles and product counts per region, the dominant one included."""
     return revenue.region_quantiles(read_table(spark, data_dir, "region_revenue"))

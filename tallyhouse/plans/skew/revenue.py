@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_finite, ratio, to_cents
 from tallyhouse.operators.aggregates import overall, salted_aggregate
+from tallyhouse.operators.columns import computed_once
 from tallyhouse.operators.joins import join_on, lookup_join
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.top import top_per_group
@@ -40,6 +41,26 @@ def region_report(sales: DataFrame, high_above: float, salt_buckets: int) -> Dat
     )
 
 
+def high_value_totals(sales: DataFrame, above: float) -> DataFrame:
+    """The number and revenue of the sales above a threshold, per region and product."""
+    priced = computed_once(sales, cents=to_cents("revenue"))
+    return (
+        priced.where(F.col("cents") > above)
+        .groupBy("region", "product_id")
+        .agg(F.count("*").alias("sale_count"), F.sum("cents").alias("total_revenue"))
+    )
+
+
+def rolled_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """:func:`high_value_totals` by fewer keys or none, with the mean revenue of a sale."""
+    count, total = F.zeroifnull(F.sum("sale_count")), F.sum("total_revenue")
+    return totals.groupBy(*keys).agg(
+        count.alias("sale_count"),
+        total.alias("total_revenue"),
+        ratio(total, count).alias("avg_revenue"),
+    )
+
+
 def region_quantiles(sales: DataFrame) -> DataFrame:
     """Exact quantiles of the finite revenues, and the exact number of products, per region."""
     finite = sales.where(is_finite(F.col("revenue")))

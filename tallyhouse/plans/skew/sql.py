@@ -38,6 +38,12 @@ SELECT region, count(*) AS row_count, sum(cents)::DOUBLE AS total_revenue,
 FROM sales GROUP BY 1
 """
 
+HIGH_VALUE_SALES = f"""{_SALES}
+SELECT product_id, count(*) AS sale_count, sum(cents)::DOUBLE AS total_revenue,
+    sum(cents)::DOUBLE / count(*) AS avg_revenue
+FROM sales WHERE cents > 100 GROUP BY 1
+"""
+
 REGION_REVENUE_QUANTILES = """
 SELECT region, n AS value_count, sorted[(n * 50 + 99) // 100] AS p50_revenue,
     sorted[(n * 90 + 99) // 100] AS p90_revenue, sorted[(n * 99 + 99) // 100] AS p99_revenue,

@@ -10,11 +10,14 @@ import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Row
 
+from tallyhouse.cli import main
 from tallyhouse.operators.quality import QualityGateFailed
 from tallyhouse.plans.returns import encoding, flow, jobs, models, orders, selection, sql
 from tallyhouse.sources.tables import SchemaMismatch, read_table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.jobs import stream_order_scoring
+from tallyhouse.streaming.runtime import StreamSetup, wait_for
+from tallyhouse.streaming.scoring import SCORES, start_scoring
 from tests.compare import assert_matches_sql, assert_same_rows, job_name, run_sql
 from tests.tables import write_tables
 
@@ -157,9 +160,14 @@ def test_the_run_measures_the_held_out_orders(run):
 
 def test_scoring_needs_only_the_saved_model(spark, sample_dir, run, run_folder, warehouse):
     warehouse.replace("new_orders.parquet", read_table(spark, sample_dir, "new_orders"))
-    again = flow.score_with_saved_model(spark, run_folder, warehouse.root)
+    main(["score", run_folder, warehouse.root, warehouse.root])
     delivered = Warehouse(spark, run_folder).read("new_order_scores")
-    assert_same_rows(again.collect(), delivered.collect())
+    assert_same_rows(warehouse.read("new_order_scores").collect(), delivered.collect())
+
+    setup = StreamSetup(warehouse, warehouse.path("new_orders.parquet"), warehouse.path("progress"))
+    wait_for(start_scoring(setup, run_folder))
+    once = delivered.drop("category").distinct()
+    assert_same_rows(setup.appended(SCORES).collect(), once.collect())
 
 
 def test_a_model_that_comes_back_changed_is_refused(spark, odd_dir, run, run_folder, warehouse):

@@ -1,6 +1,8 @@
 import pytest
+from pyspark import StorageLevel
 
-from tallyhouse.plans.skew import jobs, sql
+from tallyhouse.plans.skew import jobs, revenue, sql
+from tallyhouse.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, job_name, run_sql
 
 
@@ -11,6 +13,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, job_name, run_sq
         (jobs.approx_hot_keys, sql.APPROX_HOT_KEYS),
         (jobs.region_skew_profile, sql.REGION_SKEW_PROFILE),
         (jobs.skewed_revenue_report, sql.SKEWED_REVENUE_REPORT),
+        (jobs.high_value_sales, sql.HIGH_VALUE_SALES),
         (jobs.region_revenue_quantiles, sql.REGION_REVENUE_QUANTILES),
         (jobs.top_products_per_region, sql.TOP_PRODUCTS_PER_REGION),
     ],
@@ -28,3 +31,12 @@ def test_the_sample_is_repeatable_and_close_to_a_tenth(spark, data_dir):
         assert abs(drawn.get(region, 0) - rows / 10) <= 3 + 1.5 * rows**0.5
     assert all(row.estimated_rows == 10 * row.sample_rows for row in sample)
     assert sum(row.estimated_share for row in sample) == pytest.approx(1)
+
+
+def test_high_value_tables_agree_and_leave_no_cache(spark, odd_dir, warehouse):
+    jobs.high_value_sales(spark, odd_dir, warehouse.root)
+    *_, count, total, mean = run_sql(sql.SKEWED_REVENUE_REPORT, odd_dir).fetchone()
+    assert warehouse.read("high_value_overall").collect() == [(count, total, mean)]
+    assert sum(row.sale_count for row in warehouse.read("high_value_by_region").collect()) == count
+    totals = revenue.high_value_totals(read_table(spark, odd_dir, "region_revenue"), 100)
+    assert totals.storageLevel == StorageLevel.NONE
