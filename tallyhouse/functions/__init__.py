@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions that run in the JVM, and in ``sql`` their counterparts for the tests."""

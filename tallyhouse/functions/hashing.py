@@ -14,12 +14,17 @@ def stable_fraction(key: str, seed: int | str) -> Column:
 def salt(columns: Sequence[str], buckets: Column | int) -> Column:
     """Deal rows into buckets 0 to ``buckets - 1``.
 
-    The input partition is part of the hash, so that even a flood of identical rows is spread out.
+    The input partition is part of the hash, so equal rows stay as spread out as they were read.
     The order of rows within a partition, which a retry may change, is not.
     """
     return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(buckets)).cast("int")
 
 
+def place_in_file() -> Column:
+    """A row's number in its Parquet file. It tells equal rows apart, alike on every reading."""
+    return F.col("_metadata.row_index")
+
+
 def hash_first(keys: Sequence[str]) -> list[Column | str]:
     """Keys to group by, behind their own hash.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import salt
+from tallyhouse.functions.hashing import place_in_file, salt
 from tallyhouse.operators.hot_keys import portion_count
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import parallelism
@@ -38,20 +38,22 @@ def with_file(stored: DataFrame) -> DataFrame:
     return stored.withColumn("file", F.col("_metadata.file_path"))
 
 
-def spread_over_files(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+def spread_over_files(rows: DataFrame, key: str, max_rows: int, *, stored: bool) -> DataFrame:
     """Arrange rows for a write with one folder per key and ``maxRecordsPerFile=max_rows``.
 
     A key that needs n files is dealt over up to n different tasks. Each of them leaves at most one
     file unfilled, so the key ends up with fewer than 2n, and a small key with 1.
+    If rows are ``stored``, that is, read straight from Parquet, even runs of equal ones are split.
     """
     needed = F.ceil(F.count("*") / max_rows)
     # Among many writers of one file each, every other would by chance spill a few rows into a tiny
     # second file. Beyond the first few, each is therefore given a little under two.
     writers = F.greatest(F.least(needed, F.lit(8)), F.ceil(needed / 1.9)).alias("_writers")
     large = materialize(rows.groupBy(key).agg(writers).where(F.col("_writers") > 1))
-    sized = lookup_join(rows, large, [key], "left", null_safe=True)
+    placed = rows.withColumn("_row", place_in_file()) if stored else rows
+    sized = lookup_join(placed, large, [key], "left", null_safe=True)
     tasks = max(2, parallelism(rows.sparkSession))
-    turn = salt(rows.columns, F.coalesce("_writers", F.lit(1)))
+    turn = salt(placed.columns, F.coalesce("_writers", F.lit(1)))
     return _dealt_to_tasks(sized, key, turn, tasks).select(*rows.columns)
 
 
@@ -68,7 +70,7 @@ def pack_into_files(stored: DataFrame, sizes: DataFrame, key: str, max_rows: int
     Rows are numbered without sorting them, from the table's :func:`file_sizes` and their place in
     their file. Each run of ``max_rows`` numbers goes to one task, so all files but one are full.
     """
-    located = with_file(stored).withColumn("_index", F.col("_metadata.row_index"))
+    located = with_file(stored).withColumn("_index", place_in_file())
     numbered = lookup_join(located, sizes, [key, "file"], null_safe=True)
     target_file = F.expr(f"(rows_before + _index) div {max_rows:d}")
     tasks = portion_count(stored.sparkSession)

@@ -15,9 +15,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import hash_first, salt
+from tallyhouse.functions.hashing import hash_first, place_in_file, salt
 from tallyhouse.operators.hot_keys import ENDS_SLICE, SLICE, Cuts, find_cuts, portion_count
 from tallyhouse.operators.joins import join_on
+from tallyhouse.session import parallelism
 from tallyhouse.storage.warehouse import materialize
 
 
@@ -114,15 +115,16 @@ def with_windows(
     that is, read straight from Parquet files. With ``sort``, the result comes by keys and order.
     Rows that tie in ``order`` should agree in the measured values, as they come in any sequence.
     """
-    source = rows if stored else materialize(rows)
-    # A row's place in its file lets even a flood of equal rows be cut, alike on every reading.
-    source = source.withColumn("_row", F.col("_metadata.row_index"))
+    source = (rows if stored else materialize(rows)).withColumn("_row", place_in_file())
     groups, carries = [*keys], dict.fromkeys(measures, F.lit(None))
     if cuts := find_cuts(source, keys, [*order, "_row"]):
         source = _with_carries(source, keys, cuts, Cuts.with_slice, measures)
         groups, carries = [*keys, SLICE], {name: F.col(name) for name in measures}
     if not sort:
         groups = hash_first(groups)
+    elif cuts:
+        # Equal rows take next to no bytes. Left to choose, Spark would merge their slices again.
+        source = source.repartitionByRange(parallelism(rows.sparkSession), *groups)
     elif groups:
         source = source.repartitionByRange(*groups)
     window = Window.partitionBy(*groups).orderBy(*order)

@@ -34,8 +34,10 @@ def region_balanced_write(
 ) -> DataFrame:
     """Write skewed sales as one folder per region, with neither giant files nor many tiny ones."""
     sales, warehouse = read_table(spark, data_dir, "region_revenue"), Warehouse(spark, output_dir)
-    stored = writes.write_balanced(warehouse, "sales_by_region", sales, "region", max_rows)
-    return money_as_doubles(reports.sales_files(stored, max_rows))
+    written = writes.write_balanced(
+        warehouse, "sales_by_region", sales, "region", max_rows, stored=True
+    )
+    return money_as_doubles(reports.sales_files(written, max_rows))
 
 
 def partition_balance_report(

@@ -52,14 +52,15 @@ def write_colocated(
 
 
 def write_balanced(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: str, max_rows: int
+    warehouse: Warehouse, name: str, rows: DataFrame, key: str, max_rows: int, stored: bool = False
 ) -> DataFrame:
     """Store one folder per value of a text key, in few files of at most ``max_rows`` rows.
 
-    Null and the empty string share a folder and read back as null.
+    Null and the empty string share a folder and read back as null. ``stored`` is that of
+    :func:`tallyhouse.operators.layout.spread_over_files`.
     """
     keyed = rows.withColumn(key, F.nullif(key, F.lit("")))
-    arranged = spread_over_files(keyed, key, max_rows)
+    arranged = spread_over_files(keyed, key, max_rows, stored=stored)
     return warehouse.replace(name, arranged, [key], maxRecordsPerFile=max_rows)
 
 

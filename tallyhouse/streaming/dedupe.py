@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_repeats(rows: DataFrame, key: str, clock: Column, memory_days: int | None) -> DataFrame:
@@ -20,8 +21,9 @@ def drop_repeats(rows: DataFrame, key: str, clock: Column, memory_days: int | No
     thinned = _thinned(rows, key)
     if memory_days is None:
         return thinned.dropDuplicates([key])
+    # A watermark starts at the beginning of 1970 and would drop what is stamped then or earlier.
     return (
-        thinned.withColumn("_clock", clock)
+        thinned.withColumn("_clock", F.greatest(clock, F.timestamp_seconds(F.lit(1))))
         .withWatermark("_clock", f"{memory_days} days")
         .dropDuplicatesWithinWatermark([key])
         .drop("_clock")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.hashing import place_in_file
 from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.storage import files
 from tallyhouse.storage.warehouse import Warehouse
@@ -39,7 +40,7 @@ def in_arrival_order(span: range, deliveries: int = DELIVERIES) -> Column:
 
 def in_turns(deliveries: int = DELIVERIES) -> Column:
     """Deal the rows of Parquet files to the deliveries in turn, where order doesn't matter."""
-    return F.col("_metadata.row_index") % deliveries
+    return place_in_file() % deliveries
 
 
 def replay(

@@ -74,6 +74,12 @@ def test_silver_has_one_whole_valid_copy_of_each_event(spark, any_dir):
     assert len(kept) == len({row.event_id for row in kept}) == len({row[0] for row in deliveries})
 
 
+def test_silver_keeps_arrivals_from_a_clock_that_was_reset(spark, tmp_path):
+    events = [event(1, "1969-12-31"), event(2, "1970-01-01"), event(3), event(4, event_id="e1")]
+    kept = jobs.stream_silver_dedup(spark, write_tables(tmp_path / "data", raw_events=events))
+    assert sorted(row.arrival_id for row in kept.collect()) == [1, 2, 3]
+
+
 def test_silver_forgets_ids_only_after_the_memory_has_run_out(watching):
     setup = watching(memory_days=10)
     arrivals = [

@@ -93,6 +93,15 @@ def test_rows_are_shuffled_once_and_can_come_out_sorted(spark):
     assert [row[:2] for row in found.collect()] == sorted(rows.collect())
 
 
+def test_sorted_slices_of_equal_rows_are_not_merged_again(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    copies = spark.range(0, 16_000, numPartitions=1).selectExpr("'hot' AS key", "1 AS value")
+    found = with_windows(copies, ["key"], ["value"], {"last": Previous("value")}, sort=True)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("last")).collect()
+    assert sum(rows for _, rows in tasks) == 15_999
+    assert max(rows for _, rows in tasks) <= 4_000
+
+
 def test_as_many_slices_as_a_large_cluster_needs(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "parallelism", lambda _: 4000)
     rows = spark.range(50_000).withColumns({"key": F.lit("hot"), "one": F.lit(1)})
