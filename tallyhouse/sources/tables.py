@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,7 +34,12 @@ class SchemaMismatch(ValueError):
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, *, allow_extra: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    *,
+    allow_extra: bool = True,
+    schemas: Mapping[str, str] = SCHEMAS,
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
 
@@ -40,7 +47,7 @@ def read_table(
     itself, Parquet would fill a missing column with nulls. Extra columns are dropped, or refused
     as well without ``allow_extra``.
     """
-    declared = StructType.fromDDL(SCHEMAS[name])
+    declared = StructType.fromDDL(schemas[name])
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     found = dict(table.dtypes)
     problems = []
