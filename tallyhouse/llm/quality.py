@@ -14,6 +14,7 @@ from tallyhouse.llm.batches import as_bytes, as_lists, in_portions
 from tallyhouse.llm.ordinal import SparseRows, fit_cumulative_link
 from tallyhouse.llm.rows import boxed, stored, text_or_empty, unboxed
 from tallyhouse.operators.python_tasks import arrow_function
+from tallyhouse.sources.literals import small_table
 
 FEATURE_SLOTS = 2**20
 MAX_GRADES = 100
@@ -77,7 +78,7 @@ def fit_quality(
     max_examples: int = 20_000,
     max_features: int = 2048,
     min_evidence: float = 14.0,
-    penalty: float = 0.003,
+    penalty: float = 0.1,
     iterations: int = 200,
 ) -> QualityModel:
     """Learn the integer ``grade`` that ``ratings`` give to some ``doc_id`` from its ``text``.
@@ -98,14 +99,18 @@ def fit_quality(
         return QualityModel(grades.tolist(), [], [], [])
     entries = examples.select("doc_id", "grade", F.inline("features"))
     sizes = dict(zip(grades.tolist(), np.bincount(levels).tolist(), strict=True))
-    slots = _telling_slots(entries, sizes, min_evidence, max_features)
+    evidence = dict(_telling_slots(entries, sizes, min_evidence, max_features).collect())
+    slots = small_table(docs.sparkSession, zip(evidence), "slot int")
     chosen = entries.join(F.broadcast(slots), "slot").drop("grade").toArrow()
     chosen = chosen.sort_by([("doc_id", "ascending"), ("slot", "ascending")])
     used, columns = np.unique(chosen["slot"].to_numpy(), return_inverse=True)
     rows = pc.index_in(chosen["doc_id"], rated["doc_id"]).to_numpy().astype(np.int64)
-    features = SparseRows(len(levels), rows, columns, chosen["value"].to_numpy().astype(float))
+    values = chosen["value"].to_numpy().astype(float)
+    # Scaled to their evidence, rare but telling features aren't held down by the penalty.
+    scales = np.sqrt([evidence[slot] for slot in used] / np.bincount(columns, values**2))
+    features = SparseRows(len(levels), rows, columns, values * scales[columns])
     weights, thresholds = fit_cumulative_link(features, len(used), levels, penalty, iterations)
-    return QualityModel(grades.tolist(), thresholds.tolist(), used.tolist(), weights.tolist())
+    return QualityModel(*(part.tolist() for part in (grades, thresholds, used, weights * scales)))
 
 
 def with_quality(
@@ -173,7 +178,7 @@ def _examples(docs: DataFrame, ratings: DataFrame, limit: int) -> DataFrame:
 def _telling_slots(
     entries: DataFrame, sizes: dict[int, int], least: float, limit: int
 ) -> DataFrame:
-    """The slots with the highest G statistic of presence against grade."""
+    """The slots with the most ``evidence``: the G statistic of presence against grade."""
     share = F.count("*") / sum(sizes.values())
     evidence = F.lit(0.0)
     for grade, size in sizes.items():
@@ -181,5 +186,4 @@ def _telling_slots(
         for seen, expected in ((present, size * share), (size - present, size * (1 - share))):
             evidence += F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
     judged = entries.groupBy("slot").agg(evidence.alias("evidence"))
-    best = judged.where(F.col("evidence") >= least).orderBy(F.desc("evidence"), "slot").limit(limit)
-    return best.select("slot")
+    return judged.where(F.col("evidence") >= least).orderBy(F.desc("evidence"), "slot").limit(limit)
