@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT = "decimal(18,2)"
-WIDE_AMOUNT = "decimal(28,2)"
+# An event's amount is below the limit, but may be rounded up to it.
+AMOUNT, AMOUNT_LIMIT = "decimal(19,2)", 10**16
 TOTAL = "decimal(38,2)"
 
 # Possessive quantifiers keep matching linear on very long junk.
@@ -40,9 +40,10 @@ def parse_cents(text: Column, money_type: str = AMOUNT) -> Column:
     )
 
 
-def to_cents(number: Column | str) -> Column:
-    """A double rounded half up to cents; NaN and the infinities become null."""
-    return (F.col(number) if isinstance(number, str) else number).try_cast(WIDE_AMOUNT)
+def within_limit(cents: Column, text: Column) -> Column:
+    """The ``cents`` parsed from a text, or null unless it is below the limit before rounding."""
+    was_rounded_up = (F.abs(cents) == AMOUNT_LIMIT) & text.rlike(r"\A *+[+-]?+[0.]*+9")
+    return F.when((F.abs(cents) < AMOUNT_LIMIT) | was_rounded_up, cents)
 
 
 def sum_where(condition: Column, value: str) -> Column:

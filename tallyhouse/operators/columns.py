@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
+
+from tallyhouse.functions.wide_money import WIDE_FIELDS, as_double
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -18,9 +20,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def money_as_doubles(rows: DataFrame) -> DataFrame:
-    """Present exact decimals as doubles: the last step of a report, after all arithmetic."""
-    exact = [column.name for column in rows.schema if isinstance(column.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in exact})
+    """Present decimals and wide amounts as doubles: the last step, after all arithmetic."""
+    doubles = {}
+    for column in rows.schema:
+        if isinstance(column.dataType, DecimalType):
+            doubles[column.name] = F.col(column.name).cast("double")
+        elif isinstance(column.dataType, StructType) and column.dataType.names == WIDE_FIELDS:
+            doubles[column.name] = as_double(column.name)
+    return rows.withColumns(doubles)
 
 
 def stacked(

@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio, to_cents
+from tallyhouse.functions.money import ratio
 from tallyhouse.functions.times import month_number
+from tallyhouse.functions.wide_money import (
+    WIDE_FIELDS,
+    as_double,
+    from_sums,
+    to_wide,
+    wide_difference,
+    wide_sum,
+)
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.top import top_per_group
 from tallyhouse.operators.windows import GroupSum, Previous, RunningSum, with_rank, with_windows
@@ -15,7 +23,7 @@ BOOKING_ORDER = ("sales_month", "sales_amount", "region")
 
 def in_cents(sales: DataFrame) -> DataFrame:
     """Round amounts to cents, so that equal totals tie whatever order they were summed in."""
-    return sales.withColumn("sales_amount", to_cents("sales_amount"))
+    return sales.withColumn("sales_amount", to_wide("sales_amount"))
 
 
 def ranks_in_region(sales: DataFrame, *, count_rows: bool = False) -> DataFrame:
@@ -25,7 +33,7 @@ def ranks_in_region(sales: DataFrame, *, count_rows: bool = False) -> DataFrame:
     number of their sales rows: the rank that each row would get among the region's rows.
     """
     totals = sales.groupBy("region", "employee_id").agg(
-        F.sum("sales_amount").alias("employee_total"),
+        wide_sum("sales_amount").alias("employee_total"),
         (F.count("*") if count_rows else F.lit(1)).alias("weight"),
     )
     ranked = with_rank(totals, ["region"], "employee_total", "rank_in_region", weight="weight")
@@ -39,7 +47,7 @@ def changes_by_row(sales: DataFrame, *, stored: bool = False, sort: bool = False
     """
     previous = {"prev_month_sales": Previous("sales_amount")}
     rows = with_windows(sales, ["employee_id"], BOOKING_ORDER, previous, stored=stored, sort=sort)
-    return rows.withColumn("mom_change", F.col("sales_amount") - F.col("prev_month_sales"))
+    return rows.withColumn("mom_change", wide_difference("sales_amount", "prev_month_sales"))
 
 
 def full_report(changes: DataFrame, ranks: DataFrame, managers: DataFrame) -> DataFrame:
@@ -60,8 +68,16 @@ def full_report(changes: DataFrame, ranks: DataFrame, managers: DataFrame) -> Da
 
 def running_totals(sales: DataFrame, *, stored: bool = False) -> DataFrame:
     """Each row with the employee's sales so far and in all."""
-    totals = {"running_total": RunningSum("sales_amount"), "grand_total": GroupSum("sales_amount")}
-    return with_windows(sales, ["employee_id"], BOOKING_ORDER, totals, stored=stored)
+    totals = {"running_total": RunningSum, "grand_total": GroupSum}
+    sums = {
+        f"{name}_{field}": measure(f"sales_amount.{field}")
+        for name, measure in totals.items()
+        for field in WIDE_FIELDS
+    }
+    return with_windows(sales, ["employee_id"], BOOKING_ORDER, sums, stored=stored).select(
+        *sales.columns,
+        *(from_sums(*(f"{name}_{field}" for field in WIDE_FIELDS)).alias(name) for name in totals),
+    )
 
 
 def changes_by_calendar(sales: DataFrame) -> DataFrame:
@@ -70,21 +86,21 @@ def changes_by_calendar(sales: DataFrame) -> DataFrame:
     months = (
         sales.where(F.col("employee_id").isNotNull() & month.isNotNull())
         .groupBy("employee_id", "sales_month")
-        .agg(F.sum("sales_amount").alias("month_sales"))
+        .agg(wide_sum("sales_amount").alias("month_sales"))
     )
     month_before = Window.partitionBy("employee_id").orderBy(month).rangeBetween(-1, -1)
-    previous = F.col("prev_month_sales")
+    previous = as_double("prev_month_sales")
     return (
         months.withColumn("prev_month_sales", F.max("month_sales").over(month_before))
-        .withColumn("mom_change", F.col("month_sales") - previous)
-        .withColumn("mom_ratio", F.when(previous > 0, ratio("mom_change", previous)))
+        .withColumn("mom_change", wide_difference("month_sales", "prev_month_sales"))
+        .withColumn("mom_ratio", F.when(previous > 0, ratio(as_double("mom_change"), previous)))
     )
 
 
 def best_sellers(sales: DataFrame, k: int) -> DataFrame:
     """The employees ranked ``k`` or better in each region and month, from complete rows only."""
     group = ["region", "sales_month"]
-    total = F.sum("sales_amount").alias("month_sales")
+    total = wide_sum("sales_amount").alias("month_sales")
     months = sales.dropna().groupBy(*group, "employee_id").agg(total)
     best = top_per_group(months, group, [F.desc("month_sales")], k, "month_rank", with_ties=True)
     return best.withColumn("month_rank", F.col("month_rank").cast("bigint"))
@@ -100,6 +116,6 @@ def manager_totals(sales: DataFrame, managers: DataFrame) -> DataFrame:
             F.count("*").alias("sales_rows"),
             F.count_distinct("region").alias("region_count"),
             F.count_distinct("employee_id").alias("employee_count"),
-            F.sum("sales_amount").alias("total_sales"),
+            wide_sum("sales_amount").alias("total_sales"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import to_cents
+from tallyhouse.functions.wide_money import to_wide, wide_sum
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.layout import with_file
 from tallyhouse.plans.layout.writes import ColocatedTable
@@ -14,7 +14,7 @@ def transaction_totals(txns: DataFrame) -> DataFrame:
     return txns.groupBy("region_code").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("customer_id").alias("customer_count"),
-        F.sum(to_cents("amount")).alias("total_amount"),
+        wide_sum(to_wide("amount")).alias("total_amount"),
     )
 
 
@@ -28,7 +28,7 @@ def transaction_placement(table: ColocatedTable) -> DataFrame:
             file_no.alias("file_no"),
             F.count_distinct("file").alias("file_count"),
             F.count("*").alias("row_count"),
-            F.sum(to_cents("amount")).alias("total_amount"),
+            wide_sum(to_wide("amount")).alias("total_amount"),
         )
     )
     placed = table.audit.select("region_code", "partition_no")
@@ -40,11 +40,11 @@ def sales_files(stored: DataFrame, max_rows: int) -> DataFrame:
     files = (
         with_file(stored)
         .groupBy("region", "file")
-        .agg(F.count("*").alias("rows"), F.sum(to_cents("revenue")).alias("revenue"))
+        .agg(F.count("*").alias("rows"), wide_sum(to_wide("revenue")).alias("revenue"))
     )
     return files.groupBy("region").agg(
         F.sum("rows").alias("row_count"),
-        F.sum("revenue").alias("total_revenue"),
+        wide_sum("revenue").alias("total_revenue"),
         F.ceil(F.sum("rows") / max_rows).alias("min_files"),
         F.count("*").alias("file_count"),
         F.max("rows").alias("largest_file_rows"),

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import field, fields_after, split_fields
-from tallyhouse.functions.money import WIDE_AMOUNT, parse_cents, parse_number, sum_where
+from tallyhouse.functions.money import parse_number
+from tallyhouse.functions.wide_money import parse_wide, to_wide, wide_difference, wide_sum
 from tallyhouse.operators.aggregates import overall
 from tallyhouse.operators.columns import computed_once
 from tallyhouse.operators.quality import first_fault
@@ -98,17 +99,20 @@ def status_counts(txns: DataFrame) -> DataFrame:
 def net_effect_by_customer(txns: DataFrame) -> DataFrame:
     """Purchases, refunds and their difference per customer and category, exact to the cent."""
     moves = with_fields(txns).withColumn("sign", _sign()).where(F.col("sign").isNotNull())
-    priced = computed_once(moves, cents=parse_cents(F.col("amount_text"), WIDE_AMOUNT))
-    paid, repaid = sum_where(F.col("sign") > 0, "cents"), sum_where(F.col("sign") < 0, "cents")
+    priced = computed_once(moves, amount=parse_wide(F.col("amount_text")))
+    paid, repaid = (
+        F.coalesce(wide_sum(F.when(F.col("sign") == sign, F.col("amount"))), to_wide(F.lit(0.0)))
+        for sign in (1, -1)
+    )
     return (
-        priced.where(F.col("cents").isNotNull())
+        priced.where(F.col("amount").isNotNull())
         .groupBy("customer_id", "category")
         .agg(
             F.count("*").alias("txn_count"),
             paid.alias("total_purchases"),
             repaid.alias("total_refunds"),
-            (paid - repaid).alias("net_effect"),
         )
+        .withColumn("net_effect", wide_difference("total_purchases", "total_refunds"))
     )
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import is_finite, ratio, to_cents
+from tallyhouse.functions.money import is_finite, ratio
+from tallyhouse.functions.wide_money import as_double, to_wide, wide_sum
 from tallyhouse.operators.aggregates import overall, salted_aggregate
 from tallyhouse.operators.columns import computed_once
 from tallyhouse.operators.joins import join_on, lookup_join
@@ -19,22 +20,23 @@ def region_report(sales: DataFrame, high_above: float, salt_buckets: int) -> Dat
 
     The high sales are tallied in the same pass as the totals, so nothing needs to be cached.
     """
-    priced = sales.select("region", to_cents("revenue").alias("revenue"))
-    high = F.when(F.col("revenue") > high_above, F.col("revenue"))
+    priced = sales.select("region", to_wide("revenue").alias("revenue"))
+    high = F.when(as_double("revenue") > high_above, F.col("revenue"))
     measures = {
         "row_count": F.count("*"),
-        "total_revenue": F.sum("revenue"),
+        "total_revenue": wide_sum("revenue"),
         "high_rows": F.count("high"),
-        "high_revenue": F.sum("high"),
+        "high_revenue": wide_sum("high"),
     }
+    merge = dict.fromkeys(["total_revenue", "high_revenue"], wide_sum)
     totals = salted_aggregate(
-        priced.withColumn("high", high), ["region"], measures, buckets=salt_buckets
+        priced.withColumn("high", high), ["region"], measures, merge=merge, buckets=salt_buckets
     )
     regions = with_rank(totals, [], "total_revenue", "revenue_rank")
     summary = F.struct(
         F.sum("high_rows").alias("high_count"),
-        F.sum("high_revenue").alias("high_sum"),
-        ratio(F.sum("high_revenue"), F.sum("high_rows")).alias("high_avg"),
+        wide_sum("high_revenue").alias("high_sum"),
+        ratio(as_double(wide_sum("high_revenue")), F.sum("high_rows")).alias("high_avg"),
     )
     return regions.withColumn("summary", overall(regions, summary)).select(
         "region", "row_count", "total_revenue", "revenue_rank", "summary.*"
@@ -43,21 +45,21 @@ def region_report(sales: DataFrame, high_above: float, salt_buckets: int) -> Dat
 
 def high_value_totals(sales: DataFrame, above: float) -> DataFrame:
     """The number and revenue of the sales above a threshold, per region and product."""
-    priced = computed_once(sales, cents=to_cents("revenue"))
+    priced = computed_once(sales, amount=to_wide("revenue"))
     return (
-        priced.where(F.col("cents") > above)
+        priced.where(as_double("amount") > above)
         .groupBy("region", "product_id")
-        .agg(F.count("*").alias("sale_count"), F.sum("cents").alias("total_revenue"))
+        .agg(F.count("*").alias("sale_count"), wide_sum("amount").alias("total_revenue"))
     )
 
 
 def rolled_up(totals: DataFrame, *keys: str) -> DataFrame:
     """:func:`high_value_totals` by fewer keys or none, with the mean revenue of a sale."""
-    count, total = F.zeroifnull(F.sum("sale_count")), F.sum("total_revenue")
+    count, total = F.zeroifnull(F.sum("sale_count")), wide_sum("total_revenue")
     return totals.groupBy(*keys).agg(
         count.alias("sale_count"),
         total.alias("total_revenue"),
-        ratio(total, count).alias("avg_revenue"),
+        ratio(as_double(total), count).alias("avg_revenue"),
     )
 
 
@@ -77,9 +79,9 @@ def best_products(sales: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     """Each region's ``k`` products with the most revenue, and what the catalogue says of them."""
     totals = (
         sales.where(F.col("product_id").isNotNull())
-        .withColumn("revenue", to_cents("revenue"))
+        .withColumn("revenue", to_wide("revenue"))
         .groupBy("region", "product_id")
-        .agg(F.count("revenue").alias("sale_count"), F.sum("revenue").alias("total_revenue"))
+        .agg(F.count("revenue").alias("sale_count"), wide_sum("revenue").alias("total_revenue"))
         .where(F.col("sale_count") > 0)
     )
     best = top_per_group(totals, ["region"], [F.desc("total_revenue"), "product_id"], k)

@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import fields, hashing, money, times
+from tallyhouse.functions import fields, hashing, money, times, wide_money
 from tallyhouse.sources.literals import small_table
 
 
@@ -42,7 +42,7 @@ def test_junk_is_no_amount(spark, configure, ansi):
 def test_doubles_round_as_they_are_printed(spark):
     values = [1.005, -1.005, 1e20, float("nan"), float("-inf"), None]
     expected = [Decimal("1.01"), Decimal("-1.01"), Decimal(10**20), None, None, None]
-    assert evaluate(spark, money.to_cents, values, "double") == expected
+    assert evaluate(spark, lambda x: wide_money.to_wide(x)["cents"], values, "double") == expected
 
 
 def test_only_exact_and_real_times_parse(spark):
