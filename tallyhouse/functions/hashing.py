@@ -20,6 +20,16 @@ def salt(columns: Sequence[str], buckets: Column | int) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(buckets)).cast("int")
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a number that follows from the rows and how often each occurs, in any order.
+
+    The digest of two sets of rows is the sum of theirs.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    row = F.xxhash64(*columns, *(F.col(column).isNull() for column in columns))
+    return F.zeroifnull(F.sum(row.cast("decimal(28,0)")))
+
+
 def place_in_file() -> Column:
     """A row's number in its Parquet file. It tells equal rows apart, alike on every reading."""
     return F.col("_metadata.row_index")

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tallyhouse.functions.hashing import salt
 from tallyhouse.operators.hot_keys import find_cuts
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-MAX_BROADCAST_HASHES = 2_000_000
 
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 16
 _JOINS_LED_BY_FACTS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -20,7 +20,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     The rows themselves are measured, since the size of compressed files says little about them.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)
+    row_bytes = sum(map(_bytes_of, rows.schema), F.lit(fixed).cast("long"))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -43,10 +44,14 @@ def lookup_join(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    is_small: bool | None = None,
 ) -> DataFrame:
-    """Join facts to a lookup table: by broadcast if it is small, else by :func:`salted_join`."""
+    """Join facts to a lookup table: by broadcast if it is small, else by :func:`salted_join`.
+
+    For a lookup that is joined many times, pass what :func:`fits_broadcast` said as ``is_small``.
+    """
     _require_led_by_facts(how)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if is_small is None else is_small:
         return join_on(facts, F.broadcast(lookup), keys, how, null_safe=null_safe)
     return salted_join(facts, lookup, keys, how, null_safe=null_safe)
 
@@ -82,16 +87,12 @@ def salted_join(
     return join_on(dealt, repeated, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
-def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop stored rows whose key can't be in a small batch, so that they are never shuffled.
-
-    This only saves work: other rows may remain, and all do if the batch has too many rows for the
-    eight-byte hashes of its keys to be broadcast.
-    """
-    if batch.count() > MAX_BROADCAST_HASHES:
-        return stored
-    wanted = batch.select(F.xxhash64(*keys).alias("_wanted"))
-    return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+def _bytes_of(column: StructField) -> Column:
+    if isinstance(column.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(column.name))
+    if isinstance(column.dataType, AtomicType):
+        return F.lit(0)
+    return F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
 
 
 def _require_led_by_facts(how: str) -> None:

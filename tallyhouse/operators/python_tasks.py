@@ -18,14 +18,19 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def arrow_function(function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
-    """A function of columns from one of Arrow arrays, evaluated once however it is referred to."""
+    """A function of columns from one of Arrow arrays."""
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         return function(*columns)
 
+    return task_function(on_batch, result)
+
+
+def task_function(function: Callable, result: pa.DataType) -> Callable[..., Column]:
+    """An Arrow UDF of the kind that its type hints say, run once however it is referred to."""
     ship_library()
     # The mark keeps Catalyst from copying the call into later filters and projections.
-    return F.arrow_udf(on_batch, from_arrow_type(result)).asNondeterministic()
+    return F.arrow_udf(function, from_arrow_type(result)).asNondeterministic()
 
 
 def map_batches(

@@ -5,9 +5,11 @@ A rule set maps the name of each fault to the condition that detects it, in orde
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import content_digest
+
 
 class QualityGateFailed(RuntimeError):
     """A table is not fit to be built upon."""
@@ -29,5 +31,11 @@ def require_rows(table: str, actual: int, minimum: int) -> None:
         raise QualityGateFailed(f"{table} has {actual} rows, but at least {minimum} are required")
 
 
+def content_of(rows: DataFrame) -> str:
+    """A short text that two tables share only if they have the same rows equally often."""
+    count, digest = rows.agg(F.count("*"), content_digest(rows.columns)).first()
+    return f"{count} rows with digest {digest}"
+
+
 def _faults(rules: Mapping[str, Column]) -> list[Column]:
     return [F.when(broken, name) for name, broken in rules.items()]

@@ -52,6 +52,23 @@ class RunningSum:
         return F.coalesce(carry + here, carry, here)
 
 
+@dataclass(frozen=True)
+class RunningMax:
+    """The greatest value up to and including a row. Nulls are skipped; null until there is one."""
+
+    value: str
+
+    def per_slice(self) -> Column:
+        return F.max(self.value)
+
+    def carry(self, per_slice: Column, slices: WindowSpec) -> Column:
+        return F.max(per_slice).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def result(self, carry: Column, rows: WindowSpec) -> Column:
+        here = F.max(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+        return F.greatest(carry, here)
+
+
 @dataclass(frozen=True)
 class GroupSum:
     """The sum over a row's whole group. Nulls are skipped; null if there is no value."""

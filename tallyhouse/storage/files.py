@@ -1,9 +1,11 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterable
 from itertools import accumulate
 from typing import Any
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -40,12 +42,33 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that this run has made."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and absolute location that Spark would take it to have."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a :func:`qualified` URI, for Python that runs on an executor."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
     publish_bytes(spark, path, text.encode())

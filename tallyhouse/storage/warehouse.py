@@ -6,7 +6,10 @@ by Spark's own writer; the given folder and anything else in it are left alone.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +17,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import is_local
 from tallyhouse.storage import files
 
+_scratch_made: ContextVar[list[str]] = ContextVar("scratch_made")
+
 
 class Warehouse:
     """A folder of Parquet tables. Without a ``root`` it is a new scratch folder."""
@@ -71,4 +76,24 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into scratch space. Unlike a cache, the result outlives lost executors."""
-    return Warehouse(rows.sparkSession).append("rows", rows)
+    scratch = Warehouse(rows.sparkSession)
+    _scratch_made.get([]).append(scratch.root)
+    return scratch.append("rows", rows)
+
+
+def keeping_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function that returns its last :func:`materialize`, to free its earlier ones."""
+
+    @wraps(steps)
+    def run(*arguments: Any) -> DataFrame:
+        made: list[str] = []
+        outer = _scratch_made.set(made)
+        try:
+            result = steps(*arguments)
+        finally:
+            _scratch_made.reset(outer)
+        for folder in made[:-1]:
+            files.remove(result.sparkSession, folder)
+        return result
+
+    return run

@@ -60,6 +60,20 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute a result, and count the rows that all its shuffles moved."""
+
+    def moved_below(node: Any) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return moved_below(node.plan())
+        children, metric = node.children(), node.metrics().get("shuffleRecordsWritten")
+        below = sum(moved_below(children.apply(n)) for n in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    rows.collect()
+    return moved_below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def job_name(value: Any) -> str:
     """A test id for a job; other parameters of the test add nothing to it."""
     return getattr(value, "__name__", "")

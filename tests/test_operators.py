@@ -86,10 +86,11 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(facts, lookup, configure, mon
     assert_same_rows(large.collect(), small.collect())
 
 
-def test_narrowing_keeps_all_rows_of_the_batch_keys(facts, lookup, monkeypatch):
-    assert joins.narrowed_to(facts, lookup, ["key"]).count() == 3000 + 600 + 1
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 2)
-    assert joins.narrowed_to(facts, lookup, ["key"]) is facts
+def test_a_lookup_is_measured_by_its_content(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    for text, fits in (("short", True), ("long" * 100, False)):
+        for column in (F.lit(text), F.array(F.lit(text))):
+            assert joins.fits_broadcast(spark.range(3).withColumn("value", column)) == fits
 
 
 @pytest.mark.parametrize("buckets", [1, 2, 15, 64])
