@@ -1,21 +1,33 @@
-"""Running a Python text routine, such as an outside parser, over a column.
+"""Running a Python text routine, such as an outside parser or a model, over a column.
 
 This is the slow path, for work that Spark's own functions can't do. Text travels to Python in Arrow
-batches, and the routine is called once per distinct text of a batch and never with null.
+batches, and the routine sees each distinct text of a batch once and never null.
 """
 
-import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-TextRoutine = Callable[[str], str | None]
-TextParser = Callable[[str], Mapping[str, str | None] | None]
+from tallyhouse.operators.python_tasks import ship_library
+
+
+@dataclass(frozen=True)
+class Batched:
+    """A routine that is costly to set up or works on many texts at once.
+
+    ``load`` runs once in each task. It returns a function that gives one result per text of a list.
+    """
+
+    load: Callable[[], Callable[[list[str]], Sequence[Any]]]
+
+
+TextRoutine = Callable[[str], str | None] | Batched
+TextParser = Callable[[str], Mapping[str, str | None] | None] | Batched
 
 
 def map_text(text: Column, routine: TextRoutine) -> Column:
@@ -28,14 +40,18 @@ def parse_text(text: Column, parser: TextParser, parts: Sequence[str]) -> Column
     return _apply(text, parser, pa.struct([(part, pa.string()) for part in parts]))
 
 
-def _apply(text: Column, routine: Callable[[str], Any], result_type: pa.DataType) -> Column:
-    def on_batch(texts: pa.Array) -> pa.Array:
-        encoded = texts.dictionary_encode()
-        results = [routine(distinct) for distinct in encoded.dictionary.to_pylist()]
-        return pa.array(results, result_type).take(encoded.indices)
+def _apply(text: Column, routine: TextRoutine | TextParser, result_type: pa.DataType) -> Column:
+    def one_by_one(texts: list[str]) -> list[Any]:
+        return list(map(routine, texts))
+
+    def on_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        run = routine.load() if isinstance(routine, Batched) else one_by_one
+        for texts in batches:
+            encoded = texts.dictionary_encode()
+            results = pa.array(run(encoded.dictionary.to_pylist()), result_type)
+            if len(results) != len(encoded.dictionary):
+                raise ValueError(f"{len(results)} results came for {len(encoded.dictionary)} texts")
+            yield results.take(encoded.indices)
 
-    # The library's own routines travel with the task, so executors need not have it installed.
-    home = getattr(routine, "__module__", None) or ""
-    if home.startswith("tallyhouse."):
-        cloudpickle.register_pickle_by_value(sys.modules[home])
-    return F.arrow_udf(on_batch, from_arrow_type(result_type))(text)
+    ship_library()
+    return F.arrow_udf(on_task, from_arrow_type(result_type))(text)

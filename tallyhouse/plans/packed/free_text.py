@@ -1,10 +1,12 @@
-"""Notes and addresses: the parts of a description that only a Python routine can read."""
+"""Notes and addresses: the free text in a description, and the routines that read it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import computed_once
 from tallyhouse.operators.external import TextParser, TextRoutine, map_text, parse_text
 from tallyhouse.plans.packed.codes import tag_value
+from tallyhouse.plans.packed.routines import with_address_parts
 
 ADDRESS_PARTS = ("house", "street", "town", "zone")
 
@@ -24,12 +26,16 @@ def cleaned_notes(txns: DataFrame, routine: TextRoutine) -> DataFrame:
     )
 
 
-def parsed_addresses(txns: DataFrame, parser: TextParser) -> DataFrame:
-    """Every delivery address with the parts that ``parser`` finds; ``parsed`` if there are any."""
+def parsed_addresses(txns: DataFrame, parser: TextParser | None = None) -> DataFrame:
+    """Every delivery address with its parts; ``parsed`` if there are any.
+
+    Without a ``parser``, patterns for the usual forms find the parts, and no Python runs.
+    """
     candidates = txns.where(F.col("raw_description").contains(_ADDRESS_MARK))
-    addresses = candidates.withColumn("address", tag_value("ADDR")).dropna(subset=["address"])
-    return (
-        addresses.withColumn("parts", parse_text(F.col("address"), parser, ADDRESS_PARTS))
-        .select("txn_id", "address", "parts.*")
-        .withColumn("parsed", F.coalesce(*ADDRESS_PARTS).isNotNull())
-    )
+    addresses = computed_once(candidates, address=tag_value("ADDR")).dropna(subset=["address"])
+    if parser:
+        split = addresses.withColumn("parts", parse_text(F.col("address"), parser, ADDRESS_PARTS))
+    else:
+        split = with_address_parts(addresses, F.col("address"))
+    found = split.select("txn_id", "address", "parts.*")
+    return found.withColumn("parsed", F.coalesce(*ADDRESS_PARTS).isNotNull())

@@ -44,9 +44,9 @@ def parse_notes_external(
 
 
 def parse_addresses_external(
-    spark: SparkSession, data_dir: str, *, parser: TextParser = routines.parse_address
+    spark: SparkSession, data_dir: str, *, parser: TextParser | None = None
 ) -> DataFrame:
-    """Split delivery addresses into house, street, town and zone with a replaceable parser."""
+    """Split delivery addresses into house, street, town and zone by patterns or a given parser."""
     return free_text.parsed_addresses(read_table(spark, data_dir, "packed_txns"), parser)
 
 

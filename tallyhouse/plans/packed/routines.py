@@ -1,22 +1,24 @@
-"""The default text routines for notes and addresses. Callers may pass their own instead."""
+"""The default readings of notes and addresses. Callers may pass routines of their own instead."""
 
-import re
 import unicodedata
 
-_HOUSE = r"(?P<house>\d+[a-z]?(?:[-/]\d+[a-z]?)?)"
-_STREET_KINDS = "avenue|ave|close|drive|lane|ln|rise|road|rd|row|street|st|way|wharf"
-_STREET = rf"(?P<street>[^\d,;]+? (?:{_STREET_KINDS})\b\.?)"
-_TOWN = r"(?P<town>[^,;]+?)"
-_ZONE = r"(?P<zone>[a-z]\d+)"
-
-_ADDRESS_FORMS = [
-    re.compile(form, re.IGNORECASE)
-    for form in (
-        rf"(?:flat )?{_HOUSE} {_STREET},? {_TOWN}(?: {_ZONE})?",
-        rf"{_STREET} {_HOUSE},?(?: {_ZONE})? {_TOWN}",
-        rf"{_TOWN}; (?P<house>locker \d+)",
-    )
-]
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.columns import computed_once
+
+# Words that end the name of a street. They are needed only where no comma does.
+_STREET_KINDS = (
+    "alley|avenue|ave|boulevard|close|court|crescent|drive|gardens|grove|lane|ln|mews|place|quay|"
+    "rise|road|rd|row|square|street|st|terrace|walk|way|wharf|yard"
+)
+# All patterns are anchored or possessive, so that matching stays linear in the length of a text.
+_HOUSE = r"\d++[a-z]?(?:[-/]\d++[a-z]?)?"
+_ZONE = r"(?i)(?<=[ ,])([a-z]\d++)(?=[ ,]|\z)"
+_STREET = rf"[^,;]++(?=,)|.*? (?:{_STREET_KINDS})\b\.?|.*+"
+_HOUSE_FIRST = rf"(?is)\A(?:flat )?({_HOUSE}),? ({_STREET})(.*+)"
+_STREET_FIRST = rf"(?is)\A([^\d,;]++)(?<= )({_HOUSE})(?=[ ,]|\z)(.*+)"
+_LOCKER = r"(?i)\A([^;]++); ?(locker \d++)\z"
 
 
 def normalise_text(text: str) -> str:
@@ -24,14 +26,29 @@ def normalise_text(text: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
 
 
-def parse_address(text: str) -> dict[str, str | None] | None:
-    """Find house, street, town and zone in an address, or nothing if its form is unknown.
+def with_address_parts(rows: DataFrame, address: Column) -> DataFrame:
+    """Add the struct ``parts`` of house, street, town and zone, each null if it isn't found.
 
-    The forms are ``12 Mill Lane, Ostmere Q101``, ``flat 4/12 mill lane ostmere``,
-    ``Mill Lane 12-14 Q101 Ostmere`` and ``Ostmere; locker 7``.
+    The forms are ``12 Mill Lane, Ostmere``, ``flat 4/12 mill lane ostmere``,
+    ``Mill Lane 12-14 Ostmere`` and ``Ostmere; locker 7``, with a zone like ``Q101`` anywhere later.
     """
-    tidy = " ".join(text.split()).strip("- ")
-    for form in _ADDRESS_FORMS:
-        if match := form.fullmatch(tidy):
-            return match.groupdict()
-    return None
+    tidy = F.regexp_replace(F.regexp_replace(address, _ZONE, ""), r"(?U)\s++", " ")
+    prepared = computed_once(rows, _rest=F.btrim(tidy, F.lit("-, ")))
+    zone = _group(address, _ZONE, 1)
+
+    def form(pattern: str, **groups: int) -> Column:
+        found = {part: _group(F.col("_rest"), pattern, group) for part, group in groups.items()}
+        parts = {"house": None, "street": None, "town": None, **found, "zone": zone}
+        named = (F.lit(value).cast("string").alias(part) for part, value in parts.items())
+        return F.when(F.col("_rest").rlike(pattern), F.struct(*named))
+
+    parts = F.coalesce(
+        form(_HOUSE_FIRST, house=1, street=2, town=3),
+        form(_LOCKER, town=1, house=2),
+        form(_STREET_FIRST, street=1, house=2, town=3),
+    )
+    return prepared.withColumn("parts", parts).drop("_rest")
+
+
+def _group(text: Column, pattern: str, group: int) -> Column:
+    return F.nullif(F.btrim(F.regexp_extract(text, pattern, group), F.lit(",; ")), F.lit(""))

@@ -2,9 +2,11 @@ import re
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.external import Batched, map_text
 from tallyhouse.plans.packed import codes, jobs, sql
-from tallyhouse.plans.packed.routines import normalise_text, parse_address
+from tallyhouse.plans.packed.routines import normalise_text, with_address_parts
 from tallyhouse.sources.literals import small_table
 from tallyhouse.sources.tables import SCHEMAS
 from tests.compare import assert_matches_sql, assert_same_rows, job_name, physical_plan, run_sql
@@ -79,12 +81,33 @@ def test_routines_can_be_replaced(spark, odd_dir):
         ("Tarn Row 7-9 Q3 Wick Bay", ("7-9", "Tarn Row", "Wick Bay", "Q3")),
         ("flat 4/28 côte rise  zone_2-", ("4/28", "côte rise", "zone_2", None)),
         ("Wick Bay; locker 12", ("locker 12", None, "Wick Bay", None)),
+        ("10 Elm Court, Ostmere Q101", ("10", "Elm Court", "Ostmere", "Q101")),
+        ("12 Mill Lane, Ostmere, Q101", ("12", "Mill Lane", "Ostmere", "Q101")),
+        ("12 Mill Lane Q101", ("12", "Mill Lane", None, "Q101")),
+        ("3b The Shambles, Ostmere", ("3b", "The Shambles", "Ostmere", None)),
         ("ask at the till", (None, None, None, None)),
     ],
 )
-def test_address_forms(text, parts):
-    found = parse_address(text) or {}
-    assert tuple(found.get(part) for part in ("house", "street", "town", "zone")) == parts
+def test_address_forms(spark, text, parts):
+    assert with_address_parts(spark.range(1), F.lit(text)).select("parts.*").first() == parts
+
+
+def test_addresses_of_millions_of_characters_are_read_whole_without_python(spark):
+    texts = ["1 " + "a way " * 400_000 + ",;", "1 a" + " q1" * 800_000 + "x", "way " * 600_000]
+    parsed = with_address_parts(small_table(spark, zip(texts), "text string"), F.col("text"))
+    assert "Python" not in physical_plan(parsed)
+    assert parsed.select(F.length("parts.street")).collect() == [(2_399_999,), (5,), (None,)]
+
+
+def test_a_batched_routine_is_set_up_once_per_task_and_given_lists(spark, configure):
+    def load():
+        calls = []
+        return lambda texts: calls.append(texts) or [f"{len(calls)}: {len(texts)}"] * len(texts)
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    texts = spark.range(0, 5, numPartitions=1).select(F.col("id").cast("string").alias("text"))
+    results = texts.select(map_text(F.col("text"), Batched(load))).collect()
+    assert [result for (result,) in results] == ["1: 3"] * 3 + ["2: 2"] * 2
 
 
 def test_sample_addresses_are_split_without_losing_a_word(spark, sample_dir):
