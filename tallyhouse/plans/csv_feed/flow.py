@@ -1,14 +1,15 @@
 """From a folder of CSV files to stored layers. A rerun takes in only the files that are new."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.times import run_time
 from tallyhouse.operators.reuse import cached, run_together
 from tallyhouse.plans.csv_feed.records import HEADER, RECORD_SCHEMA, is_record, parse_lines
 from tallyhouse.plans.medallion import flow as medallion
-from tallyhouse.plans.medallion.layers import with_audit_columns
+from tallyhouse.plans.medallion.layers import Stamp
 from tallyhouse.session import default_settings, parallelism
-from tallyhouse.sources.line_files import file_list, located_lines
+from tallyhouse.sources.line_files import file_list, located_lines, numbered_lines
 from tallyhouse.storage.loads import Load, LoadStore, Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
@@ -17,7 +18,7 @@ BRONZE = Table(
     "bronze", f"source_file string, {RECORD_SCHEMA}, ingested_at timestamp_ntz, job_version string"
 )
 REJECTED_LINES = Table("rejected_lines", "source_file string, status string, raw_line string")
-FILES = Table("files", "path string, source_file string, has_header boolean")
+FILES = Table("files", "path string, source_file string, has_header boolean, marked_row bigint")
 
 # Files carry no time of arrival, so an event's content decides which of its copies is kept.
 CONTENT_ORDER = ("event_ts", "amount", "event_type", "product", "user_id")
@@ -27,15 +28,21 @@ _STORE = "csv_intake"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def ingest(warehouse: Warehouse, csv_dir: str, line_separator: str | None = None) -> LoadStore:
+def ingest(
+    warehouse: Warehouse,
+    csv_dir: str,
+    line_separator: str | None = None,
+    stamp: Stamp | None = None,
+) -> LoadStore:
     """Append the records of new files to bronze, setting aside broken lines and refused files.
 
     Unless a ``line_separator`` is given, lines end with a line feed, a carriage return or both.
     """
     setup = StreamSetup(warehouse, csv_dir, warehouse.path("progress"))
+    take_in = partial(_take_in, csv_dir, stamp or Stamp.of())
     with default_settings(warehouse.spark, {_LISTING_TASKS: str(parallelism(warehouse.spark))}):
         lines = located_lines(setup.read_text(line_separator))
-        wait_for(setup.start_loading(_STORE, lines, _take_in))
+        wait_for(setup.start_loading(_STORE, lines, take_in))
     return setup.store(_STORE)
 
 
@@ -48,9 +55,9 @@ def run_from_csv(
     line_separator: str | None = None,
 ) -> DataFrame:
     """Take a folder of CSV files through all layers and return the gold product table."""
-    warehouse = Warehouse(spark, output_dir)
-    bronze = ingest(warehouse, csv_dir, line_separator).read(BRONZE)
-    silver, _ = medallion.refine(warehouse, bronze, order=CONTENT_ORDER, min_rows=min_rows)
+    warehouse, stamp = Warehouse(spark, output_dir), Stamp.of()
+    bronze = ingest(warehouse, csv_dir, line_separator, stamp).read(BRONZE)
+    silver, _ = medallion.refine(warehouse, bronze, stamp, order=CONTENT_ORDER, min_rows=min_rows)
     _, products = run_together(
         spark,
         lambda: medallion.write_gold_users(warehouse, silver),
@@ -59,12 +66,13 @@ def run_from_csv(
     return products
 
 
-def _take_in(load: Load, lines: DataFrame) -> None:
-    files = load.append(FILES, file_list(lines, HEADER))
+def _take_in(csv_dir: str, stamp: Stamp, load: Load, batch: DataFrame) -> None:
+    lines = numbered_lines(batch)
+    files = load.append(FILES, file_list(lines, HEADER, csv_dir))
     with cached(parse_lines(lines, files)) as parsed:
         load.report(lines=dict(parsed.groupBy("status").count().collect()))
         run_together(
             load.store.spark,
-            lambda: load.append(BRONZE, with_audit_columns(parsed.where(is_record()), run_time())),
+            lambda: load.append(BRONZE, stamp.on(parsed.where(is_record()), "ingested_at")),
             lambda: load.append(REJECTED_LINES, parsed.where(~is_record())),
         )

@@ -52,7 +52,9 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     even in permissive mode it fails the whole job on one with many thousands of commas.
     """
     line = F.col("line_text")
-    content = lookup_join(lines.where(~line.isin("", HEADER)), files, ["path"])
+    lost_mark = F.when(F.col("row") == F.col("marked_row"), "\ufeff").otherwise("")
+    whole = lookup_join(lines, files, ["path"]).withColumn("line_text", F.concat(lost_mark, line))
+    content = whole.where(~line.isin("", HEADER))
     status = (
         F.when(~F.col("has_header"), "bad_header")
         .when(line.rlike(_RECORD), "ok")
@@ -60,8 +62,9 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     # The parser would end a record at U+FFFF. A line feed, which no line holds, stands in for it.
     awkward, stand_in = F.lit("\uffff"), F.lit("\n")
-    text = F.when(is_record(), F.replace(line, awkward, stand_in))
-    record = F.from_csv(text, RECORD_SCHEMA, {"escape": '"'})
+    # It would also drop U+FEFF at the start of a record, so a field of no meaning goes first.
+    text = F.when(is_record(), F.concat(F.lit("-,"), F.replace(line, awkward, stand_in)))
+    record = F.from_csv(text, f"shield string, {RECORD_SCHEMA}", {"escape": '"'})
     return computed_once(content.withColumn("status", status), record=record).select(
         "source_file",
         "status",

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.folders import folder_key
 from tallyhouse.operators.layout import (
     keyed_partition_audit,
     partition_audit,
@@ -40,7 +41,7 @@ def write_colocated(
     stored, audit = run_together(
         warehouse.spark,
         lambda: warehouse.replace(name, arranged.coalesce(max_files)),
-        lambda: warehouse.replace(f"{name}_audit", partition_audit(arranged, key)),
+        lambda: warehouse.replace(f"{name}_audit", keyed_partition_audit(rows, key, partitions)),
     )
     counts = {
         "read": partition_count(rows),
@@ -56,12 +57,14 @@ def write_balanced(
 ) -> DataFrame:
     """Store one folder per value of a text key, in few files of at most ``max_rows`` rows.
 
-    Null and the empty string share a folder and read back as null. ``stored`` is that of
-    :func:`tallyhouse.operators.layout.spread_over_files`.
+    The key stays in the files, and folders are named by ``<key>_key``, a form of it that any file
+    system takes. Null and the empty string share a folder and read back as null. ``stored`` is that
+    of :func:`tallyhouse.operators.layout.spread_over_files`.
     """
     keyed = rows.withColumn(key, F.nullif(key, F.lit("")))
     arranged = spread_over_files(keyed, key, max_rows, stored=stored)
-    return warehouse.replace(name, arranged, [key], maxRecordsPerFile=max_rows)
+    named = arranged.withColumn(f"{key}_key", folder_key(key))
+    return warehouse.replace(name, named, [f"{key}_key"], maxRecordsPerFile=max_rows)
 
 
 def balance_report(rows: DataFrame, key: str, partitions: int) -> DataFrame:

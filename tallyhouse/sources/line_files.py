@@ -2,21 +2,32 @@
 
 A source is normally one file and has that file's name. It may also be a folder
 ``source_file=<name>`` whose files, in the order of their names, are its parts. That is how Spark
-writes one, and it lets many tasks write a source that is too large for a single file.
+writes one, and it lets many tasks write a source that is too large for a single file. Names that
+no folder can have are listed, with those that stand in for them, in the table ``_source_names``.
 """
 
+import codecs
+from pathlib import PurePosixPath
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.folders import folder_key
 from tallyhouse.operators.hot_keys import SLICE, find_cuts
+from tallyhouse.operators.python_tasks import arrow_function
+from tallyhouse.operators.quality import content_of
 from tallyhouse.session import parallelism
+from tallyhouse.storage import files
 from tallyhouse.storage.warehouse import Warehouse
 
 LINE_END = "\n"
 MAX_LINES_PER_FILE = 1_000_000
 
 _FOLDER_PREFIX = "source_file="
-_FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_NAMES, _CONTENT = "_source_names", "_content"
+_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 
 
 def write_line_files(
@@ -25,14 +36,16 @@ def write_line_files(
     """Turn a table of lines back into one file per source, in ``line_id`` order; return the folder.
 
     Only a source with about ``max_lines`` lines or more may be cut into parts. A folder that was
-    completed before is kept as it is, since readers tell new files from old ones by name.
+    completed before is kept as it is, since readers tell new files from old ones by name; offering
+    it other lines is an error.
     """
-    spark, folder = warehouse.spark, warehouse.path(name)
-    if warehouse.exists(f"{name}/_SUCCESS"):
-        written = spark.read.text(folder, lineSep=LINE_END, recursiveFileLookup=True).count()
-        if written != lines.count():
-            raise ValueError(f"{folder} holds {written} lines of an earlier, different table")
+    spark, folder, content = warehouse.spark, warehouse.path(name), content_of(lines)
+    if warehouse.exists(f"{name}/{_CONTENT}"):
+        if (written := files.read_text(spark, f"{folder}/{_CONTENT}")) != content:
+            raise ValueError(f"{folder} holds an earlier, different table: {written}")
         return folder
+    names = lines.select("source_file").distinct().withColumn("key", folder_key("source_file"))
+    lines = lines.withColumn("source_file", folder_key("source_file"))
     if cuts := find_cuts(lines, ["source_file"], ["line_id"], min_rows=max_lines):
         sliced = cuts.with_slice(lines)
         arranged = sliced.repartitionByRange(parallelism(spark), "source_file", SLICE)
@@ -46,6 +59,8 @@ def write_line_files(
         .partitionBy("source_file")
         .text(folder, lineSep=LINE_END)
     )
+    warehouse.replace(f"{name}/{_NAMES}/table", names.where("key != source_file"))
+    files.publish_text(spark, f"{folder}/{_CONTENT}", content)
     return folder
 
 
@@ -58,36 +73,53 @@ def located_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def file_list(lines: DataFrame, header: str) -> DataFrame:
-    """Per ``path`` of :func:`located_lines`: its ``source_file`` and whether that ``has_header``.
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add ``row`` to :func:`located_lines` that are still in the order of reading."""
+    return lines.withColumn("row", F.monotonically_increasing_id())
+
 
-    ``lines`` must still be in the order of reading; any number of tasks may have read a source.
+def file_list(lines: DataFrame, header: str, folder: str) -> DataFrame:
+    """Per ``path`` of a folder's :func:`numbered_lines`: ``source_file`` and if it ``has_header``.
+
+    Spark drops a byte-order mark at the start of a file without a trace, so each file's first bytes
+    are looked at, and ``marked_row`` is the row that has lost one. Any number of tasks may have
+    read a source.
     """
     row, path = F.col("row"), F.col("path")
     first_header = F.min(F.when(F.col("line_text") == header, row))
-    blocks = (
-        lines.withColumn("row", F.monotonically_increasing_id())
-        .groupBy("path", "block")
-        .agg(first_header.eqNullSafe(F.min(row)).alias("opens_with_header"))
+    starts = lines.where("block = 0").groupBy("path").agg(
+        F.min(row).alias("row"), first_header.eqNullSafe(F.min(row)).alias("is_header")
     )
+    marked = starts.withColumn("is_marked", arrow_function(_start_with_mark, pa.bool_())(path))
     source_path = F.regexp_replace(path, rf"(/{_FOLDER_PREFIX}[^/]*/)[^/]*\z", "$1")
-    in_source = Window.partitionBy(source_path).orderBy(F.length(path), path, "block")
-    return (
-        blocks.withColumn("has_header", F.first("opens_with_header").over(in_source))
-        .where(F.col("block") == 0)
-        .select("path", _source_name(path).alias("source_file"), "has_header")
+    in_source = Window.partitionBy(source_path).orderBy(F.length(path), path)
+    listed = marked.select(
+        "path",
+        _source_name(path).alias("key"),
+        F.first(F.col("is_header") & ~F.col("is_marked")).over(in_source).alias("has_header"),
+        F.when(F.col("is_marked"), row).alias("marked_row"),
     )
+    spark, names = lines.sparkSession, f"{folder}/{_NAMES}/table"
+    if not files.exists(spark, names):
+        return listed.withColumnRenamed("key", "source_file")
+    named = listed.join(spark.read.parquet(names), "key", "left")
+    return named.withColumn("source_file", F.coalesce("source_file", "key")).drop("key")
+
+
+def _start_with_mark(paths: pa.Array) -> pa.Array:
+    def first_bytes(uri: str) -> bytes:
+        system, path = files.locate_in_task(quote(uri, safe="%/:@"))
+        with system.open_input_stream(path, _CODECS.get(PurePosixPath(path).suffix)) as stream:
+            return stream.read(len(codecs.BOM_UTF8))
+
+    return pa.array([first_bytes(uri) == codecs.BOM_UTF8 for uri in paths.to_pylist()], pa.bool_())
 
 
 def _source_name(path: Column) -> Column:
     segments = F.split(path, "/")
     folder, file = (_unescaped(F.element_at(segments, place)) for place in (-2, -1))
     folder_name = _unescaped(F.substr(folder, F.lit(len(_FOLDER_PREFIX) + 1)))
-    return (
-        F.when(folder == _FOLDER_PREFIX + _FOLDER_OF_EMPTY_NAME, "")
-        .when(folder.startswith(_FOLDER_PREFIX), folder_name)
-        .otherwise(file)
-    )
+    return F.when(folder.startswith(_FOLDER_PREFIX), folder_name).otherwise(file)
 
 
 def _unescaped(segment: Column) -> Column:

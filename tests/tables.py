@@ -17,6 +17,10 @@ from tallyhouse.sources.tables import SCHEMAS
 NAN, INF = float("nan"), float("inf")
 HEADER = "event_id,user_id,event_type,product,amount,event_ts"
 
+ODD_NAMES = [
+    *("x._COPYING_", "é" * 300, "é" * 301, "__HIVE_DEFAULT_PARTITION__", "_hidden", ".", "a/b=%41"),
+    *("007", "7", " 7"),
+]
 ODD_AMOUNTS = [
     *(None, "", " ", "NaN", "Infinity", "$9.50", "$$1", "$-2", "9,50", "9.5d", "0x10", "1_000"),
     *("١٢", "5\n", "\t5", "1e", "0", "-3.00", "0.004", "0.005", "1.005", " 7.25 ", "+2", "5."),

@@ -8,7 +8,7 @@ from tallyhouse.operators.quality import QualityGateFailed
 from tallyhouse.plans.csv_feed import flow, jobs, sql
 from tests.compare import assert_matches_sql, assert_same_rows, job_name
 from tests.failures import stopped_at_load
-from tests.tables import HEADER, write_tables
+from tests.tables import HEADER, ODD_NAMES, write_tables
 
 
 def sale(number: int, product: str = "pan") -> str:
@@ -41,8 +41,31 @@ def test_restored_files_are_reused_only_for_the_same_lines(spark, tmp_path, ware
     data_dir = write_tables(tmp_path / "before", event_lines=lines[:3])
     for _ in range(2):
         assert jobs.csv_ingest(spark, data_dir, warehouse.root).count() == 1
-    with pytest.raises(ValueError, match="holds 3 lines"):
-        jobs.csv_ingest(spark, write_tables(tmp_path / "after", event_lines=lines), warehouse.root)
+    for name, others in (("more", lines), ("as many", [*lines[:2], lines[3]])):
+        data_dir = write_tables(tmp_path / name, event_lines=others)
+        with pytest.raises(ValueError, match="different table: 3 rows"):
+            jobs.csv_ingest(spark, data_dir, warehouse.root)
+
+
+def test_a_byte_order_mark_is_part_of_its_line(spark, tmp_path):
+    mark = "\ufeff"
+    files = {"marked.csv": [mark + HEADER, sale(1)], "plain.csv": [HEADER, mark + sale(2), sale(2)]}
+    lines = [(name, text) for name, texts in files.items() for text in texts]
+    data_dir = write_tables(tmp_path, event_lines=[(n, *line) for n, line in enumerate(lines)])
+    assert_same_rows(
+        jobs.csv_ingest(spark, data_dir).select("status", "event_id", "raw_line").collect(),
+        [
+            *(("bad_header", None, text) for text in files["marked.csv"]),
+            *(("ok", event_id, None) for event_id in (f"{mark}e2", "e2")),
+        ],
+    )
+
+
+def test_sources_keep_names_that_no_folder_can_have(spark, tmp_path):
+    lines = [(name, text) for name in ["", *ODD_NAMES] for text in (HEADER, sale(1))]
+    data_dir = write_tables(tmp_path, event_lines=[(n, *line) for n, line in enumerate(lines)])
+    found = jobs.csv_ingest(spark, data_dir).select("source_file", "status").collect()
+    assert_same_rows(found, [(name, "ok") for name in ["", *ODD_NAMES]])
 
 
 def test_delivered_files_keep_their_names_and_are_judged_singly(inbox, warehouse):

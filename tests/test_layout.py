@@ -9,7 +9,7 @@ from tallyhouse.operators.layout import file_sizes
 from tallyhouse.plans.layout import jobs, sql, writes
 from tallyhouse.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.tables import write_file
+from tests.tables import ODD_NAMES, write_file
 
 
 def test_totals_match_sql(spark, any_dir):
@@ -51,17 +51,26 @@ def test_balanced_files_are_neither_large_nor_many(spark, any_dir, warehouse):
 @pytest.mark.parametrize("limit", [30, 400])
 def test_a_large_region_has_several_writers(spark, odd_dir, warehouse, limit):
     jobs.region_balanced_write(spark, odd_dir, warehouse.root, max_rows=limit)
-    files = Path(warehouse.path("sales_by_region/region=Hot")).glob("part-*")
+    files = Path(warehouse.path("sales_by_region/region_key=Hot")).glob("part-*")
     assert len({file.name.split("-")[1] for file in files}) > 1
 
 
 def test_one_file_of_equal_rows_has_several_writers(spark, tmp_path, warehouse):
     write_file(tmp_path / "region_revenue.parquet", "region_revenue", [("Hot", "pan", 1.0)] * 3000)
     jobs.region_balanced_write(spark, str(tmp_path), warehouse.root, max_rows=900)
-    files = Path(warehouse.path("sales_by_region/region=Hot")).glob("part-*")
+    files = Path(warehouse.path("sales_by_region/region_key=Hot")).glob("part-*")
     assert len({file.name.split("-")[1] for file in files}) == 4
 
 
+def test_names_that_no_folder_can_have_come_back_exactly(spark, tmp_path, warehouse):
+    sales = [(name, "pan", 1.0) for name in [*ODD_NAMES, None, ""]]
+    write_file(tmp_path / "region_revenue.parquet", "region_revenue", sales)
+    report = jobs.region_balanced_write(spark, str(tmp_path), warehouse.root)
+    expected = dict.fromkeys(ODD_NAMES, 1) | {None: 2}
+    assert dict(report.select("region", "row_count").collect()) == expected
+    assert len([*Path(warehouse.path("sales_by_region")).glob("region_key=*")]) == len(expected)
+
+
 def test_many_writers_leave_no_tiny_files(spark, warehouse, configure):
     configure("spark.sql.shuffle.partitions", "32")
     rows = spark.range(300_000).withColumn("region", F.lit("Hot"))

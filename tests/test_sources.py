@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.plans.layout.reports import transaction_totals
 from tallyhouse.plans.skew.revenue import region_report
 from tallyhouse.sources import line_files, sequences
@@ -35,14 +36,15 @@ def test_sequence_transactions_fill_all_regions_evenly(spark):
     txns = sequences.sequence_transactions(spark, 500_000)
     assert txns.dtypes == no_rows(spark, SCHEMAS["region_txns"]).dtypes
     expected = [(region, 50_000, 100, 4_800_000 + 50_000 * region) for region in range(10)]
-    assert sorted(transaction_totals(txns).collect()) == expected
+    assert sorted(money_as_doubles(transaction_totals(txns)).collect()) == expected
 
 
 def test_sequence_sales_lie_mostly_in_one_region(spark):
     sales = sequences.sequence_sales(spark, 1_500_000)
     assert sales.dtypes == no_rows(spark, SCHEMAS["region_revenue"]).dtypes
     above_100 = (1_095_000, 229_950_000, 210.0)
-    assert sorted(region_report(sales, high_above=100, salt_buckets=15).collect()) == [
+    report = money_as_doubles(region_report(sales, high_above=100, salt_buckets=15))
+    assert sorted(report.collect()) == [
         ("REGION-0", 37_500, 6_300_000, 5, *above_100),
         ("REGION-1", 37_500, 6_337_500, 4, *above_100),
         ("REGION-2", 37_500, 6_375_000, 3, *above_100),
@@ -66,6 +68,6 @@ def test_only_a_large_source_is_cut_into_parts(spark, warehouse, as_if_large, co
     text = line_files.located_lines(spark.read.text(folder, recursiveFileLookup=True))
     assert text.where("path LIKE '%small.csv%'").agg(F.count_distinct("block")).first()[0] > 1
     for header, owner in (("line 0", "large.csv"), ("line 3", "small.csv"), ("line 1", None)):
-        files = line_files.file_list(text, header).collect()
+        files = line_files.file_list(line_files.numbered_lines(text), header, folder).collect()
         assert len(files) == len(text.inputFiles())
         assert all(file.has_header == (file.source_file == owner) for file in files)
