@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.functions.times import run_time
 from tallyhouse.operators.quality import require_rows
 from tallyhouse.operators.reuse import run_together
 from tallyhouse.operators.top import Order
 from tallyhouse.plans.medallion import gold, layers
+from tallyhouse.plans.medallion.layers import Stamp
 from tallyhouse.sources.literals import small_table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -19,25 +19,24 @@ log = logging.getLogger(__name__)
 MIN_SILVER_ROWS = 5
 
 
-def write_bronze(
-    warehouse: Warehouse, raw: DataFrame, version: str = layers.JOB_VERSION
-) -> DataFrame:
+def write_bronze(warehouse: Warehouse, raw: DataFrame, stamp: Stamp) -> DataFrame:
     """Append the arrivals that bronze doesn't hold yet, and return all of bronze."""
-    rows = layers.with_audit_columns(raw, run_time(), version)
+    rows = stamp.on(raw, "ingested_at")
     if warehouse.exists("bronze"):
         landed = warehouse.read("bronze", "arrival_id bigint")
         rows = rows.join(landed, "arrival_id", "left_anti")
     return warehouse.append("bronze", rows)
 
 
-def write_quarantine(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+def write_quarantine(warehouse: Warehouse, bronze: DataFrame, stamp: Stamp) -> DataFrame:
     """Store every rejected row with its reason and the time of the run."""
-    return warehouse.replace("quarantine", layers.rejected(layers.screen(bronze), run_time()))
+    return warehouse.replace("quarantine", layers.rejected(layers.screen(bronze), stamp))
 
 
 def write_silver(
     warehouse: Warehouse,
     bronze: DataFrame,
+    stamp: Stamp,
     order: Order = layers.ARRIVAL_ORDER,
     *,
     by_day: bool = False,
@@ -47,7 +46,7 @@ def write_silver(
     ``by_day`` gives each ``event_date`` a folder, so that readers of a few days skip the others.
     That takes one more shuffle, in which Spark divides busy days and merges quiet ones.
     """
-    rows = layers.clean(bronze, order).withColumn("cleaned_at", run_time())
+    rows = stamp.on(layers.clean(bronze, order), "cleaned_at")
     if not by_day:
         return warehouse.replace("silver", rows)
     dated = rows.withColumn("event_date", F.col("event_ts").cast("date"))
@@ -68,6 +67,7 @@ def write_gold_products(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 def refine(
     warehouse: Warehouse,
     bronze: DataFrame,
+    stamp: Stamp,
     *,
     order: Order = layers.ARRIVAL_ORDER,
     min_rows: int = MIN_SILVER_ROWS,
@@ -79,8 +79,8 @@ def refine(
     """
     quarantine, silver = run_together(
         warehouse.spark,
-        lambda: write_quarantine(warehouse, bronze),
-        lambda: write_silver(warehouse, bronze, order, by_day=by_day),
+        lambda: write_quarantine(warehouse, bronze, stamp),
+        lambda: write_silver(warehouse, bronze, stamp, order, by_day=by_day),
     )
     delivered, refused, kept = run_together(
         warehouse.spark, bronze.count, quarantine.count, silver.count
@@ -100,13 +100,14 @@ def run_medallion(
     warehouse: Warehouse,
     raw: DataFrame,
     catalogue: DataFrame,
+    stamp: Stamp,
     *,
     min_rows: int = MIN_SILVER_ROWS,
     by_day: bool = False,
 ) -> DataFrame:
     """Store all layers and return one row per layer with its rows and its money."""
-    bronze = write_bronze(warehouse, raw)
-    silver, counts = refine(warehouse, bronze, min_rows=min_rows, by_day=by_day)
+    bronze = write_bronze(warehouse, raw, stamp)
+    silver, counts = refine(warehouse, bronze, stamp, min_rows=min_rows, by_day=by_day)
     with_catalogue = gold.enriched(silver, catalogue)
     users, products, enriched = run_together(
         warehouse.spark,

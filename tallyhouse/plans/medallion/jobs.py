@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import run_time
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.plans.medallion import audits, flow, gold, layers
+from tallyhouse.plans.medallion.layers import Stamp
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -20,6 +21,8 @@ def medallion_run(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    as_of: datetime | str | None = None,
+    version: str = layers.JOB_VERSION,
     min_rows: int = flow.MIN_SILVER_ROWS,
     by_day: bool = False,
 ) -> DataFrame:
@@ -27,11 +30,12 @@ def medallion_run(
 
     Fails before any gold table is written if silver has fewer than ``min_rows`` rows. Returns one
     row per layer; bronze equals quarantine plus duplicates plus silver. ``by_day`` stores silver
-    in one folder per event date.
+    in one folder per event date. All layers are stamped with ``version`` and ``as_of``, which is by
+    default the present time.
     """
     raw, warehouse = read_table(spark, data_dir, "raw_events"), Warehouse(spark, output_dir)
-    catalogue = read_table(spark, data_dir, "product_catalogue")
-    report = flow.run_medallion(warehouse, raw, catalogue, min_rows=min_rows, by_day=by_day)
+    catalogue, stamp = read_table(spark, data_dir, "product_catalogue"), Stamp.of(as_of, version)
+    report = flow.run_medallion(warehouse, raw, catalogue, stamp, min_rows=min_rows, by_day=by_day)
     return money_as_doubles(report)
 
 
@@ -40,11 +44,12 @@ def bronze_events(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    as_of: datetime | str | None = None,
     version: str = layers.JOB_VERSION,
 ) -> DataFrame:
     """Land raw events untouched with audit columns, so that every later layer can be rebuilt."""
     raw = read_table(spark, data_dir, "raw_events")
-    return flow.write_bronze(Warehouse(spark, output_dir), raw, version)
+    return flow.write_bronze(Warehouse(spark, output_dir), raw, Stamp.of(as_of, version))
 
 
 def quarantine_events(
@@ -52,7 +57,8 @@ def quarantine_events(
 ) -> DataFrame:
     """Store every rejected event with its original text and the first rule that it breaks."""
     raw = read_table(spark, data_dir, "raw_events")
-    return flow.write_quarantine(Warehouse(spark, output_dir), raw).drop("arrived_at")
+    quarantine = flow.write_quarantine(Warehouse(spark, output_dir), raw, Stamp.of())
+    return quarantine.drop("arrived_at", "job_version")
 
 
 def silver_events(
@@ -62,8 +68,9 @@ def silver_events(
 
     ``by_day`` stores it in one folder per event date.
     """
-    bronze = layers.with_audit_columns(read_table(spark, data_dir, "raw_events"), run_time())
-    silver = flow.write_silver(Warehouse(spark, output_dir), bronze, by_day=by_day)
+    stamp = Stamp.of()
+    bronze = stamp.on(read_table(spark, data_dir, "raw_events"), "ingested_at")
+    silver = flow.write_silver(Warehouse(spark, output_dir), bronze, stamp, by_day=by_day)
     return money_as_doubles(silver.select(*layers.SENDER_COLUMNS, "arrival_id", "source_file"))
 
 

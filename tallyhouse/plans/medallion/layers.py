@@ -1,10 +1,13 @@
 """The rules that turn delivered events into quarantine and silver rows, for tables and streams."""
 
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import parse_cents
-from tallyhouse.functions.times import parse_timestamp
+from tallyhouse.functions.money import parse_cents, within_limit
+from tallyhouse.functions.times import parse_timestamp, wall_clock
 from tallyhouse.operators.columns import computed_once
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.quality import first_fault
@@ -16,6 +19,27 @@ SENDER_COLUMNS = ("event_id", "user_id", "event_type", "product", "amount", "eve
 ARRIVAL_ORDER = ("arrived_at", "arrival_id")
 
 
+@dataclass(frozen=True)
+class Stamp:
+    """The UTC time and the job version that one run puts on its rows in every layer."""
+
+    as_of: datetime
+    version: str
+
+    @classmethod
+    def of(cls, as_of: datetime | str | None = None, version: str = JOB_VERSION) -> "Stamp":
+        """The stamp for a time, by default now. One without a zone is taken as UTC."""
+        moment = datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+        moment = moment or datetime.now(UTC)
+        in_utc = moment.astimezone(UTC) if moment.tzinfo else moment
+        return cls(in_utc.replace(tzinfo=None), version)
+
+    def on(self, rows: DataFrame, time_column: str) -> DataFrame:
+        """The rows, untouched, with the time under the given name and with ``job_version``."""
+        stamps = {time_column: wall_clock(self.as_of), "job_version": F.lit(self.version)}
+        return rows.withColumns(stamps)
+
+
 def is_purchase() -> Column:
     """Whether an event is a purchase. Types compare exactly, so ``Purchase`` is none."""
     return F.col("event_type") == "purchase"
@@ -31,13 +55,6 @@ def is_valid() -> Column:
     return F.col("rejection_reason").isNull()
 
 
-def with_audit_columns(
-    raw: DataFrame, ingested_at: Column, version: str = JOB_VERSION
-) -> DataFrame:
-    """Bronze rows: what was delivered, untouched, with when and by which version it was taken."""
-    return raw.withColumns({"ingested_at": ingested_at, "job_version": F.lit(version)})
-
-
 def screen(events: DataFrame) -> DataFrame:
     """Add ``typed_amount``, ``typed_ts`` and the ``rejection_reason``, which is null if valid.
 
@@ -47,7 +64,7 @@ def screen(events: DataFrame) -> DataFrame:
         events,
         typed_amount=parse_cents(F.col("amount")),
         typed_ts=parse_timestamp(F.col("event_ts")),
-    )
+    ).withColumn("typed_amount", within_limit(F.col("typed_amount"), F.col("amount")))
     rules = {
         "null_amount": F.col("typed_amount").isNull(),
         "non_positive_amount": F.col("typed_amount") <= 0,
@@ -56,10 +73,9 @@ def screen(events: DataFrame) -> DataFrame:
     return typed.withColumn("rejection_reason", first_fault(rules))
 
 
-def rejected(screened: DataFrame, quarantined_at: Column) -> DataFrame:
+def rejected(screened: DataFrame, stamp: Stamp) -> DataFrame:
     """The rows that broke a rule, with their original text."""
-    rows = screened.where(~is_valid()).drop("typed_amount", "typed_ts")
-    return rows.withColumn("quarantined_at", quarantined_at)
+    return stamp.on(screened.where(~is_valid()).drop("typed_amount", "typed_ts"), "quarantined_at")
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -128,3 +128,11 @@ def test_silver_by_day_lets_a_reader_skip_other_days(spark, odd_dir, warehouse):
     one_day = warehouse.read("silver").where("event_date = DATE '2025-01-31'")
     assert "2025-01-31" in physical_plan(one_day).split("PartitionFilters")[1].splitlines()[0]
     assert one_day.count() == silver.where("date(event_ts) = DATE '2025-01-31'").count() > 0
+
+
+def test_one_run_has_one_stamp_in_all_layers(spark, odd_dir, warehouse):
+    jobs.medallion_run(spark, odd_dir, warehouse.root, as_of="2025-06-01 08:00", version="2.3")
+    times = {"bronze": "ingested_at", "quarantine": "quarantined_at", "silver": "cleaned_at"}
+    for layer, column in times.items():
+        stamps = warehouse.read(layer).selectExpr(f"string({column})", "job_version").distinct()
+        assert stamps.collect() == [("2025-06-01 08:00:00", "2.3")]
