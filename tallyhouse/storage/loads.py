@@ -1,41 +1,41 @@
 """Parquet tables that change load by load, each load counting exactly once.
 
-A load writes its rows to ``<table>/load_no=<n>`` in any number of tables, then adds one small file
-to the ledger. Readers follow the ledger, so they see all of a load or none of it. A load that died
-is written afresh by the next attempt, and a finished one that is offered again is skipped.
+A load writes its rows to ``<table>/load_no=<n>`` in any number of tables, then adds one entry to
+the ledger. Readers follow the ledger, so they see all of a load or none of it. A load that died is
+written afresh by the next attempt, and a finished one that is offered again is skipped.
 
 A store has one writer at a time.
 """
 
-import json
 import logging
-import time
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.operators.dedupe import key_history, latest_versions
-from tallyhouse.operators.joins import narrowed_to
-from tallyhouse.sources.literals import no_rows, small_table
+from tallyhouse.session import parallelism
+from tallyhouse.sources.literals import no_rows
 from tallyhouse.storage import files
+from tallyhouse.storage.buckets import read_buckets, write_buckets
+from tallyhouse.storage.ledger import Ledger
 from tallyhouse.storage.warehouse import Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the rows that it changes. After this many, the table is written whole again.
+# An upsert writes only the rows that it changes. This many such sets are folded into one.
 MAX_CHANGE_SETS = 16
 # This many appends in a row that together stay below this size are written again as one.
 MAX_SMALL_APPENDS, SMALL_APPENDS_BYTES = 16, 256 * 2**20
-# Below this size, shuffling a stored table's keys is cheaper than first picking out a batch's.
-SMALL_TABLE_BYTES = 2**30
+# A table that outgrows this size is written again in buckets, and from then on never shuffled.
+SMALL_TABLE_BYTES = 128 * 2**20
 
-_LOAD_NO = "load_no"
+LOAD_NO = "load_no"
 
 # What a job does with the rows of one load or micro-batch.
 Step = Callable[["Load", DataFrame], object]
@@ -45,191 +45,236 @@ Step = Callable[["Load", DataFrame], object]
 class Table:
     """A stored table. With ``keys`` it has one row per key and takes upserts; without, appends.
 
-    An upsert adds to the ``summed`` columns, which are never null, leaves the ``kept`` ones as they
-    were first stored and overwrites the others, even with null.
+    An upsert adds to the ``summed`` columns and raises the ``largest`` ones, skipping nulls, leaves
+    the ``kept`` ones as they were first stored and overwrites the others, even with null. Loads
+    look rows up by the ``found_by`` columns, by default the keys.
     """
 
     name: str
     schema: str
-    keys: tuple[str, ...] = ()
-    summed: tuple[str, ...] = ()
-    kept: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    keys: Sequence[str] = ()
+    summed: Sequence[str] = ()
+    largest: Sequence[str] = ()
+    kept: Sequence[str] = ()
+    found_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> StructType:
         """The parsed schema."""
         return StructType.fromDDL(self.schema)
 
+    @property
+    def bucket_keys(self) -> list[str]:
+        return list(self.found_by or self.keys)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types. A missing one is an error."""
         return rows.selectExpr(*self.columns.names).to(self.columns)
 
 
-@dataclass
-class LoadRecord:
-    """A ledger entry.
-
-    ``tables`` names what the load wrote, each with the numbers of the loads that it replaces there.
-    """
-
-    number: int
-    name: str
-    finished_at: float = 0.0
-    tables: dict[str, list[int]] = field(default_factory=dict)
-    figures: dict[str, Any] = field(default_factory=dict)
-
-
 class LoadStore:
     """A named folder of a warehouse with one ledger, which is read when the store is opened.
 
-    ``memory`` is how long :meth:`known_keys` remembers a row at least; by default, for good.
+    ``memory`` is for how long after its arrival loads must recognise a row; by default, for good.
     """
 
     def __init__(self, parent: Warehouse, name: str, memory: timedelta | None = None):
         self.spark = parent.spark
         self.warehouse = Warehouse(self.spark, parent.path(name))
         self.memory = memory
-        self.finished = self._read_ledger()
+        self.ledger = Ledger(self.spark, self.warehouse.path("ledger"))
+
+    @property
+    def marks(self) -> dict[str, Any]:
+        """What loads have noted for their successors; ``last_name`` is the greatest of theirs."""
+        return self.ledger.latest.get("marks", {})
+
+    @property
+    def contents(self) -> dict[str, dict[str, Any]]:
+        """By name, the definition of each ``table``, its current ``loads`` and its ``buckets``."""
+        return self.ledger.latest.get("contents", {})
 
-    def apply(self, name: str, step: Callable[..., object], *inputs: Any) -> bool:
-        """Run ``step(load, *inputs)`` as the named load. False if that load had finished before."""
-        if any(record.name == name for record in self.finished):
+    def has_finished(self, name: str) -> bool:
+        """Whether the named load has. Only a name that is out of order is searched for."""
+        if name >= (last := self.marks.get("last_name", "")):
+            return name == last
+        return not self.ledger.entries("name string").where(F.col("name") == name).isEmpty()
+
+    def apply(self, name: str | None, step: Callable[..., object], *inputs: Any) -> bool:
+        """Run ``step(load, *inputs)`` as the named load. False if that load had finished before.
+
+        A load without a name amends what is stored and may be repeated at will.
+        """
+        if name and self.has_finished(name):
             log.info("load %s has finished before and is skipped", name)
             return False
-        record = LoadRecord(len(self.finished) + 1, name)
-        step(Load(self, record), *inputs)
-        record.finished_at = time.time()
-        entry = self.warehouse.path(f"ledger/{record.number:010d}.json")
-        files.publish_text(self.spark, entry, json.dumps(asdict(record)))
-        self.finished.append(record)
-        log.info("load %s finished: %s", name, record.figures)
+        load = Load(self, name)
+        step(load, *inputs)
+        load.mark(last_name=max(name or "", self.marks.get("last_name", "")))
+        state = {"contents": self.contents | load.written, "marks": self.marks | load.marks}
+        self.ledger.add(name=name, figures=load.figures, **state)
+        log.info("load %s finished: %s", name or load.number, load.figures)
         return True
 
-    def next_name(self, kind: str) -> str:
-        """An unused load name, for upkeep that may be repeated at will."""
-        return f"{kind}-{len(self.finished) + 1}"
+    def loads_of(self, table: Table) -> list[int]:
+        """The numbers of the loads that make up the table."""
+        return self.contents.get(table.name, {}).get("loads", [])
 
-    def loads_of(self, table: Table) -> list[LoadRecord]:
-        """The loads that make up the table. The folders of replaced ones may expire."""
-        loads = [record for record in self.finished if table.name in record.tables]
-        replaced = {number for record in loads for number in record.tables[table.name]}
-        return [record for record in loads if record.number not in replaced]
+    def buckets_of(self, table: Table) -> int:
+        """In how many buckets the table lies; 0 while it is small."""
+        return self.contents.get(table.name, {}).get("buckets", 0)
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: Table, near: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
         """The table after the last finished load.
 
-        ``near`` has some of the key columns, with the values that are of interest. Rows with other
-        values may then be left out, which saves shuffling a large table for a small batch.
+        ``near`` has the values of the table's bucket keys that are of interest, and ``within`` may
+        relate its other columns to the table's. Rows without such a match may then be left out.
         """
         loads = self.loads_of(table)
-        rows = self.versions(table, loads, near)
-        if table.keys and len(loads) > 1:
-            rows = latest_versions(rows, table.keys, _LOAD_NO)
-        return rows.drop(_LOAD_NO)
-
-    def known_keys(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Those of the ``keys`` that the table still remembers, and maybe other stored keys."""
-        since = 0 if self.memory is None else time.time() - self.memory.total_seconds()
-        recent = [record for record in self.loads_of(table) if record.finished_at >= since]
-        return self.versions(table, recent, keys).select(*keys.columns)
+        return _current(table, loads, self.versions(table, loads, near, within))
 
     def versions(
-        self, table: Table, loads: Sequence[LoadRecord], near: DataFrame | None = None
+        self,
+        table: Table,
+        loads: Sequence[int],
+        near: DataFrame | None = None,
+        within: Column | None = None,
     ) -> DataFrame:
         """All that some loads wrote to the table, current or not, with each row's ``load_no``."""
-        schema = StructType([*table.columns, StructField(_LOAD_NO, LongType())])
+        schema = StructType([*table.columns, StructField(LOAD_NO, LongType())])
         if not loads:
             return no_rows(self.spark, schema)
+        if near is not None and self.buckets_of(table):
+            return self._matching(table, loads, near, within)
         reader = self.spark.read.schema(schema).option("basePath", self.warehouse.path(table.name))
-        rows = reader.parquet(*self._folders(table, loads)).to(schema)
-        if near is not None and self.exceed(table, loads, SMALL_TABLE_BYTES):
-            return narrowed_to(rows, near, near.columns)
-        return rows
+        return reader.parquet(*(self.folder(table, number) for number in loads)).to(schema)
 
-    def exceed(self, table: Table, loads: Sequence[LoadRecord], limit: int) -> bool:
+    def exceed(self, table: Table, loads: Sequence[int], limit: int) -> bool:
         """Whether some loads wrote more than ``limit`` bytes to the table."""
-        return files.exceed(self.spark, self._folders(table, loads), limit)
+        return files.exceed(self.spark, (self.folder(table, number) for number in loads), limit)
 
     def figures(self, schema: str) -> DataFrame:
-        """One row per finished load, with the figures that ``schema`` declares."""
-        declared = StructType.fromDDL(schema)
-        rows = ([record.figures.get(name) for name in declared.names] for record in self.finished)
-        return small_table(self.spark, rows, declared)
+        """One row per named load, oldest first, with the figures that ``schema`` declares."""
+        entries = self.ledger.entries(f"name string, figures struct<{schema}>")
+        return entries.dropna(subset="name").orderBy("number").select("figures.*")
 
-    def _folders(self, table: Table, loads: Sequence[LoadRecord]) -> list[str]:
-        return [self.warehouse.path(_part_name(table, record)) for record in loads]
+    def folder(self, table: Table, number: int | str) -> str:
+        """Where a load writes its rows of a table."""
+        return self.warehouse.path(f"{table.name}/{LOAD_NO}={number}")
 
-    def _read_ledger(self) -> list[LoadRecord]:
-        if not self.warehouse.exists("ledger"):
-            return []
-        entries = self.spark.read.text(self.warehouse.path("ledger")).collect()
-        records = (LoadRecord(**json.loads(entry.value)) for entry in entries)
-        return sorted(records, key=lambda record: record.number)
+    def _matching(
+        self, table: Table, loads: Sequence[int], near: DataFrame, within: Column | None
+    ) -> DataFrame:
+        """Each bucket streams past its share of ``near``, so only that side is shuffled."""
+        keys, folders = table.bucket_keys, self.folder(table, f"{{{','.join(map(str, loads))}}}")
+        stored = read_buckets(self.spark, folders, table.schema, keys, self.buckets_of(table))
+        rows = stored.withColumn(LOAD_NO, F.col("_metadata.file_path"))
+        wanted = near.distinct().withColumnsRenamed({key: f"_near_{key}" for key in keys})
+        condition = [F.col(key) == F.col(f"_near_{key}") for key in keys]
+        condition += [] if within is None else [within]
+        found = rows.join(wanted.hint("shuffle_hash"), condition, "left_semi")
+        unkeyed = rows.where(" OR ".join(f"{key} IS NULL" for key in keys))
+        number = F.regexp_extract(LOAD_NO, rf"{LOAD_NO}=([0-9]+)/[^/]*\z", 1).cast("long")
+        return found.unionByName(unkeyed).withColumn(LOAD_NO, number)
 
 
 class Load:
     """One load under way. It writes each table at most once, and nobody sees that until it ends."""
 
-    def __init__(self, store: LoadStore, record: LoadRecord):
-        self.store = store
-        self.name = record.name
-        self._record = record
+    def __init__(self, store: LoadStore, name: str | None):
+        self.store, self.name, self.number = store, name, store.ledger.length + 1
+        self.written: dict[str, dict[str, Any]] = {}
+        self.figures: dict[str, Any] = {}
+        self.marks: dict[str, Any] = {}
 
     def report(self, **figures: Any) -> None:
         """Note figures for the log and the ledger."""
-        self._record.figures.update(figures)
+        self.figures.update(figures)
+
+    def mark(self, **marks: Any) -> None:
+        """Note what later loads need to know. A mark stands until one of them sets it again."""
+        self.marks.update(marks)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written.
 
         Small loads before it may be taken along, so that a stream leaves no folder per batch.
         """
-        recent = self.store.loads_of(table)[-MAX_SMALL_APPENDS:]
-        if len(recent) < MAX_SMALL_APPENDS or self.store.exceed(table, recent, SMALL_APPENDS_BYTES):
-            return self.replace(table, [], rows)
+        store, taken = self.store, self.store.loads_of(table)
+        if not self._is_outgrown(table):
+            taken = taken[-MAX_SMALL_APPENDS:]
+            if len(taken) < MAX_SMALL_APPENDS or store.exceed(table, taken, SMALL_APPENDS_BYTES):
+                return self.replace(table, [], rows)
         added = materialize(table.conform(rows))
-        together = added.unionByName(self.store.versions(table, recent).drop(_LOAD_NO))
-        self.replace(table, recent, together.hint("rebalance", *table.partition_by))
+        together = added.unionByName(store.versions(table, taken).drop(LOAD_NO))
+        self.replace(table, taken, together.hint("rebalance", *table.partition_by))
         return added
 
     def replace(
-        self, table: Table, loads: Sequence[LoadRecord], rows: DataFrame, **options: str | int
+        self, table: Table, loads: Sequence[int], rows: DataFrame, **options: str | int
     ) -> DataFrame:
         """Let rows take over from what some loads wrote to a table, and return them as written."""
-        if table.name in self._record.tables:
+        if table.name in self.written:
             raise ValueError(f"load {self.name} has written {table.name} already")
-        self._record.tables[table.name] = [record.number for record in loads]
-        part, warehouse = _part_name(table, self._record), self.store.warehouse
-        return warehouse.replace(part, table.conform(rows), table.partition_by, **options)
+        staying = [number for number in self.store.loads_of(table) if number not in loads]
+        buckets = self.store.buckets_of(table)
+        if not staying and self._is_outgrown(table):
+            buckets = parallelism(self.store.spark)
+        entry = {"table": asdict(table), "loads": [*staying, self.number], "buckets": buckets}
+        self.written[table.name] = entry
+        part, warehouse = f"{table.name}/{LOAD_NO}={self.number}", self.store.warehouse
+        if not buckets:
+            return warehouse.replace(part, table.conform(rows), table.partition_by, **options)
+        write_buckets(table.conform(rows), warehouse.path(part), table.bucket_keys, buckets)
+        return warehouse.read(part, table.columns)
 
     def upsert(self, table: Table, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Insert or update one row per key, null matching null, and return the rows written.
 
         If ``rows`` are costly to compute, name a ``source`` that has their keys and is cheap.
         """
-        earlier = self.store.loads_of(table)
-        changes = table.conform(rows).withColumn(_LOAD_NO, F.lit(self._record.number))
-        if earlier and (table.summed or table.kept):
-            near = (rows if source is None else source).select(*table.keys)
-            changes = self._continued(table, changes, self.store.versions(table, earlier, near))
-        if len(earlier) < MAX_CHANGE_SETS:
+        store, earlier = self.store, self.store.loads_of(table)
+        changes = table.conform(rows).withColumn(LOAD_NO, F.lit(self.number))
+        if earlier and (table.summed or table.largest or table.kept):
+            near = (rows if source is None else source).select(*table.bucket_keys)
+            changes = self._continued(table, changes, store.versions(table, earlier, near))
+        if len(earlier) < MAX_CHANGE_SETS and not self._is_outgrown(table):
             return self.replace(table, [], changes)
-        everything = changes.unionByName(self.store.versions(table, earlier))
-        return self.replace(table, earlier, latest_versions(everything, table.keys, _LOAD_NO))
+        # In a large table only the change sets are folded; the first, whole one is left to upkeep.
+        folded = earlier[1:] if store.buckets_of(table) else earlier
+        everything = changes.unionByName(store.versions(table, folded))
+        return self.replace(table, folded, latest_versions(everything, table.keys, LOAD_NO))
+
+    def outcome(self, table: Table) -> DataFrame:
+        """A table that this load has written, as it will be once the load ends."""
+        loads = self.written[table.name]["loads"]
+        return _current(table, loads, self.store.versions(table, loads))
+
+    def _is_outgrown(self, table: Table) -> bool:
+        if self.store.buckets_of(table) or not table.bucket_keys:
+            return False
+        return self.store.exceed(table, self.store.loads_of(table), SMALL_TABLE_BYTES)
 
     def _continued(self, table: Table, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The changes with the summed and kept values of their stored rows taken in."""
-        history = key_history(table.keys, _LOAD_NO)
-        sums = {name: F.col(name) + F.lag(name, default=0).over(history) for name in table.summed}
-        firsts = {name: F.first(name).over(history) for name in table.kept}
-        before = stored.select(*table.keys, *sums, *firsts, _LOAD_NO)
+        """The changes with the summed, largest and kept values of their stored rows taken in."""
+        history = key_history(table.keys, LOAD_NO)
+        merged = {name: F.first(name).over(history) for name in table.kept}
+        merged |= {name: F.max(name).over(history) for name in table.largest}
+        for name in table.summed:
+            new, old = F.col(name), F.lag(name).over(history)
+            merged[name] = F.coalesce(new + old, new, old)
+        before = stored.select(*table.keys, *merged, LOAD_NO)
         return (
             changes.unionByName(before, allowMissingColumns=True)
-            .withColumns(sums | firsts)
-            .where(F.col(_LOAD_NO) == self._record.number)
+            .withColumns(merged)
+            .where(F.col(LOAD_NO) == self.number)
         )
 
 
-def _part_name(table: Table, record: LoadRecord) -> str:
-    return f"{table.name}/{_LOAD_NO}={record.number}"
+def _current(table: Table, loads: Sequence[int], versions: DataFrame) -> DataFrame:
+    if table.keys and len(loads) > 1:
+        versions = latest_versions(versions, table.keys, LOAD_NO)
+    return versions.drop(LOAD_NO)

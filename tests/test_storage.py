@@ -1,15 +1,17 @@
-from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallyhouse.operators.quality import QualityGateFailed, content_of
 from tallyhouse.session import default_settings
 from tallyhouse.sources.literals import small_table
-from tallyhouse.storage import loads
+from tallyhouse.storage import files, loads, upkeep
 from tallyhouse.storage.loads import LoadStore, Table
-from tallyhouse.storage.warehouse import scratch_folder
+from tallyhouse.storage.warehouse import keeping_only_result, materialize, scratch_folder
+from tests.failures import stopped_at_load
 
 SCHEMA = "key string, total bigint, first string, last string"
 JOURNAL = Table("journal", SCHEMA)
@@ -46,6 +48,14 @@ def test_only_a_local_session_may_lack_a_shared_folder():
         scratch_folder(fake_session("spark://host:7077", None))
 
 
+def test_only_the_steps_within_a_function_are_freed(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", str(tmp_path))
+    given = materialize(spark.range(3))
+    result = keeping_only_result(lambda rows: materialize(materialize(rows).where("id > 0")))(given)
+    assert (given.count(), result.count(), len([*tmp_path.glob("*/*/rows")])) == (3, 2, 2)
+
+
 def test_replacing_a_table_spares_its_neighbours(spark, warehouse, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     warehouse.replace("other", spark.range(2))
@@ -70,10 +80,13 @@ def test_upserts_sum_keep_and_overwrite(warehouse, monkeypatch, small_table_byte
         ("b", 5, None, None),
     }
     assert store.warehouse.read("totals/load_no=3").count() == 2
+    assert bool(store.buckets_of(TOTALS)) == (small_table_bytes == 0)
     assert store.figures("keys int").collect() == [(3,), (2,), (2,)]
 
 
-def test_change_sets_do_not_pile_up(warehouse, monkeypatch):
+@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
+def test_change_sets_do_not_pile_up(warehouse, monkeypatch, small_table_bytes):
+    monkeypatch.setattr(loads, "SMALL_TABLE_BYTES", small_table_bytes)
     monkeypatch.setattr(loads, "MAX_CHANGE_SETS", 2)
     store = LoadStore(warehouse, "books")
     for number in range(5):
@@ -94,7 +107,7 @@ def test_only_small_appends_are_merged(spark, warehouse, monkeypatch, small_byte
         assert load.append(JOURNAL, small_table(spark, [row], SCHEMA)).collect() == [row]
 
     for row in rows:
-        store.apply(store.next_name("entry"), add, row)
+        store.apply(None, add, row)
     assert len(store.loads_of(JOURNAL)) == folders
     assert sorted(store.read(JOURNAL).collect()) == rows
 
@@ -121,15 +134,57 @@ def test_a_half_written_ledger_entry_is_ignored(warehouse):
     assert store.apply("1", book, {"a": 1}, "one")
 
 
-def test_keys_of_loads_older_than_the_memory_are_forgotten(spark, warehouse, monkeypatch):
-    store = LoadStore(warehouse, "books", memory=timedelta(seconds=100))
-    for now, key in ((1000, "old"), (1101, "recent")):
-        monkeypatch.setattr(loads, "time", SimpleNamespace(time=lambda now=now: now))
-        store.apply(key, book, {key: 1}, key)
-    asked = small_table(spark, [("old",), ("recent",)], "key string")
-    assert store.known_keys(JOURNAL, asked).collect() == [("recent",)]
-    assert store.read(JOURNAL).count() == 2
-    assert LoadStore(warehouse, "books").known_keys(JOURNAL, asked).count() == 2
+def test_opening_a_store_reads_one_entry_of_its_ledger(warehouse):
+    store = LoadStore(warehouse, "books")
+    for number in range(21):
+        store.apply(f"{number:02}", lambda load: load.mark(seen=load.number))
+    with patch.object(files, "read_text", wraps=files.read_text) as read:
+        reopened = LoadStore(warehouse, "books")
+    assert (read.call_count, reopened.marks["seen"]) == (1, 21)
+    assert [reopened.has_finished(name) for name in ("03", "035", "20", "21")] == [True, False] * 2
+
+
+def test_contents_differ_by_values_nulls_and_copies_but_not_by_order(spark):
+    def content(*rows):
+        return content_of(small_table(spark, rows, "a string, b string"))
+
+    x, y = ("x", None), (None, "x")
+    assert content(x, y) == content(y, x)
+    assert len({content(x, y), content(x, x), content(y, y), content()}) == 4
+
+
+def test_upkeep_leaves_plain_readers_the_current_rows_through_any_stop(spark, warehouse):
+    def current():
+        store = LoadStore(warehouse, "books")
+        return [sorted(store.read(table).collect()) for table in (JOURNAL, TOTALS)]
+
+    for name in "12":
+        LoadStore(warehouse, "books").apply(name, book, {"a": 1, name: 1}, name)
+    with pytest.raises(InterruptedError):
+        LoadStore(warehouse, "books").apply("3", book_and_die, {"a": 10}, "3")
+    expected = current()
+    for recorded in (False, True):
+        with stopped_at_load(3, recorded=recorded):
+            upkeep.keep_up(spark, warehouse.root, "books")
+        assert current() == expected
+    for rows_before in ([5, 3 + 4], [4, 3]):
+        report = upkeep.keep_up(spark, warehouse.root, "books").orderBy("table_name")
+        assert report.select("rows_before", "rows_after").collect() == [*zip(rows_before, [4, 3])]
+        plain = (warehouse.read(f"books/{name}").drop("load_no") for name in ("journal", "totals"))
+        assert [sorted(rows.collect()) for rows in plain] == current() == expected
+
+    store = LoadStore(warehouse, "books")
+    assert not store.apply("2", book, {"a": 1}, "2") and store.apply("3", book, {"a": 10}, "3")
+    assert store.read(TOTALS).where("key = 'a'").collect() == [("a", 12, "1", "3")]
+
+
+def test_a_fold_that_changes_rows_never_takes_over(spark, warehouse, monkeypatch):
+    for name in "12":
+        LoadStore(warehouse, "books").apply(name, book, {name: 1}, name)
+    monkeypatch.setattr(Table, "conform", lambda _, rows: rows.replace("1", "one"))
+    with pytest.raises(QualityGateFailed, match="folding totals"):
+        upkeep.keep_up(spark, warehouse.root, "books")
+    assert LoadStore(warehouse, "books").loads_of(TOTALS) == [1, 2]
 
 
 def test_a_load_cannot_overwrite_its_own_rows(warehouse):
