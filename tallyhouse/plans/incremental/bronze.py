@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import salt
-from tallyhouse.functions.times import month_name, run_time
+from tallyhouse.functions.times import month_name
 from tallyhouse.operators import hot_keys
 from tallyhouse.operators.layout import file_sizes, pack_into_files
 from tallyhouse.operators.quality import QualityGateFailed
-from tallyhouse.plans.medallion.layers import with_audit_columns
+from tallyhouse.plans.medallion.layers import Stamp
 from tallyhouse.session import parallelism
 from tallyhouse.sources.literals import small_table
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.storage.loads import Load, LoadRecord, LoadStore, Table
+from tallyhouse.storage.loads import Load, LoadStore, Table
+from tallyhouse.storage.upkeep import retire
 from tallyhouse.storage.warehouse import materialize
 
 BRONZE = Table(
@@ -22,12 +23,11 @@ BRONZE = Table(
 )
 
 _MONTH_DAYS = 31
-_COMPACTED = "compacted_files"
 
 
-def append_events(load: Load, raw: DataFrame) -> DataFrame:
+def append_events(load: Load, raw: DataFrame, stamp: Stamp | None = None) -> DataFrame:
     """Add a load's rows unchanged, with audit columns, and return them as stored."""
-    rows = with_audit_columns(raw, run_time())
+    rows = (stamp or Stamp.of()).on(raw, "ingested_at")
     return load.append(BRONZE, rows.withColumn("arrival_month", month_name(F.col("arrived_at"))))
 
 
@@ -45,17 +45,20 @@ def compact(store: LoadStore, max_rows: int) -> None:
     """Rewrite what was loaded since the last compaction into the fewest files per month.
 
     No file gets more than ``max_rows`` rows. The old files stay in use until the new ones are
-    complete and hold the same number of rows.
+    complete and hold the same number of rows, and are then retired from the table's folder.
     """
-    if loose := [record for record in store.loads_of(BRONZE) if _COMPACTED not in record.figures]:
-        store.apply(store.next_name("compaction"), _rewrite, loose, max_rows)
+    loads, last = store.loads_of(BRONZE), store.marks.get("last_compaction", 0)
+    if loose := [number for number in loads if number > last]:
+        continued = F.col("arrival_month").isin(*store.marks.get("compacted_files", {}))
+        if last in loads and not store.versions(BRONZE, loose).where(continued).isEmpty():
+            loose.append(last)
+        store.apply(None, _rewrite, loose, max_rows)
+    retire(store, BRONZE)
 
 
 def compacted_files(store: LoadStore) -> DataFrame:
     """Per month: how many files its last compaction found and how many it left."""
-    months = {}
-    for record in store.finished:
-        months.update(record.figures.get(_COMPACTED, {}))
+    months = store.marks.get("compacted_files", {})
     rows = ((month, *counts) for month, counts in months.items())
     schema = "arrival_month string, files_before bigint, files_after bigint"
     return small_table(store.spark, rows, schema)
@@ -87,7 +90,7 @@ def contents_by_month(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite(load: Load, loose: list[LoadRecord], max_rows: int) -> None:
+def _rewrite(load: Load, loose: list[int], max_rows: int) -> None:
     stored = load.store.versions(BRONZE, loose)
     sizes = materialize(file_sizes(stored, "arrival_month"))
     packed = pack_into_files(stored, sizes, "arrival_month", max_rows)
@@ -97,7 +100,9 @@ def _rewrite(load: Load, loose: list[LoadRecord], max_rows: int) -> None:
     if rows_after != rows_before:
         raise QualityGateFailed(f"compaction turned {rows_before} rows into {rows_after}")
     months = {month: (files, files_after[month]) for month, files in files_before.items()}
-    load.report(**{_COMPACTED: months})
+    earlier = load.store.marks.get("compacted_files", {})
+    load.mark(compacted_files=earlier | months, last_compaction=load.number)
+    load.report(compacted_files=months)
 
 
 def _rows_and_files(sizes: DataFrame) -> tuple[dict[str, int], dict[str, int]]:

@@ -1,12 +1,17 @@
-"""Feeding a table of arrivals to a store in loads of whole calendar months."""
+"""Feeding a table of arrivals to a store, in arrival order and at most one month per step.
+
+A month may be fed while it is still growing. Each run then takes the rows that have come since.
+"""
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_name, month_start
+from tallyhouse.functions.hashing import content_digest
+from tallyhouse.functions.times import month_name, month_start, wall_clock
 from tallyhouse.session import default_settings
 from tallyhouse.storage.loads import Load, LoadStore, Step
 
@@ -16,12 +21,26 @@ _SCAN_TASKS_PER_CORE = 4
 
 
 class Month(NamedTuple):
-    """A month, ``yyyy-MM``, with the number of its arrivals and the range of their ids."""
+    """The waiting arrivals of a month, ``yyyy-MM``: those ``after`` a time and id, if given."""
 
     name: str
     row_count: int
+    digest: int
     lowest_id: int
     highest_id: int
+    latest: str
+    loaded_rows: int
+    after: Sequence | None
+
+    @property
+    def load_name(self) -> str:
+        """The month, and for a load that continues it, how many of its rows came before."""
+        return f"{self.name}+{self.loaded_rows:018d}" if self.loaded_rows else self.name
+
+
+def month_of(load: Load) -> Column:
+    """The month after which a load is named; for a load that wasn't fed here, its whole name."""
+    return F.lit(load.name and load.name.partition("+")[0]).cast("string")
 
 
 def feed_monthly(store: LoadStore, raw: DataFrame, step: Step) -> None:
@@ -35,47 +54,78 @@ def catch_up(store: LoadStore, raw: DataFrame, step: Step) -> None:
     load_months(store, raw, pending_months(store, raw), step)
 
 
-def pending_months(store: LoadStore, raw: DataFrame) -> list[Month]:
-    """The months of ``arrived_at`` that the store hasn't loaded yet, oldest first.
+def pending_months(store: LoadStore, raw: DataFrame, until: datetime | None = None) -> list[Month]:
+    """The rows that arrived after all loaded ones, and by ``until``, per month and oldest first.
 
-    A month is loaded once, so it must be complete. Rather than skip rows unnoticed or apply them
-    out of order, this fails if the rows up to the last loaded month have changed in number.
+    Rather than skip rows unnoticed or apply them out of order, this fails if ``raw`` has earlier
+    rows of a month that aren't exactly the loaded ones. It need not have those at all.
     """
-    loaded = {}
-    for record in store.finished:
-        loaded.update(record.figures.get("months", {}))
-    sizes = raw.groupBy(month_start(F.col("arrived_at")).alias("month")).agg(
-        F.count("*"), F.min("arrival_id"), F.max("arrival_id")
+    loaded, after = store.marks.get("months", {}), store.marks.get("last_arrival")
+    is_new = _follows(after)
+    due = raw if until is None else raw.where(~is_new | (F.col("arrived_at") <= wall_clock(until)))
+    groups = due.groupBy(month_start(F.col("arrived_at")).alias("month"), is_new.alias("is_new"))
+    sizes = groups.agg(
+        F.count("*"),
+        content_digest(raw.columns),
+        F.min("arrival_id"),
+        F.max("arrival_id"),
+        F.max("arrived_at").cast("string"),
     )
     named = sizes.withColumn("month", month_name(F.col("month")))
-    months, last_loaded = sorted(Month(*row) for row in named.collect()), max(loaded, default="")
-    for name, row_count, *_ in months:
-        if name <= last_loaded and row_count != (before := loaded.get(name, 0)):
-            raise ValueError(f"{name} was loaded with {before} rows and now has {row_count}")
-    return [month for month in months if month.name > last_loaded]
-
-
-def load_months(store: LoadStore, raw: DataFrame, months: Sequence[Month], step: Step) -> None:
-    """Apply ``step`` to the rows of some months, if any, as one load named after the last."""
-    if not months:
+    months = []
+    for name, new, row_count, digest, *extent in sorted(named.collect()):
+        rows_before, digest_before = loaded.get(name, (0, 0))
+        if new:
+            months.append(Month(name, row_count, int(digest), *extent, rows_before, after))
+        elif (row_count, digest) != (rows_before, digest_before):
+            raise ValueError(f"{name} was loaded with {rows_before} rows, not these {row_count}")
+    return months
+
+
+def load_months(
+    store: LoadStore, raw: DataFrame, months: Sequence[Month], step: Step, name: str | None = None
+) -> None:
+    """Apply ``step`` to the rows of some months as one load, by default named after the last.
+
+    Without months there is a load, an empty one, only if it has a ``name``.
+    """
+    if not months and not name:
         return
 
     def noted_step(load: Load) -> None:
-        load.report(months={month.name: month.row_count for month in months})
+        loaded = dict(store.marks.get("months", {}))
+        for month in months:
+            row_count, digest = loaded.get(month.name, (0, 0))
+            loaded[month.name] = row_count + month.row_count, digest + month.digest
+            load.mark(months=loaded, last_arrival=(month.latest, month.highest_id))
+        load.report(offered_rows=sum(month.row_count for month in months))
         step(load, rows_of(raw, months))
 
     scan_tasks = _SCAN_TASKS_PER_CORE * store.spark.sparkContext.defaultParallelism
     with default_settings(store.spark, {"spark.sql.files.minPartitionNum": str(scan_tasks)}):
-        store.apply(months[-1].name, noted_step)
+        store.apply(name or months[-1].load_name, noted_step)
 
 
 def rows_of(raw: DataFrame, months: Sequence[Month]) -> DataFrame:
-    """The rows that arrived in some months.
+    """The waiting rows of consecutive months.
 
     Spark doesn't hand filters on zoneless times to Parquet. The range of ids changes no result, but
     lets the scan skip the row groups of other months wherever ids follow the order of arrival.
     """
+    if not months:
+        return raw.limit(0)
     lowest, highest = min(m.lowest_id for m in months), max(m.highest_id for m in months)
-    starts = [F.lit(f"{month.name}-01").cast("date") for month in months]
-    in_range = F.col("arrival_id").between(lowest, highest)
-    return raw.where(in_range & month_start(F.col("arrived_at")).isin(starts))
+    first, last = map(_time, (f"{months[0].name}-01", months[-1].latest))
+    in_time = F.col("arrived_at").between(first, last) & _follows(months[0].after)
+    return raw.where(F.col("arrival_id").between(lowest, highest) & in_time)
+
+
+def _follows(arrival: Sequence | None) -> Column:
+    if arrival is None:
+        return F.lit(True)
+    moment, is_later_id = _time(arrival[0]), F.col("arrival_id") > arrival[1]
+    return (F.col("arrived_at") > moment) | ((F.col("arrived_at") == moment) & is_later_id)
+
+
+def _time(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

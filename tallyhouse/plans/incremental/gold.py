@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, sum_where
+from tallyhouse.plans.incremental.feed import month_of
 from tallyhouse.plans.incremental.silver import insert_unseen, seen_events
 from tallyhouse.plans.medallion.gold import product_totals
 from tallyhouse.plans.medallion.layers import is_purchase, is_refund, valid_rows
@@ -11,6 +12,14 @@ from tallyhouse.session import parallelism
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.storage.loads import Load, LoadStore, Table
 
+# Users with refunds only are kept as well, since their first purchase may be still to come.
+USER_TOTALS = Table(
+    "gold_users",
+    f"user_id string, total_purchases {TOTAL}, purchase_count bigint, total_refunds {TOTAL}, "
+    f"refund_count bigint, net_spend {TOTAL}",
+    keys=("user_id",),
+    summed=("total_purchases", "purchase_count", "total_refunds", "refund_count", "net_spend"),
+)
 PRODUCT_TOTALS = Table(
     "gold_products",
     f"product string, total_revenue {TOTAL}, order_count bigint, purchase_events bigint, "
@@ -31,7 +40,7 @@ _GOLD_DAILY_SCHEMA = f"{_DAY_SCHEMA}, last_load string, last_added bigint"
 def upsert_products(load: Load, raw: DataFrame) -> None:
     """Add the load's new purchases to the stored product totals."""
     new = insert_unseen(load, valid_rows(raw), seen_events("event_type", "product", "amount"))
-    additions = product_totals(new).withColumn("last_load", F.lit(load.name))
+    additions = product_totals(new).withColumn("last_load", month_of(load))
     load.upsert(PRODUCT_TOTALS, additions, source=new)
 
 
@@ -57,7 +66,7 @@ def restate_days(load: Load, raw: DataFrame) -> None:
 
 def daily_gold(store: LoadStore) -> DataFrame:
     """The stored days, with what the last load did to each: ``new``, ``restated`` or nothing."""
-    last_load = store.finished[-1].name if store.finished else None
+    last_load = store.marks.get("last_name")
     if store.warehouse.exists(GOLD_DAILY):
         days = store.warehouse.read(GOLD_DAILY, _GOLD_DAILY_SCHEMA)
     else:

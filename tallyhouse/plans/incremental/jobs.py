@@ -3,14 +3,23 @@
 Run again with the same ``output_dir``, each of them carries on after its last finished load.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.plans.incremental import bronze, feed, gold, repair, silver
+from tallyhouse.operators.reuse import run_together
+from tallyhouse.plans.incremental import bronze, feed, gold, repair, rollback, schedule, silver
 from tallyhouse.plans.medallion.gold import product_performance
+from tallyhouse.plans.medallion.layers import Stamp
+from tallyhouse.sources.literals import small_table
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.loads import LoadStore
+from tallyhouse.storage import upkeep
+from tallyhouse.storage.loads import Load, LoadStore
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -50,7 +59,7 @@ def silver_correction_upsert(
     """Keep the current state of each event, letting a valid resend overwrite what is stored."""
     store = LoadStore(Warehouse(spark, output_dir), "corrected_silver")
     feed.feed_monthly(store, read_table(spark, data_dir, "raw_events"), silver.upsert_corrections)
-    return money_as_doubles(store.read(silver.CURRENT_EVENTS))
+    return money_as_doubles(store.read(silver.CURRENT_EVENTS).drop("first_load_no", "last_load_no"))
 
 
 def quarantine_replay(
@@ -59,7 +68,7 @@ def quarantine_replay(
     """Repair quarantined events, merge the recovered ones into silver and report each outcome."""
     store = LoadStore(Warehouse(spark, output_dir), "repaired_silver")
     feed.catch_up(store, read_table(spark, data_dir, "raw_events"), silver.merge_events)
-    store.apply(store.next_name("replay"), repair.replay_quarantine)
+    store.apply(None, repair.replay_quarantine)
     return money_as_doubles(store.read(repair.OUTCOMES))
 
 
@@ -83,3 +92,90 @@ def gold_daily_restatement(
     feed.load_months(store, raw, months[:-1], gold.restate_days)
     feed.load_months(store, raw, months[-1:], gold.restate_days)
     return money_as_doubles(gold.daily_gold(store))
+
+
+def medallion_scheduled_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    runs: Sequence[tuple[datetime | str, str]] = (),
+) -> DataFrame:
+    """Make a series of scheduled runs, each taking only new arrivals, and account for each.
+
+    ``runs`` are pairs of ``as_of`` and version. By default there are three in mid-February 2025 and
+    one of the next version that takes the rest.
+    """
+    folder = Warehouse(spark, output_dir).root
+    runs = runs or [
+        *((as_of, "1.0.0") for as_of in ("2025-02-15", "2025-02-16", "2025-02-16 12:00")),
+        (max(datetime(2025, 5, 1), _latest_arrival(spark, data_dir)), "1.1.0"),
+    ]
+    for as_of, version in runs:
+        accounts = schedule.run_scheduled(spark, data_dir, folder, as_of, version)
+    numbers = enumerate((Stamp.of(as_of).as_of for as_of, _ in runs), start=1)
+    numbered = small_table(spark, numbers, "run_no int, as_of timestamp_ntz")
+    return numbered.join(accounts, "as_of").select(
+        *("run_no", "as_of", "job_version"),
+        *("bronze_rows", "quarantined_rows", "duplicate_rows", "silver_rows"),
+        *("gold_users", "net_spend", "gold_products", "total_revenue"),
+    )
+
+
+def medallion_file_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source_files: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store all layers, withdraw some files from silver and gold, and show the effect per user.
+
+    By default, the largest file of each month is withdrawn.
+    """
+    folder = Warehouse(spark, output_dir).root
+    schedule.run_scheduled(spark, data_dir, folder, _latest_arrival(spark, data_dir), min_rows=0)
+    if source_files is None:
+        source_files = rollback.largest_file_per_month(read_table(spark, data_dir, "raw_events"))
+    return money_as_doubles(rollback.withdraw_files(spark, folder, source_files))
+
+
+def stored_table_upkeep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load three tables with upkeep around the last month, then count them as outsiders would."""
+    warehouse, name = Warehouse(spark, output_dir), "kept_up"
+    raw = read_table(spark, data_dir, "raw_events")
+    months = feed.pending_months(LoadStore(warehouse, name), raw)
+    for some in (months[:-1], months[-1:]):
+        for month in some:
+            feed.load_months(LoadStore(warehouse, name), raw, [month], _feed_three_tables)
+        upkeep.keep_up(spark, warehouse.root, name)
+    store, counts = LoadStore(warehouse, name), []
+    for table, month, key, money in (
+        (bronze.BRONZE, "arrival_month", "arrival_id", F.lit(None)),
+        (silver.CURRENT_EVENTS, "last_load", "event_id", F.col("amount")),
+        (gold.PRODUCT_TOTALS, "last_load", "product", F.col("total_revenue")),
+    ):
+        groups = F.lit(table.name).alias("table_name"), F.col(month).alias("load_month")
+        figures = (
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(key)).alias("key_count"),
+            F.sum(money.cast(TOTAL)).alias("amount_total"),
+        )
+        counts.append(upkeep.read_plainly(store, table).groupBy(*groups).agg(*figures))
+    return money_as_doubles(reduce(DataFrame.unionByName, counts))
+
+
+def _feed_three_tables(load: Load, raw: DataFrame) -> None:
+    run_together(
+        load.store.spark,
+        lambda: bronze.append_events(load, raw),
+        lambda: silver.upsert_corrections(load, raw),
+        lambda: gold.upsert_products(load, raw),
+    )
+
+
+def _latest_arrival(spark: SparkSession, data_dir: str) -> datetime:
+    raw = read_table(spark, data_dir, "raw_events")
+    return raw.agg(F.max("arrived_at")).first()[0] or datetime(1970, 1, 1)

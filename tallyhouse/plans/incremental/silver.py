@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import hash_first
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.functions.times import run_time
+from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.operators.dedupe import first_per_new_key
 from tallyhouse.operators.reuse import run_together
+from tallyhouse.plans.incremental.feed import month_of
 from tallyhouse.plans.medallion import layers
+from tallyhouse.plans.medallion.layers import Stamp
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.loads import Load, Table
 
@@ -19,49 +21,66 @@ EVENT_SCHEMA = (
 )
 ARRIVAL_SCHEMA = f"{EVENT_SCHEMA}, source_file string, arrived_at timestamp_ntz"
 
-SILVER = Table("silver", f"{ARRIVAL_SCHEMA}, load_name string, cleaned_at timestamp_ntz")
+SILVER = Table(
+    "silver",
+    f"{ARRIVAL_SCHEMA}, load_name string, cleaned_at timestamp_ntz, job_version string",
+    found_by=("event_id",),
+)
 QUARANTINE = Table(
-    "quarantine", f"{SCHEMAS['raw_events']}, rejection_reason string, quarantined_at timestamp_ntz"
+    "quarantine",
+    f"{SCHEMAS['raw_events']}, rejection_reason string, quarantined_at timestamp_ntz, "
+    "job_version string",
 )
 CURRENT_EVENTS = Table(
     "current_events",
-    f"{EVENT_SCHEMA}, first_load string, last_load string, delivery_count bigint",
+    f"{EVENT_SCHEMA}, first_load string, last_load string, delivery_count bigint, "
+    "first_load_no bigint, last_load_no bigint",
     keys=("event_id",),
     summed=("delivery_count",),
-    kept=("first_load",),
+    kept=("first_load", "first_load_no"),
 )
 
 
 def seen_events(*columns: str) -> Table:
     """A silver table with just the id and the named columns, for a job that needs no more."""
     wanted = [SILVER.columns[name] for name in ("event_id", *columns)]
-    return Table("seen_events", ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in wanted))
+    schema = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in wanted)
+    return Table("seen_events", schema, found_by=SILVER.found_by)
+
+
+def arrival_span(rows: DataFrame) -> range:
+    """The seconds, counted from 1970, from the first ``arrived_at`` to the last."""
+    ends = (epoch_seconds(extreme("arrived_at")) for extreme in (F.min, F.max))
+    first, last = rows.agg(*map(F.zeroifnull, ends)).first()
+    return range(first, last + 1)
 
 
-def insert_unseen(load: Load, valid: DataFrame, table: Table = SILVER) -> DataFrame:
+def insert_unseen(
+    load: Load, valid: DataFrame, table: Table = SILVER, stamp: Stamp | None = None
+) -> DataFrame:
     """Of typed, valid rows, add the first of each event that the table lacks, and return those."""
-    known = load.store.known_keys(table, valid.select("event_id"))
+    known = load.store.versions(table, _remembered(load, valid, table), valid.select("event_id"))
     events = first_per_new_key(valid, known, ["event_id"], layers.ARRIVAL_ORDER)
-    stamps = {"load_name": F.lit(load.name), "cleaned_at": run_time()}
-    return load.append(table, events.withColumns(stamps))
+    stamped = (stamp or Stamp.of()).on(events, "cleaned_at")
+    return load.append(table, stamped.withColumn("load_name", month_of(load)))
 
 
-def quarantine_invalid(load: Load, screened: DataFrame) -> DataFrame:
+def quarantine_invalid(load: Load, screened: DataFrame, stamp: Stamp | None = None) -> DataFrame:
     """Add the rejected ones of screened rows to the quarantine, and return those."""
-    return load.append(QUARANTINE, layers.rejected(screened, run_time()))
+    return load.append(QUARANTINE, layers.rejected(screened, stamp or Stamp.of()))
 
 
-def merge_events(load: Load, raw: DataFrame) -> DataFrame:
+def merge_events(load: Load, raw: DataFrame, stamp: Stamp | None = None) -> DataFrame:
     """Quarantine bad rows, insert unseen events and report on every row; return the new events."""
-    screened, spark = layers.screen(raw), load.store.spark
-    new, quarantined, delivered = run_together(
-        spark,
-        lambda: insert_unseen(load, layers.accepted(screened)),
-        lambda: quarantine_invalid(load, screened).count(),
-        raw.count,
+    screened, stamp = layers.screen(raw), stamp or Stamp.of()
+    new, quarantined = run_together(
+        load.store.spark,
+        lambda: insert_unseen(load, layers.accepted(screened), SILVER, stamp),
+        lambda: quarantine_invalid(load, screened, stamp).count(),
     )
-    inserted = new.count()
-    duplicates = delivered - quarantined - inserted
+    # The feed has counted its rows already, and written ones are counted from their files' footers.
+    offered, inserted = load.figures.get("offered_rows") or raw.count(), new.count()
+    duplicates = offered - quarantined - inserted
     load.report(quarantined_rows=quarantined, duplicate_rows=duplicates, inserted_rows=inserted)
     return new
 
@@ -75,11 +94,24 @@ def upsert_corrections(load: Load, raw: DataFrame) -> None:
         .groupBy(*hash_first(["event_id"]))
         .agg(last.alias("last"), F.count("*").alias("delivery_count"))
         .select("event_id", "last.*", "delivery_count")
-        .withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(load.name)))
+        .withColumns(dict.fromkeys(["first_load", "last_load"], month_of(load)))
+        .withColumns(dict.fromkeys(["first_load_no", "last_load_no"], F.lit(load.number)))
     )
-    is_insert = F.col("first_load") == load.name
+    is_insert = F.col("first_load_no") == load.number
     counts = load.upsert(CURRENT_EVENTS, latest, source=raw).agg(
         F.count_if(is_insert).alias("inserted_rows"),
-        F.count_if(~is_insert & (F.col("last_load") == load.name)).alias("updated_rows"),
+        F.count_if(~is_insert & (F.col("last_load_no") == load.number)).alias("updated_rows"),
     )
     load.report(**counts.first().asDict())
+
+
+def _remembered(load: Load, arrivals: DataFrame, table: Table) -> list[int]:
+    """The loads that may hold an event from within the store's memory before these arrivals."""
+    store, loads = load.store, load.store.loads_of(table)
+    if store.memory is None:
+        return loads
+    span = arrival_span(arrivals)
+    newest = {number: end for number, end in store.marks.get("arrived_by", []) if number in loads}
+    load.mark(arrived_by=[*newest.items(), (load.number, max([span[-1], *newest.values()]))])
+    since = span.start - store.memory.total_seconds()
+    return [number for number in loads if newest.get(number, since) >= since]

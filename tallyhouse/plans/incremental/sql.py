@@ -62,3 +62,59 @@ SELECT *, CASE added_events WHEN 0 THEN 'untouched' WHEN event_count THEN 'new'
     AS day_status
 FROM days
 """
+
+ACCOUNTS_OF_FOUR_RUNS = f"""{LAYERS}, runs(run_no, as_of, job_version) AS (
+    VALUES (1, TIMESTAMP '2025-02-15', '1.0.0'), (2, TIMESTAMP '2025-02-16', '1.0.0'),
+        (3, TIMESTAMP '2025-02-16 12:00:00', '1.0.0')
+    UNION ALL SELECT 4, greatest(TIMESTAMP '2025-05-01', max(arrived_at)), '1.1.0' FROM raw_events
+), taken AS (
+    SELECT (SELECT min(run_no) FROM runs WHERE as_of >= s.arrived_at) AS run_no, reason, copy_no
+    FROM screened s LEFT JOIN valid USING (arrival_id)
+), gated AS (
+    SELECT * FROM runs JOIN silver ON arrived_at <= as_of
+    QUALIFY count(*) OVER (PARTITION BY run_no) >= 5
+), buyers AS (
+    SELECT run_no, sum(CASE WHEN event_type = 'purchase' THEN amount
+        WHEN event_type = 'refund' AND user_id IS NOT NULL THEN -amount END) AS money
+    FROM gated GROUP BY run_no, user_id HAVING bool_or(event_type = 'purchase')
+), sold AS (
+    SELECT run_no, sum(amount) AS money FROM gated WHERE event_type = 'purchase'
+    GROUP BY run_no, product
+)
+SELECT r.*, count(t.run_no) AS bronze_rows, count(reason) AS quarantined_rows,
+    count(*) FILTER (copy_no > 1) AS duplicate_rows, count(*) FILTER (copy_no = 1) AS silver_rows,
+    (SELECT count(*) FROM buyers WHERE run_no = r.run_no) AS gold_users,
+    (SELECT coalesce(sum(money), 0)::DOUBLE FROM buyers WHERE run_no = r.run_no) AS net_spend,
+    (SELECT count(*) FROM sold WHERE run_no = r.run_no) AS gold_products,
+    (SELECT coalesce(sum(money), 0)::DOUBLE FROM sold WHERE run_no = r.run_no) AS total_revenue
+FROM runs r LEFT JOIN taken t ON t.run_no = r.run_no GROUP BY r.run_no, as_of, job_version
+"""
+
+USERS_WITHOUT_LARGEST_FILES = f"""{LAYERS}, withdrawn AS (
+    SELECT source_file FROM typed GROUP BY load_month, source_file
+    QUALIFY row_number() OVER (PARTITION BY load_month ORDER BY count(*) DESC, source_file) = 1
+), remaining AS (
+    SELECT * FROM valid WHERE source_file NOT IN (FROM withdrawn)
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY copy_no) = 1
+), sides AS (
+    SELECT *, CASE WHEN event_type = 'purchase' THEN amount
+        WHEN event_type = 'refund' AND user_id IS NOT NULL THEN -amount END AS net
+    FROM (SELECT *, true AS was FROM silver UNION ALL SELECT *, false FROM remaining)
+)
+SELECT user_id, count(*) FILTER (source_file IN (FROM withdrawn)) AS withdrawn_events,
+    count(*) FILTER (copy_no > 1) AS restored_events,
+    CASE WHEN bool_or(was AND net > 0) THEN sum(net) FILTER (was) END::DOUBLE AS net_spend_before,
+    CASE WHEN bool_or(NOT was AND net > 0) THEN sum(net) FILTER (NOT was) END::DOUBLE
+        AS net_spend_after
+FROM sides GROUP BY 1
+"""
+
+CURRENT_ROWS_BY_MONTH = f"""
+SELECT table_name, load_month, count(*) AS row_count, count(*) AS key_count,
+    sum(money::DECIMAL(38, 2))::DOUBLE AS amount_total
+FROM (
+    SELECT 'bronze', strftime(arrived_at, '%Y-%m'), NULL FROM raw_events
+    UNION ALL SELECT 'current_events', last_load, amount FROM ({SILVER_CORRECTION_UPSERT})
+    UNION ALL SELECT 'gold_products', last_load, total_revenue FROM ({GOLD_PRODUCT_UPSERT})
+) AS stored(table_name, load_month, money) GROUP BY 1, 2
+"""

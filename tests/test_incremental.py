@@ -1,14 +1,22 @@
 import math
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.operators.quality import QualityGateFailed
-from tallyhouse.plans.incremental import bronze, feed, jobs, silver, sql
+from tallyhouse.plans.incremental import bronze, feed, jobs, rollback, schedule, silver, sql
+from tallyhouse.plans.medallion.layers import valid_rows
 from tallyhouse.plans.medallion.sql import QUARANTINE_WITHOUT_TIME
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.loads import LoadStore
-from tests.compare import assert_matches_sql, assert_same_rows, job_name, physical_plan
+from tallyhouse.storage.loads import Load, LoadStore
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    job_name,
+    physical_plan,
+    shuffled_rows,
+)
 from tests.failures import stopped_at_load
 from tests.tables import event, write_tables
 
@@ -19,6 +27,9 @@ JOBS = [
     (jobs.quarantine_replay, sql.QUARANTINE_REPLAY),
     (jobs.gold_product_upsert, sql.GOLD_PRODUCT_UPSERT),
     (jobs.gold_daily_restatement, sql.GOLD_DAILY_RESTATEMENT),
+    (jobs.medallion_scheduled_run, sql.ACCOUNTS_OF_FOUR_RUNS),
+    (jobs.medallion_file_rollback, sql.USERS_WITHOUT_LARGEST_FILES),
+    (jobs.stored_table_upkeep, sql.CURRENT_ROWS_BY_MONTH),
 ]
 
 JANUARY = [
@@ -57,7 +68,7 @@ def test_each_merge_accounts_for_its_rows(spark, two_months, warehouse):
     store = LoadStore(warehouse, "merged_silver")
     counts = store.figures("quarantined_rows int, duplicate_rows int, inserted_rows int")
     assert counts.collect() == [(2, 0, 2), (0, 1, 2)]
-    quarantine = store.read(silver.QUARANTINE).drop("arrived_at", "quarantined_at")
+    quarantine = store.read(silver.QUARANTINE).drop("arrived_at", "quarantined_at", "job_version")
     assert_matches_sql(quarantine, QUARANTINE_WITHOUT_TIME, two_months)
 
 
@@ -101,6 +112,66 @@ def test_rows_behind_the_last_load_are_refused(spark, tmp_path, warehouse, arriv
         jobs.bronze_monthly_append(spark, after, warehouse.root)
 
 
+def test_other_rows_of_the_same_number_are_refused(spark, tmp_path, warehouse):
+    before = write_tables(tmp_path / "before", raw_events=[event(1), event(2)])
+    after = write_tables(tmp_path / "after", raw_events=[event(1, amount="10.01"), event(2)])
+    jobs.silver_incremental_merge(spark, before, warehouse.root)
+    with pytest.raises(ValueError, match="loaded with 2 rows, not these 2"):
+        jobs.silver_incremental_merge(spark, after, warehouse.root)
+
+
+@pytest.mark.parametrize(("job", "expected"), [*JOBS[:3], JOBS[4]], ids=job_name)
+def test_a_month_may_grow_between_runs(spark, tmp_path, two_months, warehouse, job, expected):
+    for arrived in (2, 5):
+        so_far = write_tables(tmp_path / str(arrived), raw_events=(JANUARY + FEBRUARY)[:arrived])
+        job(spark, so_far, warehouse.root)
+    only_new = write_tables(tmp_path / "new", raw_events=FEBRUARY[1:])
+    for data_dir in (only_new, two_months):
+        assert_matches_sql(job(spark, data_dir, warehouse.root), expected, two_months)
+
+
+def test_a_load_shuffles_no_stored_ids_but_its_own(spark, tmp_path, warehouse, as_if_large):
+    history = [event(n, f"2025-0{1 + n // 1000}-05") for n in range(3000)]
+    data_dir = write_tables(tmp_path / "a", raw_events=history)
+    jobs.silver_incremental_merge(spark, data_dir, warehouse.root)
+    batch = write_tables(tmp_path / "b", raw_events=[event(n) for n in range(2990, 3010)])
+    load = Load(LoadStore(warehouse, "merged_silver"), "2025-04")
+    with patch.object(load, "append", lambda _, rows: rows):
+        new = silver.insert_unseen(load, valid_rows(read_table(spark, batch, "raw_events")))
+    assert "Bucketed: true" in physical_plan(new) and "Broadcast" not in physical_plan(new)
+    assert (shuffled_rows(new), new.count()) == (20 + 20 + 10, 10)
+
+
+def test_scheduled_runs_hold_back_gold_and_refuse_a_changed_past(spark, tmp_path, warehouse):
+    def run(name, events, as_of):
+        data_dir = write_tables(tmp_path / name, raw_events=events)
+        runs = schedule.run_scheduled(spark, data_dir, warehouse.root, as_of, name)
+        return runs.select("job_version", "silver_rows", "passed_gate", "net_spend").collect()
+
+    events = [event(n, f"2025-01-20 0{n}:00") for n in range(6)]
+    assert run("a", events, "2025-01-20 03:00") == [("a", 4, False, 0)]
+    assert run("b", events, "2025-01-20T10:00+01:00") == [("a", 4, False, 0), ("b", 2, True, 60)]
+    with pytest.raises(ValueError, match="as of 2025-01-20T09:00:00 has finished"):
+        run("c", [*events, event(7, "2025-01-20 07:00")], "2025-01-20 09:00")
+
+
+def test_a_withdrawn_file_gives_way_to_copies_and_stays_withdrawn(spark, tmp_path, warehouse):
+    def run(name, as_of, *events):
+        data_dir = write_tables(tmp_path / name, raw_events=events)
+        schedule.run_scheduled(spark, data_dir, warehouse.root, as_of, min_rows=0)
+
+    wrong = {"source_file": "wrong.csv", "user_id": "bob", "product": "pan"}
+    run("a", "2025-01-21", event(1, **wrong), event(2, event_id="e1", amount="4.00"), event(3))
+    effects = rollback.withdraw_files(spark, warehouse.root, ["wrong.csv", "unknown.csv"])
+    assert sorted(effects.collect()) == [("ann", 0, 1, 10, 14), ("bob", 1, 0, 10, None)]
+    run("b", "2025-01-23", event(4, "2025-01-22", **wrong), event(5, "2025-01-22"))
+    store = LoadStore(warehouse, schedule.STORE)
+    assert store.read(bronze.BRONZE).count() == 5
+    assert sorted(row.arrival_id for row in store.read(silver.SILVER).collect()) == [2, 3, 5]
+    assert store.read(schedule.PRODUCT_PERFORMANCE).collect() == [("kettle", 24, 3, 8.0)]
+    assert store.read(schedule.USER_SUMMARY).collect() == [("ann", 24, 3, 0, 0, 24)]
+
+
 def test_a_load_lets_the_scan_skip_other_months(spark, two_months, warehouse):
     raw = read_table(spark, two_months, "raw_events")
     _, february = feed.pending_months(LoadStore(warehouse, "loads"), raw)
@@ -119,6 +190,8 @@ def test_compaction_leaves_the_fewest_files_and_every_row(spark, any_dir, wareho
         assert month.files_after == math.ceil(month.row_count / limit)
     stored = LoadStore(warehouse, "compacted_bronze").read(bronze.BRONZE)
     assert_same_rows(stored.select(*raw.columns).collect(), raw.collect())
+    if warehouse.exists("compacted_bronze"):
+        assert warehouse.read("compacted_bronze/bronze").count() == raw.count()
 
 
 def test_a_compaction_that_loses_rows_never_takes_over(spark, two_months, warehouse, monkeypatch):
@@ -137,3 +210,11 @@ def test_compacted_months_are_not_rewritten(spark, tmp_path, two_months, warehou
 
     january = files_after_run(write_tables(tmp_path / "january", raw_events=JANUARY))
     assert january < files_after_run(two_months) == files_after_run(two_months)
+
+
+def test_a_month_that_grew_is_compacted_as_a_whole(spark, tmp_path, warehouse):
+    for arrived in (2, 4):
+        so_far = write_tables(tmp_path / str(arrived), raw_events=JANUARY[:arrived])
+        month = jobs.bronze_compaction(spark, so_far, warehouse.root).first()
+        stored = warehouse.read("compacted_bronze/bronze")
+        assert (month.row_count, month.files_after, len(stored.inputFiles())) == (arrived, 1, 1)
