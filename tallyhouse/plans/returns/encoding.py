@@ -1,5 +1,6 @@
 """Turning an order into the vector ``features``: indicators first, then the numbers."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,15 +15,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.returns.orders import (
-    CATEGORICALS,
-    NUMERICS,
-    most_frequent_first,
-    value_counts,
-)
+from tallyhouse.plans.returns.indexing import TableIndexer
+from tallyhouse.plans.returns.orders import CATEGORICALS, NUMERICS, value_counts, value_index
+from tallyhouse.storage.warehouse import materialize
+
+# Up to this many feature values are listed in a model. More are kept as tables and joined.
+MAX_LISTED_VALUES = 10_000
 
-# A model carries all its feature values to every executor, so their number is checked.
-MAX_FEATURE_VALUES = 200_000
+Indexer = StringIndexerModel | TableIndexer
 
 
 @dataclass(frozen=True)
@@ -46,17 +46,15 @@ def fit_encoder(orders: DataFrame, encoding: Encoding = STANDARDISED) -> Pipelin
 
     A feature's rarest value has no indicator and is all zeros, as is any value not seen here.
     """
-    indicators = _indicator_names(orders, encoding.categoricals)
-    indexes = [f"{feature}_index" for feature in indicators]
-    vectors = [f"{feature}_vector" for feature in indicators]
+    indexers = _fit_indexers(orders, encoding.categoricals)
+    indexes = [f"{feature}_index" for feature in indexers]
+    vectors = [f"{feature}_vector" for feature in indexers]
     stages = []
-    if indicators:
+    if indexers:
         # As ``feature=value``, even null and the empty string make a valid name for a slot.
-        named = ", ".join(f"concat_ws('=', '{f}', {f}) AS {f}_name" for f in indicators)
+        named = ", ".join(f"concat_ws('=', '{f}', {f}) AS {f}_name" for f in indexers)
         stages.append(SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__"))
-        for (feature, names), index in zip(indicators.items(), indexes, strict=True):
-            stages.append(StringIndexerModel.from_labels(names, f"{feature}_name", index, "keep"))
-        stages.append(OneHotEncoder(inputCols=indexes, outputCols=vectors))
+        stages += [*indexers.values(), OneHotEncoder(inputCols=indexes, outputCols=vectors)]
     rescaled = encoding.centre or encoding.scale
     assembled = "raw_features" if rescaled else "features"
     inputs = [*vectors, *NUMERICS]
@@ -67,26 +65,23 @@ def fit_encoder(orders: DataFrame, encoding: Encoding = STANDARDISED) -> Pipelin
     return Pipeline(stages=stages).fit(orders)
 
 
-def indicators_of(model: PipelineModel) -> dict[str, list[str]]:
-    """The names of each feature's indicators, for the features that have any."""
-    indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
-    return {stage.getInputCol().removesuffix("_name"): stage.labels for stage in indexers}
-
-
-def slot_names(model: PipelineModel) -> list[str]:
-    """The name of every slot of the vector, such as ``category=toys`` or ``order_amount``."""
-    return [*(name for names in indicators_of(model).values() for name in names), *NUMERICS]
+def indicator_slots(model: PipelineModel) -> Iterator[tuple[Indexer, range]]:
+    """The indexer of each feature that has indicators, and their slots in the vector."""
+    start = 0
+    for stage in model.stages:
+        if isinstance(stage, Indexer):
+            yield stage, range(start, start + _size(stage))
+            start += _size(stage)
 
 
 def with_slots(encoder: PipelineModel, orders: DataFrame) -> DataFrame:
     """Encode orders and add ``<feature>_slot``: where in the vector the indicator is, if any."""
-    slots = {f"{feature}_slot": F.lit(None).cast("int") for feature in CATEGORICALS}
-    offset = 0
-    for feature, names in indicators_of(encoder).items():
-        index = F.col(f"{feature}_index").cast("int")
-        slots[f"{feature}_slot"] = F.when(index < len(names), index + offset)
-        offset += len(names)
-    return encoder.transform(orders).withColumns(slots)
+    columns = {f"{feature}_slot": F.lit(None).cast("int") for feature in CATEGORICALS}
+    for indexer, slots in indicator_slots(encoder):
+        index = F.col(indexer.getOutputCol()).cast("int")
+        feature = indexer.getOutputCol().removesuffix("_index")
+        columns[f"{feature}_slot"] = F.when(index < len(slots), index + slots.start)
+    return encoder.transform(orders).withColumns(columns)
 
 
 def describe_vectors(encoded: DataFrame) -> DataFrame:
@@ -104,15 +99,26 @@ def describe_vectors(encoded: DataFrame) -> DataFrame:
     )
 
 
-def _indicator_names(orders: DataFrame, features: tuple[str, ...]) -> dict[str, list[str]]:
-    ranked = value_counts(orders, features).orderBy(*most_frequent_first())
-    named = ranked.select("feature", F.concat_ws("=", "feature", "feature_value"))
-    values = named.take(MAX_FEATURE_VALUES + 1)
-    if not values:
+def _fit_indexers(orders: DataFrame, features: tuple[str, ...]) -> dict[str, Indexer]:
+    """For each feature with more than one value, what numbers all of them but the rarest."""
+    name = F.concat_ws("=", "feature", "feature_value").alias("name")
+    ranked = value_counts(orders, features).orderBy(F.desc("order_count"), "feature_value")
+    listed = ranked.select("feature", name).take(MAX_LISTED_VALUES + 1)
+    if not listed:
         raise ValueError("there are no orders to learn from")
-    if len(values) > MAX_FEATURE_VALUES:
-        raise ValueError(f"{features} have more than {MAX_FEATURE_VALUES} values to encode")
-    names = {feature: [] for feature in features}
-    for feature, name in values:
-        names[feature].append(name)
-    return {feature: slots[:-1] for feature, slots in names.items() if len(slots) > 1}
+    table = value_index(orders, features) if len(listed) > MAX_LISTED_VALUES else None
+    indexers = {}
+    for feature in features:
+        columns = f"{feature}_name", f"{feature}_index"
+        if table is None:
+            names = [value.name for value in listed if value.feature == feature][:-1]
+            indexers[feature] = StringIndexerModel.from_labels(names, *columns, "keep")
+        else:
+            own = table.where((F.col("feature") == feature) & F.col("has_indicator"))
+            numbered = materialize(own.select(name, F.col("value_index").alias("index")))
+            indexers[feature] = TableIndexer.of(numbered, *columns)
+    return {feature: indexer for feature, indexer in indexers.items() if _size(indexer)}
+
+
+def _size(indexer: Indexer) -> int:
+    return indexer.size if isinstance(indexer, TableIndexer) else len(indexer.labels)

@@ -34,8 +34,8 @@ def evaluate(scores: DataFrame) -> Quality:
 
 
 def roc_area(scores: DataFrame, weight: str | None = None) -> float:
-    """The area under the ROC curve of ``probability``, drawn through about a thousand points."""
-    curve = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=LABEL)
+    """The area under the ROC curve of ``probability``, drawn through every distinct score."""
+    curve = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=LABEL, numBins=0)
     return (curve.setWeightCol(weight) if weight else curve).evaluate(scores)
 
 

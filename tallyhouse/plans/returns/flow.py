@@ -1,62 +1,91 @@
-"""Training, publishing and scoring, each with the tables that it leaves behind."""
+"""Training, publishing and scoring, each with the tables that it leaves behind.
+
+No model is published before its saved copy has been seen to give the scores that it gave.
+"""
 
 import logging
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import QualityGateFailed
-from tallyhouse.operators.reuse import run_together
 from tallyhouse.plans.returns import models, orders
-from tallyhouse.plans.returns.encoding import Encoding
-from tallyhouse.plans.returns.evaluation import Quality, evaluate
-from tallyhouse.sources.literals import small_table
+from tallyhouse.plans.returns.encoding import STANDARDISED, Encoding
+from tallyhouse.plans.returns.evaluation import Quality, evaluate, exact_auc
+from tallyhouse.plans.returns.registry import Candidate, Registry, load_model
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
-COEFFICIENT_SCHEMA = "feature string, coefficient double"
 
+@dataclass(frozen=True)
+class Settings:
+    """How the logistic model is fitted, and how orders are held out to test it."""
+
+    penalty: float = models.PENALTY
+    max_iterations: int = models.MAX_ITERATIONS
+    seed: int = orders.SEED
+    test_share: float = orders.TEST_SHARE
+
+    def classifier(self) -> Estimator:
+        return models.logistic(self.penalty, self.max_iterations)
+
+    def split(self, past: DataFrame) -> DataFrame:
+        return orders.with_split(orders.usable(past), self.seed, self.test_share)
 
-def assess(
-    warehouse: Warehouse, model: PipelineModel, split: DataFrame
-) -> tuple[DataFrame, Quality]:
-    """Store the scores of all split orders and measure the model on the test side."""
-    columns = ["order_id", "data_split", orders.LABEL, "probability", "prediction"]
-    scores = warehouse.replace("past_order_scores", models.score(model, split).select(*columns))
+
+def train_and_publish(
+    warehouse: Warehouse, split: DataFrame, classifier: Estimator, encoding: Encoding = STANDARDISED
+) -> tuple[Candidate, DataFrame]:
+    """Learn a model from the train side and publish it; return it and the stored scores."""
+    registry = Registry(warehouse.root)
+    candidate = registry.stage(models.fit_model(orders.side(split, "train"), classifier, encoding))
+    scores = _checked_scores(warehouse, candidate, split)
+    registry.decide(candidate)
+    return candidate, scores
+
+
+def assess(scores: DataFrame) -> tuple[DataFrame, Quality]:
+    """Measure stored scores on their test side, and add its ROC area to every row."""
     quality = evaluate(orders.side(scores, "test"))
     log.info("on the test orders: %s", quality)
     return scores.withColumn("test_auc", F.lit(quality.auc).cast("double")), quality
 
 
-def train_and_assess(
-    warehouse: Warehouse, split: DataFrame, classifier: Estimator, encoding: Encoding
-) -> tuple[DataFrame, Quality]:
-    """Learn a model from the train side, save it and :func:`assess` it."""
-    model = models.fit_model(orders.side(split, "train"), classifier, encoding)
-    models.save_model(model, warehouse.root)
-    return assess(warehouse, model, split)
-
-
-def publish(warehouse: Warehouse, model: PipelineModel, probe: DataFrame) -> PipelineModel:
-    """Save a logistic model and its coefficients, and return it as loaded from there.
+def attempt_promotion(
+    spark: SparkSession, data_dir: str, model_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Train a candidate, and publish it if no model is or it beats that on the same test orders.
 
-    Fails if the loaded model scores any of the ``probe`` orders differently.
+    Settings, ROC areas and the decision go to the folder's ledger. Returns each usable order with
+    its scores from the candidate and from the model that is published afterwards.
     """
-    weights = small_table(warehouse.spark, models.coefficients(model).items(), COEFFICIENT_SCHEMA)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace("coefficients", weights),
-        lambda: models.save_model(model, warehouse.root),
+    registry = Registry(model_dir)
+    split = settings.split(read_table(spark, data_dir, "return_orders"))
+    candidate = registry.stage(models.fit_model(orders.side(split, "train"), settings.classifier()))
+    _checked_scores(Warehouse(spark), candidate, orders.side(split, "test"))
+    scored = _with_probability(split, candidate.reloaded, "candidate_probability")
+    holder = registry.published()
+    contest = _with_probability(orders.side(scored, "test"), holder or candidate.reloaded, "holder")
+    areas = exact_auc(contest, ["candidate_probability", "holder"]).orderBy("feature")
+    auc, to_beat = (row.auc for row in areas.collect())
+    promoted = holder is None or (auc is not None and auc > to_beat)
+    figures = {"candidate_auc": auc, "published_auc": holder and to_beat, **asdict(settings)}
+    registry.decide(candidate, promoted, **figures)
+    log.info("the candidate is %s: %s", "promoted" if promoted else "refused", figures)
+    both = _with_probability(scored, registry.published(), "published_probability").select(
+        "order_id",
+        "data_split",
+        orders.LABEL,
+        "candidate_probability",
+        F.lit(auc).cast("double").alias("candidate_auc"),
+        F.lit(promoted).alias("promoted"),
+        "published_probability",
     )
-    reloaded = models.load_model(warehouse.root)
-    before = models.score(model, probe).select(*probe.columns, F.col("probability").alias("before"))
-    differs = ~F.col("probability").eqNullSafe(F.col("before"))
-    if count := models.score(reloaded, before).where(differs).count():
-        raise QualityGateFailed(f"the saved model scores {count} orders differently")
-    return reloaded
+    return materialize(both)
 
 
 def write_new_scores(warehouse: Warehouse, model: PipelineModel, new: DataFrame) -> DataFrame:
@@ -68,6 +97,21 @@ def write_new_scores(warehouse: Warehouse, model: PipelineModel, new: DataFrame)
 def score_with_saved_model(
     spark: SparkSession, model_dir: str, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score and store ``new_orders`` with a saved model. No training data is needed."""
+    """Score and store ``new_orders`` with the published model. No training data is needed."""
     new = read_table(spark, data_dir, "new_orders")
-    return write_new_scores(Warehouse(spark, output_dir), models.load_model(model_dir), new)
+    return write_new_scores(Warehouse(spark, output_dir), load_model(model_dir), new)
+
+
+def _checked_scores(warehouse: Warehouse, candidate: Candidate, split: DataFrame) -> DataFrame:
+    """Store the reloaded model's scores, comparing them with the fitted one's in the same pass."""
+    both = models.score(candidate.reloaded, _with_probability(split, candidate.fitted, "before"))
+    agrees = F.col("probability").eqNullSafe(F.col("before")).alias("reload_agrees")
+    columns = ["order_id", "data_split", orders.LABEL, "probability", "prediction", agrees]
+    scores = warehouse.replace("past_order_scores", both.select(*columns))
+    if count := scores.where("NOT reload_agrees").count():
+        raise QualityGateFailed(f"the saved model scores {count} orders differently")
+    return scores.drop("reload_agrees")
+
+
+def _with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    return models.score(model, rows).select(*rows.columns, F.col("probability").alias(name))

@@ -5,6 +5,7 @@ A job that saves its model puts it in ``output_dir``, next to its tables.
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,36 +22,65 @@ log = logging.getLogger(__name__)
 
 
 def return_model_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalty: float = models.PENALTY,
+    max_iterations: int = models.MAX_ITERATIONS,
+    seed: int = orders.SEED,
+    test_share: float = orders.TEST_SHARE,
 ) -> DataFrame:
     """Train the return model, save and reload it, test it on held-out orders and score new ones."""
     warehouse = Warehouse(spark, output_dir)
+    settings = flow.Settings(penalty, max_iterations, seed, test_share)
     past = read_table(spark, data_dir, "return_orders")
     new = read_table(spark, data_dir, "new_orders")
-    split = orders.with_split(orders.usable(past))
-    fitted, unusable = run_together(
+    (model, stored), unusable = run_together(
         spark,
-        lambda: models.fit_model(orders.side(split, "train"), models.logistic()),
-        lambda: past.count() - split.count(),
+        lambda: flow.train_and_publish(warehouse, settings.split(past), settings.classifier()),
+        lambda: past.agg(F.count("*") - F.count_if(orders.is_usable())).first()[0],
     )
     log.info("%d past orders are unusable", unusable)
-    models.log_fit(fitted)
-    model = flow.publish(warehouse, fitted, orders.side(split, "test"))
-    (scores, quality), _ = run_together(
+    models.log_fit(model.fitted)
+    (scores, quality), *_ = run_together(
         spark,
-        lambda: flow.assess(warehouse, model, split),
-        lambda: flow.write_new_scores(warehouse, model, new),
+        lambda: flow.assess(stored),
+        lambda: flow.write_new_scores(warehouse, model.reloaded, new),
+        lambda: warehouse.replace("coefficients", models.coefficients(spark, model.reloaded)),
     )
     return scores.withColumn("test_accuracy", F.lit(quality.accuracy).cast("double"))
 
 
 def score_new_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalty: float = models.PENALTY,
+    max_iterations: int = models.MAX_ITERATIONS,
 ) -> DataFrame:
     """Train on all usable orders, save the model and score every new order from the saved copy."""
-    folder = Warehouse(spark, output_dir).root
-    models.save_model(models.fit_model(_usable(spark, data_dir), models.logistic()), folder)
-    return flow.score_with_saved_model(spark, folder, data_dir, folder)
+    warehouse = Warehouse(spark, output_dir)
+    settings = flow.Settings(penalty, max_iterations, test_share=0)
+    past = settings.split(read_table(spark, data_dir, "return_orders"))
+    flow.train_and_publish(warehouse, past, settings.classifier())
+    return flow.score_with_saved_model(spark, warehouse.root, data_dir, warehouse.root)
+
+
+def return_model_promotion(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalties: Sequence[float] = (1, 0.1, 10),
+) -> DataFrame:
+    """Retrain with each penalty in turn, publishing only a candidate that beats the model."""
+    folder, attempts = Warehouse(spark, output_dir).root, []
+    for number, penalty in enumerate(penalties, start=1):
+        scores = flow.attempt_promotion(spark, data_dir, folder, flow.Settings(penalty))
+        attempts.append(scores.select(F.lit(number).alias("attempt_no"), "*"))
+    return reduce(DataFrame.union, attempts)
 
 
 def return_model_boosted_trees(
@@ -58,8 +88,8 @@ def return_model_boosted_trees(
 ) -> DataFrame:
     """Predict returns with gradient-boosted trees, on the same split as the logistic model."""
     warehouse, split = Warehouse(spark, output_dir), orders.with_split(_usable(spark, data_dir))
-    scores, _ = flow.train_and_assess(warehouse, split, models.boosted_trees(), encoding.UNSCALED)
-    return scores
+    _, scores = flow.train_and_publish(warehouse, split, models.boosted_trees(), encoding.UNSCALED)
+    return flow.assess(scores)[0]
 
 
 def return_model_wide_features(
@@ -68,8 +98,8 @@ def return_model_wide_features(
     """Add an indicator per product to the return model, keeping every vector sparse."""
     warehouse, split = Warehouse(spark, output_dir), orders.with_split(_usable(spark, data_dir))
     regression = models.logistic(max_iterations=100)
-    scores, _ = flow.train_and_assess(warehouse, split, regression, encoding.SPARSE_WITH_PRODUCT)
-    return scores
+    _, scores = flow.train_and_publish(warehouse, split, regression, encoding.SPARSE_WITH_PRODUCT)
+    return flow.assess(scores)[0]
 
 
 def return_model_cross_validation(
@@ -84,7 +114,8 @@ def return_model_cross_validation(
     warehouse, split = Warehouse(spark, output_dir), orders.with_split(_usable(spark, data_dir))
     trials = selection.cross_validate(orders.side(split, "train"), penalties, folds)
     means, best = selection.mean_aucs(trials), selection.best_penalty(trials)
-    _, test = flow.train_and_assess(warehouse, split, models.logistic(best), encoding.STANDARDISED)
+    _, scores = flow.train_and_publish(warehouse, split, models.logistic(best))
+    _, test = flow.assess(scores)
     return small_table(
         spark,
         [
@@ -100,10 +131,10 @@ def return_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the return model to convergence and list its coefficients; none without both outcomes."""
     usable = _usable(spark, data_dir)
     if usable.select(orders.LABEL).distinct().count() < 2:
-        return no_rows(spark, flow.COEFFICIENT_SCHEMA)
+        return no_rows(spark, models.COEFFICIENT_SCHEMA)
     model = models.fit_model(usable, models.logistic(max_iterations=500, tolerance=1e-10))
     models.log_fit(model)
-    return small_table(spark, models.coefficients(model).items(), flow.COEFFICIENT_SCHEMA)
+    return models.coefficients(spark, model)
 
 
 def return_model_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

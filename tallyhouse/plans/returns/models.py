@@ -1,16 +1,19 @@
 """Fitting, saving and applying return models. A model includes its own encoding and scaling."""
 
 import logging
+from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reuse import run_together
-from tallyhouse.plans.returns.encoding import STANDARDISED, Encoding, fit_encoder, slot_names
-from tallyhouse.plans.returns.orders import LABEL, SEED, WEIGHT, examples, is_scorable
+from tallyhouse.plans.returns.encoding import STANDARDISED, Encoding, fit_encoder, indicator_slots
+from tallyhouse.plans.returns.indexing import TableIndexer
+from tallyhouse.plans.returns.orders import LABEL, NUMERICS, SEED, WEIGHT, examples, is_scorable
+from tallyhouse.sources.literals import small_table
 from tallyhouse.storage.warehouse import materialize
 
 log = logging.getLogger(__name__)
@@ -18,6 +21,8 @@ log = logging.getLogger(__name__)
 PENALTY = 0.1
 MAX_ITERATIONS = 10
 
+COEFFICIENT_SCHEMA = "feature string, coefficient double"
+
 
 def logistic(
     penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS, tolerance: float = 1e-6
@@ -65,26 +70,25 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
     return scores.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
-def coefficients(model: PipelineModel) -> dict[str, float]:
+def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A logistic model's coefficients by slot name, on the encoded scale, and its ``intercept``."""
     regression = model.stages[-1]
-    named = zip(slot_names(model), regression.coefficients.toArray().tolist(), strict=True)
-    return {**dict(named), "intercept": regression.intercept}
+    weights, listed, joined = regression.coefficients.toArray().tolist(), [], []
+    for indexer, slots in indicator_slots(model):
+        own = weights[slots.start : slots.stop]
+        if isinstance(indexer, TableIndexer):
+            by_index = small_table(spark, enumerate(own), "index int, coefficient double")
+            joined.append(indexer.names.join(by_index, "index").drop("index"))
+        else:
+            listed += zip(indexer.labels, own, strict=True)
+    listed += zip(NUMERICS, weights[-len(NUMERICS) :], strict=True)
+    listed.append(("intercept", regression.intercept))
+    return reduce(DataFrame.union, joined, small_table(spark, listed, COEFFICIENT_SCHEMA))
 
 
 def log_fit(model: PipelineModel) -> None:
-    """Report a logistic model that was just fitted: its iterations and its coefficients."""
+    """Report how the fit of a logistic model ended."""
     regression = model.stages[-1]
     iterations = regression.summary.totalIterations
     ending = "converged" if iterations < regression.getMaxIter() else "stopped at the limit"
-    log.info("the fit %s after %d iterations: %s", ending, iterations, coefficients(model))
-
-
-def save_model(model: PipelineModel, folder: str) -> None:
-    """Save a model as ``return_model`` in the folder, in place of an older one."""
-    model.write().overwrite().save(f"{folder}/return_model")
-
-
-def load_model(folder: str) -> PipelineModel:
-    """The model that :func:`save_model` put in the folder."""
-    return PipelineModel.load(f"{folder}/return_model")
+    log.info("the fit %s after %d iterations", ending, iterations)

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import stable_fraction
 from tallyhouse.functions.money import is_finite, ratio
 from tallyhouse.operators.columns import stacked
+from tallyhouse.operators.windows import GroupSum, RunningSum, with_windows
 
 LABEL = "returned"
 WEIGHT = "order_count"
@@ -24,9 +25,15 @@ def is_scorable() -> Column:
     return known & is_finite(F.col("order_amount"))
 
 
+def is_usable() -> Column:
+    """Whether an order has a known outcome and all four features."""
+    named = F.col("category").isNotNull() & F.col("customer_tier").isNotNull()
+    return F.col(LABEL).isin(0, 1) & is_scorable() & named
+
+
 def usable(orders: DataFrame) -> DataFrame:
-    """The orders to learn from: those with a known outcome and all four features."""
-    return orders.where(F.col(LABEL).isin(0, 1) & is_scorable()).dropna(subset=CATEGORICALS)
+    """The orders to learn from."""
+    return orders.where(is_usable())
 
 
 def with_split(orders: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
@@ -61,19 +68,18 @@ def value_counts(orders: DataFrame, features: Sequence[str] = CATEGORICALS) -> D
     return values.groupBy("feature", "feature_value").agg(F.count("*").alias("order_count"))
 
 
-def most_frequent_first() -> list[Column]:
-    """The order in which :func:`value_counts` get their indicators. Ties go by code point."""
-    return [F.desc("order_count"), F.asc("feature_value")]
-
+def value_index(orders: DataFrame, features: Sequence[str] = CATEGORICALS) -> DataFrame:
+    """Number each feature's values from 0, most frequent first. The last one gets no indicator.
 
-def value_index(orders: DataFrame) -> DataFrame:
-    """Number each feature's values from 0, most frequent first. The last one gets no indicator."""
-    by_frequency = Window.partitionBy("feature").orderBy(*most_frequent_first())
-    return value_counts(orders).withColumns(
-        {
-            "value_index": F.row_number().over(by_frequency) - 1,
-            "has_indicator": F.lead("order_count").over(by_frequency).isNotNull(),
-        }
+    Ties go by code point.
+    """
+    counts = value_counts(orders, features)
+    counted = counts.withColumns({"rarity": -F.col("order_count"), "one": F.lit(1)})
+    places = {"place": RunningSum("one"), "values": GroupSum("one")}
+    return with_windows(counted, ["feature"], ["rarity", "feature_value"], places).select(
+        *counts.columns,
+        (F.col("place") - 1).cast("int").alias("value_index"),
+        (F.col("place") < F.col("values")).alias("has_indicator"),
     )
 
 

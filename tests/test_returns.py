@@ -13,12 +13,15 @@ from pyspark.sql import Row
 from tallyhouse.cli import main
 from tallyhouse.operators.quality import QualityGateFailed
 from tallyhouse.plans.returns import encoding, flow, jobs, models, orders, selection, sql
+from tallyhouse.plans.returns.evaluation import roc_area
+from tallyhouse.plans.returns.registry import Registry, load_model
 from tallyhouse.sources.tables import SchemaMismatch, read_table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.jobs import stream_order_scoring
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
 from tallyhouse.streaming.scoring import SCORES, start_scoring
 from tests.compare import assert_matches_sql, assert_same_rows, job_name, run_sql
+from tests.failures import stopped_at_load
 from tests.tables import write_tables
 
 
@@ -153,7 +156,7 @@ def test_the_model_learns_from_the_train_side_alone(sample_dir, run, sides):
 
 def test_the_run_measures_the_held_out_orders(run):
     ((auc, accuracy),) = {(row.test_auc, row.test_accuracy) for row in run}
-    assert auc == pytest.approx(pairwise_auc(held_out(run)), abs=0.001)
+    assert auc == pytest.approx(pairwise_auc(held_out(run)), abs=1e-9)
     assert auc > 0.73
     assert accuracy == pytest.approx(fmean(r.prediction == r.returned for r in held_out(run)))
 
@@ -167,15 +170,47 @@ def test_scoring_needs_only_the_saved_model(spark, sample_dir, run, run_folder,
     setup = StreamSetup(warehouse, warehouse.path("new_orders.parquet"), warehouse.path("progress"))
     wait_for(start_scoring(setup, run_folder))
     once = delivered.drop("category").distinct()
-    assert_same_rows(setup.appended(SCORES).collect(), once.collect())
+    assert_same_rows(setup.current(SCORES).collect(), once.collect())
 
 
-def test_a_model_that_comes_back_changed_is_refused(spark, odd_dir, run, run_folder, warehouse):
-    usable = orders.usable(read_table(spark, odd_dir, "return_orders"))
-    model, other = models.fit_model(usable, models.logistic()), models.load_model(run_folder)
+def test_a_failed_reload_check_or_a_stop_leaves_the_old_model(spark, odd_dir, run, run_folder):
+    old = load_model(run_folder)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(QualityGateFailed):
-        patch.setattr(models, "load_model", lambda _: other)
-        flow.publish(warehouse, model, usable)
+        patch.setattr(Registry, "load", lambda *_: old)
+        jobs.return_model_run(spark, odd_dir, run_folder)
+    with stopped_at_load(2):
+        flow.attempt_promotion(spark, odd_dir, run_folder)
+    assert load_model(run_folder).stages[-1].coefficients == old.stages[-1].coefficients
+
+
+def test_the_caller_sets_penalty_iterations_and_split(spark, odd_dir, warehouse):
+    settings = {"penalty": 0.5, "max_iterations": 3, "seed": 7, "test_share": 0.5}
+    scores = jobs.return_model_run(spark, odd_dir, warehouse.root, **settings)
+    split = orders.with_split(orders.usable(read_table(spark, odd_dir, "return_orders")), 7, 0.5)
+    assert_same_rows(*(rows.select("order_id", "data_split").collect() for rows in (scores, split)))
+    regression = load_model(warehouse.root).stages[-1]
+    assert (regression.getRegParam(), regression.getMaxIter()) == (0.5, 3)
+
+
+def test_only_a_strictly_better_candidate_is_published(spark, sample_dir, warehouse):
+    penalties = (1, 0.1, 0.1, 10)
+    rows = jobs.return_model_promotion(spark, sample_dir, warehouse.root, penalties=penalties)
+    attempts = [sorted(rows.where(f"attempt_no = {n}").collect()) for n in range(1, 5)]
+    for scores, published in zip(attempts, [attempts[n] for n in (0, 1, 1, 1)], strict=True):
+        test = held_out(scores)
+        auc = pairwise_auc(test, [row.candidate_probability for row in test])
+        assert scores[0].candidate_auc == pytest.approx(auc, abs=1e-12)
+        assert {row.promoted for row in scores} == {scores is published}
+        found = [row.published_probability for row in scores]
+        assert found == [row.candidate_probability for row in published]
+    decisions = Registry(warehouse.root).ledger.entries("penalty double, promoted boolean")
+    assert sorted(decisions.collect()) == [(n, p, n < 3) for n, p in enumerate(penalties, 1)]
+
+
+def test_the_roc_area_of_many_distinct_scores_is_not_binned(spark):
+    scores = spark.range(6000).selectExpr("rand(1) AS probability", "rand(2) AS luck")
+    labelled = scores.selectExpr("probability", "int(luck < probability) AS returned").coalesce(1)
+    assert roc_area(labelled) == pytest.approx(pairwise_auc(labelled.collect()), abs=1e-9)
 
 
 def test_thresholds_count_the_scores_of_the_run(spark, sample_dir, run):
@@ -243,10 +278,17 @@ def test_wide_vectors_hold_only_what_an_order_has(spark, sample_dir):
         assert len(vector.values) <= 5 < 500 < vector.size
 
 
-def test_too_many_values_for_a_model_are_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_FEATURE_VALUES", 20)
-    with pytest.raises(ValueError, match="more than 20 values"):
-        jobs.return_model_wide_features(spark, odd_dir)
+def test_values_beyond_the_listed_number_give_the_same_model(spark, odd_dir, tmp_path, monkeypatch):
+    def scores_and_coefficients(folder):
+        scores = jobs.return_model_wide_features(spark, odd_dir, str(folder)).drop("test_auc")
+        return scores.collect(), models.coefficients(spark, load_model(str(folder))).collect()
+
+    listed = scores_and_coefficients(tmp_path / "listed")
+    monkeypatch.setattr(encoding, "MAX_LISTED_VALUES", 20)
+    joined = scores_and_coefficients(tmp_path / "joined")
+    assert len([*tmp_path.glob("*/return_model/*/stages/*/names")]) == 3
+    for found, expected in zip(joined, listed, strict=True):
+        assert_same_rows(found, expected, tolerance=1e-9)
 
 
 def test_each_fold_is_measured_with_a_model_that_never_saw_it(spark, sample_dir, sides, warehouse):
@@ -267,7 +309,7 @@ def test_each_fold_is_measured_with_a_model_that_never_saw_it(spark, sample_dir,
     best = next(trial for trial in trials if trial.is_best)
     scores = ExactModel(train, float(best.penalty)).probabilities(test)
     assert best.test_auc == pytest.approx(pairwise_auc(test, scores), abs=0.001)
-    assert models.load_model(warehouse.root).stages[-1].getRegParam() == float(best.penalty)
+    assert load_model(warehouse.root).stages[-1].getRegParam() == float(best.penalty)
 
 
 def test_the_smallest_penalty_wins_a_tie():
