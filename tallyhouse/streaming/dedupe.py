@@ -5,18 +5,42 @@ Its cost depends on the batch and not on the past. Where it matters which copy i
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyhouse.operators.dedupe import first_per_new_key
+from tallyhouse.operators.reuse import cached
+from tallyhouse.storage.loads import Load, Table
+from tallyhouse.streaming.runtime import StreamSetup
+
+
+def start_unique(
+    setup: StreamSetup, table: Table, rows: DataFrame, arrival: Column
+) -> StreamingQuery:
+    """Append one row per id, the column that the table is ``found_by``, to a store of its name.
+
+    The state forgets an id ``setup.memory_days`` after its ``arrival``, and can't judge a row that
+    is itself older than that. Such overdue rows are counted in the ledger and looked up in the
+    stored table instead, so an id that was never seen is never lost.
+    """
+    (key,) = table.found_by
+    timed = rows.select(*table.columns.names, arrival.alias("_arrival"))
+    passed = drop_repeats(timed, key, F.col("_arrival"), setup.memory_days)
+    if setup.memory_days is None:
+        return setup.start_loading(table.name, passed, lambda load, new: load.append(table, new))
+    both = passed.withColumn("_passed", F.lit(True)).union(timed.select("*", F.lit(False)))
+    return setup.start_loading(table.name, both, partial(_append_with_overdue, table))
 
 
 def drop_repeats(rows: DataFrame, key: str, clock: Column, memory_days: int | None) -> DataFrame:
     """Let one row per key through, remembering keys for good or for some days on the ``clock``.
 
-    Rows that are themselves older than that can't be told from repeats and are dropped, so the
-    clock should be the time of arrival rather than the time of the event.
+    Rows that are themselves older than that are dropped; :func:`start_unique` takes care of them.
     """
     thinned = _thinned(rows, key)
     if memory_days is None:
@@ -30,6 +54,24 @@ def drop_repeats(rows: DataFrame, key: str, clock: Column, memory_days: int | No
     )
 
 
+def _append_with_overdue(table: Table, load: Load, batch: DataFrame) -> None:
+    """``batch`` holds the rows that the state has ``_passed``, and apart from them, all rows."""
+    store, keys, seconds = load.store, table.found_by, F.unix_seconds("_arrival")
+    newest = store.marks.get("newest_arrival", 1)
+    is_overdue = ~F.col("_passed") & (seconds <= newest - store.memory.total_seconds())
+    with cached(batch):
+        latest, overdue_rows = batch.agg(F.max(seconds), F.count_if(is_overdue)).first()
+        new = batch.where("_passed")
+        if overdue_rows:
+            overdue = batch.where(is_overdue)
+            stored = store.read(table, near=overdue.select(*keys))
+            known = stored.select(*keys).union(new.select(*keys))
+            new = new.unionByName(first_per_new_key(overdue, known, keys, ["_arrival"]))
+        load.append(table, new)
+    load.mark(newest_arrival=max(newest, latest or newest))
+    load.report(overdue_rows=overdue_rows)
+
+
 def _thinned(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per key in each Arrow batch, before Spark sends all of a key to a single task.
 

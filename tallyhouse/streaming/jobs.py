@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import DAY, HOUR, MINUTE
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.plans.incremental.bronze import arrival_counts
-from tallyhouse.plans.incremental.silver import EVENT_COLUMNS, QUARANTINE
-from tallyhouse.plans.returns import models, orders
+from tallyhouse.plans.incremental.silver import EVENT_COLUMNS, QUARANTINE, arrival_span
+from tallyhouse.plans.returns.flow import Settings, train_and_publish
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming import lateness, layers, scoring, sessions, totals
+from tallyhouse.streaming import lateness, layers, refunds, scoring, sessions, totals
 from tallyhouse.streaming.replay import (
     StreamJob,
-    arrival_span,
     by_arrival_month,
     in_arrival_order,
     in_turns,
@@ -75,7 +74,7 @@ def stream_silver_dedup(
     if memory_days is None:
         memory_days = math.ceil(len(span) / DAY)
     setup = replay(output, "silver", raw, in_arrival_order(span), layers.start_silver, memory_days)
-    return money_as_doubles(setup.appended(layers.SILVER).select(*EVENT_COLUMNS))
+    return money_as_doubles(setup.current(layers.SILVER).select(*EVENT_COLUMNS))
 
 
 def stream_late_accounting(
@@ -98,7 +97,7 @@ def stream_daily_totals(
     """Maintain daily totals per event type on a stream, with late events on their own day."""
     output = Warehouse(spark, output_dir)
     setup = _replay_events(output, "days", data_dir, totals.start_daily_totals)
-    return money_as_doubles(totals.current(setup, totals.DAILY_TOTALS))
+    return money_as_doubles(setup.current(totals.DAILY_TOTALS))
 
 
 def stream_sliding_category_revenue(
@@ -108,7 +107,7 @@ def stream_sliding_category_revenue(
     catalogue = read_table(spark, data_dir, "product_catalogue")
     job = partial(totals.start_category_windows, catalogue=catalogue)
     setup = _replay_events(Warehouse(spark, output_dir), "windows", data_dir, job)
-    return money_as_doubles(totals.current(setup, totals.CATEGORY_WINDOWS))
+    return money_as_doubles(setup.current(totals.CATEGORY_WINDOWS))
 
 
 def stream_user_sessions(
@@ -130,22 +129,31 @@ def stream_server_errors(
     """Monitor error counts and error response times per server and hour on a stream of logs."""
     logs, output = read_table(spark, data_dir, "server_logs"), Warehouse(spark, output_dir)
     setup = replay(output, "errors", logs, in_turns(), totals.start_hourly_errors)
-    hours, is_timed = totals.current(setup, totals.HOURLY_ERRORS), F.col("hour_start").isNotNull()
+    hours, is_timed = setup.current(totals.HOURLY_ERRORS), F.col("hour_start").isNotNull()
     if untimed := hours.where(~is_timed).agg(F.sum("error_count")).first()[0]:
         log.warning("%d error lines have no readable time", untimed)
     return hours.where(is_timed)
 
 
+def stream_refund_matching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, return_days: int = 30
+) -> DataFrame:
+    """Match each streaming refund to the purchase that it answers, even one that arrives later."""
+    job = partial(refunds.start_refund_matching, return_days=return_days)
+    setup = _replay_events(Warehouse(spark, output_dir), "refunds", data_dir, job)
+    return money_as_doubles(setup.current(refunds.REFUNDS))
+
+
 def stream_order_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, memory_days: int = 30
 ) -> DataFrame:
     """Train and save the return model, then score a stream of new orders with it, each once."""
-    output = Warehouse(spark, output_dir)
-    past = orders.usable(read_table(spark, data_dir, "return_orders"))
-    models.save_model(models.fit_model(past, models.logistic()), output.root)
+    output, settings = Warehouse(spark, output_dir), Settings(test_share=0)
+    past = settings.split(read_table(spark, data_dir, "return_orders"))
+    train_and_publish(output, past, settings.classifier())
     job = partial(scoring.start_scoring, model_dir=output.root)
-    setup = replay(output, "scores", read_table(spark, data_dir, "new_orders"), in_turns(), job)
-    return setup.appended(scoring.SCORES)
+    new = read_table(spark, data_dir, "new_orders")
+    return replay(output, "scores", new, in_turns(), job, memory_days).current(scoring.SCORES)
 
 
 def _replay_events(output: Warehouse, name: str, data_dir: str, job: StreamJob) -> StreamSetup:

@@ -41,7 +41,7 @@ def batch_accounts(setup: StreamSetup) -> DataFrame:
 
 
 def _route(load: Load, screened: DataFrame, allowance_seconds: int) -> None:
-    newest = load.store.finished[-1].figures["newest"] if load.store.finished else None
+    newest = load.store.marks.get("newest")
     cutoff = None if newest is None else newest - allowance_seconds
     seconds = F.when(is_valid(), epoch_seconds(F.col("typed_ts")))
     is_late = F.coalesce(seconds < F.lit(cutoff), F.lit(False))
@@ -60,5 +60,6 @@ def _route(load: Load, screened: DataFrame, allowance_seconds: int) -> None:
             lambda: silver.quarantine_invalid(load, screened),
         )
     in_time = batch.input_rows - batch.quarantined_rows - batch.late_rows
+    load.mark(newest=batch.newest)
     load.report(**batch.asDict(), cutoff=cutoff)
     load.report(duplicate_rows=in_time - accepted_rows, accepted_rows=accepted_rows)

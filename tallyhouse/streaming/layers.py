@@ -4,30 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.money import TOTAL
 from tallyhouse.functions.times import as_instant, batch_time
 from tallyhouse.operators.reuse import run_together
 from tallyhouse.plans.incremental import bronze, silver
+from tallyhouse.plans.incremental.gold import USER_TOTALS
 from tallyhouse.plans.medallion import gold, layers
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.loads import Load, Step, Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.dedupe import drop_repeats
+from tallyhouse.streaming.dedupe import start_unique
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
 
 BRONZE = Table(
     "streamed_bronze", f"{SCHEMAS['raw_events']}, ingested_at timestamp_ntz, job_version string"
 )
-SILVER = Table("streamed_silver", silver.ARRIVAL_SCHEMA)
+SILVER = Table("streamed_silver", silver.ARRIVAL_SCHEMA, found_by=("event_id",))
 ACCEPTED = Table("accepted", silver.ARRIVAL_SCHEMA)
-# Users with refunds only are kept as well, since their first purchase may be still to come.
-USER_TOTALS = Table(
-    "gold_users",
-    f"user_id string, total_purchases {TOTAL}, purchase_count bigint, total_refunds {TOTAL}, "
-    f"refund_count bigint, net_spend {TOTAL}",
-    keys=("user_id",),
-    summed=("total_purchases", "purchase_count", "total_refunds", "refund_count", "net_spend"),
-)
 
 SPLIT_STORE = "screened"
 LAYERS_STORE = "streamed_layers"
@@ -35,8 +27,8 @@ LAYERS_STORE = "streamed_layers"
 
 def start_bronze(setup: StreamSetup) -> StreamingQuery:
     """Append every delivered row to bronze, unchanged and with audit columns."""
-    rows = layers.with_audit_columns(setup.read("raw_events"), batch_time())
-    return setup.start_appending(BRONZE, rows)
+    stamps = {"ingested_at": batch_time(), "job_version": F.lit(layers.JOB_VERSION)}
+    return setup.start_appending(BRONZE, setup.read("raw_events").withColumns(stamps))
 
 
 def start_quarantine_split(setup: StreamSetup) -> StreamingQuery:
@@ -47,8 +39,7 @@ def start_quarantine_split(setup: StreamSetup) -> StreamingQuery:
 def start_silver(setup: StreamSetup) -> StreamingQuery:
     """Append each valid event to silver once. Ids are forgotten by their time of arrival."""
     valid, arrival = layers.valid_rows(setup.read("raw_events")), as_instant(F.col("arrived_at"))
-    unique = drop_repeats(valid, "event_id", arrival, setup.memory_days)
-    return setup.start_appending(SILVER, unique)
+    return start_unique(setup, SILVER, valid, arrival)
 
 
 def start_on_new_events(
@@ -61,7 +52,7 @@ def start_on_new_events(
         step(load, silver.insert_unseen(load, valid, seen))
 
     # Spark can't prune a micro-batch's columns once it has been handed over.
-    needed = ["event_id", *layers.ARRIVAL_ORDER, *columns]
+    needed = dict.fromkeys(["event_id", *layers.ARRIVAL_ORDER, *columns])
     rows = layers.valid_rows(setup.read("raw_events")).select(*needed)
     return setup.start_loading(name, rows, on_batch)
 
@@ -102,5 +93,6 @@ def _split(load: Load, screened: DataFrame) -> None:
 
 
 def _refresh_layers(load: Load, raw: DataFrame) -> None:
-    new = silver.merge_events(load, bronze.append_events(load, raw))
+    stamp = layers.Stamp.of()
+    new = silver.merge_events(load, bronze.append_events(load, raw, stamp), stamp)
     load.upsert(USER_TOTALS, gold.user_totals(new), source=new)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.hashing import place_in_file
 from tallyhouse.functions.times import epoch_seconds
+from tallyhouse.operators.quality import content_of
 from tallyhouse.storage import files
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
@@ -25,15 +26,8 @@ def by_arrival_month() -> Column:
     return F.year("arrived_at") * 100 + F.month("arrived_at")
 
 
-def arrival_span(rows: DataFrame) -> range:
-    """The seconds, counted from 1970, from the first ``arrived_at`` to the last."""
-    ends = (epoch_seconds(extreme("arrived_at")) for extreme in (F.min, F.max))
-    first, last = rows.agg(*map(F.zeroifnull, ends)).first()
-    return range(first, last + 1)
-
-
 def in_arrival_order(span: range, deliveries: int = DELIVERIES) -> Column:
-    """Cut an :func:`arrival_span` into periods of equal length, each of them one delivery."""
+    """Cut a span of arrival times into periods of equal length, each of them one delivery."""
     elapsed = epoch_seconds(F.col("arrived_at")) - span.start
     return F.floor(elapsed * deliveries / len(span))
 
@@ -63,7 +57,7 @@ def replay(
         numbered = rows.withColumn("delivery", delivery)
         folder.replace("undelivered", numbered, ["delivery"], **_SPLITTABLE)
     else:
-        _require_same_size(rows, waiting, landing)
+        _require_same_rows(rows, waiting, landing)
         wait_for(job(setup))
     for part in sorted(files.list_names(spark, waiting), key=_delivery_number):
         files.move(spark, f"{waiting}/{part}", f"{landing}/{part}")
@@ -75,8 +69,8 @@ def _delivery_number(folder_name: str) -> int:
     return int(folder_name.removeprefix("delivery="))
 
 
-def _require_same_size(rows: DataFrame, *folders: str) -> None:
+def _require_same_rows(rows: DataFrame, *folders: str) -> None:
     reader = rows.sparkSession.read.schema(rows.schema)
-    before, now = reader.parquet(*folders, recursiveFileLookup=True).count(), rows.count()
+    before, now = content_of(reader.parquet(*folders, recursiveFileLookup=True)), content_of(rows)
     if before != now:
-        raise ValueError(f"this replay began with {before} rows, and the table now has {now}")
+        raise ValueError(f"this replay began with {before}, and the table now has {now}")

@@ -10,7 +10,7 @@ from tallyhouse.session import SHUFFLE_PARTITIONS, default_settings, parallelism
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage import files
-from tallyhouse.storage.loads import Load, LoadStore, Step, Table
+from tallyhouse.storage.loads import LoadStore, Step, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 # State lives on disk rather than on the heap. A batch saves only what it changed, and doesn't look
@@ -33,8 +33,9 @@ class StreamSetup:
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it takes the files
     that are there and ends. ``max_files`` bounds a micro-batch, taking the oldest files first.
 
-    Ids are remembered, to recognise resends, for at least ``memory_days``. The default is for good,
-    which is exact but makes each batch a little slower than the one before.
+    Ids are remembered, to recognise resends, for at least ``memory_days`` after their arrival,
+    however long the stream pauses. The default is for good, which is exact but leaves each batch a
+    little more to read than the one before.
     """
 
     output: Warehouse
@@ -65,25 +66,19 @@ class StreamSetup:
         return self.output.read(table.name, table.columns)
 
     def start_loading(self, name: str, rows: DataFrame, step: Step) -> StreamingQuery:
-        """Apply each micro-batch of a stream without state as one load of the named store."""
+        """Apply each micro-batch of a stream as one load of the named store."""
         store = self._resumed_store(name)
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            store.apply(f"batch-{batch_id}", step, batch)
-
-        return self._start(name, rows.writeStream.foreachBatch(apply_batch))
-
-    def start_upserting(self, table: Table, aggregates: DataFrame) -> StreamingQuery:
-        """Upsert the aggregates that each micro-batch changes, in a store named after the table."""
-        store = self._resumed_store(table.name)
-
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            if not store.apply(f"batch-{batch_id}", Load.upsert, table, batch):
+            if not store.apply(f"batch-{batch_id:010d}", step, batch):
                 # Computing a batch is what advances Spark's state, so a retry must do it too.
                 batch.write.format("noop").mode("append").save()
 
-        writer = aggregates.writeStream.outputMode("update")
-        return self._start(table.name, writer.foreachBatch(apply_batch))
+        return self._start(name, rows.writeStream.foreachBatch(apply_batch))
+
+    def current(self, table: Table) -> DataFrame:
+        """A table that lies in a store of its own name, after the last finished batch."""
+        return self.store(table.name).read(table)
 
     def store(self, name: str) -> LoadStore:
         """The named store as the finished batches have left it."""
@@ -92,7 +87,7 @@ class StreamSetup:
 
     def _resumed_store(self, name: str) -> LoadStore:
         store = self.store(name)
-        self._require_own_progress(name, bool(store.finished))
+        self._require_own_progress(name, bool(store.ledger.length))
         return store
 
     def _require_own_progress(self, name: str, has_output: bool) -> None:

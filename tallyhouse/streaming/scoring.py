@@ -3,18 +3,24 @@
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.returns.models import load_model, score
+from tallyhouse.plans.returns.models import score
+from tallyhouse.plans.returns.registry import load_model
 from tallyhouse.storage.loads import Table
-from tallyhouse.streaming.dedupe import drop_repeats
+from tallyhouse.streaming.dedupe import start_unique
 from tallyhouse.streaming.runtime import StreamSetup
 
 SCORES = Table(
-    "order_scores", "order_id string, scored boolean, probability double, prediction int"
+    "order_scores",
+    "order_id string, scored boolean, probability double, prediction int",
+    found_by=("order_id",),
 )
 
 
 def start_scoring(setup: StreamSetup, model_dir: str) -> StreamingQuery:
-    """Score each incoming order once with the model saved in ``model_dir``."""
-    incoming = setup.read("new_orders")
-    orders = drop_repeats(incoming, "order_id", F.current_timestamp(), setup.memory_days)
-    return setup.start_appending(SCORES, score(load_model(model_dir), orders))
+    """Score each incoming order once with the model published in ``model_dir``.
+
+    Orders carry no time, so one arrives when its file was written.
+    """
+    arrival = F.col("_metadata.file_modification_time")
+    orders = setup.read("new_orders").withColumn("arrived_at", arrival)
+    return start_unique(setup, SCORES, score(load_model(model_dir), orders), F.col("arrived_at"))

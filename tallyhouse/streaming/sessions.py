@@ -42,7 +42,10 @@ def stored_sessions(store: LoadStore) -> DataFrame:
 
 def add_events(load: Load, events: DataFrame, gap_seconds: int) -> None:
     """Write the sessions that new events create, extend or absorb."""
-    known = _standing(load.store.read(SESSIONS, near=events.select("user_id")))
+    # No version of a session ends before an earlier one, so this never revives a stale version.
+    users = events.groupBy("user_id").agg(F.min("event_ts").alias("earliest"))
+    reach = F.col("last_event_ts") + F.make_dt_interval(secs=F.lit(gap_seconds))
+    known = _standing(load.store.read(SESSIONS, users, reach >= F.col("earliest")))
     pieces = known.withColumn("is_new", F.lit(False)).unionByName(
         _bursts(events, gap_seconds).withColumn("is_new", F.lit(True))
     )

@@ -65,3 +65,14 @@ SELECT server, date_trunc('hour', {time_of("log_ts")})::TIMESTAMP AS hour_start,
     max(response_time_ms) AS max_response_time_ms
 FROM server_logs WHERE log_level = 'ERROR' AND hour_start IS NOT NULL GROUP BY 1, 2
 """
+
+REFUNDS_WITH_PURCHASES = f"""{LAYERS}
+SELECT r.arrival_id, r.user_id, r.product, r.event_ts, r.amount::DOUBLE AS amount,
+    p.arrival_id AS purchase_arrival_id, p.amount::DOUBLE AS purchase_amount,
+    date_diff('second', p.event_ts, r.event_ts) AS seconds_since_purchase
+FROM refunds r LEFT JOIN purchases p ON p.user_id = r.user_id AND p.product = r.product
+    AND p.event_ts BETWEEN r.event_ts - INTERVAL 30 DAY AND r.event_ts
+QUALIFY row_number() OVER (
+    PARTITION BY r.arrival_id ORDER BY p.event_ts DESC, p.arrival_id DESC
+) = 1
+"""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.plans.medallion.layers import is_purchase
-from tallyhouse.plans.server_logs.reports import hourly_errors
+from tallyhouse.plans.server_logs.reports import hourly_errors, is_error
 from tallyhouse.storage.loads import Load, Table
 from tallyhouse.streaming.layers import start_on_new_events
 from tallyhouse.streaming.runtime import StreamSetup
@@ -31,6 +31,8 @@ HOURLY_ERRORS = Table(
     "server string, hour_start timestamp_ntz, error_count bigint, total_response_time_ms bigint, "
     "max_response_time_ms bigint",
     keys=("server", "hour_start"),
+    summed=("error_count", "total_response_time_ms"),
+    largest=("max_response_time_ms",),
 )
 
 
@@ -53,10 +55,11 @@ def start_category_windows(
 ) -> StreamingQuery:
     """Keep the purchases of listed products per category and sliding window current."""
     categories = catalogue.select("product", "category")
+    is_small = fits_broadcast(categories)
 
     def add_to_windows(load: Load, events: DataFrame) -> None:
         additions = (
-            lookup_join(events.where(is_purchase()), categories, ["product"])
+            lookup_join(events.where(is_purchase()), categories, ["product"], is_small=is_small)
             .groupBy(F.window("event_ts", length, slide), "category")
             .agg(F.count("*").alias("purchase_count"), F.sum("amount").alias("revenue"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -69,9 +72,9 @@ def start_category_windows(
 
 def start_hourly_errors(setup: StreamSetup) -> StreamingQuery:
     """Keep error counts and times per server and hour current, writing only the changed hours."""
-    return setup.start_upserting(HOURLY_ERRORS, hourly_errors(setup.read("server_logs")))
 
+    def add_to_hours(load: Load, errors: DataFrame) -> None:
+        load.upsert(HOURLY_ERRORS, hourly_errors(errors))
 
-def current(setup: StreamSetup, table: Table) -> DataFrame:
-    """One of this module's tables after the last finished batch."""
-    return setup.store(table.name).read(table)
+    errors = setup.read("server_logs").where(is_error())
+    return setup.start_loading(HOURLY_ERRORS.name, errors, add_to_hours)

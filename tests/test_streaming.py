@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.incremental import bronze, silver
 from tallyhouse.plans.medallion.sql import BRONZE_WITHOUT_TIME, GOLD_USER_SUMMARY
 from tallyhouse.storage.loads import Table
-from tallyhouse.streaming import dedupe, jobs, layers, sessions, sql, totals
+from tallyhouse.streaming import dedupe, jobs, layers, refunds, sessions, sql, totals
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
 from tests.compare import assert_matches_sql, job_name, run_sql
 from tests.failures import stopped_at_load
@@ -23,6 +23,7 @@ JOBS = [
     (jobs.stream_sliding_category_revenue, sql.SLIDING_CATEGORY_REVENUE),
     (jobs.stream_user_sessions, sql.USER_SESSIONS),
     (jobs.stream_server_errors, sql.HOURLY_SERVER_ERRORS),
+    (jobs.stream_refund_matching, sql.REFUNDS_WITH_PURCHASES),
 ]
 
 
@@ -92,7 +93,44 @@ def test_silver_forgets_ids_only_after_the_memory_has_run_out(watching):
     for arrival in arrivals:
         deliver(setup, arrival)
         wait_for(layers.start_silver(setup))
-    assert sorted(row.arrival_id for row in setup.appended(layers.SILVER).collect()) == [1, 3, 4, 5]
+    assert sorted(row.arrival_id for row in setup.current(layers.SILVER).collect()) == [1, 3, 4, 5]
+
+
+def test_an_overdue_event_is_counted_and_enters_unless_it_is_stored(watching):
+    setup = watching(memory_days=10)
+    overdue = [event(4, "2025-02-01"), event(5, "2025-02-02", event_id="e4")]
+    overdue.append(event(6, "2025-02-01", event_id="e1"))
+    timely = [event(1, "2025-01-01"), event(2, "2025-03-01")], [event(3, "2025-03-02")]
+    for events in (*timely, overdue):
+        deliver(setup, *events)
+        with stopped_at_load(setup.store(layers.SILVER.name).ledger.length + 1, recorded=True):
+            wait_for(layers.start_silver(setup))
+        wait_for(layers.start_silver(setup))
+    assert sorted(row.arrival_id for row in setup.current(layers.SILVER).collect()) == [1, 2, 3, 4]
+    counts = setup.store(layers.SILVER.name).figures("overdue_rows int").collect()
+    assert counts == [(0,), (0,), (3,)]
+
+
+def test_stored_ids_expire_by_arrival_and_not_by_the_length_of_a_pause(watching):
+    setup = watching(memory_days=0)
+    for number, day, events in ((1, "2025-01-01", 1), (2, "2025-01-01", 1), (3, "2025-01-02", 2)):
+        deliver(setup, event(number, day, event_id="sale"))
+        wait_for(totals.start_daily_totals(setup))
+        assert setup.current(totals.DAILY_TOTALS).first().event_count == events
+
+
+def test_a_late_purchase_corrects_a_stored_refund(watching, as_if_large):
+    setup = watching()
+    for number, kind, moment, match in (
+        (1, "refund", "2025-01-31 12:00:00", None),
+        (2, "purchase", "2025-01-01 11:59:59", None),
+        (3, "purchase", "2025-01-01 12:00:00", 3),
+        (4, "purchase", "2025-01-31 12:00:00", 4),
+        (5, "purchase", "2025-01-31 12:00:01", 4),
+    ):
+        deliver(setup, event(number, event_type=kind, event_ts=moment))
+        wait_for(refunds.start_refund_matching(setup))
+        assert setup.current(refunds.REFUNDS).select("purchase_arrival_id").collect() == [(match,)]
 
 
 def test_copies_of_a_hot_id_are_thinned_before_they_reach_the_state(watching):
@@ -129,8 +167,8 @@ def test_a_backlog_is_taken_in_bounded_batches(watching):
     for number in range(3):
         deliver(setup, event(number))
     wait_for(totals.start_daily_totals(setup))
-    assert len(setup.store(totals.DAILY_TOTALS.name).finished) == 2
-    assert totals.current(setup, totals.DAILY_TOTALS).first()[1:] == ("purchase", 3, 30)
+    assert setup.store(totals.DAILY_TOTALS.name).ledger.length == 2
+    assert setup.current(totals.DAILY_TOTALS).first()[1:] == ("purchase", 3, 30)
 
 
 def test_late_events_extend_and_merge_sessions(watching):
@@ -183,9 +221,10 @@ def test_an_output_is_tied_to_its_progress_folder(watching, start):
         start(StreamSetup(setup.output, setup.source_dir, f"{setup.progress_dir}-new"))
 
 
-def test_a_replay_is_not_resumed_with_other_rows(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("others", [[event(1), event(2)], [event(1, user_id="bob")]])
+def test_a_replay_is_not_resumed_with_other_rows(spark, tmp_path, warehouse, others):
     before = write_tables(tmp_path / "before", raw_events=[event(1)])
-    after = write_tables(tmp_path / "after", raw_events=[event(1), event(2)])
+    after = write_tables(tmp_path / "after", raw_events=others)
     jobs.stream_bronze_ingest(spark, before, warehouse.root)
     with pytest.raises(ValueError, match="began with 1 rows"):
         jobs.stream_bronze_ingest(spark, after, warehouse.root)
