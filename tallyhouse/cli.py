@@ -7,13 +7,18 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import plans
 from tallyhouse.plans.csv_feed.flow import run_from_csv
-from tallyhouse.plans.returns.flow import score_with_saved_model
+from tallyhouse.plans.incremental.rollback import withdraw_files
+from tallyhouse.plans.incremental.schedule import run_scheduled
+from tallyhouse.plans.medallion.layers import JOB_VERSION
+from tallyhouse.plans.returns.flow import Settings, attempt_promotion, score_with_saved_model
+from tallyhouse.storage.upkeep import keep_up
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.layers import run_medallion_stream
 
@@ -61,6 +66,11 @@ def _run_job(
     return Warehouse(spark, output_dir).replace(f"results/{job}", result) if output_dir else result
 
 
+def _retrain(spark: SparkSession, data_dir: str, model_dir: str, **settings: Any) -> DataFrame:
+    scores = attempt_promotion(spark, data_dir, model_dir, Settings(**settings))
+    return scores.select("candidate_auc", "promoted").limit(1)
+
+
 def _check_settings(
     parser: argparse.ArgumentParser, job: str, settings: Sequence[tuple[str, Any]]
 ) -> None:
@@ -117,6 +127,27 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, help="take at most this many files per batch")
     stream.add_argument("--memory-days", type=int, help="forget event ids after this many days")
 
+    scheduled = add("scheduled", run_scheduled, "take the new raw events through all layers")
+    scheduled.add_argument("data_dir")
+    scheduled.add_argument("output_dir")
+    scheduled.add_argument("--as-of", help="take the arrivals up to this UTC time, by default now")
+    scheduled.add_argument("--version", default=JOB_VERSION, help="the version to stamp rows with")
+
+    withdraw = add("withdraw", withdraw_files, "take delivered files out of the scheduled layers")
+    withdraw.add_argument("output_dir")
+    withdraw.add_argument("source_files", nargs="+")
+
+    upkeep = add("upkeep", keep_up, "leave only current rows in the folders of a store's tables")
+    upkeep.add_argument("output_dir")
+    upkeep.add_argument("store_name")
+
+    retrain = add("retrain", _retrain, "train a return model and publish it if it does better")
+    retrain.add_argument("data_dir")
+    retrain.add_argument("model_dir")
+    for setting in fields(Settings):
+        option = f"--{setting.name.replace('_', '-')}"
+        retrain.add_argument(option, type=setting.type, default=setting.default)
+
     score = add("score", score_with_saved_model, "score new orders with a saved return model")
     score.add_argument("model_dir")
     score.add_argument("data_dir")
