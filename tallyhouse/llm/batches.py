@@ -6,24 +6,34 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+
+from tallyhouse.operators.python_tasks import task_function
 
 PORTION_BYTES = 2 * 2**20
 
 
-def portions(values: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of about ``PORTION_BYTES`` of texts or id lists. No value is divided."""
+def portions(values: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive slices of about ``size`` bytes of texts or id lists. No value is divided."""
     if pa.types.is_list(values.type):
         sizes = pc.multiply(pc.list_value_length(values), values.type.value_type.byte_width)
     else:
         sizes = pc.binary_length(values)
-    portion = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // PORTION_BYTES
+    portion = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // size
     cuts = np.flatnonzero(np.diff(portion)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
 
 
-def in_portions(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
-    """The same function of an array, applied to one portion at a time."""
-    return lambda values: pa.concat_arrays([function(values[part]) for part in portions(values)])
+def in_portions(
+    function: Callable[[pa.Array], pa.Array], result: pa.DataType, size: int = PORTION_BYTES
+) -> Callable[[Column | str], Column]:
+    """A function of a column from one of an array, which takes and returns a portion at a time."""
+
+    def on_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from (function(values[part]) for part in portions(values, size))
+
+    return task_function(on_task, result)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
@@ -35,3 +45,19 @@ def as_lists(values: pa.Array | np.ndarray, lengths: Sequence[int] | np.ndarray)
     """Consecutive values as lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def cut_texts(texts: list[bytes], is_cut: np.ndarray) -> pa.ListArray:
+    """The fragments of each text, given for each byte of them all whether one begins there."""
+    data, ends = b"".join(texts), np.cumsum([0, *map(len, texts)], dtype=np.int32)
+    is_bound = np.append(is_cut, True)
+    is_bound[ends] = True
+    bounds = np.flatnonzero(is_bound).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    fragments = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return as_lists(fragments, np.diff(bounds.searchsorted(ends)))
+
+
+def pair_flags(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each byte, what a 256 by 256 table says of it after the byte before."""
+    return table[np.roll(data, 1), data]

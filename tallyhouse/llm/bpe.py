@@ -16,9 +16,8 @@ from pyspark.sql import Column
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from tallyhouse.llm.batches import as_bytes, as_lists, in_portions
+from tallyhouse.llm.batches import as_bytes, as_lists, cut_texts, in_portions, pair_flags
 from tallyhouse.llm.rows import text_or_empty
-from tallyhouse.operators.python_tasks import arrow_function
 
 # The usual byte-level split into words, for a text in which ASCII stands in for all characters.
 _WORD = re.compile(
@@ -79,15 +78,14 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text as an array; an empty one for a null or empty text."""
-        encode = arrow_function(in_portions(self.encode_batch), pa.list_(pa.int32()))
-        return encode(text_or_empty(text))
+        return in_portions(self.encode_batch, pa.list_(pa.int32()))(text_or_empty(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included; an empty one for null.
 
         Null and unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
         """
-        return arrow_function(in_portions(self.decode_batch), pa.string())(ids)
+        return in_portions(self.decode_batch, pa.string())(ids)
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """:meth:`encode` within a task."""
@@ -108,15 +106,10 @@ class ByteBpe:
         """The bytes of each text, cut between words and at every forced boundary."""
         encoded = as_bytes(texts)
         data = np.frombuffer(b"".join(encoded), np.uint8)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
-        character_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        is_cut[character_starts[np.cumsum(self._word_lengths(texts), dtype=np.int64)]] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        fragments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-        ends = np.searchsorted(cuts, np.cumsum([len(text) for text in encoded], dtype=np.int32))
-        return as_lists(fragments, np.diff(ends, prepend=0))
+        is_cut = ~pair_flags(data, self._joinable)
+        word_starts = np.cumsum([0, *self._word_lengths(texts)])[:-1]
+        is_cut[np.flatnonzero(data & 0xC0 != 0x80)[word_starts]] = True
+        return cut_texts(encoded, is_cut)
 
     def _word_lengths(self, texts: pa.Array) -> list[int]:
         lengths = []

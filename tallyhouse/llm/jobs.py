@@ -72,7 +72,7 @@ def pack_documents(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into training sequences and list where each piece went."""
-    return packing_list(_texts(spark, data_dir), tokenizer_dir)
+    return packing.pack(corpus_pieces(_texts(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def store_tokens(
@@ -121,10 +121,10 @@ def corpus_quality_model(spark: SparkSession, data_dir: str) -> quality.QualityM
     return quality.fit_quality(read_corpus(spark, data_dir, "documents"), ratings)
 
 
-def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """One row per piece of the documents, with a checksum of its ids and its place."""
+def corpus_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """One row per piece of the documents that fits a sequence, with its ids and their checksum."""
     pieces = packing.cut_pieces(docs.select("doc_id", "text"), _encoder(tokenizer_dir))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

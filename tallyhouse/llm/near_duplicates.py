@@ -27,6 +27,7 @@ from tallyhouse.llm.rows import ROW, boxed, stored, text_or_empty, unboxed
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.python_tasks import arrow_function
+from tallyhouse.storage.warehouse import keeping_only_result
 
 SIMILARITY = 0.8
 
@@ -60,6 +61,7 @@ def drop_near_duplicates(
     return unboxed(first_per_key(kept, ["digest"], [F.xxhash64(F.col(ROW).cast("string"))]))
 
 
+@keeping_only_result
 def _classes(docs: DataFrame, similarity: float, hasher: OrderMinHash) -> DataFrame:
     """Per distinct text: ``digest``, least ``doc_id``, ``class_id`` and whether it ``is_first``."""
     if not 0 < similarity <= 1:
@@ -151,7 +153,7 @@ def _shingles_of(nodes: DataFrame, rows: DataFrame, hasher: OrderMinHash) -> Dat
         return pa.array([hasher.shingles(text).tobytes() for text in texts.to_pylist()])
 
     texts = join_on(rows, nodes.select("node", *_ROW_KEY), _ROW_KEY, "inner")
-    shingles = arrow_function(in_portions(on_batch), pa.binary())("text")
+    shingles = in_portions(on_batch, pa.binary())("text")
     return texts.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
 
 
@@ -181,7 +183,7 @@ def _hash_lists(hashes_of: Callable[..., np.ndarray], column: str) -> Column:
         lists = [hashes_of(value) for value in values.to_pylist()]
         return as_lists(np.concatenate(lists).view(np.int64), [len(hashes) for hashes in lists])
 
-    return arrow_function(in_portions(on_batch), pa.list_(pa.int64()))(column)
+    return in_portions(on_batch, pa.list_(pa.int64()))(column)
 
 
 def _digest() -> Column:

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import in_portions
 from tallyhouse.llm.ordering import numbered, with_offset
-from tallyhouse.llm.rows import ROW, boxed, unboxed
-from tallyhouse.llm.tokens import ID_BYTES, DocumentEncoder
+from tallyhouse.llm.rows import ROW, boxed, text_or_empty, unboxed
+from tallyhouse.llm.tokens import ENCODED_AT_ONCE, ID_BYTES, DocumentEncoder
 from tallyhouse.operators.python_tasks import arrow_function
 
 CAPACITY = 4096
@@ -50,19 +51,21 @@ def cut_pieces(
     Only a document longer than ``capacity`` is cut, into full pieces and a rest. A null or empty
     text gives one piece that holds the end id.
     """
-    encoded = docs.select(
-        F.struct("*").dropFields(text).alias(ROW), encoder.ids(text).alias("all_ids")
-    )
-    tokens = (F.octet_length("all_ids") / ID_BYTES).cast("long")
-    starts = F.sequence(F.lit(0), tokens - 1, F.lit(capacity))
-    start = F.col("start")
+    size = capacity * ID_BYTES
+
+    def on_batch(texts: pa.Array) -> pa.Array:
+        encoded = encoder.encode(texts)
+        return pa.array([[ids[n : n + size] for n in range(0, len(ids), size)] for ids in encoded])
+
+    cut = in_portions(on_batch, pa.list_(pa.binary()), ENCODED_AT_ONCE)
+    encoded = boxed(docs, pieces=cut(text_or_empty(text)))
     return unboxed(
-        encoded.select("*", F.posexplode(starts).alias("piece", "start")),
+        encoded.select(ROW, F.posexplode("pieces").alias("piece", "ids")),
         piece=F.col("piece"),
-        start=start,
-        length=F.least(tokens - start, F.lit(capacity)),
-        ids=F.substring("all_ids", (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES),
-    )
+        start=F.col("piece").cast("long") * capacity,
+        length=(F.octet_length("ids") / ID_BYTES).cast("long"),
+        ids=F.col("ids"),
+    ).drop(text)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, *, length: str = "length") -> DataFrame:

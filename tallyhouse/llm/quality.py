@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import as_bytes, as_lists, in_portions
 from tallyhouse.llm.ordinal import SparseRows, fit_cumulative_link
 from tallyhouse.llm.rows import boxed, stored, text_or_empty, unboxed
-from tallyhouse.operators.python_tasks import arrow_function
 from tallyhouse.sources.literals import small_table
 
 FEATURE_SLOTS = 2**20
@@ -40,9 +39,9 @@ class QualityModel:
         def on_batch(texts: pa.Array) -> pa.Array:
             weights = np.zeros(FEATURE_SLOTS)
             weights[self.slots] = self.weights
-            return in_portions(lambda some: pa.array(hashed_features(some).dot(weights)))(texts)
+            return pa.array(hashed_features(texts).dot(weights))
 
-        return arrow_function(on_batch, pa.float64())(text_or_empty(text))
+        return in_portions(on_batch, pa.float64())(text_or_empty(text))
 
     def tail_probability(self, score: Column, grade: int) -> Column:
         """The chance of at least that grade. With nothing learnt, every text is given it."""
@@ -171,7 +170,7 @@ def _examples(docs: DataFrame, ratings: DataFrame, limit: int) -> DataFrame:
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     single = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    features = arrow_function(in_portions(feature_lists), pa.list_(_ENTRY))
+    features = in_portions(feature_lists, pa.list_(_ENTRY))
     return single.select("doc_id", "grade", features(text_or_empty("text")).alias("features"))
 
 

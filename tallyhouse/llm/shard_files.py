@@ -7,13 +7,12 @@ manifest alone.
 """
 
 import hashlib
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Any, Self
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.ordering import find_ranges
@@ -31,7 +30,7 @@ class DraftFile:
     """A file being written within a task. Unless it is published, leaving the block removes it."""
 
     def __init__(self, folder_uri: str):
-        self._system, self._folder = _file_system(folder_uri)
+        self._system, self._folder = files.locate_in_task(folder_uri)
         self._system.create_dir(self._folder)
         self._path = f"{self._folder}/_{uuid.uuid4().hex}.open"
         self._stream = self._system.open_output_stream(self._path, compression=None)
@@ -86,7 +85,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_listed(folder_uri: str, entry: Entry) -> pa.NativeFile:
     """Open a file of the manifest, refusing one that doesn't have the listed size."""
-    system, folder = _file_system(folder_uri)
+    system, folder = files.locate_in_task(folder_uri)
     path = f"{folder}/{entry['file']}"
     if system.get_file_info(path).size != entry["bytes"]:
         raise OSError(f"{path} is missing or doesn't have the size that the manifest lists")
@@ -116,7 +115,3 @@ def entries_of(batches: Batches) -> Iterator[Entry]:
     for batch in batches:
         for rows in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
             yield from rows.to_pylist()
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

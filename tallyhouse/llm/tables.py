@@ -1,15 +1,15 @@
 """The tables of a text corpus and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import files
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 # Between these sizes, a table is too much work for one core and too small for Spark to split.
@@ -17,8 +17,9 @@ _FEW_SPLITS_BYTES = (4 * 2**20, 256 * 2**20)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, refusing it if a column is missing or mistyped."""
-    return read_table(spark, data_dir, name, schemas=SCHEMAS)
+    """Read ``<data_dir>/<name>.parquet``, with the declared columns in the declared types."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*declared.names).to(declared)
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:

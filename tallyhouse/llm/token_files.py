@@ -21,6 +21,7 @@ from tallyhouse.llm.tokens import ID_BYTES, ID_TYPE, DocumentEncoder
 from tallyhouse.llm.wavelet import WaveletMatrix, write_matrix
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.python_tasks import Batches, map_batches
+from tallyhouse.session import parallelism
 from tallyhouse.storage import files
 
 _ORDER = ["doc_id", "text_hash"]
@@ -39,15 +40,16 @@ def write_token_files(
     encoder: DocumentEncoder,
     folder: str,
     *,
-    shards: int = 24,
+    shards: int | None = None,
     shard_bytes: int = 2**30,
     file_tokens: int = 2**23,
 ) -> DataFrame:
     """Encode each ``text`` and store the ids in ascending ``doc_id`` order; return the manifest.
 
-    The order is cut into about ``shards`` ranges, or more to keep each near ``shard_bytes`` of
-    text. A shard goes on in a new file after the document with which it reaches ``file_tokens``,
-    and that bounds a task's memory. Texts are shuffled once and encoded where they are written.
+    The order is cut into about ``shards`` ranges, by default one per shuffle partition, or more to
+    keep each near ``shard_bytes`` of text. A shard goes on in a new file after the document with
+    which it reaches ``file_tokens``, and that bounds a task's memory. Texts are shuffled once and
+    encoded where they are written.
 
     A null or empty text has only the end id. Null ids come first, rows with equal ids are ordered
     by a hash of their text, and repeated rows are stored repeatedly. Other columns are ignored. An
@@ -55,6 +57,7 @@ def write_token_files(
     """
     uri, text = shard_files.claim(docs.sparkSession, folder), text_or_empty("text")
     texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    shards = shards or parallelism(docs.sparkSession)
     ranges = find_ranges(texts, _ORDER, shards, F.octet_length("text") + 1, shard_bytes)
     ordered = ranges.deal(ranges.assign(texts)).sortWithinPartitions(*_ORDER)
 

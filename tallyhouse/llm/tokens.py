@@ -9,15 +9,13 @@ from pathlib import Path
 from struct import pack
 
 import pyarrow as pa
-from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import as_bytes, portions
-from tallyhouse.llm.rows import text_or_empty
-from tallyhouse.operators.python_tasks import arrow_function
 
 ID_BYTES = 4
 ID_TYPE = "<u4"
+ENCODED_AT_ONCE = 2 * 2**20
 
 # Each Python worker remembers the ids of this many short words, in about 100 MB.
 MAX_KNOWN_WORDS = 600_000
@@ -48,14 +46,6 @@ class DocumentEncoder:
         for part in portions(texts):
             yield from (ids + end for ids in encoder.encode(as_bytes(texts[part])))
 
-    def ids(self, text: Column | str) -> Column:
-        """The ids of a text column. A null text has only the end id."""
-
-        def on_batch(texts: pa.Array) -> pa.Array:
-            return pa.array(self.encode(texts), pa.binary(), size=len(texts))
-
-        return arrow_function(on_batch, pa.binary())(text_or_empty(text))
-
 
 class _CachingEncoder:
     """Where a tokenizer drops white space, a text's ids are its words', and most words recur."""
