@@ -9,26 +9,27 @@ through empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.jobs import corpus_quality_model, packing_list
+from tallyhouse.llm.jobs import corpus_pieces, corpus_quality_model
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
+from tallyhouse.llm.packing import pack
 from tallyhouse.llm.quality import with_quality
 from tallyhouse.llm.rows import ROW, boxed, stored, unboxed
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.tables import on_all_cores, read_corpus
 
 
-def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier takes for junk or toxic, and documents without a word."""
-    graded = with_quality(_apart(docs), corpus_quality_model(spark, data_dir))
+    graded = with_quality(_apart(docs), corpus_quality_model(spark, sf_dir))
     return unboxed(graded.where("keep"))
 
 
-def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies, near copies and repeated rows, keep the one with the least id."""
     return drop_near_duplicates(docs)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out recurring passages, correct ``n_chars``, and drop documents that lose every word."""
     was_cut = F.col("n_removed") > 0
     left = remove_repeats(_apart(docs)).where(~was_cut | (F.col("n_removed") < F.col("n_words")))
@@ -36,9 +37,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return unboxed(left, text=F.col("text"), n_chars=n_chars)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """List the pieces of every row with their places; a null text has one, of the end id."""
-    return packing_list(docs)
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """List every row's pieces with their places and ids; a null text has one, of the end id."""
+    packed = pack(corpus_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
