@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import multi_index, packing, quality
 from tallyhouse.llm.bpe import ByteBpe
+from tallyhouse.llm.fingerprints import with_fingerprint
 from tallyhouse.llm.near_duplicates import SIMILARITY, with_classes
 from tallyhouse.llm.sharding import with_shards
 from tallyhouse.llm.substrings import Anchors, remove_repeats
@@ -36,6 +37,11 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return read_warc(spark, folder).drop("payload")
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a sketch of its shingles and an estimate of their number."""
+    return with_fingerprint(_texts(spark, data_dir)).drop("text")
+
+
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, *, k: int = 20, every: int = 20, recall: float = 0.95
 ) -> DataFrame:
