@@ -1,3 +1,3 @@
 """Retail analytics on PySpark: clean, layer, report on and learn from a shop's raw tables."""
 
-__version__ = "1.0.0"
+__version__ = "2.0.0"
