@@ -1,27 +1,32 @@
 """Token ids from a public tokenizer file, as bytes: one little-endian 32-bit number per id."""
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, filterfalse
+from itertools import batched, product
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import as_bytes, portions
+from tallyhouse.llm.batches import as_bytes, cut_texts, pair_flags, portions
 
 ID_BYTES = 4
 ID_TYPE = "<u4"
-ENCODED_AT_ONCE = 2 * 2**20
+# Within this many bytes of text, each distinct word is looked up once.
+ENCODED_AT_ONCE = 6 * 2**20
 
-# Each Python worker remembers the ids of this many short words, in about 100 MB.
+# Each Python worker remembers the ids of the first so many short words, in about 100 MB.
 MAX_KNOWN_WORDS = 600_000
 _MAX_KNOWN_WORD_BYTES = 64
-_WORDS_PER_CALL = 1024
-_PROBE = "It's a  word,\tor two.\n\n 42 Über\r\n"
+_WORDS_PER_CALL = 256
+_DIVIDER = b" \x00 "
+_PROBE = "It's a  word,\tor two.\n\n 42\x0bÜber\x0cx\r\n"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -43,7 +48,7 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text."""
         encoder, end = _encoder(self.definition), pack("<I", self.end_id)
-        for part in portions(texts):
+        for part in portions(texts, ENCODED_AT_ONCE):
             yield from (ids + end for ids in encoder.encode(as_bytes(texts[part])))
 
 
@@ -57,30 +62,58 @@ class _CachingEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added]).encode()
-        self._by_word = b"".join(self._run(probe.split())) == next(self._run([probe]))
+        self._divider_ids = self._ids_of(_DIVIDER)
+        self._word_breaks = self._find_word_breaks()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return list(self._run(texts))
-        known, split = self._known, [text.split() for text in texts]
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self._run(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > _MAX_KNOWN_WORD_BYTES:
-                del known[word]
-        # The newest go first: frequent words are the ones that were met early.
-        for _ in range(len(known) - MAX_KNOWN_WORDS):
-            known.popitem()
-        return encoded
-
-    def _run(self, texts: list[bytes]) -> Iterator[bytes]:
-        for some in batched(map(bytes.decode, texts), _WORDS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids = encoding.ids
-                yield pack(f"<{len(ids)}I", *ids)
+        if not self._word_breaks.any():
+            return list(map(self._ids_of, texts))
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        words = cut_texts(texts, pair_flags(data, self._word_breaks))
+        distinct = words.flatten().dictionary_encode()
+        ids = pa.array(self._look_up(distinct.dictionary.to_pylist()), pa.binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        known, found = self._known, list(map(self._known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for places in batched(missing, _WORDS_PER_CALL):
+            new = [words[place] for place in places]
+            for place, word, ids in zip(places, new, self._ids_of_each(new), strict=True):
+                found[place] = ids
+                if len(known) < MAX_KNOWN_WORDS and len(word) <= _MAX_KNOWN_WORD_BYTES:
+                    known[word] = ids
+        return found
+
+    def _ids_of_each(self, words: Sequence[bytes]) -> list[bytes]:
+        """One call for all words is much cheaper, and will do unless one holds the divider."""
+        if self._divider_ids:
+            parts = self._ids_of(_DIVIDER.join(words)).split(self._divider_ids)
+            if len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts):
+                return parts
+        return list(map(self._ids_of, words))
+
+    def _ids_of(self, text: bytes) -> bytes:
+        ids = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _find_word_breaks(self) -> np.ndarray:
+        """The byte pairs between which the tokenizer is seen to start afresh."""
+        breaks, splitter = np.zeros((256, 256), bool), self._tokenizer.pre_tokenizer
+        added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        probe = f"{_PROBE} {added}".encode()
+        if not splitter or b"".join(map(self._ids_of, probe.split())) != self._ids_of(probe):
+            return breaks
+        breaks[:, list(string.whitespace.encode())] = True
+
+        def pieces(*texts: str) -> list[str]:
+            return [piece for text in texts for piece, _ in splitter.pre_tokenize_str(text)]
+
+        for letter, mark in product(string.ascii_letters, string.punctuation):
+            is_apart = pieces(letter, mark + letter) == pieces(letter + mark + letter)
+            breaks[ord(letter), ord(mark)] = is_apart and mark not in added
+        return breaks
 
 
 @lru_cache(maxsize=1)
