@@ -21,16 +21,16 @@ def employee_sales_report(
     managers = read_table(spark, data_dir, "regional_managers")
 
     def write_ranks() -> DataFrame:
-        ranks = reports.ranks_in_region(sales, count_rows=True)
+        ranks = money_as_doubles(reports.ranks_in_region(sales, count_rows=True))
         order = ["region", "rank_in_region", "employee_id"]
         return warehouse.replace("employee_ranks", ranks.orderBy(*order))
 
     def write_changes() -> DataFrame:
         changes = reports.changes_by_row(sales, stored=True, sort=True)
-        return warehouse.replace("employee_changes", changes)
+        return warehouse.replace("employee_changes", money_as_doubles(changes))
 
     changes, ranks = run_together(spark, write_changes, write_ranks)
-    return money_as_doubles(reports.full_report(changes, ranks, managers))
+    return reports.full_report(changes, ranks, managers)
 
 
 def employee_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,11 +73,12 @@ def high_value_sales(
     afterwards. Returns the table by product.
     """
     sales, warehouse = read_table(spark, data_dir, "region_revenue"), Warehouse(spark, output_dir)
+    levels = {"overall": [], "by_region": ["region"], "by_product": ["product_id"]}
     with cached(revenue.high_value_totals(sales, above)) as totals:
-        warehouse.replace("high_value_overall", revenue.rolled_up(totals))
-        warehouse.replace("high_value_by_region", revenue.rolled_up(totals, "region"))
-        stored = warehouse.replace("high_value_by_product", revenue.rolled_up(totals, "product_id"))
-    return money_as_doubles(stored)
+        for level, keys in levels.items():
+            rows = money_as_doubles(revenue.rolled_up(totals, *keys))
+            stored = warehouse.replace(f"high_value_{level}", rows)
+    return stored
 
 
 def region_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

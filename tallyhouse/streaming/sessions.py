@@ -26,6 +26,7 @@ SESSIONS = Table(
     "user_id string, session_start timestamp_ntz, last_event_ts timestamp_ntz, "
     f"event_count bigint, purchase_amount {TOTAL}",
     keys=("user_id", "session_start"),
+    found_by=("user_id",),
 )
 
 

@@ -102,7 +102,7 @@ def test_a_restatement_leaves_the_files_of_other_days_alone(spark, tmp_path, two
 
 @pytest.mark.parametrize(
     ("arrived", "complaint"),
-    [("2025-01-31", "2025-01 was loaded with 4 rows"), ("2024-12-31", "2024-12 was loaded with 0")],
+    [("2025-01-19", "2025-01 was loaded with 4 rows"), ("2024-12-31", "2024-12 was loaded with 0")],
 )
 def test_rows_behind_the_last_load_are_refused(spark, tmp_path, warehouse, arrived, complaint):
     before = write_tables(tmp_path / "before", raw_events=JANUARY)
