@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import cached_property
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ from tallyhouse.storage.warehouse import Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the rows that it changes. This many such sets are folded into one.
+# An upsert writes only the rows that it changes. At this many such sets, the newer ones are folded.
 MAX_CHANGE_SETS = 16
 # This many appends in a row that together stay below this size are written again as one.
 MAX_SMALL_APPENDS, SMALL_APPENDS_BYTES = 16, 256 * 2**20
@@ -241,10 +242,9 @@ class Load:
         if earlier and (table.summed or table.largest or table.kept):
             near = (rows if source is None else source).select(*table.bucket_keys)
             changes = self._continued(table, changes, store.versions(table, earlier, near))
-        if len(earlier) < MAX_CHANGE_SETS and not self._is_outgrown(table):
+        folded = earlier if self._is_outgrown(table) else _due_for_folding(earlier, self.number)
+        if not folded:
             return self.replace(table, [], changes)
-        # In a large table only the change sets are folded; the first, whole one is left to upkeep.
-        folded = earlier[1:] if store.buckets_of(table) else earlier
         everything = changes.unionByName(store.versions(table, folded))
         return self.replace(table, folded, latest_versions(everything, table.keys, LOAD_NO))
 
@@ -274,6 +274,14 @@ class Load:
         )
 
 
+def _due_for_folding(loads: list[int], number: int) -> list[int]:
+    """A set is folded once it is as old as it is long, so a row is rewritten ever more rarely."""
+    if len(loads) < MAX_CHANGE_SETS:
+        return []
+    due = (own for before, own in pairwise([0, *loads]) if own - before <= number - own)
+    return loads[loads.index(next(due, loads[-1])) :]
+
+
 def _current(table: Table, loads: Sequence[int], versions: DataFrame) -> DataFrame:
     if table.keys and len(loads) > 1:
         versions = latest_versions(versions, table.keys, LOAD_NO)
