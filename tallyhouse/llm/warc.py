@@ -43,8 +43,8 @@ def write_warc(
     folder: str,
     *,
     shards: int = 16,
-    shard_bytes: int = 8 * 2**30,
-    file_bytes: int = 10**9,
+    shard_bytes: int = 2 * 2**30,
+    file_bytes: int = 256 * 2**20,
     captured_at: datetime = datetime.fromtimestamp(0, UTC),
     level: int = 6,
 ) -> DataFrame:
