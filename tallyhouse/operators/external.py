@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.operators.python_tasks import ship_library
+from tallyhouse.operators.python_tasks import prepare_workers
 
 
 @dataclass(frozen=True)
@@ -53,5 +53,5 @@ def _apply(text: Column, routine: TextRoutine | TextParser, result_type: pa.Data
                 raise ValueError(f"{len(results)} results came for {len(encoded.dictionary)} texts")
             yield results.take(encoded.indices)
 
-    ship_library()
+    prepare_workers()
     return F.arrow_udf(on_task, from_arrow_type(result_type))(text)

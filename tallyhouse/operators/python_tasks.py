@@ -16,6 +16,9 @@ from tallyhouse.storage.warehouse import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# A batch exists several times over outside the heap, so Spark's 64 MB is much for long texts.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 
 def arrow_function(function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """A function of columns from one of Arrow arrays."""
@@ -28,7 +31,7 @@ def arrow_function(function: Callable[..., pa.Array], result: pa.DataType) -> Ca
 
 def task_function(function: Callable, result: pa.DataType) -> Callable[..., Column]:
     """An Arrow UDF of the kind that its type hints say, run once however it is referred to."""
-    ship_library()
+    prepare_workers()
     # The mark keeps Catalyst from copying the call into later filters and projections.
     return F.arrow_udf(function, from_arrow_type(result)).asNondeterministic()
 
@@ -37,13 +40,19 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """Pass each partition through a function of Arrow batches."""
-    ship_library()
+    prepare_workers()
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
-def ship_library() -> None:
-    """Send this package to the executors of the running application, unless that was done."""
-    _ship_once(SparkSession.active().sparkContext.applicationId)
+def prepare_workers() -> None:
+    """Send this package to the executors, and keep their batches small unless a size is set.
+
+    The size stays set in the session, since results are computed after their function has returned.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_once(spark.sparkContext.applicationId)
 
 
 @cache
