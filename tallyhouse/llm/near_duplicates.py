@@ -24,9 +24,8 @@ from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.order_minhash import OrderMinHash, labelled
 from tallyhouse.llm.ordering import numbered
 from tallyhouse.llm.rows import ROW, boxed, stored, text_or_empty, unboxed
-from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.python_tasks import arrow_function
+from tallyhouse.operators.top import top_per_group
 from tallyhouse.storage.warehouse import keeping_only_result
 
 SIMILARITY = 0.8
@@ -42,6 +41,7 @@ def with_classes(
     Case and white space are ignored, so null, empty and blank texts form one class. A text shorter
     than a shingle is like those with the same words. The class follows from the text alone: rows
     with null or repeated ids get theirs, and a class that has only null ids has a null one.
+    All columns but an earlier ``class_id`` are kept, and an empty table stays empty.
     """
     classes = _classes(docs, similarity, hasher).select("digest", "class_id")
     found = boxed(docs, digest=_digest()).join(classes, "digest", "left")
@@ -55,10 +55,9 @@ def drop_near_duplicates(
 
     Null ids come last, and ties are decided by the rows' content.
     """
-    firsts = _classes(docs, similarity, hasher).where("is_first").select(*_ROW_KEY)
+    firsts = _classes(docs, similarity, hasher).where("is_first")
     rows = boxed(docs, doc_id=F.col("doc_id"), digest=_digest())
-    kept = join_on(rows, firsts, _ROW_KEY, "left_semi")
-    return unboxed(first_per_key(kept, ["digest"], [F.xxhash64(F.col(ROW).cast("string"))]))
+    return unboxed(_one_row_for_each(firsts, rows, F.xxhash64(F.col(ROW).cast("string"))))
 
 
 @keeping_only_result
@@ -152,9 +151,16 @@ def _shingles_of(nodes: DataFrame, rows: DataFrame, hasher: OrderMinHash) -> Dat
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.array([hasher.shingles(text).tobytes() for text in texts.to_pylist()])
 
-    texts = join_on(rows, nodes.select("node", *_ROW_KEY), _ROW_KEY, "inner")
-    shingles = in_portions(on_batch, pa.binary())("text")
-    return texts.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
+    texts = _one_row_for_each(nodes, rows, F.col("text"))
+    return texts.select("node", in_portions(on_batch, pa.binary())("text").alias("shingles"))
+
+
+def _one_row_for_each(texts: DataFrame, rows: DataFrame, preference: Column) -> DataFrame:
+    """Join distinct texts to a row with their id. Repeated rows are thinned before the shuffle."""
+    # Inside a struct null equals null, so the join can use the window's partitions and order.
+    identity = {"hash": F.xxhash64(*_ROW_KEY), "identity": F.struct(*_ROW_KEY)}
+    rows, texts = (table.withColumns(identity).drop(*_ROW_KEY) for table in (rows, texts))
+    return top_per_group(rows, [*identity], [preference], 1).join(texts, [*identity])
 
 
 def _judged(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
