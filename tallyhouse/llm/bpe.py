@@ -48,7 +48,8 @@ class ByteBpe:
     """Encodes and decodes columns as the tokenizers library does with the same JSON definition.
 
     Special tokens are recognised where a text spells them out; none is added, and nothing is
-    truncated or padded. A definition that is not plain byte-level BPE is refused.
+    truncated or padded. A definition that is not plain byte-level BPE is refused. Each value is
+    taken whole and on its own, so other columns, repeated rows and empty tables play no part.
     """
 
     def __init__(self, definition: str):

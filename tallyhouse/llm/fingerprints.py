@@ -102,6 +102,7 @@ def with_fingerprint(
     """Add each text's ``sketch``, the same as a ``fingerprint`` string, and ``distinct_shingles``.
 
     Equal texts get equal values, and null and blank ones an empty sketch. Nothing is shuffled.
+    Every row comes back, with all columns but namesakes of the three; an empty table stays empty.
     """
     hashes = F.col("hashes")
     return unboxed(

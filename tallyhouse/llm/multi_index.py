@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import as_lists, portions
 from tallyhouse.llm.codebooks import Codebooks, best_matches
+from tallyhouse.llm.ordering import hash_sample
 from tallyhouse.llm.rows import stored
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.python_tasks import Batches, arrow_function, map_batches
@@ -104,8 +105,9 @@ def build_index(embeddings: DataFrame, *, max_training_vectors: int = 32_768) ->
     if not count:
         return MultiIndex(vectors.withColumn("cell", F.lit(0)), None)
     dimension = max(longest, 2)
-    sample = _matrix(_sample(vectors, max_training_vectors)["vector"], dimension)
-    codebooks = Codebooks.fit(sample, min(isqrt(count // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS))
+    sample = hash_sample(vectors, "vec_id", max_training_vectors).toArrow()
+    centroids = min(isqrt(count // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
+    codebooks = Codebooks.fit(_matrix(sample["vector"], dimension), centroids)
 
     def quantise(rows: pa.Array) -> pa.Array:
         return pa.array(codebooks.cell_of(_matrix(rows, dimension)))
@@ -125,7 +127,7 @@ def candidates_for_recall(
 
     It is measured against brute force over all entries, on at most ``max_trials`` of the queries.
     """
-    layout, trials = index.layout, _sample(_usable(queries), max_trials)
+    layout, trials = index.layout, hash_sample(_usable(queries), "vec_id", max_trials).toArrow()
     if not layout or not trials.num_rows:
         return k + 1
     asked = dict(zip(trials["vec_id"].to_pylist(), _matrix(trials["vector"], layout.dimension)))
@@ -150,7 +152,8 @@ def search(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> Da
     """Each query's ``k`` best among at least ``candidates`` entries of its nearest cells.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
-    precision. Ties go to the smaller id, and the entry with the query's own id is passed over.
+    precision. Ties go to the smaller id, and the entry with the query's own id is passed over. A
+    query with fewer than ``k`` others gets them all; without entries or queries there are no rows.
     """
     layout = index.layout
     if not layout:
@@ -179,13 +182,6 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """The rows with the least hashes. Only ids compete, so that tasks pass on little."""
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(size)
-    rows = vectors.join(F.broadcast(chosen), "vec_id").withColumn("draw", F.xxhash64("vec_id"))
-    return rows.toArrow().sort_by("draw")
-
-
 def _with_block(entries: DataFrame, layout: Layout) -> DataFrame:
     """Deal the entries of each cell over the blocks that it spans, by a hash of their ids."""
 

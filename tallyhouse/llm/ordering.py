@@ -7,11 +7,13 @@ give the same ranges however they are partitioned, and it only decides who does
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from math import sqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import stable_fraction
 from tallyhouse.llm.rows import stored
 from tallyhouse.operators.hot_keys import ENDS_SLICE, MAX_PORTIONS, SLICE, Cuts
 from tallyhouse.session import parallelism
@@ -77,6 +79,15 @@ def find_ranges(
     return Ranges(Cuts(table.coalesce(1), points.num_rows))
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to ``size`` rows, those whose distinct keys have the least hashes, in that order.
+
+    Only a few more than that compete, so the tasks together pass on little however many there are.
+    """
+    draw, competing = stable_fraction(key, "sample"), size + 10 * sqrt(size) + 50
+    return rows.where(draw * rows.count() < competing).orderBy(draw, key).limit(size)
+
+
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Store rows with a number that tells even equal ones apart, alike on every later reading."""
     return stored(rows.withColumn(name, F.monotonically_increasing_id()))

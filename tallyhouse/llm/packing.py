@@ -73,7 +73,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, *, length: str = "length")
 
     Pieces of equal length are ordered by a hash of their content, so the result doesn't depend on
     partitioning, and equal rows get a place each. A null length, or one outside 1 to ``capacity``,
-    can't be placed and gets nulls.
+    can't be placed and gets nulls. All columns but namesakes of the two are kept, and an empty
+    table has no sequences.
     """
     size = F.col(length).cast("long")
     sized = boxed(pieces, size=F.when(size.between(1, capacity), size))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_bytes, as_lists, in_portions
+from tallyhouse.llm.ordering import hash_sample
 from tallyhouse.llm.ordinal import SparseRows, fit_cumulative_link
 from tallyhouse.llm.rows import boxed, stored, text_or_empty, unboxed
 from tallyhouse.sources.literals import small_table
@@ -118,7 +119,8 @@ def with_quality(
     """Add ``expected_grade``, the ``tail_probability`` of at least ``min_grade``, and ``keep``.
 
     Each ``text`` is scored whole and on its own, without a shuffle, so equal texts fare alike. A
-    null or blank one is scored like a text without features and never kept.
+    null or blank one is scored like a text without features and never kept. Every row comes back,
+    whatever its id, with all columns but namesakes of the three; an empty table stays empty.
     """
     scored = boxed(docs, score=model.score("text"), has_words=text_or_empty("text").rlike(r"\S"))
     tail = model.tail_probability(F.col("score"), min_grade)
@@ -167,7 +169,7 @@ def _examples(docs: DataFrame, ratings: DataFrame, limit: int) -> DataFrame:
 
     grades = ratings.dropna(subset="grade").groupBy("doc_id").agg(F.min("grade").alias("grade"))
     present = grades.join(docs.select("doc_id").distinct(), "doc_id")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    sample = hash_sample(stored(present), "doc_id", limit)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     single = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     features = in_portions(feature_lists, pa.list_(_ENTRY))

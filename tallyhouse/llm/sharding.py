@@ -21,7 +21,8 @@ def with_shards(
     most one apart. No task holds a whole source or a whole shard.
 
     Null is a source like any other. Rows with equal or null keys are ordered by their content, and
-    equal rows get a slot each. With fewer rows than shards, some shards stay empty.
+    equal rows get a slot each. With fewer rows than shards, some shards stay empty, and an
+    empty table stays empty. All columns but namesakes of the two are kept.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")

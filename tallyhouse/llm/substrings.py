@@ -82,7 +82,8 @@ def remove_repeats(
     Every occurrence goes, judged on the input, so repeated rows lose their words like other copies.
     Adds ``n_words``, ``n_removed`` and ``removed_spans``, in word positions from 0 without the end.
     A text that loses nothing, such as a null one or one shorter than a window, stays as it is; in
-    others, kept words keep the white space after them. ``key`` only spreads the work.
+    others, kept words keep the white space after them. ``key`` only spreads the work and may be
+    null or repeated. All columns but namesakes of the results are kept; an empty table stays empty.
     """
     keyed = boxed(docs, id_hash=F.xxhash64(key), text_hash=F.xxhash64(text))
     body = text_or_empty(F.col(ROW)[text]).alias("text")

@@ -19,7 +19,7 @@ from tallyhouse.llm.batches import as_bytes, cut_texts, pair_flags, portions
 ID_BYTES = 4
 ID_TYPE = "<u4"
 # Within this many bytes of text, each distinct word is looked up once.
-ENCODED_AT_ONCE = 6 * 2**20
+ENCODED_AT_ONCE = 8 * 2**20
 
 # Each Python worker remembers the ids of the first so many short words, in about 100 MB.
 MAX_KNOWN_WORDS = 600_000

@@ -3,7 +3,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.ordering import RANGE, find_ranges, with_offset
+from tallyhouse.llm.ordering import RANGE, find_ranges, hash_sample, with_offset
 from tallyhouse.llm.rows import boxed, unboxed
 from tests.llm.corpus import table
 
@@ -28,6 +28,11 @@ def test_offsets_are_the_weight_of_all_earlier_rows(spark):
     assert [row.before for row in found] == [*accumulate((w for *_, w in rows), initial=0)][:-1]
 
 
+def test_a_sample_has_its_full_size_and_begins_with_every_smaller_one(spark):
+    small, large, whole = (hash_sample(spark.range(5000), "id", n).collect() for n in (1, 99, 9000))
+    assert (len(whole), large, small) == (5000, whole[:99], whole[:1])
+
+
 def test_boxing_keeps_awkward_names_and_replaces_namesakes(spark):
     given = table(spark, [(1, 2, 3)], "row int, `a.b` int, Shard int")
     result = unboxed(boxed(given, shard=F.col("row") + 8), shard=F.col("shard"), new=F.lit(0))
