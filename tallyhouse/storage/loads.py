@@ -25,7 +25,7 @@ from tallyhouse.sources.literals import no_rows
 from tallyhouse.storage import files
 from tallyhouse.storage.buckets import read_buckets, write_buckets
 from tallyhouse.storage.ledger import Ledger
-from tallyhouse.storage.warehouse import Warehouse, materialize
+from tallyhouse.storage.warehouse import Warehouse, materialize, temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +111,8 @@ class LoadStore:
             log.info("load %s has finished before and is skipped", name)
             return False
         load = Load(self, name)
-        step(load, *inputs)
+        with temporary_scratch(self.spark):
+            step(load, *inputs)
         load.mark(last_name=max(name or "", self.marks.get("last_name", "")))
         state = {"contents": self.contents | load.written, "marks": self.marks | load.marks}
         self.ledger.add(name=name, figures=load.figures, **state)

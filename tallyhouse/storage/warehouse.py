@@ -6,7 +6,8 @@ by Spark's own writer; the given folder and anything else in it are left alone.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
@@ -81,19 +82,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch.append("rows", rows)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[list[str]]:
+    """List the folders that :func:`materialize` makes in a block, and remove them at its end."""
+    made: list[str] = []
+    outer = _scratch_made.set(made)
+    try:
+        yield made
+    finally:
+        _scratch_made.reset(outer)
+        for folder in made:
+            files.remove(spark, folder)
+
+
 def keeping_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function that returns its last :func:`materialize`, to free its earlier ones."""
 
     @wraps(steps)
     def run(*arguments: Any) -> DataFrame:
-        made: list[str] = []
-        outer = _scratch_made.set(made)
-        try:
+        with temporary_scratch(SparkSession.active()) as made:
             result = steps(*arguments)
-        finally:
-            _scratch_made.reset(outer)
-        for folder in made[:-1]:
-            files.remove(result.sparkSession, folder)
+            made.pop()
         return result
 
     return run

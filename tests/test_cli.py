@@ -1,7 +1,8 @@
 import pytest
 
 from tallyhouse.cli import all_jobs, main
-from tests.tables import HEADER, event, write_file
+from tallyhouse.plans.returns.registry import load_model
+from tests.tables import HEADER, event, write_file, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -35,3 +36,19 @@ def test_a_stream_catches_up_and_ends(tmp_path, warehouse, capsys):
     write_file(tmp_path / "landing" / "1.parquet", "raw_events", [event(1)])
     main(["stream", str(tmp_path / "landing"), warehouse.root, str(tmp_path / "progress")])
     assert "ann" in capsys.readouterr().out
+
+
+def test_layers_are_loaded_corrected_and_kept_up(tmp_path, warehouse):
+    events = [*map(event, range(5)), event(5, source_file="wrong.csv")]
+    data_dir = write_tables(tmp_path / "data", raw_events=events)
+    main(["scheduled", data_dir, warehouse.root, "--as-of", "2025-02-01", "--version", "3"])
+    main(["withdraw", warehouse.root, "wrong.csv"])
+    main(["upkeep", warehouse.root, "scheduled_layers"])
+    assert warehouse.read("scheduled_layers/silver").select("job_version").collect() == [("3",)] * 5
+    users = warehouse.read("scheduled_layers/gold_user_summary")
+    assert users.select("user_id", "net_spend").collect() == [("ann", 50)]
+
+
+def test_a_model_is_retrained_with_the_given_settings(odd_dir, warehouse):
+    main(["retrain", odd_dir, warehouse.root, "--penalty", "0.25", "--max-iterations", "2"])
+    assert load_model(warehouse.root).stages[-1].getRegParam() == 0.25

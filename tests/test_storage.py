@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse.operators.quality import QualityGateFailed, content_of
+from tallyhouse.operators.reuse import run_together
 from tallyhouse.session import default_settings
 from tallyhouse.sources.literals import small_table
 from tallyhouse.storage import files, loads, upkeep
@@ -48,11 +49,13 @@ def test_only_a_local_session_may_lack_a_shared_folder():
         scratch_folder(fake_session("spark://host:7077", None))
 
 
-def test_only_the_steps_within_a_function_are_freed(spark, configure, tmp_path):
+def test_only_the_steps_of_a_function_or_a_load_are_freed(spark, configure, tmp_path, warehouse):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     configure("spark.checkpoint.dir", str(tmp_path))
     given = materialize(spark.range(3))
     result = keeping_only_result(lambda rows: materialize(materialize(rows).where("id > 0")))(given)
+    store = LoadStore(warehouse, "books")
+    store.apply("1", lambda _: run_together(spark, lambda: materialize(given)))
     assert (given.count(), result.count(), len([*tmp_path.glob("*/*/rows")])) == (3, 2, 2)
 
 
