@@ -99,10 +99,16 @@ def test_members_unlike_their_leader_still_find_each_other_without_all_pairs(spa
     hasher = OrderMinHash(picks=1, sketches=1)
     buckets = [hasher.hashes(hasher.shingles(text))[0] for text in texts]
     assert Counter(buckets).most_common()[0][1] > 200
-    with patch.object(near_duplicates, "_judged", wraps=near_duplicates._judged) as judge:
+    judge, aligned = near_duplicates._judged, []
+
+    def counting(pairs, *others):
+        aligned.append(pairs.count())
+        return judge(pairs, *others)
+
+    with patch.object(near_duplicates, "_judged", counting):
         found = classes_of(spark, texts, hasher=hasher)
     assert found == [n - n % 2 if buckets[n] == buckets[n ^ 1] else n for n in range(400)]
-    assert sum(call.args[0].count() for call in judge.call_args_list) <= 600
+    assert sum(aligned) <= 600
 
 
 def test_very_long_texts_are_compared_to_their_ends(spark):
