@@ -1,25 +1,36 @@
 """Banded alignment of two sequences, by insertions and deletions."""
 
-from collections import Counter
 from collections.abc import Hashable, Sequence
 from math import ceil
 
+import numpy as np
+
 STRIP = 2048
 
 # Keeps rounding from refusing a pair that lies exactly on a threshold.
 TOLERANCE = 1e-9
 
 
-def aligns(left: Sequence[Hashable], right: Sequence[Hashable], similarity: float) -> bool:
+def aligns(left: Sequence[int], right: Sequence[int], similarity: float) -> bool:
     """Whether matches make up at least that share of the columns of the best alignment.
 
     The share is the Jaccard similarity of the two as multisets if what they have in common stands
     in the same order, and is lower otherwise. Two empty sequences are alike.
+
+    Items that only one side has can't match, and equal ends always do, so both are taken off first.
+    That keeps the best alignment of near copies close to the diagonal, however long they are.
     """
     needed = ceil((len(left) + len(right)) * similarity / (1 + similarity) - TOLERANCE)
-    if (Counter(left) & Counter(right)).total() < needed:
+    items, codes = np.unique(np.concatenate([left, right]), return_inverse=True)
+    sides = codes[: len(left)], codes[len(left) :]
+    shared = np.minimum(*(np.bincount(side, minlength=len(items)) for side in sides))
+    if shared.sum() < needed:
         return False
-    return matches_in_band(left, right, len(left) - needed, len(right) - needed) >= needed
+    sides = [side[shared[side] > 0] for side in sides]
+    for _ in range(2):
+        equal = _equal_start(*sides)
+        sides, needed = [side[equal:][::-1] for side in sides], needed - equal
+    return needed <= 0 or _has_matches(*(side.tolist() for side in sides), needed)
 
 
 def matches_in_band(
@@ -43,3 +54,19 @@ def matches_in_band(
             carries[column] = total > everything
             unmatched = (total | (unmatched - hits)) & everything
     return sum(carries)
+
+
+def _has_matches(left: list[int], right: list[int], needed: int) -> bool:
+    """Widen the band (Ukkonen 1985) until it holds enough matches or every path that could."""
+    behind, ahead, width = len(left) - needed, len(right) - needed, STRIP
+    while matches_in_band(left, right, min(behind, width), min(ahead, width)) < needed:
+        if width >= max(behind, ahead):
+            return False
+        width *= 4
+    return True
+
+
+def _equal_start(left: np.ndarray, right: np.ndarray) -> int:
+    """How many items two sequences have in common before they first differ."""
+    length = min(len(left), len(right))
+    return int(np.append(left[:length] != right[:length], True).argmax())

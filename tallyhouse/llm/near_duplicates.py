@@ -166,8 +166,8 @@ def _one_row_for_each(texts: DataFrame, rows: DataFrame, preference: Column) ->
 def _judged(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """Add to each ``node`` and ``other`` whether their texts are ``alike``."""
 
-    def unpacked(value: pa.BinaryScalar) -> list[int]:
-        return np.frombuffer(value.as_buffer(), np.int64).tolist()
+    def unpacked(value: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(value.as_buffer(), np.int64)
 
     def on_batch(left: pa.Array, right: pa.Array) -> pa.Array:
         texts = zip(map(unpacked, left), map(unpacked, right), strict=True)

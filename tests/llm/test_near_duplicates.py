@@ -61,6 +61,22 @@ def test_the_band_decides_as_the_full_table_does(left, right, similarity):
         assert alignment.aligns(left, right, similarity) == expected
 
 
+def test_long_near_copies_are_aligned_in_a_narrow_band():
+    body = np.arange(300_000)
+    swapped = body.copy()
+    swapped[::100], swapped[1::100] = body[1::100], body[::100]
+    with_preface = np.concatenate([-1 - body[:30_000], swapped])
+    with patch.object(alignment, "matches_in_band", wraps=alignment.matches_in_band) as band:
+        assert alignment.aligns(body, with_preface, 0.8)
+    assert [call.args[2:] for call in band.call_args_list] == [(alignment.STRIP, alignment.STRIP)]
+
+
+def test_the_band_widens_to_follow_a_moved_passage():
+    body = np.arange(45_000)
+    assert alignment.aligns(body, np.roll(body, 5_000), 0.8)
+    assert not alignment.aligns(body, np.roll(body, 5_001), 0.8)
+
+
 def test_hashes_notice_order_and_repetition():
     def agreement(left, right):
         hasher = OrderMinHash(sketches=400)
