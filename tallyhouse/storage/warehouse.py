@@ -46,6 +46,13 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(name))
         return self.read(name, rows.schema)
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a new table that appears whole or not at all, and return it as stored."""
+        draft = self.path(f"_{name}-{uuid.uuid4().hex}")
+        rows.write.parquet(draft)
+        files.move(self.spark, draft, self.path(name))
+        return self.read(name, rows.schema)
+
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int
     ) -> DataFrame:
@@ -95,14 +102,29 @@ def temporary_scratch(spark: SparkSession) -> Iterator[list[str]]:
             files.remove(spark, folder)
 
 
-def keeping_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate a function that returns its last :func:`materialize`, to free its earlier ones."""
+def keeping_only_result[**P, R](steps: Callable[P, R]) -> Callable[P, R]:
+    """Decorate a function that returns its last :func:`materialize`, to free its earlier ones.
+
+    The last one passes to the caller's :func:`temporary_scratch`, if there is one.
+    """
 
     @wraps(steps)
-    def run(*arguments: Any) -> DataFrame:
+    def run(*arguments: P.args, **options: P.kwargs) -> R:
+        callers = _scratch_made.get([])
         with temporary_scratch(SparkSession.active()) as made:
-            result = steps(*arguments)
-            made.pop()
+            result = steps(*arguments, **options)
+            callers.append(made.pop())
         return result
 
     return run
+
+
+def leaving_no_scratch[**P, R](steps: Callable[P, R]) -> Callable[P, R]:
+    """Decorate a function whose result reads none of its scratch tables, to free them all."""
+
+    @wraps(steps)
+    def run(*arguments: P.args, **options: P.kwargs) -> R:
+        with temporary_scratch(SparkSession.active()):
+            return steps(*arguments, **options)
+
+    return run

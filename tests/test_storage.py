@@ -11,7 +11,12 @@ from tallyhouse.session import default_settings
 from tallyhouse.sources.literals import small_table
 from tallyhouse.storage import files, loads, upkeep
 from tallyhouse.storage.loads import LoadStore, Table
-from tallyhouse.storage.warehouse import keeping_only_result, materialize, scratch_folder
+from tallyhouse.storage.warehouse import (
+    keeping_only_result,
+    leaving_no_scratch,
+    materialize,
+    scratch_folder,
+)
 from tests.failures import stopped_at_load
 
 SCHEMA = "key string, total bigint, first string, last string"
@@ -59,6 +64,24 @@ def test_only_the_steps_of_a_function_or_a_load_are_freed(spark, configure, tmp_
     assert (given.count(), result.count(), len([*tmp_path.glob("*/*/rows")])) == (3, 2, 2)
 
 
+def test_a_kept_result_is_freed_with_the_scratch_of_its_caller(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", str(tmp_path))
+    count = leaving_no_scratch(lambda rows: keeping_only_result(materialize)(rows=rows).count())
+    given = materialize(spark.range(3))
+    assert (count(rows=given), given.count(), len([*tmp_path.glob("*/*/rows")])) == (3, 3, 1)
+
+
+def test_a_published_table_appears_whole_and_only_once(spark, warehouse):
+    with pytest.raises(Exception, match="halfway"):
+        warehouse.publish("table", spark.range(9).where("assert_true(id < 5, 'halfway') IS NULL"))
+    assert not warehouse.exists("table")
+    assert warehouse.publish("table", spark.range(2)).count() == 2
+    with pytest.raises(FileExistsError):
+        warehouse.publish("table", spark.range(3))
+    assert warehouse.read("table").count() == 2
+
+
 def test_replacing_a_table_spares_its_neighbours(spark, warehouse, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     warehouse.replace("other", spark.range(2))
