@@ -19,6 +19,7 @@ from tallyhouse.llm.ordering import find_ranges
 from tallyhouse.operators.python_tasks import Batches, map_batches
 from tallyhouse.session import parallelism
 from tallyhouse.storage import files
+from tallyhouse.storage.warehouse import Warehouse
 
 MANIFEST = "manifest"
 FILE_FIELDS = {"file": pa.string(), "bytes": pa.int64(), "sha256": pa.string()}
@@ -72,10 +73,7 @@ def claim(spark: SparkSession, folder: str) -> str:
 
 def commit(entries: DataFrame, folder: str) -> DataFrame:
     """Store one entry per published file as the folder's manifest, and return it as stored."""
-    draft = f"{folder}/_{MANIFEST}-{uuid.uuid4().hex}"
-    entries.write.parquet(draft)
-    files.move(entries.sparkSession, draft, f"{folder}/{MANIFEST}")
-    return read_manifest(entries.sparkSession, folder)
+    return Warehouse(entries.sparkSession, folder).publish(MANIFEST, entries)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

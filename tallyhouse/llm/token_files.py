@@ -23,6 +23,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.python_tasks import Batches, map_batches
 from tallyhouse.session import parallelism
 from tallyhouse.storage import files
+from tallyhouse.storage.warehouse import leaving_no_scratch
 
 _ORDER = ["doc_id", "text_hash"]
 _POSITIONS_PER_STRETCH = 2**22
@@ -35,6 +36,7 @@ _OCCURRENCE = pa.schema({"position": pa.int64(), "doc_id": pa.int64(), "offset":
 _TOKEN = pa.schema({"position": pa.int64(), "token": pa.int64()})
 
 
+@leaving_no_scratch
 def write_token_files(
     docs: DataFrame,
     encoder: DocumentEncoder,

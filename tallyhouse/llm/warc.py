@@ -18,6 +18,7 @@ from tallyhouse.llm.rows import stored
 from tallyhouse.llm.shard_files import DraftFile, Entry
 from tallyhouse.llm.warc_records import Page, info_record, page_record, read_pages
 from tallyhouse.operators.python_tasks import Batches, map_batches
+from tallyhouse.storage.warehouse import leaving_no_scratch
 
 _ORDER = ["page_id", "url", "content"]
 _HEADER_BYTES = 500
@@ -38,6 +39,7 @@ _RECORD = pa.schema(
 )
 
 
+@leaving_no_scratch
 def write_warc(
     pages: DataFrame,
     folder: str,
