@@ -1,13 +1,15 @@
 """A quality classifier: ordinal regression from hashed text to graded ratings."""
 
+import json
 import string
 import zlib
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_bytes, as_lists, in_portions
@@ -15,6 +17,8 @@ from tallyhouse.llm.ordering import hash_sample
 from tallyhouse.llm.ordinal import SparseRows, fit_cumulative_link
 from tallyhouse.llm.rows import boxed, stored, text_or_empty, unboxed
 from tallyhouse.sources.literals import small_table
+from tallyhouse.storage import files
+from tallyhouse.storage.warehouse import leaving_no_scratch
 
 FEATURE_SLOTS = 2**20
 MAX_GRADES = 100
@@ -34,6 +38,15 @@ class QualityModel:
     slots: list[int]
     weights: list[float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, so that other corpora can be graded alike."""
+        files.publish_text(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` has written."""
+        return cls(**json.loads(files.read_text(spark, path)))
+
     def score(self, text: Column | str) -> Column:
         """The weighted sum of a text's features, on the scale of the thresholds."""
 
@@ -71,6 +84,7 @@ def graded(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
+@leaving_no_scratch
 def fit_quality(
     docs: DataFrame,
     ratings: DataFrame,
