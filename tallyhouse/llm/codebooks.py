@@ -22,6 +22,10 @@ class Codebooks:
         """Run k-means on each half of vectors that are in random order."""
         return cls(*(_k_means(half, centroids) for half in np.array_split(vectors, 2, axis=1)))
 
+    @property
+    def dimension(self) -> int:
+        return self.first.shape[1] + self.second.shape[1]
+
     @property
     def cells(self) -> int:
         return len(self.first) * len(self.second)

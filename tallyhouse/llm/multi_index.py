@@ -10,15 +10,17 @@ or hold a null or non-finite number, take no part. Of rows with the same id, the
 counts. Shorter vectors are filled up with zeros. Other columns are ignored.
 """
 
+import json
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, isqrt
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +32,8 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.python_tasks import Batches, arrow_function, map_batches
 from tallyhouse.operators.top import top_per_group
 from tallyhouse.sources.literals import no_rows
+from tallyhouse.storage import files
+from tallyhouse.storage.warehouse import Warehouse, keeping_only_result
 
 # This bounds the table of cell sizes, which goes to every task, at 8 MB.
 MAX_CENTROIDS = 1024
@@ -38,7 +42,7 @@ BLOCK_NUMBERS = 2**22
 
 _MIN_BLOCKS = 16
 _ENTRIES_PER_CELL = 16
-_QUERIES_AT_ONCE = 64
+_ENTRIES, _CODEBOOKS = "entries", "codebooks.json"
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 _VISIT = pa.schema(
     {
@@ -63,9 +67,18 @@ class Layout:
     sizes: np.ndarray
     block_entries: int
 
+    @classmethod
+    def of(cls, entries: DataFrame, codebooks: Codebooks) -> Self:
+        """Count the entries that the codebooks have put in each cell."""
+        occupied = entries.groupBy("cell").count().toArrow()
+        sizes = np.zeros(codebooks.cells, np.int64)
+        sizes[occupied["cell"].to_numpy()] = occupied["count"].to_numpy()
+        block_entries = ceil(min(BLOCK_NUMBERS / codebooks.dimension, sizes.sum() / _MIN_BLOCKS))
+        return cls(codebooks, sizes, block_entries)
+
     @property
     def dimension(self) -> int:
-        return self.codebooks.first.shape[1] + self.codebooks.second.shape[1]
+        return self.codebooks.dimension
 
     def nearest_cells(self, query: np.ndarray, entries: int) -> np.ndarray:
         """The occupied cells nearest to a query, until they hold so many entries."""
@@ -97,7 +110,25 @@ class MultiIndex:
     entries: DataFrame
     layout: Layout | None
 
-
+    def save(self, folder: str) -> None:
+        """Store the index in a folder that holds none yet. The codebooks come last."""
+        warehouse, layout = Warehouse(self.entries.sparkSession, folder), self.layout
+        warehouse.publish(_ENTRIES, self.entries)
+        halves = (layout.codebooks.first, layout.codebooks.second) if layout else ()
+        centroids = json.dumps([half.tolist() for half in halves])
+        files.publish_text(warehouse.spark, warehouse.path(_CODEBOOKS), centroids)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open an index that :meth:`save` has stored. It gives the same results as that one."""
+        warehouse = Warehouse(spark, folder)
+        halves = json.loads(files.read_text(spark, warehouse.path(_CODEBOOKS)))
+        entries = warehouse.read(_ENTRIES)
+        layout = Layout.of(entries, Codebooks(*map(np.array, halves))) if halves else None
+        return cls(entries, layout)
+
+
+@keeping_only_result
 def build_index(embeddings: DataFrame, *, max_training_vectors: int = 32_768) -> MultiIndex:
     """Index every usable row. The codebooks are fitted on a sample, chosen by a hash of the ids."""
     vectors = stored(_usable(embeddings))
@@ -113,11 +144,7 @@ def build_index(embeddings: DataFrame, *, max_training_vectors: int = 32_768) ->
         return pa.array(codebooks.cell_of(_matrix(rows, dimension)))
 
     entries = stored(vectors.withColumn("cell", arrow_function(quantise, pa.int64())("vector")))
-    occupied = entries.groupBy("cell").count().toArrow()
-    sizes = np.zeros(codebooks.cells, np.int64)
-    sizes[occupied["cell"].to_numpy()] = occupied["count"].to_numpy()
-    block_entries = min(ceil(BLOCK_NUMBERS / dimension), ceil(count / _MIN_BLOCKS))
-    return MultiIndex(entries, Layout(codebooks, sizes, block_entries))
+    return MultiIndex(entries, Layout.of(entries, codebooks))
 
 
 def candidates_for_recall(

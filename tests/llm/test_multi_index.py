@@ -4,7 +4,7 @@ import pytest
 from tallyhouse.llm import multi_index
 from tallyhouse.llm.codebooks import Codebooks
 from tallyhouse.llm.jobs import nearest_embeddings
-from tallyhouse.llm.multi_index import build_index, candidates_for_recall, search
+from tallyhouse.llm.multi_index import MultiIndex, build_index, candidates_for_recall, search
 from tallyhouse.llm.sql import EXACT_NEAREST_EMBEDDINGS
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import table, write_corpus
@@ -41,6 +41,17 @@ def test_seeing_all_entries_is_brute_force_even_with_a_hot_vector(spark, as_if_l
     assert_same_rows(found, nearest_by_brute_force(vectors, range(0, 450, 10), 5), 1e-12)
 
 
+@pytest.mark.parametrize("count", [0, 200])
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path, count):
+    vectors = np.random.default_rng(3).normal(size=(count, 7))
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    built = build_index(rows, max_training_vectors=100)
+    built.save(str(tmp_path))
+    loaded = MultiIndex.load(spark, str(tmp_path))
+    first, second = (sorted(search(index, rows, 3, 20).collect()) for index in (built, loaded))
+    assert first == second and len(first) == 3 * count
+
+
 def test_clustered_vectors_need_only_a_small_share_of_the_entries(spark):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(30, 16)).repeat(200, axis=0) + chance.normal(size=(6000, 16)) / 9
