@@ -6,6 +6,8 @@ be null or repeated, other columns are carried along whatever their names, and a
 through empty.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,14 @@ from tallyhouse.llm.jobs import corpus_pieces, corpus_quality_model
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.packing import pack
 from tallyhouse.llm.quality import with_quality
-from tallyhouse.llm.rows import ROW, boxed, stored, unboxed
+from tallyhouse.llm.rows import ROW, boxed, unboxed
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.tables import on_all_cores, read_corpus
+from tallyhouse.operators.quality import content_of
+from tallyhouse.storage import files
+from tallyhouse.storage.warehouse import Warehouse, temporary_scratch
+
+log = logging.getLogger(__name__)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,14 +58,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    Each result becomes a table named after its stage in ``output_dir``, by default a new scratch
+    folder, and the stage's working tables are then freed. Started again on the same ``output_dir``,
+    a run goes on after the last finished stage; other documents or labels are refused there.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if output_dir:
+        _require_same_input(warehouse, sf_dir)
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, on_all_cores(docs), sf_dir))
+    for name, stage in STAGES:
+        if warehouse.exists(name):
+            docs = warehouse.read(name)
+        else:
+            with temporary_scratch(spark):
+                docs = warehouse.publish(name, stage(spark, on_all_cores(docs), sf_dir))
+        log.info("the result of %s lies in %s", name, warehouse.path(name))
     return docs
 
 
+def _require_same_input(warehouse: Warehouse, sf_dir: str) -> None:
+    """Note in a new folder what its tables are made from, and hold later runs to that."""
+    spark, note = warehouse.spark, warehouse.path("input.txt")
+    given = "".join(
+        f"{name}: {content_of(read_corpus(spark, sf_dir, name))}\n"
+        for name in ("documents", "labels")
+    )
+    if files.exists(spark, note):
+        if files.read_text(spark, note) != given:
+            raise ValueError(f"{warehouse.root} was begun with other documents or labels")
+    elif any(warehouse.exists(name) for name, _ in STAGES):
+        raise ValueError(f"{warehouse.root} holds tables that weren't made by this pipeline")
+    else:
+        files.publish_text(spark, note, given)
+
+
 def _apart(docs: DataFrame) -> DataFrame:
     """Id and text beside the boxed row, so that no result replaces one of its columns."""
     return boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
