@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -29,13 +30,48 @@ def corpus_dir(spark, tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("corpus"), documents=DOCUMENTS, labels=labels)
 
 
-def test_the_decisions_of_every_stage_reach_the_sequences(spark, corpus_dir):
+def assert_all_that_is_left_is_packed(pieces):
     tokens = Counter()
-    for row in corpus_pipeline.run(spark, corpus_dir).collect():
+    for row in pieces.collect():
         tokens[row.doc_id] += row.length
     assert tokens == dict(zip(LEFT, map(len, library_ids(LEFT.values())), strict=True))
 
 
+def test_the_decisions_of_every_stage_reach_the_sequences(spark, corpus_dir):
+    assert_all_that_is_left_is_packed(corpus_pipeline.run(spark, corpus_dir))
+
+
+def test_a_stopped_run_goes_on_and_leaves_no_working_tables(spark, corpus_dir, configure, tmp_path):
+    output_dir, scratch = str(tmp_path / "output"), tmp_path / "scratch"
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", str(scratch))
+    stop = patch.object(corpus_pipeline, "drop_near_duplicates", side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, corpus_dir, output_dir)
+    with patch.object(corpus_pipeline, "corpus_quality_model", side_effect=AssertionError):
+        assert_all_that_is_left_is_packed(corpus_pipeline.run(spark, corpus_dir, output_dir))
+    assert [*scratch.glob("*")] and not [*scratch.glob("*/*/rows")]
+
+
+def test_a_folder_that_was_begun_otherwise_is_refused(spark, warehouse, tmp_path):
+    def run_on(text, quality):
+        docs, labels = [(1, text, None, None, None)], [(1, quality, 0)]
+        data_dir = write_corpus(tmp_path, documents=docs, labels=labels)
+        corpus_pipeline.run(spark, data_dir, warehouse.root)
+
+    with patch.object(corpus_pipeline, "STAGES", []):
+        run_on("this", 1)
+    for other in (("that", 1), ("this", 0)):
+        with pytest.raises(ValueError, match="other documents or labels"):
+            run_on(*other)
+
+
+def test_a_foreign_table_is_not_taken_for_a_finished_stage(spark, corpus_dir, warehouse):
+    warehouse.replace("quality", spark.range(1))
+    with pytest.raises(ValueError, match="weren't made by this pipeline"):
+        corpus_pipeline.run(spark, corpus_dir, warehouse.root)
+
+
 def test_stages_carry_null_ids_repeated_rows_and_clashing_names(spark, corpus_dir):
     unnumbered = (None, prose(60, 70), None, None, None)
     given = [(*row, "a", "b", "c") for row in [*DOCUMENTS, unnumbered] * 2]
