@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -33,14 +33,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         command.add_argument("data_dir")
         command.add_argument("output_dir")
+        for name, default in _options(job).items():
+            option, kind = f"--{name.replace('_', '-')}", str if default is None else type(default)
+            command.add_argument(option, type=kind, default=default, help="by default %(default)s")
     given = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tallyhouse").getOrCreate()
     writes_files = "output_dir" in inspect.signature(given.job).parameters
-    result = given.job(spark, given.data_dir, *[given.output_dir] * writes_files)
+    options = {name: getattr(given, name) for name in _options(given.job)}
+    result = given.job(spark, given.data_dir, *[given.output_dir] * writes_files, **options)
     Warehouse(spark, given.output_dir).replace(f"results/{given.job.__name__}", result).show()
 
 
+def _options(job: Callable) -> dict[str, object]:
+    """A job's keyword-only parameters with their defaults."""
+    return inspect.getfullargspec(job).kwonlydefaults or {}
+
+
 if __name__ == "__main__":
     main()

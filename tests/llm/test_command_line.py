@@ -9,3 +9,10 @@ def test_jobs_store_their_results_and_files(spark, tmp_path, warehouse):
         main([job, data_dir, warehouse.root])
     assert warehouse.read("results/fingerprint_documents").first().distinct_shingles == 2
     assert warehouse.exists(f"page_archive/{warehouse.read('results/archive_pages').first().file}")
+
+
+def test_the_parameters_of_a_job_are_its_options(spark, tmp_path, warehouse):
+    data_dir = write_corpus(tmp_path, documents=[(n, "a", None, None, None) for n in range(4)])
+    main(["shard_documents", data_dir, warehouse.root, "--shards", "2"])
+    rows = warehouse.read("results/shard_documents").collect()
+    assert sorted(row.shard for row in rows) == [0, 0, 1, 1]
