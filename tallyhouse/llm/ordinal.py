@@ -1,21 +1,30 @@
 """Cumulative-link (proportional odds) regression on sparse features.
 
 One weight vector gives each example a score, and ordered thresholds divide the scores into grades:
-the chance of a grade above the j-th is ``sigmoid(score - thresholds[j])``.
+the chance of a grade above the j-th is ``sigmoid(score - thresholds[j])``. The loss is convex in
+weights and thresholds together (Pratt 1981). It is followed to its one optimum, so that a model
+doesn't depend on the order of the examples or on how a machine rounds.
 """
 
-from collections import deque
+import logging
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
 
 import numpy as np
 
-_REMEMBERED_STEPS = 10
-_TOLERANCE = 1e-9
+_GRADIENT_TOLERANCE = 1e-4
+# A Newton step is worked out until it leaves this share of the gradient.
+_STEP_TOLERANCE = 0.1
+_ROUNDING = 1e-12
 
+log = logging.getLogger(__name__)
 
-class SparseRows(NamedTuple):
-    """The entries of a matrix of ``count`` rows that aren't zero."""
+
+@dataclass(frozen=True)
+class SparseRows:
+    """The entries of a matrix of ``count`` rows that aren't zero, in the order of the rows."""
 
     count: int
     rows: np.ndarray
@@ -23,7 +32,20 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.count).astype(float)
+        """The weighted sum of each row."""
+        products, sums = weights.take(self.columns), np.zeros(self.count)
+        products *= self.values
+        sums[self.rows[self._starts]] = np.add.reduceat(products, self._starts)
+        return sums
+
+    def transposed(self, width: int) -> Self:
+        """The same entries with each of the ``width`` columns as a row."""
+        order = np.argsort(self.columns, kind="stable")
+        return type(self)(width, self.columns[order], self.rows[order], self.values[order])
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.flatnonzero(np.diff(self.rows, prepend=-1))
 
 
 def fit_cumulative_link(
@@ -31,64 +53,116 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` weights and the thresholds of the highest likelihood less an L2 penalty.
 
-    ``levels`` number the grades from 0, and each of at least two must occur. Thresholds are fitted
-    as the first and the logarithms of the distances to the next, which keeps them in order.
+    ``levels`` number the grades from 0, and each of at least two must occur. A warning is logged
+    if ``iterations`` Newton steps don't reach the optimum.
     """
+    loss = _Loss(features, features.transposed(width), levels, penalty)
+    up_to = np.cumsum(np.bincount(levels))[:-1]
+    point = np.append(np.zeros(width), np.log(up_to / (len(levels) - up_to)))
+    for _ in range(iterations):
+        gradient = loss.gradient(point)
+        if np.abs(gradient).max() <= _GRADIENT_TOLERANCE:
+            break
+        step = _conjugate_gradients(*loss.curvature(point), -gradient)
+        to_beat = loss.value(point) * (1 + _ROUNDING)
+        while loss.value(point + step) > to_beat + 1e-4 * (gradient @ step):
+            step /= 2
+        point += step
+    else:
+        log.warning("the fit stopped at its limit of %d steps", iterations)
+    return point[:width], point[width:]
 
-    def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        steps = np.append(parameters[width], np.exp(parameters[width + 1 :]))
-        return parameters[:width], np.cumsum(steps), np.append(1.0, steps[1:])
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds, slopes = split(parameters)
-        scores, bounds = features.dot(weights), np.concatenate([[-np.inf], thresholds, [np.inf]])
-        above, below = scores - bounds[levels], bounds[levels + 1] - scores
-        # A grade's chance is sigmoid(above) * sigmoid(below) * within, where nothing cancels.
-        within = -np.expm1(-np.diff(bounds))[levels]
-        loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(within))
-        too_low, too_high, squeeze = _sigmoid(-above), _sigmoid(-below), 1 / within - 1
-        pulls = (too_high - too_low)[features.rows] * features.values
-        by_weight = np.bincount(features.columns, pulls, width) + penalty * weights
-        by_threshold = np.bincount(levels, too_low + squeeze)[1:]
-        by_threshold -= np.bincount(levels, too_high + squeeze)[:-1]
-        by_step = np.cumsum(by_threshold[::-1])[::-1] * slopes
-        return loss + penalty * (weights @ weights) / 2, np.concatenate([by_weight, by_step])
+@dataclass(frozen=True)
+class _Loss:
+    """The penalised negative log likelihood of a point, which lists weights and then thresholds.
 
-    return split(_minimize(objective, np.zeros(width + levels.max()), iterations))[:2]
+    It depends on an example through two margins: how far its score lies ``above`` the threshold
+    under its grade and ``below`` the one over it. The grade's chance is the product of their
+    sigmoids and ``1 - exp(-above - below)``, a form in which nothing cancels.
+    """
+
+    by_example: SparseRows
+    by_feature: SparseRows
+    levels: np.ndarray
+    penalty: float
+
+    def value(self, point: np.ndarray) -> float:
+        """The loss; infinite unless the thresholds ascend, which keeps them in order."""
+        margins = self._margins(point)
+        gaps = margins.sum(axis=0)
+        if gaps.min() <= 0:
+            return np.inf
+        surprise = np.logaddexp(0, -margins).sum() - np.log(-np.expm1(-gaps)).sum()
+        return surprise + self._penalties @ point**2 / 2
+
+    def gradient(self, point: np.ndarray) -> np.ndarray:
+        margins = self._margins(point)
+        return self._penalties * point - self._gather(_sigmoid(-margins) + _squeeze(margins))
+
+    def curvature(self, point: np.ndarray) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+        """The Hessian, as its product with a direction and as its diagonal."""
+        margins = self._margins(point)
+        squeeze = _squeeze(margins)
+        own, shared = _sigmoid(margins) * _sigmoid(-margins), squeeze * (1 + squeeze)
+
+        def times(direction: np.ndarray) -> np.ndarray:
+            moves = self._margins(direction, outermost=0.0)
+            pulls = own * moves + shared * moves.sum(axis=0)
+            return self._penalties * direction + self._gather(pulls)
+
+        of_weights = self._squares.dot(own.sum(axis=0))
+        of_thresholds = np.add(*self._beside_thresholds(own + shared))
+        return times, self._penalties + np.append(of_weights, of_thresholds) + _ROUNDING
+
+    def _margins(self, point: np.ndarray, outermost: float = np.inf) -> np.ndarray:
+        weights, thresholds = np.split(point, [self.by_feature.count])
+        scores = self.by_example.dot(weights)
+        bounds = np.concatenate([[-outermost], thresholds, [outermost]])
+        return np.stack([scores - bounds[self.levels], bounds[self.levels + 1] - scores])
+
+    def _gather(self, pulls: np.ndarray) -> np.ndarray:
+        """What pulls on the margins come to for each weight and threshold."""
+        from_above, from_below = self._beside_thresholds(pulls)
+        return np.append(self.by_feature.dot(pulls[0] - pulls[1]), from_below - from_above)
+
+    def _beside_thresholds(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per threshold, the sums over the margins that lie above it and that lie below it."""
+        return np.bincount(self.levels, values[0])[1:], np.bincount(self.levels, values[1])[:-1]
+
+    @cached_property
+    def _penalties(self) -> np.ndarray:
+        return np.repeat([self.penalty, 0.0], [self.by_feature.count, self.levels.max()])
+
+    @cached_property
+    def _squares(self) -> SparseRows:
+        return replace(self.by_feature, values=self.by_feature.values**2)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int
+def _squeeze(margins: np.ndarray) -> np.ndarray:
+    """How hard each example pushes the two thresholds of its grade apart."""
+    gaps = margins.sum(axis=0)
+    return np.exp(-gaps) / -np.expm1(-gaps)
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
 ) -> np.ndarray:
-    """L-BFGS with a backtracking line search."""
-    loss, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(iterations):
-        step = -_apply_inverse_curvature(history, gradient)
-        step /= max(np.abs(step).max(), 1.0)
-        while (tried := objective(point + step))[0] > loss + 1e-4 * (gradient @ step):
-            step /= 2
-        gain, change = loss - tried[0], tried[1] - gradient
-        point, (loss, gradient) = point + step, tried
-        if gain <= _TOLERANCE * max(loss, 1.0):
+    """Roughly solve ``times(x) = target``, scaling each unknown by the matrix's diagonal."""
+    solution, rest, direction = np.zeros_like(target), target.copy(), target / diagonal
+    size = rest @ direction
+    enough = size * _STEP_TOLERANCE**2
+    for _ in range(2 * len(target)):
+        image = times(direction)
+        length = size / (direction @ image)
+        solution += length * direction
+        rest -= length * image
+        before, size = size, rest @ (rest / diagonal)
+        if size <= enough:
             break
-        if step @ change > 0:
-            history.append((step, change))
-    return point
-
-
-def _apply_inverse_curvature(history: deque, gradient: np.ndarray) -> np.ndarray:
-    direction, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append((step @ direction) / (step @ change))
-        direction -= shares[-1] * change
-    if history:
-        step, change = history[-1]
-        direction *= (step @ change) / (change @ change)
-    for step, change in history:
-        direction += (shares.pop() - (change @ direction) / (step @ change)) * step
-    return direction
+        direction = rest / diagonal + size / before * direction
+    return solution

@@ -100,6 +100,7 @@ def fit_quality(
     At most ``max_examples`` rated documents, chosen by a hash of their id, are used. Of their
     features, the ``max_features`` whose presence depends most on the grade are weighted, if their
     G statistic reaches ``min_evidence``. These two limits bound what is fitted in one place.
+    The fit runs to its optimum, or warns after ``iterations`` steps.
 
     Null ids and grades are ignored. An id counts once, with its lowest grade and its greatest text.
     With fewer than two grades there is nothing to learn, and the model rejects nothing.
