@@ -13,7 +13,7 @@ from typing import Any, Self
 
 import pyarrow as pa
 from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.llm.ordering import find_ranges
 from tallyhouse.operators.python_tasks import Batches, map_batches
@@ -95,9 +95,13 @@ def scan(
     folder: str,
     read: Callable[[pa.NativeFile, Entry], Batches],
     schema: pa.Schema,
+    wanted: Column | str = "true",
 ) -> DataFrame:
-    """The rows that ``read`` finds in each committed file, with the files spread over the tasks."""
-    uri, manifest = files.qualified(spark, folder), read_manifest(spark, folder)
+    """The rows that ``read`` finds in each committed file, with the files spread over the tasks.
+
+    Files whose entry in the manifest doesn't meet ``wanted`` are not opened.
+    """
+    uri, manifest = files.qualified(spark, folder), read_manifest(spark, folder).where(wanted)
 
     def on_partition(batches: Batches) -> Batches:
         for entry in entries_of(batches):

@@ -1,6 +1,7 @@
 """A corpus as token ids in wavelet matrix files, which serve as training data and as its index.
 
-Positions count through the whole corpus, in the order of the document ids.
+Positions count through the whole corpus, in the order of the document ids. A question about the
+positions from ``start`` to before ``stop`` opens only the files that hold some of them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,7 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import shard_files
@@ -22,11 +23,13 @@ from tallyhouse.llm.wavelet import WaveletMatrix, write_matrix
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.python_tasks import Batches, map_batches
 from tallyhouse.session import parallelism
+from tallyhouse.sources.literals import small_table
 from tallyhouse.storage import files
 from tallyhouse.storage.warehouse import leaving_no_scratch
 
 _ORDER = ["doc_id", "text_hash"]
 _POSITIONS_PER_STRETCH = 2**22
+_END = 2**62
 _ENTRY = pa.schema(shard_files.FILE_FIELDS | {"documents": pa.int64(), "tokens": pa.int64()})
 _DOCUMENT = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
@@ -96,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_tokens(
-    spark: SparkSession, folder: str, tokens: Sequence[int], start: int = 0, stop: int = 2**62
+    spark: SparkSession, folder: str, tokens: Sequence[int], start: int = 0, stop: int = _END
 ) -> DataFrame:
     """How often each token occurs from ``start`` to before ``stop``, without decoding a file."""
     wanted = sorted(set(tokens))
@@ -106,21 +109,25 @@ def count_tokens(
         counts = [matrix.count(token, start - first, stop - first) for token in wanted]
         yield pa.record_batch([wanted, counts], _COUNT)
 
-    counted = shard_files.scan(spark, folder, read, _COUNT)
-    return counted.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+    counted = shard_files.scan(spark, folder, read, _COUNT, _overlaps(start, stop))
+    zeros = small_table(spark, ((token, 0) for token in wanted), "token long, occurrences long")
+    return counted.union(zeros).groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def find_token(spark: SparkSession, folder: str, token: int) -> DataFrame:
-    """Every occurrence of a token: its ``position``, its ``doc_id`` and its ``offset`` there."""
+def find_token(
+    spark: SparkSession, folder: str, token: int, start: int = 0, stop: int = _END
+) -> DataFrame:
+    """Each occurrence from ``start`` to before ``stop``: ``position``, ``doc_id``, ``offset``."""
 
     def read(file: pa.NativeFile, entry: Entry) -> Batches:
-        matrix = WaveletMatrix(file)
-        positions, bounds = matrix.find(token), matrix.attached("bounds").to_numpy()
+        matrix, first = WaveletMatrix(file), entry["start"]
+        positions = matrix.find(token, start - first, stop - first)
+        bounds = matrix.attached("bounds").to_numpy()
         owners = np.searchsorted(bounds, positions, side="right") - 1
-        found = [entry["start"] + positions, matrix.attached("doc_ids").take(owners)]
+        found = [first + positions, matrix.attached("doc_ids").take(owners)]
         yield pa.record_batch([*found, positions - bounds[owners]], _OCCURRENCE)
 
-    return shard_files.scan(spark, folder, read, _OCCURRENCE)
+    return shard_files.scan(spark, folder, read, _OCCURRENCE, _overlaps(start, stop))
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -144,6 +151,11 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return map_batches(asked, look_up, _TOKEN)
 
 
+def _overlaps(start: int, stop: int) -> Column:
+    """Whether a file of the manifest holds a position from ``start`` to before ``stop``."""
+    return (F.col("start") < stop) & (F.col("start") + F.col("tokens") > start)
+
+
 def _write_file(file: DraftFile, documents: Iterator[tuple], limit: int) -> Entry:
     """Take documents until they hold ``limit`` tokens, and write them as one matrix."""
     doc_ids, bounds, data = [], [0], bytearray()

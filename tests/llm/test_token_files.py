@@ -71,6 +71,20 @@ def test_tokens_are_counted_found_and_looked_up_in_the_files(spark, folder):
     assert sorted(looked_up) == [(n, flat[n]) for n in inside]
 
 
+def test_a_range_opens_only_the_files_that_hold_it(spark, encoder, tmp_path):
+    path = str(tmp_path)
+    write_token_files(documents(spark, ["a b"] * 4), encoder, path, shards=1, file_tokens=3)
+    first, _, _, last = sorted(tmp_path.glob("*.wavelet"))
+    # The outer files are emptied on purpose, so that opening one fails.
+    for file in (first, last):
+        file.write_bytes(b"")
+    assert token_files.count_tokens(spark, path, [END_ID], 3, 9).collect() == [(END_ID, 2)]
+    assert token_files.find_token(spark, path, END_ID, 4, 8).collect() == [(5, 1, 2)]
+    assert token_files.count_tokens(spark, path, [END_ID], 12).collect() == [(END_ID, 0)]
+    with pytest.raises(PythonException, match="the size that the manifest lists"):
+        token_files.find_token(spark, path, END_ID, 3, 10).collect()
+
+
 def test_null_ids_repeated_rows_and_clashing_names(spark, encoder, tmp_path):
     given = [(2, "b c", 0, 0), (None, "a", 0, 0), (2, "b c", 0, 0), (-1, None, 0, 0)]
     docs = table(spark, given, "doc_id bigint, text string, text_hash int, _range int")
