@@ -18,14 +18,24 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 
 def first_per_new_key(
-    rows: DataFrame, known: DataFrame, keys: Sequence[str], order: Order
+    rows: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`first_per_key` for the keys that ``known`` doesn't hold, with no further shuffle."""
-    # Inside a struct null equals null, so the join can use the window's partitions and order.
-    identity = {"_hash": F.hash(*keys), "_key": F.struct(*keys)}
-    firsts = top_per_group(rows.withColumns(identity).drop(*keys), [*identity], order, 1, "_place")
-    new = firsts.join(known.select(*keys).withColumns(identity), [*identity], "left_anti")
-    return new.select("_key.*", "*").select(*rows.columns)
+    """:func:`first_per_key` for the keys that ``known`` doesn't hold, with no further shuffle.
+
+    The rows are dealt by the bare keys, as buckets are. ``known`` is read twice; if it is costly to
+    compute, name a ``source`` that has the same keys with a null and is cheap.
+    """
+    # A null-safe join would shuffle again, so known keys with a null win their window instead.
+    has_null = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
+    unjoinable = (known if source is None else source).where(has_null).select(*keys)
+    rivals = rows.withColumn("_offered", F.lit(True)).unionByName(unjoinable, True)
+    firsts = top_per_group(rivals, keys, [F.asc_nulls_first("_offered"), *order], 1, "_place")
+    new = firsts.where("_offered").join(known.select(*keys), [*keys], "left_anti")
+    return new.select(*rows.columns)
 
 
 def key_history(keys: Sequence[str], version: str) -> WindowSpec:

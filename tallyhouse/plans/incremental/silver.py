@@ -1,9 +1,10 @@
 """Load steps that merge events into stored silver, never reading earlier raw rows again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import hash_first
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.operators.dedupe import first_per_new_key
@@ -38,6 +39,7 @@ CURRENT_EVENTS = Table(
     keys=("event_id",),
     summed=("delivery_count",),
     kept=("first_load", "first_load_no"),
+    large=True,
 )
 
 
@@ -45,7 +47,7 @@ def seen_events(*columns: str) -> Table:
     """A silver table with just the id and the named columns, for a job that needs no more."""
     wanted = [SILVER.columns[name] for name in ("event_id", *columns)]
     schema = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in wanted)
-    return Table("seen_events", schema, found_by=SILVER.found_by)
+    return Table("seen_events", schema, found_by=SILVER.found_by, unique=True, large=True)
 
 
 def arrival_span(rows: DataFrame) -> range:
@@ -59,8 +61,9 @@ def insert_unseen(
     load: Load, valid: DataFrame, table: Table = SILVER, stamp: Stamp | None = None
 ) -> DataFrame:
     """Of typed, valid rows, add the first of each event that the table lacks, and return those."""
-    known = load.store.versions(table, _remembered(load, valid, table), valid.select("event_id"))
-    events = first_per_new_key(valid, known, ["event_id"], layers.ARRIVAL_ORDER)
+    stored = partial(load.store.versions, table, _remembered(load, valid, table))
+    known = stored(near=valid.select("event_id"))
+    events = first_per_new_key(valid, known, ["event_id"], layers.ARRIVAL_ORDER, source=stored())
     stamped = (stamp or Stamp.of()).on(events, "cleaned_at")
     return load.append(table, stamped.withColumn("load_name", month_of(load)))
 
@@ -91,7 +94,7 @@ def upsert_corrections(load: Load, raw: DataFrame) -> None:
     last = F.max_by(values, F.struct(*layers.ARRIVAL_ORDER))
     latest = (
         layers.valid_rows(raw)
-        .groupBy(*hash_first(["event_id"]))
+        .groupBy("event_id")
         .agg(last.alias("last"), F.count("*").alias("delivery_count"))
         .select("event_id", "last.*", "delivery_count")
         .withColumns(dict.fromkeys(["first_load", "last_load"], month_of(load)))

@@ -11,14 +11,25 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def write_buckets(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
-    """Write rows by the hash of their keys. A crowded bucket is written by several tasks."""
-    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-    arranged = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+from tallyhouse.storage import files
+
+
+def write_buckets(
+    rows: DataFrame, folder: str, keys: Sequence[str], buckets: int, *, unique: bool = False
+) -> None:
+    """Write rows by the hash of their keys. A crowded bucket is written by several tasks.
+
+    ``unique`` keys crowd no bucket. Their rows are not shuffled again if an earlier step has dealt
+    them by just those keys into as many partitions as there are buckets.
+    """
+    if unique:
+        arranged = rows.repartition(buckets, *keys)
+    else:
+        bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+        arranged = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
     with _catalog_entry(rows.sparkSession) as name:
         arranged.write.bucketBy(buckets, *keys).saveAsTable(
-            name, format="parquet", mode="overwrite", path=folder
+            name, format="parquet", mode="overwrite", path=files.absolute(rows.sparkSession, folder)
         )
 
 
@@ -27,7 +38,7 @@ def read_buckets(
 ) -> DataFrame:
     """Read, as one table, all that :func:`write_buckets` wrote to the folders of a glob pattern."""
     layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets:d} BUCKETS"
-    location = folders.replace("\\", "\\\\").replace("'", "\\'")
+    location = files.absolute(spark, folders).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
         return spark.table(name)

@@ -54,6 +54,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like :func:`qualified`, but without a URI's escapes, as Spark's catalog takes locations."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def locate_in_task(uri: str) -> tuple[FileSystem, str]:
     """The file system and path of a :func:`qualified` URI, for Python that runs on an executor."""
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

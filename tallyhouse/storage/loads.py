@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.operators.dedupe import key_history, latest_versions
-from tallyhouse.session import parallelism
+from tallyhouse.session import SHUFFLE_PARTITIONS, default_settings, parallelism
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.storage import files
 from tallyhouse.storage.buckets import read_buckets, write_buckets
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 MAX_CHANGE_SETS = 16
 # This many appends in a row that together stay below this size are written again as one.
 MAX_SMALL_APPENDS, SMALL_APPENDS_BYTES = 16, 256 * 2**20
-# A table that outgrows this size is written again in buckets, and from then on never shuffled.
+# Beyond this size a table is never shuffled. If it isn't in buckets yet, it is written again.
 SMALL_TABLE_BYTES = 128 * 2**20
 
 LOAD_NO = "load_no"
@@ -48,7 +48,11 @@ class Table:
 
     An upsert adds to the ``summed`` columns and raises the ``largest`` ones, skipping nulls, leaves
     the ``kept`` ones as they were first stored and overwrites the others, even with null. Loads
-    look rows up by the ``found_by`` columns, by default the keys.
+    look rows up by the ``found_by`` columns, by default the keys; ``unique`` says that no two rows
+    share those.
+
+    A ``large`` table, one that grows with the input, lies in buckets from its first load, so that
+    it never has to be written again to get there.
     """
 
     name: str
@@ -59,6 +63,8 @@ class Table:
     kept: Sequence[str] = ()
     found_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    unique: bool = False
+    large: bool = False
 
     @cached_property
     def columns(self) -> StructType:
@@ -69,6 +75,10 @@ class Table:
     def bucket_keys(self) -> list[str]:
         return list(self.found_by or self.keys)
 
+    @property
+    def has_even_buckets(self) -> bool:
+        return self.unique or not self.found_by
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types. A missing one is an error."""
         return rows.selectExpr(*self.columns.names).to(self.columns)
@@ -111,7 +121,8 @@ class LoadStore:
             log.info("load %s has finished before and is skipped", name)
             return False
         load = Load(self, name)
-        with temporary_scratch(self.spark):
+        partitions = {SHUFFLE_PARTITIONS: str(parallelism(self.spark))}
+        with temporary_scratch(self.spark), default_settings(self.spark, partitions):
             step(load, *inputs)
         load.mark(last_name=max(name or "", self.marks.get("last_name", "")))
         state = {"contents": self.contents | load.written, "marks": self.marks | load.marks}
@@ -124,7 +135,7 @@ class LoadStore:
         return self.contents.get(table.name, {}).get("loads", [])
 
     def buckets_of(self, table: Table) -> int:
-        """In how many buckets the table lies; 0 while it is small."""
+        """In how many buckets the table lies; 0 if it doesn't yet."""
         return self.contents.get(table.name, {}).get("buckets", 0)
 
     def read(
@@ -149,8 +160,11 @@ class LoadStore:
         schema = StructType([*table.columns, StructField(LOAD_NO, LongType())])
         if not loads:
             return no_rows(self.spark, schema)
-        if near is not None and self.buckets_of(table):
-            return self._matching(table, loads, near, within)
+        buckets = self.buckets_of(table)
+        if buckets and near is not None and self.exceed(table, loads, SMALL_TABLE_BYTES):
+            return _numbered(_matching(table, self._by_bucket(table, loads, buckets), near, within))
+        if buckets and table.keys and table.has_even_buckets and len(loads) > 1:
+            return _numbered(self._by_bucket(table, loads, buckets))
         reader = self.spark.read.schema(schema).option("basePath", self.warehouse.path(table.name))
         return reader.parquet(*(self.folder(table, number) for number in loads)).to(schema)
 
@@ -167,20 +181,11 @@ class LoadStore:
         """Where a load writes its rows of a table."""
         return self.warehouse.path(f"{table.name}/{LOAD_NO}={number}")
 
-    def _matching(
-        self, table: Table, loads: Sequence[int], near: DataFrame, within: Column | None
-    ) -> DataFrame:
-        """Each bucket streams past its share of ``near``, so only that side is shuffled."""
-        keys, folders = table.bucket_keys, self.folder(table, f"{{{','.join(map(str, loads))}}}")
-        stored = read_buckets(self.spark, folders, table.schema, keys, self.buckets_of(table))
-        rows = stored.withColumn(LOAD_NO, F.col("_metadata.file_path"))
-        wanted = near.distinct().withColumnsRenamed({key: f"_near_{key}" for key in keys})
-        condition = [F.col(key) == F.col(f"_near_{key}") for key in keys]
-        condition += [] if within is None else [within]
-        found = rows.join(wanted.hint("shuffle_hash"), condition, "left_semi")
-        unkeyed = rows.where(" OR ".join(f"{key} IS NULL" for key in keys))
-        number = F.regexp_extract(LOAD_NO, rf"{LOAD_NO}=([0-9]+)/[^/]*\z", 1).cast("long")
-        return found.unionByName(unkeyed).withColumn(LOAD_NO, number)
+    def _by_bucket(self, table: Table, loads: Sequence[int], buckets: int) -> DataFrame:
+        """Rows with their ``_file``, read so that a key's versions meet without a shuffle."""
+        folders = self.folder(table, f"{{{','.join(map(str, loads))}}}")
+        stored = read_buckets(self.spark, folders, table.schema, table.bucket_keys, buckets)
+        return stored.withColumn("_file", F.col("_metadata.file_path"))
 
 
 class Load:
@@ -223,14 +228,15 @@ class Load:
             raise ValueError(f"load {self.name} has written {table.name} already")
         staying = [number for number in self.store.loads_of(table) if number not in loads]
         buckets = self.store.buckets_of(table)
-        if not staying and self._is_outgrown(table):
-            buckets = parallelism(self.store.spark)
+        if not staying and not buckets and (table.large or self._is_outgrown(table)):
+            buckets = int(self.store.spark.conf.get(SHUFFLE_PARTITIONS))
         entry = {"table": asdict(table), "loads": [*staying, self.number], "buckets": buckets}
         self.written[table.name] = entry
         part, warehouse = f"{table.name}/{LOAD_NO}={self.number}", self.store.warehouse
         if not buckets:
             return warehouse.replace(part, table.conform(rows), table.partition_by, **options)
-        write_buckets(table.conform(rows), warehouse.path(part), table.bucket_keys, buckets)
+        keys, unique = table.bucket_keys, table.has_even_buckets
+        write_buckets(table.conform(rows), warehouse.path(part), keys, buckets, unique=unique)
         return warehouse.read(part, table.columns)
 
     def upsert(self, table: Table, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -268,6 +274,9 @@ class Load:
             new, old = F.col(name), F.lag(name).over(history)
             merged[name] = F.coalesce(new + old, new, old)
         before = stored.select(*table.keys, *merged, LOAD_NO)
+        if table.has_even_buckets and (buckets := self.store.buckets_of(table)):
+            # Sides that are dealt alike stay so in a union, and Spark skips a needless repartition.
+            changes, before = (side.repartition(buckets, *table.keys) for side in (changes, before))
         return (
             changes.unionByName(before, allowMissingColumns=True)
             .withColumns(merged)
@@ -275,6 +284,21 @@ class Load:
         )
 
 
+def _matching(table: Table, rows: DataFrame, near: DataFrame, within: Column | None) -> DataFrame:
+    """Each bucket streams past its share of ``near``, so only that side is shuffled."""
+    keys = table.bucket_keys
+    wanted = near.distinct().withColumnsRenamed({key: f"_near_{key}" for key in keys})
+    condition = [F.col(key) == F.col(f"_near_{key}") for key in keys]
+    condition += [] if within is None else [within]
+    found = rows.join(wanted.hint("shuffle_hash"), condition, "left_semi")
+    return found.unionByName(rows.where(" OR ".join(f"{key} IS NULL" for key in keys)))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    number = F.substring_index(F.substring_index("_file", f"/{LOAD_NO}=", -1), "/", 1)
+    return rows.withColumn(LOAD_NO, number.cast("long")).drop("_file")
+
+
 def _due_for_folding(loads: list[int], number: int) -> list[int]:
     """A set is folded once it is as old as it is long, so a row is rewritten ever more rarely."""
     if len(loads) < MAX_CHANGE_SETS:

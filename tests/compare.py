@@ -2,13 +2,15 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 _SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 _SPARK_TYPES = {
@@ -74,6 +76,25 @@ def shuffled_rows(rows: DataFrame) -> int:
     return moved_below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows ``shuffled`` and ``written`` by all the jobs of a block."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def next_stage() -> int:
+        one_task = spark.sparkContext.parallelize([0], 1)
+        return one_task.map(lambda _: TaskContext.get().stageId()).sum()
+
+    first = next_stage()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    # Spark forgets skipped stages first, and those have done no work.
+    is_known = spark.sparkContext.statusTracker().getStageInfo
+    for number in filter(is_known, range(first, next_stage())):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def job_name(value: Any) -> str:
     """A test id for a job; other parameters of the test add nothing to it."""
     return getattr(value, "__name__", "")

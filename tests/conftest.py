@@ -65,6 +65,13 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(codes, "MAX_LISTED_CODES", 0)
 
 
+@pytest.fixture
+def large_loads(configure, monkeypatch) -> None:
+    """Treat stored tables as large after a few loads, too few for any of them to be merged."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(loads, "SMALL_TABLE_BYTES", 0)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "output"))

@@ -9,10 +9,12 @@ from tallyhouse.plans.incremental import bronze, feed, jobs, rollback, schedule,
 from tallyhouse.plans.medallion.layers import valid_rows
 from tallyhouse.plans.medallion.sql import QUARANTINE_WITHOUT_TIME
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage import upkeep
 from tallyhouse.storage.loads import Load, LoadStore
 from tests.compare import (
     assert_matches_sql,
     assert_same_rows,
+    counting_work,
     job_name,
     physical_plan,
     shuffled_rows,
@@ -139,7 +141,19 @@ def test_a_load_shuffles_no_stored_ids_but_its_own(spark, tmp_path, warehouse, a
     with patch.object(load, "append", lambda _, rows: rows):
         new = silver.insert_unseen(load, valid_rows(read_table(spark, batch, "raw_events")))
     assert "Bucketed: true" in physical_plan(new) and "Broadcast" not in physical_plan(new)
-    assert (shuffled_rows(new), new.count()) == (20 + 20 + 10, 10)
+    assert (shuffled_rows(new), new.count()) == (20 + 20, 10)
+
+
+def test_corrections_are_shuffled_once_and_folded_in_place(spark, tmp_path, warehouse, large_loads):
+    history = [event(n, f"2025-0{1 + n // 100}-05") for n in range(300)]
+    data_dir = write_tables(tmp_path / "data", raw_events=history)
+    with counting_work(spark) as loading:
+        jobs.silver_correction_upsert(spark, data_dir, warehouse.root)
+    # Each row, the ids of the later months, and a few partial counts.
+    assert loading["shuffled"] < 300 + 200 + 50 and loading["written"] == 300
+    with counting_work(spark) as folding:
+        upkeep.keep_up(spark, warehouse.root, "corrected_silver")
+    assert folding["shuffled"] < 100 and folding["written"] == 300
 
 
 def test_scheduled_runs_hold_back_gold_and_refuse_a_changed_past(spark, tmp_path, warehouse):

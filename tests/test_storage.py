@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -12,6 +13,7 @@ from tallyhouse.sources.literals import small_table
 from tallyhouse.storage import files, loads, upkeep
 from tallyhouse.storage.loads import LoadStore, Table
 from tallyhouse.storage.warehouse import (
+    Warehouse,
     keeping_only_result,
     leaving_no_scratch,
     materialize,
@@ -138,6 +140,16 @@ def test_only_small_appends_are_merged(spark, warehouse, monkeypatch, small_byte
     assert sorted(store.read(JOURNAL).collect()) == rows
 
 
+def test_buckets_may_lie_below_a_relative_path(spark, tmp_path):
+    table = Table("totals", SCHEMA, keys=("key",), summed=("total",), large=True)
+    store = LoadStore(Warehouse(spark, os.path.relpath(tmp_path / "my output")), "books")
+    rows = small_table(spark, [("a", 1, None, None), (None, 2, None, None)], SCHEMA)
+    for name in "12":
+        store.apply(name, lambda load: load.upsert(table, rows))
+        assert store.buckets_of(table)
+    assert {row[:2] for row in store.read(table).collect()} == {("a", 2), (None, 4)}
+
+
 def test_a_load_counts_once_through_death_restart_and_repeat(warehouse):
     LoadStore(warehouse, "books").apply("1", book, {"a": 1}, "one")
     with pytest.raises(InterruptedError):
