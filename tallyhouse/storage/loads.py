@@ -155,13 +155,17 @@ class LoadStore:
         loads: Sequence[int],
         near: DataFrame | None = None,
         within: Column | None = None,
+        buckets: int = 0,
     ) -> DataFrame:
-        """All that some loads wrote to the table, current or not, with each row's ``load_no``."""
+        """All that some loads wrote to the table, current or not, with each row's ``load_no``.
+
+        Only a load that is under way needs to name the ``buckets``, which the ledger may yet lack.
+        """
         schema = StructType([*table.columns, StructField(LOAD_NO, LongType())])
         if not loads:
             return no_rows(self.spark, schema)
-        buckets = self.buckets_of(table)
-        if buckets and near is not None and self.exceed(table, loads, SMALL_TABLE_BYTES):
+        buckets = buckets or self.buckets_of(table)
+        if buckets and near is not None and self._is_worth_matching(table, loads):
             return _numbered(_matching(table, self._by_bucket(table, loads, buckets), near, within))
         if buckets and table.keys and table.has_even_buckets and len(loads) > 1:
             return _numbered(self._by_bucket(table, loads, buckets))
@@ -181,6 +185,10 @@ class LoadStore:
         """Where a load writes its rows of a table."""
         return self.warehouse.path(f"{table.name}/{LOAD_NO}={number}")
 
+    def _is_worth_matching(self, table: Table, loads: Sequence[int]) -> bool:
+        """A small table with one row per key is cheaper to take whole than to look keys up in."""
+        return not table.has_even_buckets or self.exceed(table, loads, SMALL_TABLE_BYTES)
+
     def _by_bucket(self, table: Table, loads: Sequence[int], buckets: int) -> DataFrame:
         """Rows with their ``_file``, read so that a key's versions meet without a shuffle."""
         folders = self.folder(table, f"{{{','.join(map(str, loads))}}}")
@@ -255,10 +263,12 @@ class Load:
         everything = changes.unionByName(store.versions(table, folded))
         return self.replace(table, folded, latest_versions(everything, table.keys, LOAD_NO))
 
-    def outcome(self, table: Table) -> DataFrame:
-        """A table that this load has written, as it will be once the load ends."""
-        loads = self.written[table.name]["loads"]
-        return _current(table, loads, self.store.versions(table, loads))
+    def outcome(
+        self, table: Table, near: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """A table that this load has written, as the store will read it once the load ends."""
+        loads, buckets = (self.written[table.name][part] for part in ("loads", "buckets"))
+        return _current(table, loads, self.store.versions(table, loads, near, within, buckets))
 
     def _is_outgrown(self, table: Table) -> bool:
         if self.store.buckets_of(table) or not table.bucket_keys:

@@ -19,13 +19,14 @@ _EVENT = (
     f"arrival_id bigint, user_id string, product string, event_ts timestamp_ntz, amount {AMOUNT}"
 )
 
-PURCHASES = Table("purchases", _EVENT, found_by=_PAIR)
+PURCHASES = Table("purchases", _EVENT, found_by=_PAIR, large=True)
 REFUNDS = Table(
     "refunds",
     f"{_EVENT}, purchase_arrival_id bigint, purchase_amount {AMOUNT}, "
     "seconds_since_purchase bigint",
     keys=(*_PAIR, "arrival_id"),
     found_by=_PAIR,
+    large=True,
 )
 
 
@@ -45,7 +46,7 @@ def _match(return_days: int, load: Load, events: DataFrame) -> None:
     refunds = materialize(reopened.dropna(subset=_PAIR).unionByName(returned, True))
 
     eligible = moment.between(F.col("earliest") - period, F.col("latest"))
-    purchases = store.read(PURCHASES, _spans(refunds), eligible).unionByName(bought)
+    purchases = load.outcome(PURCHASES, _spans(refunds), eligible)
     offers = purchases.select("*", F.struct("event_ts", "arrival_id", "amount").alias("offer"))
     # A purchase has a null ``is_new``, and so comes before the refunds of the same second.
     timeline = refunds.unionByName(offers, allowMissingColumns=True)

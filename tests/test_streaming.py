@@ -11,7 +11,7 @@ from tallyhouse.plans.medallion.sql import BRONZE_WITHOUT_TIME, GOLD_USER_SUMMAR
 from tallyhouse.storage.loads import Table
 from tallyhouse.streaming import dedupe, jobs, layers, refunds, sessions, sql, totals
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
-from tests.compare import assert_matches_sql, job_name, run_sql
+from tests.compare import assert_matches_sql, counting_work, job_name, run_sql
 from tests.failures import stopped_at_load
 from tests.tables import event, write_file, write_tables
 
@@ -133,6 +133,19 @@ def test_a_late_purchase_corrects_a_stored_refund(watching, as_if_large):
         assert setup.current(refunds.REFUNDS).select("purchase_arrival_id").collect() == [(match,)]
 
 
+def test_purchases_that_no_refund_could_answer_are_only_stored(spark, watching):
+    setup = watching()
+    with counting_work(spark) as work:
+        for first in (0, 200):
+            bought = (event(n, user_id=f"u{n}") for n in range(first, first + 100))
+            deliver(setup, *bought, event(first + 100, user_id=f"u{first}", event_type="refund"))
+            wait_for(refunds.start_refund_matching(setup))
+    matches = setup.current(refunds.REFUNDS).select("arrival_id", "purchase_arrival_id")
+    assert sorted(matches.collect()) == [(100, 0), (300, 200)]
+    # Each purchase as a seen event and in its own table, and a few rows for the two refunds.
+    assert 2 * 200 < work["written"] <= 2 * 200 + 10
+
+
 def test_copies_of_a_hot_id_are_thinned_before_they_reach_the_state(watching):
     setup = watching()
     deliver(setup, *(event(number, event_id=[None, "hot"][number % 2]) for number in range(5000)))
