@@ -26,6 +26,8 @@ SILVER = Table(
     "silver",
     f"{ARRIVAL_SCHEMA}, load_name string, cleaned_at timestamp_ntz, job_version string",
     found_by=("event_id",),
+    unique=True,
+    large=True,
 )
 QUARANTINE = Table(
     "quarantine",

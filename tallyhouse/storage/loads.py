@@ -219,13 +219,15 @@ class Load:
         Small loads before it may be taken along, so that a stream leaves no folder per batch.
         """
         store, taken = self.store, self.store.loads_of(table)
-        if not self._is_outgrown(table):
+        if not (is_outgrown := self._is_outgrown(table)):
             taken = taken[-MAX_SMALL_APPENDS:]
             if len(taken) < MAX_SMALL_APPENDS or store.exceed(table, taken, SMALL_APPENDS_BYTES):
                 return self.replace(table, [], rows)
         added = materialize(table.conform(rows))
         together = added.unionByName(store.versions(table, taken).drop(LOAD_NO))
-        self.replace(table, taken, together.hint("rebalance", *table.partition_by))
+        if not is_outgrown and not store.buckets_of(table):
+            together = together.hint("rebalance", *table.partition_by)
+        self.replace(table, taken, together)
         return added
 
     def replace(

@@ -89,6 +89,16 @@ def test_a_recovered_event_enters_silver_once(spark, two_months, warehouse):
         assert sorted(row.arrival_id for row in stored.collect()) == [1, 3, 4, 6, 7]
 
 
+def test_a_replay_moves_none_of_stored_silver(spark, tmp_path, warehouse, large_loads):
+    events = [*(event(n) for n in range(300)), event(300, amount="$4.00")]
+    data_dir = write_tables(tmp_path / "data", raw_events=events)
+    with counting_work(spark) as work:
+        outcomes = jobs.quarantine_replay(spark, data_dir, warehouse.root)
+    assert outcomes.select("arrival_id", "outcome").collect() == [(300, "recovered")]
+    # The bad row goes to the quarantine, to silver and to the outcomes.
+    assert work["written"] == 300 + 3 and work["shuffled"] < 300 + 50
+
+
 def test_a_restatement_leaves_the_files_of_other_days_alone(spark, tmp_path, two_months, warehouse):
     def files_of(day):
         return set(Path(warehouse.path(f"daily_gold/gold_daily/event_date={day}")).iterdir())
