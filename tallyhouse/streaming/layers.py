@@ -18,7 +18,9 @@ from tallyhouse.streaming.runtime import StreamSetup, wait_for
 BRONZE = Table(
     "streamed_bronze", f"{SCHEMAS['raw_events']}, ingested_at timestamp_ntz, job_version string"
 )
-SILVER = Table("streamed_silver", silver.ARRIVAL_SCHEMA, found_by=("event_id",))
+SILVER = Table(
+    "streamed_silver", silver.ARRIVAL_SCHEMA, found_by=("event_id",), unique=True, large=True
+)
 ACCEPTED = Table("accepted", silver.ARRIVAL_SCHEMA)
 
 SPLIT_STORE = "screened"

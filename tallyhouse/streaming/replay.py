@@ -1,6 +1,7 @@
 """Replaying a stored table through a streaming job, to backfill it or to rehearse its restarts."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.hashing import place_in_file
 from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.operators.quality import content_of
+from tallyhouse.operators.reuse import run_together
 from tallyhouse.storage import files
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
@@ -19,6 +21,8 @@ DELIVERIES = 3
 
 # Small row groups let all cores share a delivery that was written by few.
 _SPLITTABLE = {"parquet.block.size": 4 * 2**20}
+# Up to this many deliveries, one scan for each is preferred to sorting all rows by delivery.
+_MAX_SCANS = 4
 
 
 def by_arrival_month() -> Column:
@@ -54,8 +58,7 @@ def replay(
     waiting, landing = folder.path("undelivered"), folder.path("landing")
     setup = StreamSetup(output, landing, folder.path("progress"), memory_days=memory_days)
     if not folder.exists("landing"):
-        numbered = rows.withColumn("delivery", delivery)
-        folder.replace("undelivered", numbered, ["delivery"], **_SPLITTABLE)
+        _write_deliveries(folder, "undelivered", rows.withColumn("delivery", delivery))
     else:
         _require_same_rows(rows, waiting, landing)
         wait_for(job(setup))
@@ -65,6 +68,22 @@ def replay(
     return setup
 
 
+def _write_deliveries(folder: Warehouse, name: str, numbered: DataFrame) -> None:
+    """One folder per delivery. A partitioned write sorts each task's rows, and large ones spill."""
+
+    def write(number: int) -> None:
+        own = numbered.where(F.col("delivery") == number).drop("delivery")
+        folder.replace(f"{name}/delivery={number}", own, **_SPLITTABLE)
+
+    numbers = [number for (number,) in numbered.select("delivery").distinct().collect()]
+    if 0 < len(numbers) <= _MAX_SCANS:
+        # An empty table takes the place of whatever an interrupted attempt has left.
+        folder.replace(name, numbered.limit(0), ["delivery"])
+        run_together(folder.spark, *(partial(write, number) for number in numbers))
+    else:
+        folder.replace(name, numbered, ["delivery"], **_SPLITTABLE)
+
+
 def _delivery_number(folder_name: str) -> int:
     return int(folder_name.removeprefix("delivery="))
 

@@ -13,6 +13,8 @@ SCORES = Table(
     "order_scores",
     "order_id string, scored boolean, probability double, prediction int",
     found_by=("order_id",),
+    unique=True,
+    large=True,
 )
 
 

@@ -27,6 +27,7 @@ SESSIONS = Table(
     f"event_count bigint, purchase_amount {TOTAL}",
     keys=("user_id", "session_start"),
     found_by=("user_id",),
+    large=True,
 )
 
 

@@ -2,6 +2,7 @@ import logging
 from datetime import datetime
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.plans.incremental import bronze, silver
 from tallyhouse.plans.medallion.sql import BRONZE_WITHOUT_TIME, GOLD_USER_SUMMARY
 from tallyhouse.storage.loads import Table
 from tallyhouse.streaming import dedupe, jobs, layers, refunds, sessions, sql, totals
+from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runtime import StreamSetup, wait_for
 from tests.compare import assert_matches_sql, counting_work, job_name, run_sql
 from tests.failures import stopped_at_load
@@ -175,6 +177,36 @@ def test_a_running_stream_keeps_all_layers_current(watching):
     assert store.figures("duplicate_rows int").collect() == [(0,), (1,)]
 
 
+def test_each_layer_writes_an_event_once(spark, tmp_path, large_loads):
+    events = [event(n, f"2025-0{1 + n // 100}-05") for n in range(300)]
+    data_dir = write_tables(tmp_path / "data", raw_events=events)
+    with counting_work(spark) as work:
+        users = jobs.stream_medallion_run(spark, data_dir)
+    assert_matches_sql(users, GOLD_USER_SUMMARY, data_dir)
+    # As a delivery, in bronze and in silver; and the one user once per batch.
+    assert work["written"] == 3 * 300 + 3
+
+
+def test_a_few_deliveries_are_written_without_a_sort(spark, warehouse):
+    rows = warehouse.replace("rows", spark.range(100))
+    executions = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    before = executions.executionsList().last().executionId()
+    setup = replay(warehouse, "numbers", rows, F.col("id") % 3, lambda _: Mock())
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    for number in range(before + 1, executions.executionsList().last().executionId() + 1):
+        run = executions.execution(number)
+        assert run.isEmpty() or ") Sort" not in run.get().physicalPlanDescription()
+    landed = spark.read.parquet(setup.source_dir)
+    assert sorted(landed.collect()) == [(n, n % 3) for n in range(100)]
+
+
+def test_many_deliveries_all_land(spark, warehouse):
+    setup = replay(warehouse, "numbers", spark.range(20), F.col("id") % 7, lambda _: Mock())
+    landed = spark.read.parquet(setup.source_dir)
+    assert sorted(landed.collect()) == [(n, n % 7) for n in range(20)]
+
+
 def test_a_backlog_is_taken_in_bounded_batches(watching):
     setup = watching(max_files=2)
     for number in range(3):
