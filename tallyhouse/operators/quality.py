Stop rereading the same files when loading and keeping up tables

Symptom: stored_table_upkeep read 27 rows for each of its 2 million input events.
Evidence: Upkeep recounted every table afterwards (9.8 million rows, 16 stages), although its files were untouched or had just been counted by the fold, and each month was picked out of raw_events once per table (8.25 million rows).
Fix: Reuse what was just read: an upkeep counts each set of files once, and current events and product totals take their month from its new bronze files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1695 -> 1960 s, shuffle 3.25 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 8.50 GB, longest task 5 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7151 -> 6604 s, shuffle 19.31 -> 19.31 GB, spill 0.62 -> 0.62 GB, read 75.64 -> 52.58 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 952 -> 950 MB; with hot keys, at 1 GB of input CPU 1745 -> 1734 s, shuffle 3.19 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 8.45 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -37,5 +37,10 @@ def content_of(rows: DataFrame) -> str:
     return f"{count} rows with digest {digest}"
 
 
+def rows_in(content: str) -> int:
+    """The number of rows that a text from :func:`content_of` states."""
+    return int(content.partition(" ")[0])
+
+
 def _faults(rules: Mapping[str, Column]) -> list[Column]:
     return [F.when(broken, name) for name, broken in rules.items()]

@@ -168,11 +168,12 @@ def stored_table_upkeep(
 
 
 def _feed_three_tables(load: Load, raw: DataFrame) -> None:
+    # Picking a month out of the input scans other months too; its bronze files hold nothing else.
+    landed = bronze.append_events(load, raw)
     run_together(
         load.store.spark,
-        lambda: bronze.append_events(load, raw),
-        lambda: silver.upsert_corrections(load, raw),
-        lambda: gold.upsert_products(load, raw),
+        lambda: silver.upsert_corrections(load, landed),
+        lambda: gold.upsert_products(load, landed),
     )
 
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.quality import QualityGateFailed, content_of
+from tallyhouse.operators.quality import QualityGateFailed, content_of, rows_in
 from tallyhouse.sources.literals import small_table
 from tallyhouse.storage import files
 from tallyhouse.storage.loads import LOAD_NO, Load, LoadStore, Table
@@ -20,6 +20,9 @@ _REPORT = (
     "rows_after bigint"
 )
 
+# Rows by set of data files. Written files never change, so an upkeep counts each set only once.
+_RowCounts = dict[frozenset[str], int]
+
 
 def keep_up(spark: SparkSession, output_dir: str, store_name: str) -> DataFrame:
     """Leave exactly the current rows in the folder of each table, and report files and rows.
@@ -30,13 +33,14 @@ def keep_up(spark: SparkSession, output_dir: str, store_name: str) -> DataFrame:
     """
     store = LoadStore(Warehouse(spark, output_dir), store_name)
     tables = [Table(**entry["table"]) for entry in store.contents.values()]
-    before = [_files_and_rows(store, table) for table in tables]
+    counted: _RowCounts = {}
+    before = [_files_and_rows(store, table, counted) for table in tables]
     if layered := [table for table in tables if table.keys and len(store.loads_of(table)) > 1]:
-        store.apply(None, _fold, layered)
+        store.apply(None, _fold, layered, counted)
     report = []
     for table, sizes in zip(tables, before, strict=True):
         retire(store, table)
-        report.append((table.name, *sizes, *_files_and_rows(store, table)))
+        report.append((table.name, *sizes, *_files_and_rows(store, table, counted)))
         log.info("%s had %d files with %d rows and has %d files with %d rows", *report[-1])
     return small_table(spark, report, _REPORT)
 
@@ -58,14 +62,19 @@ def read_plainly(store: LoadStore, table: Table) -> DataFrame:
     return store.warehouse.read(table.name, table.columns).select(*table.columns.names)
 
 
-def _fold(load: Load, tables: list[Table]) -> None:
+def _fold(load: Load, tables: list[Table], counted: _RowCounts) -> None:
     for table in tables:
         current = load.store.read(table)
         folded = load.replace(table, load.store.loads_of(table), current)
-        if content_of(folded) != content_of(current):
+        content = content_of(folded)
+        if content != content_of(current):
             raise QualityGateFailed(f"folding {table.name} changed its rows")
+        counted[frozenset(folded.inputFiles())] = rows_in(content)
 
 
-def _files_and_rows(store: LoadStore, table: Table) -> tuple[int, int]:
+def _files_and_rows(store: LoadStore, table: Table, counted: _RowCounts) -> tuple[int, int]:
     rows = read_plainly(store, table)
-    return len(rows.inputFiles()), rows.count()
+    paths = frozenset(rows.inputFiles())
+    if paths not in counted:
+        counted[paths] = rows.count()
+    return len(paths), counted[paths]

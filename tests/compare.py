@@ -78,7 +78,7 @@ def shuffled_rows(rows: DataFrame) -> int:
 
 @contextmanager
 def counting_work(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows ``shuffled`` and ``written`` by all the jobs of a block."""
+    """Count the rows ``read``, ``shuffled`` and ``written`` by all the jobs of a block."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
 
     def next_stage() -> int:
@@ -93,6 +93,7 @@ def counting_work(spark: SparkSession) -> Iterator[Counter]:
     for number in filter(is_known, range(first, next_stage())):
         stage = context.statusStore().lastStageAttempt(number)
         work.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        work.update(read=stage.inputRecords())
 
 
 def job_name(value: Any) -> str:

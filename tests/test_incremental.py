@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from tallyhouse.operators.quality import QualityGateFailed
-from tallyhouse.plans.incremental import bronze, feed, jobs, rollback, schedule, silver, sql
+from tallyhouse.plans.incremental import bronze, feed, gold, jobs, rollback, schedule, silver, sql
 from tallyhouse.plans.medallion.layers import valid_rows
 from tallyhouse.plans.medallion.sql import QUARANTINE_WITHOUT_TIME
 from tallyhouse.sources.tables import read_table
@@ -166,6 +166,22 @@ def test_corrections_are_shuffled_once_and_folded_in_place(spark, tmp_path, ware
     assert folding["shuffled"] < 100 and folding["written"] == 300
 
 
+def test_three_tables_are_fed_from_one_scan_of_the_input(spark, tmp_path):
+    nameless = [event(n, f"2025-0{n - 7}-25", event_id=None, product=None) for n in (8, 9)]
+    only_invalid = event(10, "2025-03-01", amount=None)
+    events = [*JANUARY, *FEBRUARY, *nameless, only_invalid]
+    data_dir = write_tables(tmp_path / "data", raw_events=events)
+    with (
+        patch.object(silver, "upsert_corrections", wraps=silver.upsert_corrections) as corrections,
+        patch.object(gold, "upsert_products", wraps=gold.upsert_products) as products,
+    ):
+        counts = jobs.stored_table_upkeep(spark, data_dir)
+    assert_matches_sql(counts, sql.CURRENT_ROWS_BY_MONTH, data_dir)
+    for step in (corrections, products):
+        scanned = [path for call in step.call_args_list for path in call.args[1].inputFiles()]
+        assert scanned and all("/bronze/" in path for path in scanned)
+
+
 def test_scheduled_runs_hold_back_gold_and_refuse_a_changed_past(spark, tmp_path, warehouse):
     def run(name, events, as_of):
         data_dir = write_tables(tmp_path / name, raw_events=events)

@@ -19,6 +19,7 @@ from tallyhouse.storage.warehouse import (
     materialize,
     scratch_folder,
 )
+from tests.compare import counting_work
 from tests.failures import stopped_at_load
 
 SCHEMA = "key string, total bigint, first string, last string"
@@ -216,6 +217,21 @@ def test_upkeep_leaves_plain_readers_the_current_rows_through_any_stop(spark, wa
     assert store.read(TOTALS).where("key = 'a'").collect() == [("a", 12, "1", "3")]
 
 
+def test_upkeep_counts_no_files_twice(spark, warehouse):
+    for name in "12":
+        LoadStore(warehouse, "books").apply(name, book, {None: 1, "": 1, name: 1}, name)
+    with counting_work(spark) as work:
+        report = upkeep.keep_up(spark, warehouse.root, "books").orderBy("table_name")
+    assert report.select("rows_before", "rows_after").collect() == [(6, 6), (6, 4)]
+    for name, count in report.select("table_name", "files_after").collect():
+        assert count == len(warehouse.read(f"books/{name}").inputFiles())
+    # Both tables as they were, the fold, and the two sides of its check.
+    assert work["read"] == (6 + 6) + 6 + (4 + 6)
+    with counting_work(spark) as work:
+        upkeep.keep_up(spark, warehouse.root, "books")
+    assert work["read"] == 6 + 4
+
+
 def test_a_fold_that_changes_rows_never_takes_over(spark, warehouse, monkeypatch):
     for name in "12":
         LoadStore(warehouse, "books").apply(name, book, {name: 1}, name)
