@@ -1,6 +1,8 @@
 """Choosing one row per key among copies or versions. Null is a key like any other."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,11 +32,13 @@ def first_per_new_key(
     compute, name a ``source`` that has the same keys with a null and is cheap.
     """
     # A null-safe join would shuffle again, so known keys with a null win their window instead.
-    has_null = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
+    # Plain null tests reach Parquet, which then skips all row groups that hold no such key.
+    has_null = reduce(or_, map(F.isnull, keys))
     unjoinable = (known if source is None else source).where(has_null).select(*keys)
     rivals = rows.withColumn("_offered", F.lit(True)).unionByName(unjoinable, True)
     firsts = top_per_group(rivals, keys, [F.asc_nulls_first("_offered"), *order], 1, "_place")
-    new = firsts.where("_offered").join(known.select(*keys), [*keys], "left_anti")
+    # The rows are sorted by now, and keys that look small in their files are large as a broadcast.
+    new = firsts.where("_offered").join(known.select(*keys).hint("merge"), [*keys], "left_anti")
     return new.select(*rows.columns)
 
 

@@ -84,7 +84,7 @@ def _run(load: Load, raw: DataFrame, stamp: Stamp, min_rows: int) -> None:
     if not passed:
         # The few events that the gate has held back so far reach gold together with these.
         new = new.unionByName(store.read(silver.SILVER))
-        passed = new.count() >= min_rows
+        passed = load.figures["inserted_rows"] >= min_rows or new.count() >= min_rows
     load.report(as_of=stamp.as_of.isoformat(), job_version=stamp.version, passed_gate=passed)
     load.report(gold_users=0, net_spend=0.0, gold_products=0, total_revenue=0.0)
     if passed:

@@ -167,7 +167,8 @@ class LoadStore:
         buckets = buckets or self.buckets_of(table)
         if buckets and near is not None and self._is_worth_matching(table, loads):
             return _numbered(_matching(table, self._by_bucket(table, loads, buckets), near, within))
-        if buckets and table.keys and table.has_even_buckets and len(loads) > 1:
+        meets_by_key = near is not None or (table.keys and len(loads) > 1)
+        if buckets and table.has_even_buckets and meets_by_key:
             return _numbered(self._by_bucket(table, loads, buckets))
         reader = self.spark.read.schema(schema).option("basePath", self.warehouse.path(table.name))
         return reader.parquet(*(self.folder(table, number) for number in loads)).to(schema)

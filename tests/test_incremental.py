@@ -195,6 +195,22 @@ def test_scheduled_runs_hold_back_gold_and_refuse_a_changed_past(spark, tmp_path
         run("c", [*events, event(7, "2025-01-20 07:00")], "2025-01-20 09:00")
 
 
+def test_a_run_reads_stored_ids_once_and_moves_none(spark, tmp_path, warehouse):
+    def run(as_of, *events):
+        data_dir = write_tables(tmp_path / as_of, raw_events=events)
+        return schedule.run_scheduled(spark, data_dir, warehouse.root, as_of)
+
+    run("2025-01-01")
+    run("2025-01-21", *(event(n) for n in range(2000)), event(2000, event_id=None))
+    ids = enumerate([None, "e1", "", ""], start=2001)
+    later = [event(n, "2025-01-22", event_id=event_id) for n, event_id in ids]
+    with counting_work(spark) as work:
+        runs = run("2025-01-23", *later, event(2005, "2025-01-22", amount=None))
+    counts = runs.select("bronze_rows", "quarantined_rows", "duplicate_rows", "silver_rows")
+    assert counts.collect() == [(0, 0, 0, 0), (2001, 0, 0, 2001), (5, 1, 3, 1)]
+    assert work["read"] < 1.5 * 2000 and work["shuffled"] < 100
+
+
 def test_a_withdrawn_file_gives_way_to_copies_and_stays_withdrawn(spark, tmp_path, warehouse):
     def run(name, as_of, *events):
         data_dir = write_tables(tmp_path / name, raw_events=events)

@@ -125,6 +125,17 @@ def test_a_null_key_is_new_until_it_is_known(facts, lookup):
     assert new.where("key IS NULL").collect() == [(1, None)]
 
 
+def test_known_keys_with_a_null_are_picked_out_by_the_scan(spark, warehouse):
+    keys = [("x", "y"), ("x", None), (None, "y"), (None, None), ("", "")]
+    known = warehouse.replace("known", small_table(spark, keys[:3], "a string, b string"))
+    copies = [(*key, number) for key in keys for number in (2, 1)]
+    rows = small_table(spark, copies, "a string, b string, number int")
+    new = dedupe.first_per_new_key(rows, known, ["a", "b"], ["number"])
+    assert set(new.collect()) == {(None, None, 1), ("", "", 1)}
+    assert "PushedFilters: [Or(IsNull(a),IsNull(b))]" in physical_plan(new)
+    assert "Broadcast" not in physical_plan(new)
+
+
 def test_top_k_does_not_sort_the_whole_table(facts):
     best = top.top_k(facts, [F.desc("key")], 2)
     assert "TakeOrderedAndProject" in physical_plan(best)
