Read each micro-batch once when de-duplicating a stream

Symptom: stream_silver_dedup scanned, parsed, cached and shuffled every delivered event twice.
Evidence: The search for overdue rows had a scan of its own (4 million rows for 2 million events), and its union with the state's output lost the partitioning by id, so the bucketed write shuffled another 130 MB.
Fix: The state and that search share one shuffle by id, which the write keeps; spare copies are salted so that a hot id stays spread out, and now show in Spark's numRowsDroppedByWatermark, while overdue_rows is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1463 -> 1234 s, shuffle 2.80 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 4.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5634 -> 4479 s, shuffle 16.82 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 37.48 -> 26.14 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1380 -> 1148 s, shuffle 2.74 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -7,17 +7,23 @@ Its cost depends on the batch and not on the past. Where it matters which copy i
 from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.hashing import salt
 from tallyhouse.operators.dedupe import first_per_new_key
 from tallyhouse.operators.reuse import cached
 from tallyhouse.storage.loads import Load, Table
 from tallyhouse.streaming.runtime import StreamSetup
 
+# Far more than a shuffle has partitions, so that spare copies spread over all of them.
+_SALTS = 2**30
+
 
 def start_unique(
     setup: StreamSetup, table: Table, rows: DataFrame, arrival: Column
@@ -30,50 +36,64 @@ def start_unique(
     """
     (key,) = table.found_by
     timed = rows.select(*table.columns.names, arrival.alias("_arrival"))
-    passed = drop_repeats(timed, key, F.col("_arrival"), setup.memory_days)
     if setup.memory_days is None:
+        passed = drop_repeats(timed, key, F.col("_arrival"), None)
         return setup.start_loading(table.name, passed, lambda load, new: load.append(table, new))
-    both = passed.withColumn("_passed", F.lit(True)).union(timed.select("*", F.lit(False)))
+    both = drop_repeats(timed, key, F.col("_arrival"), setup.memory_days, with_offered=True)
     return setup.start_loading(table.name, both, partial(_append_with_overdue, table))
 
 
-def drop_repeats(rows: DataFrame, key: str, clock: Column, memory_days: int | None) -> DataFrame:
+def drop_repeats(
+    rows: DataFrame, key: str, clock: Column, memory_days: int | None, *, with_offered: bool = False
+) -> DataFrame:
     """Let one row per key through, remembering keys for good or for some days on the ``clock``.
 
-    Rows that are themselves older than that are dropped; :func:`start_unique` takes care of them.
+    With ``memory_days``, rows that are themselves older than that are dropped. So that they can be
+    recovered, ``with_offered`` adds all the :func:`_thinned` rows to those that have ``_passed``.
     """
-    thinned = _thinned(rows, key)
+    # A watermark starts at the beginning of 1970 and drops what is stamped then or earlier. That
+    # must not happen to a first copy, and it keeps the spare ones out of the state.
+    too_old, oldest = F.timestamp_seconds(F.lit(0)), F.timestamp_seconds(F.lit(1))
+    thinned = _thinned(rows.withColumn("_clock", F.greatest(clock, oldest)), key)
+    is_first = ~F.col("_spare")
     if memory_days is None:
-        return thinned.dropDuplicates([key])
-    # A watermark starts at the beginning of 1970 and would drop what is stamped then or earlier.
-    return (
-        thinned.withColumn("_clock", F.greatest(clock, F.timestamp_seconds(F.lit(1))))
-        .withWatermark("_clock", f"{memory_days} days")
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_clock")
-    )
+        return thinned.where(is_first).select(*rows.columns).dropDuplicates([key])
+    stamp = F.when(is_first, F.col("_clock")).otherwise(too_old)
+    watched = thinned.withColumn("_clock", stamp).withWatermark("_clock", f"{memory_days} days")
+    if not with_offered:
+        return watched.where(is_first).dropDuplicatesWithinWatermark([key]).select(*rows.columns)
+    # Both sides share this shuffle, so the source is read once and the rows stay dealt by key.
+    dealt = watched.repartition(key)
+    passed = dealt.dropDuplicatesWithinWatermark([key])
+    return passed.withColumn("_passed", F.lit(True)).union(dealt.select("*", F.lit(False)))
 
 
 def _append_with_overdue(table: Table, load: Load, batch: DataFrame) -> None:
     """``batch`` holds the rows that the state has ``_passed``, and apart from them, all rows."""
-    store, keys, seconds = load.store, table.found_by, F.unix_seconds("_arrival")
+    store, (key,), seconds = load.store, table.found_by, F.unix_seconds("_arrival")
     newest = store.marks.get("newest_arrival", 1)
     is_overdue = ~F.col("_passed") & (seconds <= newest - store.memory.total_seconds())
+    # Of the rows that can't be stored, only the latest arrival matters, so the rest aren't cached.
+    batch = batch.where(F.col("_passed") | is_overdue | F.col("_latest")).drop("_clock", "_latest")
     with cached(batch):
         latest, overdue_rows = batch.agg(F.max(seconds), F.count_if(is_overdue)).first()
         new = batch.where("_passed")
         if overdue_rows:
-            overdue = batch.where(is_overdue)
-            stored = store.read(table, near=overdue.select(*keys))
-            known = stored.select(*keys).union(new.select(*keys))
-            new = new.unionByName(first_per_new_key(overdue, known, keys, ["_arrival"]))
+            own_key = F.when(F.col("_spare"), F.col("_spare_key")).otherwise(F.col(key))
+            overdue = batch.where(is_overdue).withColumn(key, own_key)
+            stored = store.read(table, near=overdue.select(key))
+            known = stored.select(key).union(new.select(key))
+            new = new.unionByName(first_per_new_key(overdue, known, [key], ["_arrival", "_spare"]))
         load.append(table, new)
     load.mark(newest_arrival=max(newest, latest or newest))
     load.report(overdue_rows=overdue_rows)
 
 
 def _thinned(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key in each Arrow batch, before Spark sends all of a key to a single task.
+    """Leave one row per key in each Arrow batch, before Spark sends all of a key to a single task.
+
+    Further copies are ``_spare``: their key moves to ``_spare_key``, and a salt takes its place.
+    One row of each batch is marked as its ``_latest`` on the ``_clock``.
 
     Streams allow neither windows nor sorts, and a first ``dropDuplicates`` per input partition
     would double the state.
@@ -81,6 +101,13 @@ def _thinned(rows: DataFrame, key: str) -> DataFrame:
 
     def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return rows.mapInArrow(first_copies, rows.schema)
+            keys, clock, places = batch[key], batch["_clock"], np.arange(len(batch))
+            spare = pc.not_equal(places, pc.index_in(keys, keys))
+            latest = pc.equal(places, pc.index(clock, pc.max(clock)))
+            yield batch.append_column("_spare", spare).append_column("_latest", latest)
+
+    schema = StructType([*rows.schema]).add("_spare", "boolean").add("_latest", "boolean")
+    marked = rows.mapInArrow(first_copies, schema)
+    is_spare, salted = F.col("_spare"), salt(rows.columns, _SALTS).cast(rows.schema[key].dataType)
+    moved = marked.withColumn("_spare_key", F.when(is_spare, F.col(key)))
+    return moved.withColumn(key, F.when(is_spare, salted).otherwise(F.col(key)))

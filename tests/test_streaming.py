@@ -113,6 +113,61 @@ def test_an_overdue_event_is_counted_and_enters_unless_it_is_stored(watching):
     assert counts == [(0,), (0,), (3,)]
 
 
+def test_every_copy_in_a_batch_is_judged_by_its_own_arrival(watching):
+    setup = watching(memory_days=10)
+    # The latest arrival, which decides what is overdue, is that of a resend.
+    resent = [event(2, "2025-03-01"), event(3, "2025-03-05", event_id="e2")]
+    mixed = [event(4, "2025-03-04"), event(5, "2025-02-22", event_id="e4")]
+    mixed += [event(6, "2025-02-02", event_id=None), event(7, "2025-02-01", event_id=None)]
+    mixed += [event(8, "2025-02-01", event_id="e1")] * 2
+    for events in ([event(1, "2025-03-01")], resent, mixed, [event(9, amount=None)]):
+        deliver(setup, *events)
+        wait_for(layers.start_silver(setup))
+    kept = setup.current(layers.SILVER).select("arrival_id", "event_id", "amount")
+    assert sorted(kept.collect()) == [(1, "e1", 10), (2, "e2", 10), (4, "e4", 10), (7, None, 10)]
+    counts = setup.store(layers.SILVER.name).figures("overdue_rows int").collect()
+    assert counts == [(0,), (0,), (5,), (0,)]
+
+
+def test_the_first_of_overdue_copies_that_arrived_together_is_kept(watching):
+    setup = watching(memory_days=10)
+    together = [event(number, "2025-02-01", event_id="tied") for number in range(3, 30)]
+    for events in ([event(1, "2025-03-01")], [event(2, "2025-03-02")], together):
+        deliver(setup, *events)
+        wait_for(layers.start_silver(setup))
+    assert sorted(row.arrival_id for row in setup.current(layers.SILVER).collect()) == [1, 2, 3]
+
+
+def test_a_batch_is_read_and_shuffled_once_on_its_way_to_silver(spark, watching):
+    setup = watching(memory_days=10)
+    deliver(setup, *(event(number) for number in range(1000)))
+    with counting_work(spark) as work:
+        wait_for(layers.start_silver(setup))
+    assert work["read"] < 1000 + 50 and work["shuffled"] < 1000 + 50 and work["written"] == 1000
+
+
+@pytest.mark.parametrize("memory_days", [None, 10])
+def test_the_salt_of_a_spare_copy_never_hides_an_id(watching, monkeypatch, memory_days):
+    monkeypatch.setattr(dedupe, "_SALTS", 1)
+    setup = watching(memory_days=memory_days)
+    for events in ([event(1), event(2, event_id="e1")], [event(3, event_id="0")]):
+        deliver(setup, *events)
+        wait_for(layers.start_silver(setup))
+    kept = setup.current(layers.SILVER).select("arrival_id", "event_id")
+    assert sorted(kept.collect()) == [(1, "e1"), (3, "0")]
+
+
+def test_offered_copies_of_a_hot_id_are_spread_over_the_tasks(watching):
+    setup = watching()
+    deliver(setup, *(event(number, event_id=None) for number in range(4000)))
+    rows, tasks = setup.read("raw_events"), Table("tasks", "task int, _passed boolean")
+    both = dedupe.drop_repeats(rows, "event_id", F.current_timestamp(), 1, with_offered=True)
+    wait_for(setup.start_appending(tasks, both.withColumn("task", F.spark_partition_id())))
+    assert setup.appended(tasks).where("_passed").count() == 1
+    sizes = [count for _, count in setup.appended(tasks).groupBy("task").count().collect()]
+    assert sum(sizes) == 4000 + 1 and max(sizes) < 1000
+
+
 def test_stored_ids_expire_by_arrival_and_not_by_the_length_of_a_pause(watching):
     setup = watching(memory_days=0)
     for number, day, events in ((1, "2025-01-01", 1), (2, "2025-01-01", 1), (3, "2025-01-02", 2)):
